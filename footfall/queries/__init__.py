@@ -4,3 +4,28 @@
 input. Reports are computed straight from the dump. Jobs run against a new warehouse in the
 shared scratch folder, and return what they stored there.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+type Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("inlets", "tables", "marts", "dashboards", "quality", "behaviour", "streams")
+
+
+def catalogue() -> dict[str, Query]:
+    """All queries by name: the public functions of the query modules."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def find(name: str) -> Query:
+    return catalogue()[name]

@@ -8,9 +8,8 @@ from footfall.jobs.marts import fill_marts
 from footfall.operators.reshape import stack
 from footfall.periods import Days, days_back
 from footfall.plans import audience, dashboards, marts
-from footfall.queries import inputs
+from footfall.queries import inputs, stored
 from footfall.queries.inputs import AS_OF
-from footfall.queries.marts import stored_mart
 from footfall.session import snapshot
 
 # A day of most marts does not depend on where the range starts, so a panel needs only its own.
@@ -30,29 +29,29 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 days of active users, click-through, conversion and invalid share, from the KPI mart."""
-    return dashboards.kpi_trend(stored_mart(spark, data_dir, "kpi_daily", _SHOWN_DAYS), AS_OF)
+    return dashboards.kpi_trend(stored.mart(spark, data_dir, "kpi_daily", _SHOWN_DAYS), AS_OF)
 
 
 def dash_top_pages_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most viewed paths of the last 30 days, from the page mart."""
-    mart = stored_mart(spark, data_dir, "pages_daily", _SHOWN_DAYS)
+    mart = stored.mart(spark, data_dir, "pages_daily", _SHOWN_DAYS)
     return dashboards.top_pages_by_views(mart, AS_OF)
 
 
 def dash_top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest traffic sources of the last 30 days, from the referrer mart."""
-    return dashboards.top_referrers(stored_mart(spark, data_dir, "referrer_daily", _SHOWN_DAYS), AS_OF)
+    return dashboards.top_referrers(stored.mart(spark, data_dir, "referrer_daily", _SHOWN_DAYS), AS_OF)
 
 
 def dash_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 days of new, returning, heavy, medium and light users, from the user mart."""
-    mart = stored_mart(spark, data_dir, "user_cohorts_daily", _SHOWN_DAYS)
+    mart = stored.mart(spark, data_dir, "user_cohorts_daily", _SHOWN_DAYS)
     return dashboards.user_segments(mart, AS_OF)
 
 
 def dash_session_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 days of session duration and bounce rate, from the session mart of the whole backfill."""
-    return dashboards.session_quality(stored_mart(spark, data_dir, "session_quality_daily"), AS_OF)
+    return dashboards.session_quality(stored.mart(spark, data_dir, "session_quality_daily"), AS_OF)
 
 
 def dau_wau_mau(spark: SparkSession, data_dir: str) -> DataFrame:

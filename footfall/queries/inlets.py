@@ -8,12 +8,10 @@ from footfall.jobs import full_run
 from footfall.jobs.intake import landed_events, load_requests
 from footfall.jobs.objects import load_new_objects
 from footfall.periods import within
-from footfall.queries import inputs
+from footfall.queries import inputs, stored
 from footfall.queries.inputs import AS_OF
-from footfall.session import scratch_folder
 from footfall.sources import bucket, intake
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.landing import land_messages
 
 RUN_ID = f"run-{AS_OF:%Y%m%dT%H%M%S}"
 
@@ -36,16 +34,6 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "intake_requests")
 
 
-def bucket_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Put the dump's objects back into one folder per bucket."""
-    objects, folder = inputs.table(spark, data_dir, "csv_objects"), scratch_folder(spark)
-    names = sorted(name for (name,) in objects.select("bucket_name").distinct().collect())
-    folders = {name: folder / f"bucket-{number}" for number, name in enumerate(names)}
-    for name, target in folders.items():
-        bucket.restore_objects(objects.where(F.col("bucket_name") == name), target)
-    return {name: target.uri for name, target in folders.items()}
-
-
 def _warehouse_with_manifest(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = inputs.new_warehouse(spark)
     warehouse["ingested_objects"].write_load(inputs.table(spark, data_dir, "ingested_objects"), "import")
@@ -80,18 +68,11 @@ def intake_canonical_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.canonical_payloads(intake.check_requests(_requests(spark, data_dir)))
 
 
-def landed_messages(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse into which the whole topic has been streamed."""
-    warehouse, messages = inputs.new_warehouse(spark), inputs.message_stream(spark, data_dir)
-    land_messages(warehouse, messages, inputs.new_location(spark), clock=lambda: AS_OF).awaitTermination()
-    return warehouse
-
-
 def kafka_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every message into the raw table; returns the landed rows."""
-    stored = landed_messages(spark, data_dir)["raw_events"].read()
+    landed = stored.landed_messages(spark, data_dir)["raw_events"].read()
     origin = ("source_topic", "source_partition", "source_offset")
-    return stored.select(*origin, *_EVENT_COLUMNS, "raw_payload")
+    return landed.select(*origin, *_EVENT_COLUMNS, "raw_payload")
 
 
 def csv_object_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,17 +92,17 @@ def csv_raw_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_object_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the objects that the manifest lacks and record them; returns the landed rows."""
     warehouse = _warehouse_with_manifest(spark, data_dir)
-    for name, location in bucket_folders(spark, data_dir).items():
+    for name, location in inputs.bucket_folders(spark, data_dir).items():
         load_new_objects(warehouse, location, name, RUN_ID, AS_OF)
-    stored = warehouse["raw_events"].read()
-    return stored.select("source_object", "source_row_number", "event_id", *_EVENT_COLUMNS)
+    landed = warehouse["raw_events"].read()
+    return landed.select("source_object", "source_row_number", "event_id", *_EVENT_COLUMNS)
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all three inlets through to the KPI mart; returns it with the events of each inlet."""
     warehouse = _warehouse_with_manifest(spark, data_dir)
     inlets = full_run.Inlets(
-        _requests(spark, data_dir), inputs.message_stream(spark, data_dir), bucket_folders(spark, data_dir)
+        _requests(spark, data_dir), inputs.message_stream(spark, data_dir), inputs.bucket_folders(spark, data_dir)
     )
     full_run.run_all(warehouse, inlets, AS_OF, RUN_ID, marts=["kpi_daily"])
 

@@ -3,10 +3,12 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.plans import marts, prepare, routing
 from footfall.session import configure, scratch_folder
+from footfall.sources.bucket import restore_objects
 from footfall.sources.topic import read_message_files
 from footfall.storage.files import escape_glob
 from footfall.storage.warehouse import Warehouse
@@ -21,7 +23,7 @@ LAST_MERGE = datetime(2025, 6, 16, tzinfo=UTC)
 # Models learn from the events before this day, and are judged on those from it on.
 TRAINING_END = date(2025, 6, 9)
 
-_SCHEMAS = {
+SCHEMAS = {
     "raw_events": schemas.RAW_EVENTS,
     "intake_requests": schemas.INTAKE_REQUESTS,
     "kafka_messages": schemas.KAFKA_MESSAGES,
@@ -36,7 +38,7 @@ _SCHEMAS = {
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = escape_glob(f"{data_dir}/{name}.parquet")
-    return configure(spark).read.schema(_SCHEMAS[name]).parquet(path)
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(path)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,16 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_message_files(configure(spark), f"{data_dir}/kafka_messages.parquet")
 
 
+def bucket_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Put the dump's objects back into one folder per bucket."""
+    objects, folder = table(spark, data_dir, "csv_objects"), scratch_folder(spark)
+    names = sorted(name for (name,) in objects.select("bucket_name").distinct().collect())
+    folders = {name: folder / f"bucket-{number}" for number, name in enumerate(names)}
+    for name, target in folders.items():
+        restore_objects(objects.where(F.col("bucket_name") == name), target)
+    return {name: target.uri for name, target in folders.items()}
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark).uri)
 

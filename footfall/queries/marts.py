@@ -9,7 +9,7 @@ from footfall.jobs import marts as jobs
 from footfall.operators.reshape import stack
 from footfall.periods import Days, within
 from footfall.plans import charts, marts, prepare, quality, routing
-from footfall.queries import inputs
+from footfall.queries import inputs, stored
 from footfall.queries.inputs import AS_OF, BACKFILL, LAST_MERGE
 from footfall.session import materialize, snapshot
 from footfall.storage.warehouse import Warehouse
@@ -24,14 +24,6 @@ _TOTALS = {
 }
 
 
-def stored_mart(spark: SparkSession, data_dir: str, name: str, days: Days = BACKFILL) -> DataFrame:
-    """Fill ``days`` of one mart in a new warehouse, and read it from there."""
-    warehouse = inputs.new_warehouse(spark)
-    events, invalid = inputs.events(spark, data_dir), inputs.invalid(spark, data_dir)
-    jobs.refresh_mart(warehouse, name, events, invalid, days, AS_OF)
-    return warehouse[name].contents()
-
-
 def _filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = inputs.new_warehouse(spark)
     warehouse.state.put(inputs.table(spark, data_dir, "etl_state"))
@@ -42,27 +34,27 @@ def _filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def mart_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, audience, click-through, conversion and invalid share per day."""
-    return stored_mart(spark, data_dir, "kpi_daily").drop("calculated_at")
+    return stored.mart(spark, data_dir, "kpi_daily").drop("calculated_at")
 
 
 def mart_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, clicks, audience and payload size per day and path."""
-    return stored_mart(spark, data_dir, "pages_daily").drop("calculated_at")
+    return stored.mart(spark, data_dir, "pages_daily").drop("calculated_at")
 
 
 def mart_session_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, duration and bounce rate of each day's sessions."""
-    return stored_mart(spark, data_dir, "session_quality_daily").drop("calculated_at")
+    return stored.mart(spark, data_dir, "session_quality_daily").drop("calculated_at")
 
 
 def mart_referrer_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per day and referrer, with its share of the day."""
-    return stored_mart(spark, data_dir, "referrer_daily").drop("calculated_at")
+    return stored.mart(spark, data_dir, "referrer_daily").drop("calculated_at")
 
 
 def mart_user_cohorts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """New against returning users, and activity segments, per day."""
-    return stored_mart(spark, data_dir, "user_cohorts_daily").drop("calculated_at")
+    return stored.mart(spark, data_dir, "user_cohorts_daily").drop("calculated_at")
 
 
 def mart_day_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,12 @@ def _views_used(sql: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
+def with_views(sql: str) -> str:
+    """A query together with the views that it needs."""
+    views = ",\n".join(f"{name} AS (\n{body})" for name, body in _views_used(sql, {}).items())
+    return f"WITH {views}\nSELECT * FROM (\n{sql})" if views else sql
+
+
 def statement(name: str) -> str:
-    """The query's statement together with the views that it needs."""
-    body = (_FOLDER / f"{name}.sql").read_text()
-    views = [f"{view} AS (\n{sql})" for view, sql in _views_used(body, {}).items()]
-    return f"WITH {',\n'.join(views)}\nSELECT * FROM (\n{body})" if views else body
+    """The whole statement of the named query."""
+    return with_views((_FOLDER / f"{name}.sql").read_text())

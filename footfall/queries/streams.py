@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall import schemas
 from footfall.functions.measures import row_count
 from footfall.operators.reshape import stack
-from footfall.queries import inputs
-from footfall.queries.inlets import bucket_folders, landed_messages
+from footfall.queries import inputs, stored
 from footfall.queries.inputs import AS_OF
 from footfall.sources.bucket import watch_objects
 from footfall.storage.files import Folder
@@ -42,7 +41,7 @@ def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and route each message; returns the stored rows per partition and reason."""
     partition = [F.col("source_topic").alias("topic"), F.col("source_partition").alias("kafka_partition")]
     return (
-        _routed_rows(landed_messages(spark, data_dir))
+        _routed_rows(stored.landed_messages(spark, data_dir))
         .groupBy(*partition, "error_message", "route")
         .agg(
             row_count("row_count"),
@@ -55,7 +54,7 @@ def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each object of a watched folder once; returns the stored records per object."""
     warehouse = inputs.new_warehouse(spark)
-    for name, location in bucket_folders(spark, data_dir).items():
+    for name, location in inputs.bucket_folders(spark, data_dir).items():
         objects, checkpoint = watch_objects(Folder(spark, location), name), inputs.new_location(spark)
         landing.land_arriving_objects(warehouse, objects, checkpoint, clock=lambda: AS_OF).awaitTermination()
     is_valid = F.col("route") == "valid"
