@@ -121,8 +121,7 @@ def refresh_dashboards(
 
 def read_panel(warehouse: Warehouse, name: str) -> DataFrame:
     """A panel of the latest published refresh."""
-    published = warehouse.loads.completed(_REFRESH)
-    if not published:
+    if not warehouse.loads.completed(_REFRESH):
         raise LookupError("the dashboards have not been refreshed yet")
-    folder = _refresh_folder(warehouse, published[-1]) / name
+    folder = _refresh_folder(warehouse, warehouse.loads.last_id(_REFRESH)) / name
     return warehouse.spark.read.parquet(escape_glob(folder.uri))

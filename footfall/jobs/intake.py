@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.jobs.landing import land
+from footfall.periods import between, time_span
 from footfall.session import run_concurrently
 from footfall.sources import intake
 from footfall.storage.warehouse import Warehouse
@@ -32,9 +33,8 @@ def load_requests(warehouse: Warehouse, requests: DataFrame, now: datetime) -> I
     """
     load_id = warehouse.loads.next_id("http")
     verdicts = warehouse["intake_verdicts"]
-    if verdicts.months():
-        # Verdicts under this load's id stem from a stopped try, and are about to be replaced.
-        answered = verdicts.read(verdicts.months_of(requests)).where(F.col("load_id") != load_id)
+    if not verdicts.is_new() and (span := time_span(requests, "received_time")):
+        answered = between(verdicts.read_others(load_id), "received_time", *span)
         requests = requests.join(answered, "request_id", "left_anti")
     checked = intake.check_requests(requests)
     writes = [

@@ -36,9 +36,9 @@ def _with_sequence(events: DataFrame, block: int) -> DataFrame:
     task, row = F.shiftright(place, _SPARK_ROW_BITS), place % (1 << _SPARK_ROW_BITS)
     packed = (block << (_TASK_BITS + _ROW_BITS)) + F.shiftleft(task, _ROW_BITS) + row
     fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
-    return events.withColumn("ingest_seq", F.monotonically_increasing_id()).withColumn(
-        "ingest_seq", F.when(fits, packed).otherwise(F.raise_error("split this load: it is too large"))
-    )
+    checked = F.when(fits, packed).otherwise(F.raise_error("split this load: it is too large"))
+    placed = events.withColumn("ingest_seq", F.monotonically_increasing_id())
+    return placed.withColumn("ingest_seq", checked)
 
 
 def cleaning_time(warehouse: Warehouse, now: datetime) -> datetime:
@@ -84,8 +84,8 @@ def replay_invalid(warehouse: Warehouse, now: datetime) -> DataFrame:
     """
     load_id = warehouse.loads.next_id("replay")
     valid = warehouse["valid_events"]
-    delivered = valid.read().where(F.col("load_id") != load_id)
-    recovered = materialize(routing.recoverable_events(warehouse["invalid_events"].read(), delivered))
+    quarantined = warehouse["invalid_events"].read()
+    recovered = materialize(routing.recoverable_events(quarantined, valid.read_others(load_id)))
     cleaned_at = F.lit(cleaning_time(warehouse, now))
     valid.write_load(recovered.withColumn("cleaned_time", cleaned_at), load_id)
     warehouse.loads.complete(load_id)

@@ -3,13 +3,14 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.jobs.landing import land
-from footfall.session import materialize
+from footfall.session import materialize, run_concurrently
 from footfall.sources import bucket as inlet
 from footfall.storage.files import Folder
 from footfall.storage.warehouse import Warehouse
@@ -42,12 +43,17 @@ def land_objects(
     Returns the key, bucket and etag of the objects that were landed, and a report.
     """
     checked = inlet.check_objects(objects)
-    rows = land(warehouse, inlet.record_events(inlet.object_records(checked), now, run_id), load_id, now)
-    outcomes = materialize(checked.select("object_key", "bucket_name", "etag", "problem"))
+    events = inlet.record_events(inlet.object_records(checked), now, run_id)
     malformed = F.col("problem").isNotNull()
-    rejected = outcomes.where(malformed).withColumn("rejected_at", F.lit(now))
-    warehouse["rejected_objects"].write_load(rejected, load_id)
 
+    def note_outcomes() -> DataFrame:
+        noted = materialize(checked.select("object_key", "bucket_name", "etag", "problem"))
+        rejected = noted.where(malformed).withColumn("rejected_at", F.lit(now))
+        warehouse["rejected_objects"].write_load(rejected, load_id)
+        return noted
+
+    steps = [partial(land, warehouse, events, load_id, now), note_outcomes]
+    rows, outcomes = run_concurrently(warehouse.spark, steps)
     counts = outcomes.agg(F.count_if(~malformed), F.count_if(malformed)).first()
     report = ObjectReport(*counts, rows.valid + rows.invalid)
     level = logging.WARNING if report.malformed_objects else logging.INFO
@@ -63,8 +69,7 @@ def load_new_objects(
     Malformed objects stay unrecorded, so they are tried again once they have been mended.
     """
     folder, manifest = Folder(warehouse.spark, location), warehouse["ingested_objects"]
-    # Entries under the next load's id stem from a stopped try, and are about to be replaced.
-    recorded = manifest.read().where(F.col("load_id") != warehouse.loads.next_id("csv"))
+    recorded = manifest.read_others(warehouse.loads.next_id("csv"))
     new = inlet.new_objects(inlet.list_objects(folder, bucket), recorded)
     keys = materialize(new.select("object_key").orderBy("object_key")).toLocalIterator()
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import sums
 from footfall.plans import prepare
-from footfall.session import materialize
-from footfall.storage.merge import VersionMerge, replace_keys
-from footfall.storage.table import Table
-from footfall.storage.warehouse import SESSION_WINDOW_KEY, Warehouse
+from footfall.session import materialize, snapshot
+from footfall.storage.merge import VersionMerge
+from footfall.storage.warehouse import WINDOW_KEY, Warehouse
 
 PREPARE_JOB = "dedup_prepare_agg"
 
@@ -31,19 +30,25 @@ def rebuild_session_metrics(warehouse: Warehouse, events: DataFrame) -> None:
 
 def plan_merge(warehouse: Warehouse, valid: DataFrame) -> VersionMerge:
     """Work out how further valid rows change the prepared table."""
-    table = warehouse.create("prepared_events")
-    return VersionMerge(table, prepare.prepare_events(valid), "ingest_seq", ("session_id", "user_id"))
+    table, events = warehouse.create("prepared_events"), prepare.prepare_events(valid)
+    return VersionMerge(table, events, "ingest_seq", remembered=("session_id", "user_id"))
 
 
-def _refresh_session_metrics(metrics: Table, merge: VersionMerge, arrived: DataFrame) -> None:
+def _refresh_session_metrics(warehouse: Warehouse, merge: VersionMerge, arrived: DataFrame) -> None:
     """Recount the windows that gain or lose an event, as they will be after the merge."""
+    prepared, metrics = warehouse["prepared_events"], warehouse.create("session_metrics_5m")
+    if prepared.is_new() and metrics.is_new():
+        metrics.change(prepare.session_metrics(merge.winners))
+        return
     key = prepare.session_window()
-    touched = materialize(arrived.select(*key).union(merge.displaced.select(*key)).distinct())
-    events = merge.survivors(metrics.months_of(touched)).union(merge.winners)
-    affected = events.select(*key, "event_time", "event_type", "page_path").join(
-        touched, list(SESSION_WINDOW_KEY), "left_semi"
+    touched = snapshot(arrived.select(*key).union(merge.displaced.select(*key)).distinct())
+    events = merge.preview(prepared.read_for(touched, metrics.months_of(touched), on=key))
+    affected = (
+        events.select(*key, "event_time", "event_type", "page_path")
+        .join(touched, list(WINDOW_KEY), "left_semi")
+        .drop("window_start")
     )
-    replace_keys(metrics, touched, prepare.session_metrics(affected.drop("window_start")))
+    metrics.change(prepare.session_metrics(affected), retired=touched)
 
 
 def prepare_increment(
@@ -61,7 +66,7 @@ def prepare_increment(
     cleaned = F.col("cleaned_time")
     arrived = valid.where((cleaned > watermark) & (cleaned <= upper))
     merge = plan_merge(warehouse, arrived)
-    _refresh_session_metrics(warehouse.create("session_metrics_5m"), merge, arrived)
+    _refresh_session_metrics(warehouse, merge, arrived)
     merge.apply()
     warehouse.state.set(PREPARE_JOB, max(watermark, upper))
     return merge.changes
@@ -71,18 +76,17 @@ def add_partial_counters(warehouse: Warehouse, partials: DataFrame) -> None:
     """Add the partial counters of one or more runs to the stored five-minute sums.
 
     Each stored row lists the runs that it contains, so no order of merges and no retry can add
-    a partial twice. ``partials`` is read twice, so materialize it if it is costly.
+    a partial twice. ``partials`` is read several times, so materialize it if it is costly.
     """
-    table = warehouse["session_counters_5m"]
-    key = list(table.layout.key)
+    table, key = warehouse["session_counters_5m"], list(WINDOW_KEY)
     counters = [name for name in table.columns if name not in (*key, "runs")]
-    months = table.months_of(partials)
-    stored = table.read(months).select(*table.columns)
+    totals = [*sums(*counters), F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs")]
+    new = partials.withColumn("runs", F.array("run"))
+    if table.is_new():
+        table.change(new.groupBy(*key).agg(*totals))
+        return
+    candidates = table.read_for(partials.select(*key), table.months_of(partials))
+    stored = materialize(candidates.join(partials, key, "left_semi").select(*table.columns))
     contained = stored.select(*key, F.explode("runs").alias("run"))
-    new = partials.join(contained, [*key, "run"], "left_anti").withColumn("runs", F.array("run"))
-    merged = (
-        stored.union(new.select(*table.columns))
-        .groupBy(*key)
-        .agg(*sums(*counters), F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"))
-    )
-    table.replace_months(merged, months)
+    missing = new.join(contained, [*key, "run"], "left_anti").select(*table.columns)
+    table.change(stored.union(missing).groupBy(*key).agg(*totals), retired=stored)

@@ -1,0 +1,23 @@
+"""Finding a few keys in a large table without shuffling the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# This many 64-bit hashes make a broadcast of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def prefilter(df: DataFrame, keys: DataFrame, on: Sequence[Column | str] = ()) -> DataFrame:
+    """Drop rows of ``df`` that cannot match a row of ``keys``, ahead of the exact join.
+
+    ``on`` is what the columns of ``keys`` stand for in ``df``, by default their namesakes. The
+    keys are counted first. If they are few enough their hashes are broadcast, so that rows are
+    dropped where they are read. Otherwise all rows are kept and left to the shuffled join.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return df
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("_wanted"))
+    is_wanted = F.xxhash64(*(on or keys.columns)) == F.col("_wanted")
+    return df.join(F.broadcast(hashes), is_wanted, "left_semi")

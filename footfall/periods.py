@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,20 @@ class Days:
         return midnight(self.last + timedelta(1))
 
     def __iter__(self) -> Iterator[date]:
-        return (self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1))
+        return (self.first + timedelta(offset) for offset in range((self.end - self.start).days))
+
+
+class Span(NamedTuple):
+    """The time from ``start``, included, to ``end``, excluded."""
+
+    start: datetime
+    end: datetime
+
+
+def time_span(df: DataFrame, column: str) -> Span | None:
+    """The shortest span that holds all rows; None if there are none."""
+    first, last = df.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+    return None if first is None else Span(from_micros(first), from_micros(last + 1))
 
 
 def between(

@@ -23,8 +23,8 @@ def _kept_table(
     keep: Callable[[Warehouse, DataFrame, str], StreamingQuery],
     table: str,
 ) -> DataFrame:
-    warehouse = inputs.new_warehouse(spark)
-    keep(warehouse, inputs.message_stream(spark, data_dir), inputs.new_location(spark)).awaitTermination()
+    warehouse, messages = inputs.new_warehouse(spark), inputs.message_stream(spark, data_dir)
+    keep(warehouse, messages, inputs.new_location(spark)).awaitTermination()
     return warehouse[table].contents().drop("last_batch")
 
 
@@ -39,10 +39,10 @@ def _routed_rows(warehouse: Warehouse) -> DataFrame:
 
 def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and route each message; returns the stored rows per partition and reason."""
-    partition = [F.col("source_topic").alias("topic"), F.col("source_partition").alias("kafka_partition")]
     return (
         _routed_rows(stored.landed_messages(spark, data_dir))
-        .groupBy(*partition, "error_message", "route")
+        .withColumnsRenamed({"source_topic": "topic", "source_partition": "kafka_partition"})
+        .groupBy("topic", "kafka_partition", "error_message", "route")
         .agg(
             row_count("row_count"),
             F.min("source_offset").alias("first_offset"),
@@ -55,8 +55,10 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each object of a watched folder once; returns the stored records per object."""
     warehouse = inputs.new_warehouse(spark)
     for name, location in inputs.bucket_folders(spark, data_dir).items():
-        objects, checkpoint = watch_objects(Folder(spark, location), name), inputs.new_location(spark)
-        landing.land_arriving_objects(warehouse, objects, checkpoint, clock=lambda: AS_OF).awaitTermination()
+        objects = watch_objects(Folder(spark, location), name)
+        checkpoint = inputs.new_location(spark)
+        stream = landing.land_arriving_objects(warehouse, objects, checkpoint, clock=lambda: AS_OF)
+        stream.awaitTermination()
     is_valid = F.col("route") == "valid"
     return (
         _routed_rows(warehouse)
@@ -72,9 +74,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each message on once; returns the output table."""
-    output, checkpoint = inputs.new_location(spark), inputs.new_location(spark)
-    landing.store_first_copies(inputs.message_stream(spark, data_dir), output, checkpoint).awaitTermination()
-    return spark.read.schema(schemas.KAFKA_MESSAGES).parquet(output)
+    return _kept_table(spark, data_dir, landing.store_first_copies, "unique_messages")
 
 
 def stream_session_metrics_5m(spark: SparkSession, data_dir: str) -> DataFrame:

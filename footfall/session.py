@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -14,14 +14,21 @@ from footfall.storage.files import Folder, escape_glob
 
 MAX_CONCURRENT_ACTIONS = 8
 
-
-def build_session(app_name: str = "footfall", master: str | None = None) -> SparkSession:
-    """Start a session with the settings that the jobs are written for."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+# Settings that cannot change once a session runs. Noting the call site of every column
+# expression would take most of the time of building a plan.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def build_session(
+    app_name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with the settings that the jobs are written for, and any others given."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP | dict(settings or {}))
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -30,9 +37,18 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    # Spark's default timestamp encoding has no statistics, so scans could not skip by time.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # Streams cannot coalesce their partitions, and 200 state stores would swamp one machine.
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None and _is_local(spark):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -41,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="footfall-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)

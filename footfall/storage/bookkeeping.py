@@ -1,5 +1,7 @@
 """How far each job has come, and which loads are complete."""
 
+import threading
+from bisect import bisect_left
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,9 @@ from footfall.periods import EPOCH, from_micros
 from footfall.storage.files import Folder, escape_glob
 from footfall.storage.table import empty_frame
 
+# Creating a file is not atomic on every file system, so the threads of one run take turns.
+_RESERVING = threading.Lock()
+
 
 class JobState:
     """The table of watermarks: a job has processed everything up to its ``last_ts``.
@@ -35,8 +40,10 @@ class JobState:
 
     def find(self, job: str) -> datetime | None:
         """The job's watermark. Of several rows the earliest counts, so that nothing is skipped."""
-        rows = self.read().where(F.col("job_name") == job).select(F.unix_micros("last_ts")).collect()
-        return from_micros(min(micros for (micros,) in rows)) if rows else None
+        if not (self.folder / f"job_name={job}").exists():
+            return None
+        marks = self.read().where(F.col("job_name") == job).select(F.unix_micros("last_ts"))
+        return min((from_micros(micros) for (micros,) in marks.collect()), default=None)
 
     def open(self, job: str) -> datetime:
         """The job's watermark, which is created at 1970 if the job has none."""
@@ -51,26 +58,41 @@ class JobState:
 
 
 class LoadLog:
-    """Names the loads of the batch jobs, and hands out blocks of sequence numbers."""
+    """Numbers the loads of each kind from 1. An empty file marks a load as complete."""
 
     def __init__(self, folder: Folder):
-        self._completed = folder / "completed"
-        self._blocks = folder / "blocks"
+        self._folder = folder
+
+    def completed(self, kind: str) -> int:
+        """How many loads of one kind are complete. Their numbers have no gaps, so bisect."""
+
+        def is_open(number: int) -> bool:
+            return not (self._folder / _load_id(kind, number)).exists()
 
-    def completed(self, kind: str) -> list[str]:
-        """The ids of the complete loads of one kind, oldest first."""
-        return [f"{kind}-{number}" for number in self._completed.names_after(f"{kind}-")]
+        limit = 1
+        while not is_open(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_open)
+
+    def last_id(self, kind: str) -> str:
+        """The id of the latest complete load of one kind; that of number 0 if there is none."""
+        return _load_id(kind, self.completed(kind))
 
     def next_id(self, kind: str) -> str:
-        """The id of the next load of one kind. Until that is complete, every retry gets it again."""
-        return f"{kind}-{len(self.completed(kind)) + 1:08d}"
+        """The id of the next load of one kind. Until that is complete, each retry gets it again."""
+        return _load_id(kind, self.completed(kind) + 1)
 
     def complete(self, load_id: str) -> None:
-        self._completed.mark(load_id)
+        self._folder.mark(load_id)
 
     def reserve_block(self) -> int:
         """A number greater than any handed out before, even to an inlet running alongside."""
-        block = len(self._blocks.names()) + 1
-        while not self._blocks.mark(str(block)):
-            block += 1
+        with _RESERVING:
+            block = self.completed("block") + 1
+            while not self._folder.mark(_load_id("block", block)):
+                block += 1
         return block
+
+
+def _load_id(kind: str, number: int) -> str:
+    return f"{kind}-{number:08d}"

@@ -1,5 +1,6 @@
 """Folders on any file system that the session's Hadoop configuration can reach."""
 
+import copy
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,13 +18,23 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        unqualified = self._path_of(path)
         self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(unqualified)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._system.makeQualified(unqualified).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.uri}/{name}")
+        child = copy.copy(self)
+        child.uri = f"{self.uri}/{name}"
+        return child
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def _path(self):
+        return self._path_of(f"{self.uri}/")
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -41,6 +52,9 @@ class Folder:
         """What follows ``prefix`` in the names that start with it."""
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def entry_count(self) -> int:
+        return len(self._system.listStatus(self._path))
+
     def make(self) -> "Folder":
         self._system.mkdirs(self._path)
         return self

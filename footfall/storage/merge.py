@@ -1,24 +1,113 @@
-"""Merging rows into keyed tables. Only the months that change are written."""
+"""Keyed tables that change every few minutes, and merging versions into them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.times import month_of
-from footfall.session import materialize, snapshot
-from footfall.storage.table import Table
+from footfall.operators.lookup import prefilter
+from footfall.session import materialize, run_concurrently, snapshot
+from footfall.storage.bookkeeping import LoadLog
+from footfall.storage.files import Folder
+from footfall.storage.table import LOAD_COLUMN, Layout, Log, empty_frame
 
+# A month is compacted once it has collected more changes than this.
+MAX_CHANGES_PER_MONTH = 200
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Remove the stored rows that match ``keys`` on all its columns, and add ``rows``.
+_CHANGE = "change"
 
-    ``keys`` must hold the table's time column and cover the months of ``rows``. It is read
-    twice, so materialize it if it is costly.
+
+class MergedTable:
+    """A table with one row per key, whose changes cost their own size and not that of a month.
+
+    A change appends its rows to one log and the keys whose older rows it retires to another.
+    It counts from the moment that it is marked complete, so readers see all of it or nothing.
+    Reading is an anti-join of the two logs, until compaction drops the retired rows for good.
     """
-    months = table.months_of(keys)
-    others = table.read(months).join(keys, keys.columns, "left_anti")
-    table.replace_months(others.select(*table.columns).union(rows.select(*table.columns)), months)
+
+    def __init__(self, folder: Folder, layout: Layout):
+        self.folder, self.layout = folder, layout
+        self.columns = layout.schema.fieldNames()
+        identifying = [f for f in layout.schema if f.name in (*layout.key, layout.time_column)]
+        self._rows = Log(folder, layout)
+        self._retired = Log(folder / "_retired", replace(layout, schema=StructType(identifying)))
+        self._changes = LoadLog(folder / "_changes")
+
+    def is_new(self) -> bool:
+        return self._rows.is_new()
+
+    def months_of(self, rows: DataFrame) -> list[str]:
+        return self._rows.months_of(rows)
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows with their month column, or only those of the given months."""
+        return self._current(self._rows.read(months), months)
+
+    def read_for(
+        self,
+        keys: DataFrame,
+        months: Collection[str] | None = None,
+        on: Sequence[Column | str] = (),
+    ) -> DataFrame:
+        """Like ``read``, for a join with ``keys``: rows that cannot match may be left out."""
+        rows = self._rows.read(months)
+        return self._current(rows if self.is_new() else prefilter(rows, keys, on), months)
+
+    def contents(self) -> DataFrame:
+        """The current rows without their month column."""
+        return self.read().select(*self.columns)
+
+    def change(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
+        """Remove the stored rows whose key and time are in ``retired``, and add ``rows``."""
+        change_id = self._changes.next_id(_CHANGE)
+
+        def write(log: Log, content: DataFrame | None) -> None:
+            if content is None:
+                log.clear_load(change_id)
+            else:
+                by_month = content.withColumn("_month", month_of(self.layout.time_column))
+                log.write_load(by_month.hint("rebalance", "_month"), change_id)
+
+        writes = [partial(write, self._rows, rows), partial(write, self._retired, retired)]
+        run_concurrently(self.folder.spark, writes)
+        self._changes.complete(change_id)
+        self.compact(self._rows.crowded_months(MAX_CHANGES_PER_MONTH))
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._rows.replace_all(self._as_latest(rows))
+        self._forget_retired(self._retired.months())
+
+    def compact(self, months: Collection[str] | None = None) -> None:
+        """Rewrite months as plain Parquet without their retired rows; by default all with such."""
+        months = self.months_of(self._retired.read()) if months is None else months
+        if months:
+            self._rows.replace_months(self._as_latest(self.read(months)), months)
+            self._forget_retired(months)
+
+    def _as_latest(self, rows: DataFrame) -> DataFrame:
+        """Filed under the latest change, rows are out of reach of the keys retired so far."""
+        return rows.withColumn(LOAD_COLUMN, F.lit(self._changes.last_id(_CHANGE)))
+
+    def _forget_retired(self, months: Collection[str]) -> None:
+        if months:
+            nothing = self._as_latest(empty_frame(self.folder.spark, self._retired.layout.schema))
+            self._retired.replace_months(nothing, months)
+
+    def _current(self, stored: DataFrame, months: Collection[str] | None) -> DataFrame:
+        is_complete = F.col(LOAD_COLUMN) <= self._changes.last_id(_CHANGE)
+        rows = stored.where(is_complete)
+        if self._retired.months():
+            retired = self._retired.read(months).where(is_complete)
+            names = (*self.layout.key, self.layout.month_column)
+            matches = [rows[name] == retired[name] for name in names]
+            is_older = rows[LOAD_COLUMN] < retired[LOAD_COLUMN]
+            rows = rows.join(retired, [*matches, is_older], "left_anti")
+        return rows.drop(LOAD_COLUMN)
 
 
 class VersionMerge:
@@ -29,20 +118,20 @@ class VersionMerge:
     """
 
     def __init__(
-        self, table: Table, changes: DataFrame, version: str, remembered: Sequence[str] = ()
+        self, table: MergedTable, changes: DataFrame, version: str, remembered: Sequence[str] = ()
     ):
         self._table, self._version, self._key = table, version, list(table.layout.key)
         self._changes = snapshot(changes)
         offered = self._changes.select(*self._key, F.col(version).alias("offered"))
-        stored = table.read().select(*self._key, version, table.layout.time_column, *remembered)
-        self._rivals = materialize(stored.join(offered, self._key))
+        stored = table.read_for(offered.select(*self._key))
+        compared = stored.select(*self._key, version, table.layout.time_column, *remembered)
+        self._rivals = materialize(compared.join(offered, self._key))
         self._outdated = F.col(version) < F.col("offered")
 
     @property
     def changes(self) -> DataFrame:
         """The changes, each with the ``stored_version`` that it meets; null for a new key."""
-        # A stop between the two writes of apply() leaves a key stored twice until the next merge.
-        met = self._rivals.groupBy(*self._key).agg(F.max(self._version).alias("stored_version"))
+        met = self._rivals.select(*self._key, F.col(self._version).alias("stored_version"))
         return self._changes.join(met, self._key, "left")
 
     @property
@@ -56,16 +145,10 @@ class VersionMerge:
         """The key, version, time and ``remembered`` columns of the stored rows that lose."""
         return self._rivals.where(self._outdated).drop("offered")
 
-    def survivors(self, months: Sequence[str]) -> DataFrame:
-        """The stored rows of ``months`` that stay."""
-        kept = self._table.read(months).join(self.displaced, [*self._key, self._version], "left_anti")
-        return kept.select(*self._table.columns)
+    def preview(self, stored: DataFrame) -> DataFrame:
+        """Some stored rows as they will be after the merge, together with all winners."""
+        staying = stored.join(self.displaced, self._key, "left_anti")
+        return staying.select(*self._table.columns).union(self.winners)
 
     def apply(self) -> None:
-        """Rewrite the months that lose a row. All other months only get files added."""
-        rewritten = self._table.months_of(self.displaced)
-        in_rewritten = month_of(self._table.layout.time_column).isin(rewritten)
-        # Adding comes first, so that a key which moves to another month is never missing.
-        self._table.append(self.winners.where(~in_rewritten))
-        content = self.survivors(rewritten).union(self.winners.where(in_rewritten))
-        self._table.replace_months(content, rewritten)
+        self._table.change(self.winners, self.displaced)

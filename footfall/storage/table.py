@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,17 +24,13 @@ _REPLACES, _READY, _APPLIED = "_replaces_", "_ready", "_applied"
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from any plan."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = [f"cast(null as {field.dataType.simpleString()}) {field.name}" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the time that it is partitioned by, and the key of its rows.
-
-    A table without a key is a log. Its months are split further by the load that wrote the
-    rows, so that a repeated load replaces its own rows and no others.
-    """
+    """A table's columns, the time that it is partitioned by, and the key of its rows, if any."""
 
     schema: StructType
     time_column: str
@@ -44,30 +40,28 @@ class Layout:
     def month_column(self) -> str:
         return month_column(self.time_column)
 
-    @property
-    def partition_columns(self) -> list[str]:
-        return [self.month_column] if self.key else [self.month_column, LOAD_COLUMN]
-
-    @property
-    def stored_schema(self) -> StructType:
-        partitions = [StructField(name, StringType()) for name in self.partition_columns]
-        return StructType(self.schema.fields + partitions)
-
 
 class Table:
-    """One table's folder. Loads may run side by side; a rewrite must be the only writer."""
+    """A table that changes by having months replaced. It must have one writer at a time."""
+
+    _inner_partitions: tuple[str, ...] = ()
 
     def __init__(self, folder: Folder, layout: Layout):
         self.spark = folder.spark
         self.folder = folder
         self.layout = layout
         self.columns = layout.schema.fieldNames()
+        self._partitions = [layout.month_column, *self._inner_partitions]
 
     def months(self) -> list[str]:
         """The months that have a partition, also one that a stopped rewrite has yet to restore."""
         stage = self._unfinished_stage()
         return sorted({*self._months_in(self.folder), *(self._months_in(stage) if stage else ())})
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self.months()
+
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that ``rows`` belong to."""
         found = rows.select(month_of(self.layout.time_column)).distinct().collect()
@@ -89,55 +83,44 @@ class Table:
         """The table without its partition columns."""
         return self.read().select(*self.columns)
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows of one load, found without listing the others."""
-        return self._scan(self.folder, self._load_partitions(load_id))
-
-    def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows`` to a log without a shuffle, in place of any earlier try of the same load."""
-        self._finish_rewrite()
-        for partition in self._load_partitions(load_id):
-            nothing = empty_frame(self.spark, self.layout.schema)
-            nothing.write.mode("overwrite").parquet((self.folder / partition).uri)
-        writer = self._writer(self._arrange(rows.withColumn(LOAD_COLUMN, F.lit(load_id))))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, "overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        self._finish_rewrite()
-        self._clustered_writer(rows).mode("append").parquet(self.folder.uri)
-
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._rewrite(rows, self.months())
+        self._rewrite(self._arrange(rows), self.months())
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make ``rows``, which must all lie in ``months``, the whole content of these months."""
-        if months:
-            self._rewrite(rows, [month for month in self.months() if month in months])
+        """Make ``rows`` the whole content of ``months``. A row of another month is an error."""
+        if not months:
+            return
+        month = month_of(self.layout.time_column)
+        stray = F.raise_error("a row lies in a month that is not being replaced")
+        arranged = self._arrange(rows, F.when(month.isin(list(months)), month).otherwise(stray))
+        self._rewrite(arranged, [stored for stored in self.months() if stored in months])
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows``, which must all lie in ``days``, the whole content of these days."""
         days = list(days)
         months = {month_key(day) for day in days}
-        others = self.read(months).where(~F.to_date(self.layout.time_column).isin(days))
-        self.replace_months(others.select(*self.columns).union(rows.select(*self.columns)), months)
+        content = rows.select(*self.columns)
+        if months.intersection(self.months()):
+            others = self.read(months).where(~F.to_date(self.layout.time_column).isin(days))
+            content = others.select(*self.columns).union(content)
+        self.replace_months(content, months)
 
-    def _rewrite(self, rows: DataFrame, outdated: list[str]) -> None:
-        """Store ``rows``, which may be read from this table, in place of the ``outdated`` months.
+    def _rewrite(self, arranged: DataFrame, outdated: list[str]) -> None:
+        """Store rows, which may be read from this table, in place of the ``outdated`` months.
 
         The rows are staged first and then copied over the months. If the copy is stopped,
         readers take those months from the stage, and the next writer finishes the copy.
         """
+        self._finish_rewrite()
+        # Rebalancing joins small months into one task and splits large ones over many.
+        clustered = arranged.hint("rebalance", *self._partitions)
         if not outdated:
-            self.append(rows)
+            self._write(clustered, self.folder)
             return
-        self._finish_rewrite()
         with (self.folder / _STAGING).work_folder(uuid.uuid4().hex) as stage:
-            self._clustered_writer(rows).mode("append").parquet(stage.uri)
-            new = set(self._months_in(stage)) - set(outdated)
-            if strays := new & set(self.months()):
-                raise ValueError(f"rows lie in months that are not being replaced: {sorted(strays)}")
-            for month in [*outdated, *new]:
+            self._write(clustered, stage)
+            for month in {*outdated, *self._months_in(stage)}:
                 stage.mark(_REPLACES + month)
             stage.mark(_READY)
             self._apply(stage)
@@ -148,39 +131,31 @@ class Table:
     def _months_in(self, base: Folder) -> list[str]:
         return base.names_after(self._partition(""))
 
-    def _load_partitions(self, load_id: str) -> list[str]:
-        months = self._months_in(self.folder)
-        partitions = [f"{self._partition(month)}/{LOAD_COLUMN}={load_id}" for month in months]
-        return [partition for partition in partitions if (self.folder / partition).exists()]
-
     def _scan(self, base: Folder, partitions: list[str]) -> DataFrame:
-        schema = self.layout.stored_schema
+        added = [StructField(name, StringType()) for name in self._partitions]
+        schema = StructType(self.layout.schema.fields + added)
         if not partitions:
             return empty_frame(self.spark, schema)
         paths = [escape_glob(f"{base.uri}/{partition}") for partition in partitions]
         return self.spark.read.schema(schema).option("basePath", base.uri).parquet(*paths)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, month: Column | None = None) -> DataFrame:
         """The declared columns with their declared types, then the partition columns."""
         typed = [f"cast({f.name} as {f.dataType.simpleString()})" for f in self.layout.schema]
-        month = month_of(self.layout.time_column).alias(self.layout.month_column)
-        return rows.selectExpr(*typed, *self.layout.partition_columns[1:]).select("*", month)
-
-    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        """Rows are sorted by time within each file, so that scans can skip by time."""
-        partitions = self.layout.partition_columns
-        ordered = arranged.sortWithinPartitions(*partitions, self.layout.time_column)
-        return ordered.write.partitionBy(*partitions)
+        month = month_of(self.layout.time_column) if month is None else month
+        declared = rows.selectExpr(*typed, *self._inner_partitions)
+        return declared.withColumn(self.layout.month_column, month)
 
-    def _clustered_writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing joins small months into one task and splits large ones over many."""
-        return self._writer(self._arrange(rows).hint("rebalance", *self.layout.partition_columns))
+    def _write(self, arranged: DataFrame, base: Folder) -> None:
+        """Replace the partitions that get rows. Files are sorted by time, so scans skip by it."""
+        ordered = arranged.sortWithinPartitions(*self._partitions, self.layout.time_column)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(base.uri, "overwrite", partitionBy=self._partitions)
 
     def _unfinished_stage(self) -> Folder | None:
-        staging = self.folder / _STAGING
+        staging, applied = self.folder / _STAGING, self.folder / _APPLIED
         for name in staging.names():
-            progress = (staging / name).names()
-            if _READY in progress and _APPLIED not in progress:
+            if (staging / name / _READY).exists() and not (applied / name).exists():
                 return staging / name
         return None
 
@@ -196,9 +171,50 @@ class Table:
             rows = self._scan(stage, [partition] if month in staged else [])
             writer = rows.drop(self.layout.month_column).write.mode("overwrite")
             writer.option("partitionOverwriteMode", "static").parquet(
-                (self.folder / partition).uri, partitionBy=self.layout.partition_columns[1:]
+                (self.folder / partition).uri, partitionBy=list(self._inner_partitions)
             )
 
         months = stage.names_after(_REPLACES)
         run_concurrently(self.spark, [partial(copy, month) for month in months])
-        stage.mark(_APPLIED)
+        # This mark lies outside the stage, so that a half-removed stage is never applied again.
+        (self.folder / _APPLIED).mark(stage.name)
+
+
+class Log(Table):
+    """A table that grows load by load. Loads may run side by side, but not beside a rewrite.
+
+    Its months are split by the load that wrote the rows, so that a repeated load replaces its
+    own rows and no others.
+    """
+
+    _inner_partitions = (LOAD_COLUMN,)
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load, found without listing the others."""
+        return self._scan(self.folder, self._load_partitions(load_id))
+
+    def read_others(self, load_id: str, months: Collection[str] | None = None) -> DataFrame:
+        """What a load finds stored: all rows but those that a stopped try of it has left."""
+        return self.read(months).where(F.col(LOAD_COLUMN) != load_id)
+
+    def write_load(self, rows: DataFrame, load_id: str) -> None:
+        """Add ``rows`` without a shuffle, in place of any earlier try of the same load."""
+        self.clear_load(load_id)
+        self._write(self._arrange(rows.withColumn(LOAD_COLUMN, F.lit(load_id))), self.folder)
+
+    def clear_load(self, load_id: str) -> None:
+        """Empty the partitions that an earlier try of a load has written."""
+        self._finish_rewrite()
+        for partition in self._load_partitions(load_id):
+            nothing = empty_frame(self.spark, self.layout.schema)
+            nothing.write.mode("overwrite").parquet((self.folder / partition).uri)
+
+    def crowded_months(self, loads: int) -> list[str]:
+        """The months whose folder has more entries than ``loads``."""
+        months = self._months_in(self.folder)
+        return [m for m in months if (self.folder / self._partition(m)).entry_count() > loads]
+
+    def _load_partitions(self, load_id: str) -> list[str]:
+        months = self._months_in(self.folder)
+        partitions = [f"{self._partition(month)}/{LOAD_COLUMN}={load_id}" for month in months]
+        return [partition for partition in partitions if (self.folder / partition).exists()]

@@ -6,42 +6,50 @@ from footfall import schemas
 from footfall.session import configure
 from footfall.storage.bookkeeping import JobState, LoadLog
 from footfall.storage.files import Folder
-from footfall.storage.table import Layout, Table
+from footfall.storage.merge import MergedTable
+from footfall.storage.table import Layout, Log, Table
 
-SESSION_WINDOW_KEY = ("window_start", "session_id", "user_id")
+WINDOW_KEY = ("window_start", "session_id", "user_id")
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
 
-LAYOUTS = {
-    # Logs, written load by load.
+# Tables that grow load by load.
+LOGS = {
     "raw_events": Layout(schemas.RAW_EVENTS, "event_time"),
     "valid_events": Layout(schemas.VALID_EVENTS, "event_time"),
     "invalid_events": Layout(schemas.INVALID_EVENTS, "received_time"),
     "intake_verdicts": Layout(schemas.INTAKE_VERDICTS, "received_time"),
     "ingested_objects": Layout(schemas.INGESTED_OBJECTS, "ingested_at"),
     "rejected_objects": Layout(schemas.REJECTED_OBJECTS, "rejected_at"),
-    # Kept by the batch jobs.
+    "unique_messages": Layout(schemas.KAFKA_MESSAGES, "broker_time"),
+    "visit_pieces": Layout(schemas.VISIT_PIECES, "visit_start"),
+    "session_actions": Layout(schemas.SESSION_ACTIONS, "event_time"),
+}
+
+# Tables that grow with the traffic and change every few minutes.
+MERGED = {
     "prepared_events": Layout(schemas.PREPARED_EVENTS, "event_time", ("dedup_key",)),
-    "session_metrics_5m": Layout(schemas.SESSION_METRICS, "window_start", SESSION_WINDOW_KEY),
-    "session_counters_5m": Layout(schemas.SESSION_COUNTERS, "window_start", SESSION_WINDOW_KEY),
+    "session_metrics_5m": Layout(schemas.SESSION_METRICS, "window_start", WINDOW_KEY),
+    "session_counters_5m": Layout(schemas.SESSION_COUNTERS, "window_start", WINDOW_KEY),
+    "live_session_metrics_5m": Layout(schemas.LIVE_SESSION_METRICS, "window_start", WINDOW_KEY),
+    "visits": Layout(schemas.VISITS, "visit_start", ("user_id", "visit_start")),
+    "purchase_clicks": Layout(schemas.PURCHASE_CLICKS, "purchase_time", MESSAGE_KEY),
+}
+
+# Tables that are recomputed once a day, or whose size the calendar bounds.
+REPLACED = {
     "kpi_daily": Layout(schemas.KPI_DAILY, "day", ("day",)),
     "pages_daily": Layout(schemas.PAGES_DAILY, "day", ("day", "page_url")),
     "session_quality_daily": Layout(schemas.SESSION_QUALITY_DAILY, "day", ("day",)),
     "referrer_daily": Layout(schemas.REFERRER_DAILY, "day", ("day", "referrer")),
     "user_cohorts_daily": Layout(schemas.USER_COHORTS_DAILY, "day", ("day",)),
     "user_sketches_daily": Layout(schemas.USER_SKETCHES, "day", ("day",)),
-    # Kept by the streams.
-    "live_session_metrics_5m": Layout(
-        schemas.LIVE_SESSION_METRICS, "window_start", SESSION_WINDOW_KEY
-    ),
     "live_kpi_daily": Layout(schemas.LIVE_KPI_DAILY, "day", ("day",)),
     "live_active_users": Layout(schemas.LIVE_ACTIVE_USERS, "window_end", ("window_end",)),
     "invalid_alerts": Layout(schemas.INVALID_ALERTS, "hour_start", ("topic", "hour_start")),
-    "visit_pieces": Layout(schemas.VISIT_PIECES, "visit_start"),
-    "visits": Layout(schemas.VISITS, "visit_start", ("user_id", "visit_start")),
-    "session_actions": Layout(schemas.SESSION_ACTIONS, "event_time"),
-    "purchase_clicks": Layout(schemas.PURCHASE_CLICKS, "purchase_time", MESSAGE_KEY),
 }
 
+TABLE_NAMES = (*LOGS, *MERGED, *REPLACED)
+
 
 class Warehouse:
     """A folder with one subfolder per table. A table reads as empty until it is first written."""
@@ -52,9 +60,15 @@ class Warehouse:
         self.state = JobState(self.folder / "etl_state")
         self.loads = LoadLog(self.folder / "_loads")
 
-    def __getitem__(self, name: str) -> Table:
-        return Table(self.folder / name, LAYOUTS[name])
+    def __getitem__(self, name: str) -> Log | MergedTable | Table:
+        if name in LOGS:
+            return Log(self.folder / name, LOGS[name])
+        if name in MERGED:
+            return MergedTable(self.folder / name, MERGED[name])
+        return Table(self.folder / name, REPLACED[name])
 
-    def create(self, name: str) -> Table:
+    def create(self, name: str) -> Log | MergedTable | Table:
         """The table, with its folder made if it is missing."""
-        return Table((self.folder / name).make(), LAYOUTS[name])
+        table = self[name]
+        table.folder.make()
+        return table

@@ -21,9 +21,10 @@ from footfall.functions.times import floor_time
 from footfall.plans.prepare import session_window
 from footfall.session import materialize
 from footfall.sources.topic import message_events
+from footfall.storage.merge import MergedTable
 from footfall.storage.table import Table
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.runner import Batch, for_each_batch
+from footfall.streaming.runner import Batch, first_sightings, for_each_batch
 
 # An hour raises an alert if it has this many messages and more than this share is invalid.
 ALERT_MIN_MESSAGES, ALERT_INVALID_SHARE = 10, 0.25
@@ -36,7 +37,7 @@ _INVALID = "invalid"
 
 def _facts(events: DataFrame, keys: Sequence[Column], *facts: tuple[Column, Column]) -> DataFrame:
     """One row per event and ``(measure, member)``, unless the member is null."""
-    pairs = [F.struct(measure.alias("measure"), member.alias("member")) for measure, member in facts]
+    pairs = [F.struct(kind.alias("measure"), member.alias("member")) for kind, member in facts]
     return events.select(*keys, F.inline(F.array(*pairs))).where(F.col("member").isNotNull())
 
 
@@ -53,40 +54,42 @@ def _count(*measures: str) -> Column:
     return F.count_if(F.col("measure").isin(*measures))
 
 
-def _first_sightings(facts: DataFrame) -> DataFrame:
-    """In update mode, the facts that no earlier batch had. A batch has one fixed timestamp."""
+def _with_batch(stored: DataFrame, increments: DataFrame, key: list[str], batch: int) -> DataFrame:
+    """Add a batch's increments to stored rows, except to those that an earlier try has reached."""
+    is_stored, reached = F.col("last_batch").isNotNull(), F.max("last_batch") >= batch
+    totals = [
+        F.when(reached, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
+        for name in increments.columns
+        if name not in key
+    ]
     return (
-        facts.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*facts.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        stored.select(*increments.columns, "last_batch")
+        .unionByName(increments, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*totals, F.max(F.coalesce("last_batch", F.lit(batch))).alias("last_batch"))
     )
 
 
-def _add_batch(table: Table, increments: DataFrame, batch: int, derived: Mapping[str, Column]) -> None:
-    """Add a batch's increments to the table, except to rows that an earlier try has reached."""
+def _add_batch(
+    table: Table | MergedTable, increments: DataFrame, batch: int, derived: dict[str, Column]
+) -> None:
     key = list(table.layout.key)
-    counters = [name for name in increments.columns if name not in key]
+    if table.is_new():
+        table.replace_all(increments.withColumns({"last_batch": F.lit(batch), **derived}))
+        return
     increments = materialize(increments)
     months = table.months_of(increments)
-    stored = table.read(months).select(*increments.columns, "last_batch")
-    is_stored = F.col("last_batch").isNotNull()
-    reached = F.max("last_batch") >= batch
-    totals = [
-        F.when(reached, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-        for name in counters
-    ]
-    merged = (
-        stored.unionByName(increments, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(*totals, F.max(F.coalesce("last_batch", F.lit(batch))).alias("last_batch"))
-    )
-    table.replace_months(merged.withColumns(dict(derived)), months)
+    if isinstance(table, MergedTable):
+        candidates = table.read_for(increments.select(*key), months)
+        stored = materialize(candidates.join(increments, key, "left_semi"))
+        table.change(_with_batch(stored, increments, key, batch).withColumns(derived), stored)
+    else:
+        totals = _with_batch(table.read(months), increments, key, batch)
+        table.replace_months(totals.withColumns(derived), months)
 
 
 def _keep_counts(
-    table: Table,
+    table: Table | MergedTable,
     facts: DataFrame,
     counters: Mapping[str, Column],
     checkpoint: str,
@@ -99,9 +102,9 @@ def _keep_counts(
 
     def handle(batch: Batch) -> None:
         increments = spread(batch.rows).groupBy(*table.layout.key).agg(*aggregates)
-        _add_batch(table, increments, batch.number, derived or {})
+        _add_batch(table, increments, batch.number, dict(derived or {}))
 
-    return for_each_batch(_first_sightings(facts), handle, checkpoint, every, "update")
+    return for_each_batch(first_sightings(facts), handle, checkpoint, every)
 
 
 def keep_session_metrics(
@@ -109,7 +112,8 @@ def keep_session_metrics(
 ) -> StreamingQuery:
     """Keep ``live_session_metrics_5m``: each session's activity per five minutes of event time."""
     events = message_events(messages).where(is_valid())
-    facts = _facts(events, session_window(), _message_fact(), _sighting("page", url_path("page_url")))
+    page = _sighting("page", url_path("page_url"))
+    facts = _facts(events, session_window(), _message_fact(), page)
     counters = {
         "events_count": _count(*EVENT_TYPES),
         **{f"{kind}s": _count(kind) for kind in EVENT_TYPES},
@@ -131,7 +135,7 @@ def keep_daily_kpis(
     )
     counters = {
         "events": _count(*EVENT_TYPES),
-        **{f"{measure}s": _count(measure) for measure in ("user", "session", "view", "click", "purchase")},
+        **{f"{kind}s": _count(kind) for kind in ("user", "session", "view", "click", "purchase")},
         "invalid_events": _count(_INVALID),
     }
     derived = {"ctr": ratio("clicks", "views"), "conversion": ratio("purchases", "views")}

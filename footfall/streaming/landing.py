@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.landing import land
 from footfall.jobs.objects import land_objects
-from footfall.periods import utc_now
+from footfall.periods import between, time_span, utc_now
 from footfall.sources.topic import message_events
 from footfall.storage.warehouse import MESSAGE_KEY, Warehouse
-from footfall.streaming.runner import Batch, for_each_batch, start, use_disk_backed_state
+from footfall.streaming.runner import Batch, for_each_batch
 
 
 def land_messages(
@@ -44,15 +44,21 @@ def land_arriving_objects(
     return for_each_batch(objects, handle, checkpoint, every)
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Each message once, however long after it a copy arrives."""
-    return messages.dropDuplicates(list(MESSAGE_KEY))
-
-
 def store_first_copies(
-    messages: DataFrame, location: str, checkpoint: str, every: str | None = None
+    warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each message once to a Parquet table, whose commit log makes restarts exact."""
-    use_disk_backed_state(messages.sparkSession)
-    writer = first_copies(messages).writeStream.format("parquet").option("path", location)
-    return start(writer, checkpoint, every)
+    """Append each message once to ``unique_messages``, however long after it a copy arrives.
+
+    The table is its own memory, so no state grows beside it. A copy has the broker time of its
+    original, so a batch is checked only against the stored keys of its own span of time.
+    """
+    table = warehouse["unique_messages"]
+
+    def handle(batch: Batch) -> None:
+        new = batch.rows.distinct()
+        if not table.is_new() and (span := time_span(batch.rows, "broker_time")):
+            known = between(table.read_others(batch.load_id), "broker_time", *span)
+            new = new.join(known, list(MESSAGE_KEY), "left_anti")
+        table.write_load(new, batch.load_id)
+
+    return for_each_batch(messages, handle, checkpoint, every)

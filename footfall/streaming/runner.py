@@ -4,7 +4,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,27 +20,37 @@ class Batch:
     load_id: str
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a stream, each in the batch in which it first occurs.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines copies
+    before the shuffle. A batch has one fixed timestamp, so a row is new while it has only one.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _use_disk_backed_state(spark: SparkSession) -> None:
     """No message is ever too late, so state never expires and must not live on the heap."""
     if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
         spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
         spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
-
-
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` so often, such as ``"30 seconds"``; with None, catch up and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[Batch], None],
-    checkpoint: str,
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Start a stream that passes each micro-batch to ``handle``, which must be safe to repeat."""
+    """Start a stream that passes each micro-batch to ``handle``, which must be safe to repeat.
+
+    A batch runs ``every`` so often, such as ``"30 seconds"``. With None, the stream catches up
+    with what has arrived and then stops.
+    """
     context = stream.sparkSession.sparkContext
 
     def run(rows: DataFrame, number: int) -> None:
@@ -47,5 +58,11 @@ def for_each_batch(
         stream_id = context.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, f"stream-{stream_id}-{number:08d}"))
 
-    use_disk_backed_state(stream.sparkSession)
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, every)
+    _use_disk_backed_state(stream.sparkSession)
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(run)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
+    )

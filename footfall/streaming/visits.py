@@ -5,92 +5,86 @@ So each batch is added to a compact log instead, and the results that it touches
 again from that log. Both steps are safe to repeat.
 """
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.events import is_valid
-from footfall.periods import between, from_micros
+from footfall.functions.events import EVENT_TYPES, is_valid
+from footfall.operators.lookup import prefilter
+from footfall.periods import between, time_span
 from footfall.plans import visits
 from footfall.session import materialize
 from footfall.sources.topic import message_events
-from footfall.storage.merge import replace_keys
 from footfall.storage.warehouse import MESSAGE_KEY, Warehouse
-from footfall.streaming.landing import first_copies
-from footfall.streaming.runner import Batch, for_each_batch
+from footfall.streaming.runner import Batch, first_sightings, for_each_batch
 
 
-def _valid_messages(messages: DataFrame, *columns: str) -> DataFrame:
-    """Each valid message once. Only ``columns`` go through the shuffle to the state store."""
+def _new_events(messages: DataFrame, types: tuple[str, ...], *columns: str) -> DataFrame:
+    """The place, type, time and ``columns`` of each valid message of these types, once."""
     origin = [F.col(f"source_{part}") for part in ("topic", "partition", "offset")]
-    events = message_events(messages).where(is_valid())
-    return first_copies(events.select(*origin, *columns).toDF(*MESSAGE_KEY, *columns))
-
-
-def _time_span(rows: DataFrame, column: str) -> tuple[datetime, datetime] | None:
-    first, last = rows.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
-    return None if first is None else (from_micros(first), from_micros(last))
+    kept = ("event_type", "event_time", *columns)
+    events = message_events(messages).where(is_valid() & F.col("event_type").isin(*types))
+    return first_sightings(events.select(*origin, *kept).toDF(*MESSAGE_KEY, *kept))
 
 
 def _update_visits(warehouse: Warehouse, batch: Batch) -> None:
     pieces, table = warehouse["visit_pieces"], warehouse["visits"]
     pieces.write_load(visits.visit_pieces(batch.rows), batch.load_id)
+    if table.is_new():
+        table.change(visits.join_pieces(pieces.read()))
+        return
     new = pieces.read_load(batch.load_id).select("user_id", "visit_start")
 
     # A user's visits that end long before their earliest new message cannot change.
     earliest = new.groupBy("user_id").agg(F.min("visit_start").alias("earliest"))
-    reopened = (
-        table.read()
+    reopened = materialize(
+        table.read_for(new.select("user_id"))
         .join(earliest, "user_id")
         .where(F.col("visit_end") + F.lit(visits.VISIT_GAP) >= F.col("earliest"))
+        .select(*new.columns)
     )
-    stale = materialize(reopened.select(*new.columns).union(new))
-    span = _time_span(stale, "visit_start")
-    if span is None:
-        return
-    since = stale.groupBy("user_id").agg(F.min("visit_start").alias("since"))
-    affected = (
-        between(pieces.read(), "visit_start", span[0])
-        .join(since, "user_id")
-        .where(F.col("visit_start") >= F.col("since"))
-    )
-    replace_keys(table, stale, visits.join_pieces(affected))
+    stale = reopened.union(new)
+    if span := time_span(stale, "visit_start"):
+        since = stale.groupBy("user_id").agg(F.min("visit_start").alias("since"))
+        affected = (
+            prefilter(between(pieces.read(), "visit_start", span.start), new.select("user_id"))
+            .join(since, "user_id")
+            .where(F.col("visit_start") >= F.col("since"))
+        )
+        table.change(visits.join_pieces(affected), retired=reopened)
 
 
 def keep_visits(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``visits``: each user's runs of messages without a gap of more than 30 minutes."""
-    events = _valid_messages(messages, "user_id", "session_id", "event_type", "event_time")
-    return for_each_batch(events, lambda batch: _update_visits(warehouse, batch), checkpoint, every)
+    events = _new_events(messages, EVENT_TYPES, "user_id", "session_id")
+    return for_each_batch(events, partial(_update_visits, warehouse), checkpoint, every)
 
 
 def _update_purchase_clicks(warehouse: Warehouse, batch: Batch) -> None:
     actions, table = warehouse["session_actions"], warehouse["purchase_clicks"]
     actions.write_load(batch.rows, batch.load_id)
-    new = actions.read_load(batch.load_id)
-    span = _time_span(new, "event_time")
-    if span is None:
+    if table.is_new():
+        table.change(visits.clicks_before_purchases(visits.place_actions(actions.contents())))
         return
-    # A new action reaches the end of the next slot, and its own slot needs the whole one before.
-    reach = 2 * visits.CLICK_WINDOW
-    nearby = between(actions.read(), "event_time", span[0] - reach, span[1] + reach)
-    slots = ["session_id", "slot"]
-    touched = visits.place_actions(new).select(*slots).distinct()
-    placed = visits.place_actions(nearby.select(*actions.columns)).join(touched, slots, "left_semi")
-    purchases = materialize(visits.clicks_before_purchases(placed))
-    replace_keys(table, purchases.select(*MESSAGE_KEY, "purchase_time"), purchases)
+    new = actions.read_load(batch.load_id)
+    if span := time_span(new, "event_time"):
+        # A new action reaches the end of the next slot, and its own slot needs the one before.
+        reach = 2 * visits.CLICK_WINDOW
+        nearby = between(actions.read(), "event_time", span.start - reach, span.end + reach)
+        touched = visits.place_actions(new).select("session_id", "slot")
+        candidates = prefilter(visits.place_actions(nearby.select(*actions.columns)), touched)
+        placed = candidates.join(touched.distinct(), touched.columns, "left_semi")
+        purchases = materialize(visits.clicks_before_purchases(placed))
+        table.change(purchases, retired=purchases)
 
 
 def keep_purchase_clicks(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``purchase_clicks``: each purchase with its session's clicks of the half hour before."""
-    actions = _valid_messages(messages, "session_id", "event_type", "event_time").where(
-        F.col("event_type").isin("click", "purchase")
-    )
-    return for_each_batch(
-        actions, lambda batch: _update_purchase_clicks(warehouse, batch), checkpoint, every
-    )
+    actions = _new_events(messages, ("click", "purchase"), "session_id")
+    return for_each_batch(actions, partial(_update_purchase_clicks, warehouse), checkpoint, every)

@@ -2,9 +2,8 @@ import os
 import time
 
 import pytest
-from pyspark.sql import SparkSession
 
-from footfall.session import configure
+from footfall.session import build_session
 from footfall.storage.warehouse import Warehouse
 from tests import odd_dump
 
@@ -15,18 +14,17 @@ time.tzset()
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("footfall-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
-    )
+    settings = {
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Many small plans finish sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("footfall-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield configure(session)
+    yield session
     session.stop()
 
 
