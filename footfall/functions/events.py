@@ -26,13 +26,17 @@ EVENT_ORDER = ("event_time", "ingest_seq")
 DIRECT = "(direct)"
 
 
-def normalize_event_type(written: Column) -> Column:
-    """Lower-case a type and resolve its aliases. Blanks are kept, so they make it unknown."""
-    lowered = ascii_lower(written)
+def resolve_type_alias(lowered: Column) -> Column:
+    """The type that a lower-case spelling stands for. An unknown one stays as it is."""
     resolved = [F.when(lowered.isin(*names), kind) for kind, names in TYPE_ALIASES.items()]
     return F.coalesce(*resolved, lowered)
 
 
+def normalize_event_type(written: Column) -> Column:
+    """Lower-case a type and resolve its aliases. Blanks are kept, so they make it unknown."""
+    return resolve_type_alias(ascii_lower(written))
+
+
 def is_valid() -> Column:
     """Whether a row passes validation. Null text fails it, but makes the result null."""
     passes = F.col("event_type").isin(*EVENT_TYPES)

@@ -1,28 +1,38 @@
 """Strict reading of JSON text on top of ``from_json``.
 
-Read into a map of strings, ``from_json`` keeps repeated keys in order, which the intake rules
-need. But it ignores text after the first value, and it shows ``"120"`` and ``120`` alike. So
-the text is wrapped in an array that must end in a guard object, and where types matter every
-string is tagged with a leading letter before parsing.
+Objects are read into maps, which keep repeated keys in the order in which they were written.
+``from_json`` ignores whatever follows the first value, so it would accept ``{} junk``. The text
+is therefore put into an array ahead of a guard object, and counts only if the guard arrives.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.text import or_empty
+from footfall.functions.text import text_map
 
 _BLANKS = " \t\r\n"
 _BLANK = r"[ \t\r\n]"
-_REST_OF_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_INTEGER = r"^-?\d+\z"
-_TAG = "s"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _GUARD_KEY = "end of text 5f0c1e"
 _GUARD = f'{{"{_GUARD_KEY}":""}}'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Everything up to the next place, outside strings, where one object follows another.
-_UP_TO_NEXT_OBJECT = (
-    rf'\G((?:[^"}}]++|"{_REST_OF_STRING}|\}}(?!{_BLANK}*+\{{))*+\}}){_BLANK}*+(?=\{{)'
-)
+_UP_TO_NEXT_OBJECT = rf'\G((?:[^"}}]++|{_STRING}|\}}(?!{_BLANK}*+\{{))*+\}}){_BLANK}*+(?=\{{)'
+
+# The types that Spark gives to parsed values, and their names in JSON.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
 
 def trim_json(text: Column) -> Column:
@@ -35,103 +45,98 @@ def is_enclosed(text: Column) -> Column:
     return (text.startswith("{") & text.endswith("}")) | (text.startswith("[") & text.endswith("]"))
 
 
-def _guarded_objects(elements: Column) -> Column:
-    return F.from_json(
-        F.concat(F.lit("["), elements, F.lit(f",{_GUARD}]")),
-        "array<map<string,string>>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _parse_with_guard(objects: Column | str, value_type: str) -> Column:
+    listed = F.concat(F.lit("["), objects, F.lit(f",{_GUARD}]"))
+    return F.from_json(listed, f"array<map<string,{value_type}>>", _STRICT)
 
 
 def _is_guard(element: Column) -> Column:
     return element[_GUARD_KEY].isNotNull()
 
 
-def _bind(value: Column, body) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def _array_objects(text: Column) -> Column:
+    def without_guard(parsed: Column) -> Column:
+        is_whole = _is_guard(F.try_element_at(parsed, F.lit(-1))) & ~F.exists(parsed, F.isnull)
+        return F.when(is_whole, F.slice(parsed, 1, F.size(parsed) - 1))
 
+    def parse(inside: Column) -> Column:
+        objects = _bind(_parse_with_guard(inside, "string"), without_guard)
+        return F.when(inside == "", F.array()).otherwise(objects)
 
-def object_list(body: Column) -> Column:
-    """The objects of a JSON array, or of objects written one after another; else null.
+    # Cutting bytes takes no time, while cutting characters walks through the whole text.
+    inside_brackets = F.substring(text.cast("binary"), 2, F.octet_length(text) - 2)
+    return _bind(trim_json(inside_brackets.cast("string")), parse)
 
-    Each is a map from names to text, with values other than strings as their JSON text.
-    """
-    text = trim_json(body)
 
-    def from_array(parsed: Column) -> Column:
-        whole = _is_guard(F.try_element_at(parsed, F.lit(-1))) & ~F.exists(parsed, F.isnull)
-        return F.when(whole, F.slice(parsed, 1, F.size(parsed) - 1))
+def _successive_objects(text: Column) -> Column:
+    """A guard follows each object here, so that commas which the text brings along show up."""
 
-    def from_sequence(separated: Column) -> Column:
+    def parse(separated: Column) -> Column:
         count = F.regexp_count(separated, F.lit(_GUARD_KEY)) + 1
 
-        def checked(parsed: Column) -> Column:
+        def without_guards(parsed: Column) -> Column:
             objects = F.filter(parsed, lambda _, at: at % 2 == 0)
             guards = F.filter(parsed, lambda element, at: (at % 2 == 1) & _is_guard(element))
-            return F.when((F.size(parsed) == 2 * count) & (F.size(guards) == count), objects)
-
-        return _bind(_guarded_objects(separated), checked)
-
-    inside_brackets = F.substring(text, 2, F.length(text) - 2)
-    separated = F.regexp_replace(text, _UP_TO_NEXT_OBJECT, f"$1,{_GUARD},")
-    return (
-        F.when(text.rlike(rf"^\[{_BLANK}*\]\z"), F.array().cast("array<map<string,string>>"))
-        .when(
-            text.startswith("[") & text.endswith("]"),
-            _bind(_guarded_objects(inside_brackets), from_array),
-        )
-        .when(text.startswith("{"), _bind(separated, from_sequence))
-    )
+            is_whole = (F.size(guards) == count) & (F.size(parsed) == 2 * F.size(guards))
+            return F.when(is_whole, objects)
 
+        return _bind(_parse_with_guard(separated, "string"), without_guards)
 
-def tagged_object(text: Column | str) -> Column:
-    """The members of one well-formed JSON object, or null; read them with the functions below.
+    return _bind(F.regexp_replace(text, _UP_TO_NEXT_OBJECT, f"$1,{_GUARD},"), parse)
 
-    Of a repeated key, they all see the first value.
+
+def object_list(body: Column) -> Column:
+    """The objects of a JSON array, or of objects written one after another; else null.
+
+    Each is a map from names to text, with values other than strings as their JSON text.
     """
-    parsed = _guarded_objects(F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{_TAG}$1'))
-    return F.when((F.size(parsed) == 2) & _is_guard(F.get(parsed, 1)), F.get(parsed, 0))
 
+    def parse(text: Column) -> Column:
+        in_array = F.when(text.startswith("[") & text.endswith("]"), _array_objects(text))
+        return in_array.when(text.startswith("{"), _successive_objects(text))
 
-def _untag(tagged: Column) -> Column:
-    return F.substr(tagged, F.lit(len(_TAG) + 1))
+    return _bind(trim_json(body), parse)
 
 
-def string_member(members: Column, name: str) -> Column:
-    """The member if it is a string, else empty."""
-    value = members[_TAG + name]
-    return F.when(value.startswith(_TAG), _untag(value)).otherwise("")
+def object_members(text: Column | str) -> Column:
+    """One well-formed JSON object as a map of variants; null for any other text.
 
+    Looking up a repeated key gives its first value.
+    """
 
-def integer_member(members: Column, name: str) -> Column:
-    """The digits of the member if it is an integer, else null."""
-    value = members[_TAG + name]
-    return F.when(value.rlike(_INTEGER), value)
+    def without_guard(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & _is_guard(F.get(parsed, 1)), F.get(parsed, 0))
 
+    return _bind(_parse_with_guard(text, "variant"), without_guard)
 
-def json_member(members: Column, name: str) -> Column:
-    """The member as JSON text; null if it is absent or null."""
-    value = members[_TAG + name]
-    listed = F.to_json(F.array(_untag(value)))
-    return F.when(value.startswith(_TAG), F.substring(listed, 2, F.length(listed) - 2)).otherwise(
-        F.regexp_replace(value, f'"{_TAG}({_REST_OF_STRING})', '"$1')
-    )
 
+def string_value(value: Column) -> Column:
+    """A variant's text if it is a string, else empty."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise("")
 
-def member_types(members: Column) -> Column:
-    """One ``(key, type)`` struct per distinct key, with the JSON type of its value."""
 
-    def describe(key: Column) -> Column:
-        first = F.substring(or_empty(members[key]), 1, 1)
-        kind = (
-            F.when(first == "", "null")
-            .when(first == _TAG, "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(_untag(key).alias("key"), kind.alias("type"))
+def int_value(value: Column) -> Column:
+    """A variant's number if it was written as an integer and fits 32 bits, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
-    return F.transform(F.array_distinct(F.map_keys(members)), describe)
+
+def json_type(value: Column) -> Column:
+    """What JSON calls a variant's type: string, number, boolean, null, object or array."""
+    name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return text_map(_JSON_TYPES)[name]
+
+
+def member_json(text: Column | str, members: Column, name: str) -> Column:
+    """A member of the object in ``text`` as JSON text; null if it is absent.
+
+    A variant sorts keys and rewrites numbers, so such values are taken from the text.
+    """
+    is_plain = F.schema_of_variant(members[name]).isin("STRING", "VOID")
+    return F.when(is_plain, F.to_json(members[name])).when(
+        members[name].isNotNull(), F.get_json_object(text, f"$.{name}")
+    )

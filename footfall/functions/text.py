@@ -1,6 +1,7 @@
 """Small expressions on text, URLs and addresses."""
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def if_empty(text: Column, fallback: Column | str) -> Column:
     return F.when(text != "", text).otherwise(fallback)
 
 
+def text_map(pairs: Mapping[str, str]) -> Column:
+    """A constant map. Looking up a missing key gives null."""
+    return F.create_map(*[F.lit(text) for pair in pairs.items() for text in pair])
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that no other letter can turn into one of them."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

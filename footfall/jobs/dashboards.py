@@ -12,7 +12,7 @@ from footfall.plans import audience, dashboards
 from footfall.plans.charts import CHARTS
 from footfall.plans.marts import MARTS
 from footfall.session import run_concurrently
-from footfall.storage.files import Folder, escape_glob
+from footfall.storage.files import Folder, escape_glob, read_parquet
 from footfall.storage.warehouse import Warehouse
 
 type Query = Callable[[DataFrame, datetime], DataFrame]
@@ -112,7 +112,7 @@ def refresh_dashboards(
         table, query = PANELS[name]
         panel, path = query(tables[table], now), (folder / name).uri
         panel.write.parquet(path, "overwrite")
-        return spark.read.schema(panel.schema).parquet(escape_glob(path))
+        return read_parquet(spark, panel.schema, path)
 
     panels = run_concurrently(spark, [partial(compute, name) for name in PANELS])
     warehouse.loads.complete(refresh_id)

@@ -1,19 +1,17 @@
-"""Writing prepared events out for other systems and for analysts."""
+"""Writing prepared events out for other systems and for analysts, each time to a new folder."""
 
 from pyspark.sql import DataFrame
 
-from footfall import schemas
+from footfall.functions.times import month_of
 from footfall.plans import exports
 from footfall.sources.bucket import KEY_PREFIX
-from footfall.storage.files import Folder
-from footfall.storage.table import Layout, Table
+from footfall.storage.files import read_parquet
 
 RECORDS_PER_FILE = 5_000
-MASKED_LAYOUT = Layout(schemas.MASKED_EVENTS, "event_time", ("ingest_seq",))
 
 
 def export_csv(events: DataFrame, location: str) -> None:
-    """Write events to a new folder as CSV objects that the CSV inlet would load."""
+    """Write events as CSV objects that the CSV inlet would load."""
     (
         events.select(*exports.exchange_fields())
         .write.options(header=True, maxRecordsPerFile=RECORDS_PER_FILE, **exports.CSV_DIALECT)
@@ -22,8 +20,9 @@ def export_csv(events: DataFrame, location: str) -> None:
     )
 
 
-def export_masked(events: DataFrame, location: str, salt: str) -> Table:
-    """Write events with masked identifiers, by event month, in place of an earlier export."""
-    table = Table(Folder(events.sparkSession, location), MASKED_LAYOUT)
-    table.replace_all(exports.masked_events(events, salt))
-    return table
+def export_masked(events: DataFrame, location: str, salt: str) -> DataFrame:
+    """Write events with masked identifiers, partitioned by event month, and return them."""
+    masked = exports.masked_events(events, salt)
+    by_month = masked.withColumn("event_month", month_of("event_time"))
+    by_month.write.partitionBy("event_month").parquet(location)
+    return read_parquet(events.sparkSession, by_month.schema, location).drop("event_month")

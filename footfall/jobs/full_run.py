@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,11 +28,7 @@ class Inlets:
 
 
 def run_all(
-    warehouse: Warehouse,
-    inlets: Inlets,
-    now: datetime,
-    run_id: str,
-    marts: Iterable[str] = tuple(MARTS),
+    warehouse: Warehouse, inlets: Inlets, run_id: str, marts: Iterable[str] = tuple(MARTS)
 ) -> None:
     """Take whatever is new in the inlets through to the marts.
 
@@ -41,22 +37,21 @@ def run_all(
     """
 
     def load_messages() -> None:
-        checkpoint = (warehouse.folder / "_checkpoints/land_messages").uri
-        land_messages(warehouse, inlets.messages, checkpoint, clock=lambda: now).awaitTermination()
+        checkpoint = warehouse.checkpoint("land-messages")
+        land_messages(warehouse, inlets.messages, checkpoint).awaitTermination()
 
     def load_buckets() -> None:
         for bucket, location in inlets.buckets.items():
-            load_new_objects(warehouse, location, bucket, run_id, now)
+            load_new_objects(warehouse, location, bucket, run_id)
 
     loads = [load_buckets]
     if inlets.requests is not None:
-        loads.append(partial(load_requests, warehouse, inlets.requests, now))
+        loads.append(partial(load_requests, warehouse, inlets.requests))
     if inlets.messages is not None:
         loads.append(load_messages)
     run_concurrently(warehouse.spark, loads)
 
-    # All loads are complete, so no row can still be on its way and no safety lag is needed.
-    valid = warehouse["valid_events"].read()
-    prepare_increment(warehouse, valid, cleaning_time(warehouse, now), safety_lag=timedelta(0))
+    # The loads were stamped by this run's own clock, so no safety lag is needed.
+    prepare_increment(warehouse, cleaning_time(warehouse), safety_lag=timedelta(0))
     events, invalid = warehouse["prepared_events"].read(), warehouse["invalid_events"].read()
-    fill_marts(warehouse, events, invalid, now, names=marts)
+    fill_marts(warehouse, events, invalid, warehouse.clock(), names=marts)

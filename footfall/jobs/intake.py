@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ class IntakeReport:
     accepted_events: int
 
 
-def load_requests(warehouse: Warehouse, requests: DataFrame, now: datetime) -> IntakeReport:
+def load_requests(warehouse: Warehouse, requests: DataFrame) -> IntakeReport:
     """Land the events of the flawless requests among those that have no verdict yet.
 
     Every request gets a row in ``intake_verdicts``, which also keeps the body and the reason
@@ -38,7 +37,7 @@ def load_requests(warehouse: Warehouse, requests: DataFrame, now: datetime) -> I
         requests = requests.join(answered, "request_id", "left_anti")
     checked = intake.check_requests(requests)
     writes = [
-        partial(land, warehouse, intake.accepted_events(checked), load_id, now),
+        partial(land, warehouse, intake.accepted_events(checked), load_id),
         partial(verdicts.write_load, intake.verdicts(checked), load_id),
     ]
     run_concurrently(warehouse.spark, writes)

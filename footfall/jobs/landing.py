@@ -6,19 +6,22 @@ at whichever step, leaves the raw, valid and invalid tables consistent and witho
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.jobs.prepare import PREPARE_JOB
+from footfall.periods import MICROSECOND
 from footfall.plans import routing
 from footfall.session import materialize, run_concurrently
 from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+IMPORT_LOAD = "import"
+
 # An ingest_seq is a block number, then the writing task, then the row within that task.
 _TASK_BITS, _ROW_BITS = 16, 24
 _SPARK_ROW_BITS = 33
@@ -41,10 +44,16 @@ def _with_sequence(events: DataFrame, block: int) -> DataFrame:
     return placed.withColumn("ingest_seq", checked)
 
 
-def cleaning_time(warehouse: Warehouse, now: datetime) -> datetime:
+def cleaning_time(warehouse: Warehouse) -> datetime:
     """The time to stamp on new valid rows: now, but never behind the preparing job's watermark."""
-    watermark = warehouse.state.find(PREPARE_JOB)
-    return max(now, watermark + timedelta(milliseconds=1)) if watermark else now
+    now, watermark = warehouse.clock(), warehouse.state.find(PREPARE_JOB)
+    return max(now, watermark + MICROSECOND) if watermark else now
+
+
+def _announced_stamp(warehouse: Warehouse, load_id: str) -> datetime:
+    """A cleaning time that the watermark will not pass until the load is complete."""
+    warehouse.loads.begin(load_id, warehouse.clock())
+    return cleaning_time(warehouse)
 
 
 def route(
@@ -70,14 +79,23 @@ def route(
     return counts
 
 
-def land(warehouse: Warehouse, events: DataFrame, load_id: str, now: datetime) -> RouteCounts:
-    """Add an inlet's events to the raw table, then route what was stored."""
+def land(warehouse: Warehouse, events: DataFrame, load_id: str) -> RouteCounts:
+    """Add an inlet's events to the raw table and route them. The caller completes the load."""
     raw = warehouse["raw_events"]
     raw.write_load(_with_sequence(events, warehouse.loads.reserve_block()), load_id)
-    return route(warehouse, raw.read_load(load_id), load_id, cleaning_time(warehouse, now))
+    return route(warehouse, raw.read_load(load_id), load_id, _announced_stamp(warehouse, load_id))
+
+
+def import_raw(warehouse: Warehouse, raw: DataFrame) -> RouteCounts:
+    """Start a warehouse from an existing raw table, whose rows keep their ``ingest_seq``."""
+    steps = [
+        partial(route, warehouse, raw, IMPORT_LOAD),
+        partial(warehouse["raw_events"].write_load, raw, IMPORT_LOAD),
+    ]
+    return run_concurrently(warehouse.spark, steps)[0]
 
 
-def replay_invalid(warehouse: Warehouse, now: datetime) -> DataFrame:
+def replay_invalid(warehouse: Warehouse) -> DataFrame:
     """Add the quarantined events whose only fault is their type's spelling to the valid table.
 
     Returns the added rows with their ``original_type``. The quarantine keeps its copies.
@@ -86,7 +104,7 @@ def replay_invalid(warehouse: Warehouse, now: datetime) -> DataFrame:
     valid = warehouse["valid_events"]
     quarantined = warehouse["invalid_events"].read()
     recovered = materialize(routing.recoverable_events(quarantined, valid.read_others(load_id)))
-    cleaned_at = F.lit(cleaning_time(warehouse, now))
+    cleaned_at = F.lit(_announced_stamp(warehouse, load_id))
     valid.write_load(recovered.withColumn("cleaned_time", cleaned_at), load_id)
     warehouse.loads.complete(load_id)
     return recovered

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 from itertools import batched
 
@@ -36,13 +35,13 @@ class ObjectReport:
 
 
 def land_objects(
-    warehouse: Warehouse, objects: DataFrame, load_id: str, run_id: str, now: datetime
+    warehouse: Warehouse, objects: DataFrame, load_id: str, run_id: str
 ) -> tuple[DataFrame, ObjectReport]:
     """Land the sound objects, and list the malformed ones in ``rejected_objects``.
 
     Returns the key, bucket and etag of the objects that were landed, and a report.
     """
-    checked = inlet.check_objects(objects)
+    checked, now = inlet.check_objects(objects), warehouse.clock()
     events = inlet.record_events(inlet.object_records(checked), now, run_id)
     malformed = F.col("problem").isNotNull()
 
@@ -52,7 +51,7 @@ def land_objects(
         warehouse["rejected_objects"].write_load(rejected, load_id)
         return noted
 
-    steps = [partial(land, warehouse, events, load_id, now), note_outcomes]
+    steps = [partial(land, warehouse, events, load_id), note_outcomes]
     rows, outcomes = run_concurrently(warehouse.spark, steps)
     counts = outcomes.agg(F.count_if(~malformed), F.count_if(malformed)).first()
     report = ObjectReport(*counts, rows.valid + rows.invalid)
@@ -61,9 +60,7 @@ def land_objects(
     return outcomes.where(~malformed).drop("problem"), report
 
 
-def load_new_objects(
-    warehouse: Warehouse, location: str, bucket: str, run_id: str, now: datetime
-) -> ObjectReport:
+def load_new_objects(warehouse: Warehouse, location: str, bucket: str, run_id: str) -> ObjectReport:
     """Load the objects under ``location`` that the manifest lacks, and record them in it.
 
     Malformed objects stay unrecorded, so they are tried again once they have been mended.
@@ -77,9 +74,9 @@ def load_new_objects(
     for page in batched((key for (key,) in keys), OBJECTS_PER_LOAD):
         load_id = warehouse.loads.next_id("csv")
         objects = inlet.read_objects(folder, bucket, page)
-        landed, report = land_objects(warehouse, objects, load_id, run_id, now)
-        entries = landed.withColumns({"source": F.lit("csv"), "ingested_at": F.lit(now)})
-        manifest.write_load(entries, load_id)
+        landed, report = land_objects(warehouse, objects, load_id, run_id)
+        entry = {"source": F.lit("csv"), "ingested_at": F.lit(warehouse.clock())}
+        manifest.write_load(landed.withColumns(entry), load_id)
         warehouse.loads.complete(load_id)
         total += report
     return total

@@ -1,20 +1,23 @@
 """Keeping the prepared table and the five-minute tables up to date."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import sums
+from footfall.periods import MICROSECOND
 from footfall.plans import prepare
 from footfall.session import materialize, snapshot
 from footfall.storage.merge import VersionMerge
 from footfall.storage.warehouse import WINDOW_KEY, Warehouse
 
+log = logging.getLogger(__name__)
+
 PREPARE_JOB = "dedup_prepare_agg"
 
-# Rows stamped within this time may still be on their way into the valid table, so they wait for
-# the next run. Where inlets run alongside the job, it must exceed their longest load.
+# The newest rows wait for the next run, in case an inlet's clock is behind this job's.
 SAFETY_LAG = timedelta(seconds=10)
 
 
@@ -51,24 +54,38 @@ def _refresh_session_metrics(warehouse: Warehouse, merge: VersionMerge, arrived:
     metrics.change(prepare.session_metrics(affected), retired=touched)
 
 
+def _slice_end(warehouse: Warehouse, watermark: datetime, latest: datetime) -> datetime:
+    """``latest``, unless a load that is still writing has stamped its rows before then."""
+    stamp, load_id = min(warehouse.loads.unfinished(watermark), default=(None, None))
+    if stamp is None or stamp > latest:
+        return latest
+    log.warning("the watermark waits for load %s, which began at %s", load_id, stamp)
+    return stamp - MICROSECOND
+
+
 def prepare_increment(
-    warehouse: Warehouse, valid: DataFrame, now: datetime, safety_lag: timedelta = SAFETY_LAG
+    warehouse: Warehouse,
+    now: datetime,
+    safety_lag: timedelta = SAFETY_LAG,
+    valid: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the valid rows cleaned since the last run into the prepared table and its metrics.
 
-    Returns the slice's latest event per delivery, with the ``stored_version`` that it met.
+    They come from the warehouse's valid table unless ``valid`` is given. Returns the slice's
+    latest event per delivery, with the ``stored_version`` that it met.
 
     The metrics are written first: the merge removes the displaced events, and with them the
     only trace of the windows that they leave. The watermark moves last. So a run that follows a
     stop at any step finds all that it needs to finish the work.
     """
-    watermark, upper = warehouse.state.open(PREPARE_JOB), now - safety_lag
-    cleaned = F.col("cleaned_time")
-    arrived = valid.where((cleaned > watermark) & (cleaned <= upper))
+    watermark = warehouse.state.open(PREPARE_JOB)
+    end = _slice_end(warehouse, watermark, now - safety_lag)
+    valid = warehouse["valid_events"].contents() if valid is None else valid
+    arrived = valid.where((F.col("cleaned_time") > watermark) & (F.col("cleaned_time") <= end))
     merge = plan_merge(warehouse, arrived)
     _refresh_session_metrics(warehouse, merge, arrived)
     merge.apply()
-    warehouse.state.set(PREPARE_JOB, max(watermark, upper))
+    warehouse.state.set(PREPARE_JOB, max(watermark, end))
     return merge.changes
 
 

@@ -10,6 +10,7 @@ from footfall.functions.events import device_class, event_day
 from footfall.functions.measures import row_count, type_counts
 from footfall.models.training import fit_classifier, with_score
 from footfall.plans.sessions import in_event_order
+from footfall.session import materialize
 
 FEATURES = ("entry_type", "entry_page", "referring_site", "device", "past_purchases", "past_activity")
 PENALTY = 1e-4
@@ -79,3 +80,11 @@ def score_sessions(model: PipelineModel, sessions: DataFrame, since: datetime) -
     return with_score(model, sessions.where(F.col("start_time") >= since)).select(
         "session_id", "user_id", F.col("first_purchase").isNotNull().alias("purchased"), "score"
     )
+
+
+def train_and_score(events: DataFrame, split: datetime, model_location: str) -> DataFrame:
+    """Train on what happened before ``split``, save the model, and score the later sessions."""
+    sessions = materialize(describe_sessions(events))
+    model = train(sessions, split)
+    model.save(model_location)
+    return score_sessions(model, sessions, split)

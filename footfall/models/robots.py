@@ -81,6 +81,12 @@ def judge_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:
     return judged.join(users, "user_id").select(*judged.columns, "robot_user")
 
 
+def detect(events: DataFrame) -> DataFrame:
+    """Learn from the declared robots among the events, and judge all their sessions."""
+    sessions = materialize(describe_sessions(events))
+    return judge_sessions(train(sessions), sessions)
+
+
 def without_robots(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The events outside automated sessions and the sessions of automated users, for the marts."""
     automated = verdicts.where(F.col("robot_session") | F.col("robot_user"))

@@ -30,6 +30,12 @@ def with_total(df: DataFrame, keys: Sequence[str], column: str, name: str) -> Da
     return df.join(totals, list(keys))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores ahead of costly parsing, unless they lie in enough files."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if len(df.inputFiles()) >= cores else df.repartition(cores)
+
+
 def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that filters on it use it, where Spark would compute it anew."""
     return df.select("*", F.explode(F.array(value)).alias(name))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 
 # The column that holds the month of a time column in a partitioned table.
 MONTH_COLUMNS = {
@@ -40,6 +41,10 @@ def days_back(now: datetime, days: int) -> datetime:
     return midnight(now.date() - timedelta(days))
 
 
+def to_micros(moment: datetime) -> int:
+    return (moment - EPOCH) // MICROSECOND
+
+
 def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
@@ -97,7 +102,7 @@ def between(
     if end is not None:
         df = df.where(F.col(column) < end)
         if partitioned:
-            df = df.where(F.col(month) <= month_key(end - timedelta(microseconds=1)))
+            df = df.where(F.col(month) <= month_key(end - MICROSECOND))
     return df
 
 

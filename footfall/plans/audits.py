@@ -1,13 +1,12 @@
 """Audits of what the inlets deliver: copies, gaps in the manifest, delays and payloads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.events import delivery_key
-from footfall.functions.json_text import member_types, tagged_object
+from footfall.functions.events import delivery_key, event_day
+from footfall.functions.json_text import json_type, object_members
 from footfall.functions.measures import ratio, row_count, sums
 from footfall.operators.quantiles import percent_rank, values_at_ranks
-from footfall.operators.reshape import explode_positions
 from footfall.session import materialize
 
 # Copies of a delivery conflict if they differ in one of these columns.
@@ -38,6 +37,20 @@ def duplicate_deliveries(valid: DataFrame) -> DataFrame:
     )
 
 
+def resent_events(events: DataFrame) -> DataFrame:
+    """Per day, the events that repeat another in all that a visitor did, but not in delivery.
+
+    Clients that retry under a new id cause them. Deduplication cannot see them, so their share
+    is how much the day's counts are inflated.
+    """
+    actions = events.groupBy(*COMPARED_COLUMNS, "props_json").agg(row_count())
+    return (
+        actions.groupBy(event_day())
+        .agg(*sums("events"), F.sum(F.col("events") - 1).alias("resent_events"))
+        .withColumn("resent_share", ratio("resent_events", "events"))
+    )
+
+
 def reconcile_manifest(raw: DataFrame, manifest: DataFrame, bucket: str) -> DataFrame:
     """Compare a bucket's manifest with the raw table, object by object."""
     is_csv = F.col("source") == "csv"
@@ -91,24 +104,24 @@ def payload_keys(events: DataFrame) -> DataFrame:
 
     A payload that is no JSON object counts under an empty key with the type ``not_object``.
     """
-
-    def entry(key: str | None, kind: str | None) -> Column:
-        typed = [F.lit(text).cast("string") for text in (key, kind)]
-        return F.array(F.struct(typed[0].alias("key"), typed[1].alias("type")))
-
-    found = F.coalesce(member_types(tagged_object("props_json")), entry("", "not_object"))
-    # Every event also yields an entry without a key, which counts the events of its type.
-    entries = explode_positions(events, F.concat(found, entry(None, None)), "entry", "event_type")
+    members, key = F.col("members"), F.col("key")
+    keys = F.posexplode_outer(F.array_distinct(F.map_keys(members))).alias("pos", "key")
+    # An event without keys still yields a row, so the first rows count the events of a type.
     counts = materialize(
-        entries.groupBy(
-            "event_type", F.col("entry.key").alias("prop_key"), F.col("entry.type").alias("json_type")
-        ).agg(row_count())
+        events.select("event_type", object_members("props_json").alias("members"))
+        .select("*", keys)
+        .groupBy(
+            "event_type",
+            F.when(members.isNull(), "").otherwise(key).alias("prop_key"),
+            F.coalesce(json_type(members[key]), F.lit("not_object")).alias("json_type"),
+        )
+        .agg(row_count(), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("first_rows"))
     )
-    is_total = F.col("prop_key").isNull()
-    totals = counts.where(is_total).select("event_type", F.col("events").alias("total"))
     # Prepared events have six types, so six rows are broadcast.
+    totals = F.broadcast(counts.groupBy("event_type").agg(F.sum("first_rows").alias("total")))
+    share = ratio("events", "total").alias("share")
     return (
-        counts.where(~is_total)
-        .join(F.broadcast(totals), "event_type")
-        .select(*counts.columns, ratio("events", "total").alias("share"))
+        counts.where(F.col("prop_key").isNotNull())
+        .join(totals, "event_type")
+        .select("event_type", "prop_key", "json_type", "events", share)
     )

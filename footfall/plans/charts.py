@@ -1,6 +1,6 @@
 """The metrics that charts may draw from each mart, and the charts themselves."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -98,3 +98,18 @@ CHARTS = {
     "chart_new_vs_returning": Chart("user_cohorts_daily", ("new_users", "returning_users")),
     "chart_bounce_rate": Chart("session_quality_daily", ("bounce_rate",), None, days=7),
 }
+
+
+def chart_points(marts: Mapping[str, DataFrame], now: datetime) -> DataFrame:
+    """All charts in one table, with a row per chart, member of its dimension, and metric."""
+
+    def points(name: str, chart: Chart) -> DataFrame:
+        member = F.col(chart.dimension).cast("string") if chart.dimension else F.lit("")
+        return (
+            chart.query(marts[chart.mart], now)
+            .withColumns({"chart": F.lit(name), "member": member})
+            .unpivot(["chart", "member"], list(chart.metrics), "metric", "value")
+            .withColumn("value", F.col("value").cast("double"))
+        )
+
+    return stack(points(name, chart) for name, chart in CHARTS.items())

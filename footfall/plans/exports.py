@@ -16,6 +16,22 @@ CSV_DIALECT = {
     "comment": "\0",
 }
 
+# The columns of prepared events that the exchange format carries.
+EXCHANGED_COLUMNS = (
+    "event_id",
+    "event_type",
+    "event_time",
+    "received_time",
+    "session_id",
+    "user_id",
+    "ip",
+    "page_url",
+    "referrer",
+    "device_id",
+    "user_agent",
+    "props_json",
+)
+
 
 def exchange_fields() -> list[Column]:
     """A prepared event as the 15 columns of the CSV exchange format."""

@@ -1,11 +1,12 @@
 """Service monitoring from the request log, scraped counters and consumer offsets."""
 
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import row_count
+from footfall.functions.measures import ratio, row_count, sums
 from footfall.functions.text import or_empty
 from footfall.functions.times import FIVE_MINUTES, floor_time
 from footfall.operators.reshape import by_dimension
@@ -17,6 +18,8 @@ LATENCY_PERCENTILES = (50, 95, 99)
 
 ENDPOINT = ("http_method", "http_path", "http_status")
 
+SCRAPE_INTERVAL = timedelta(seconds=15)
+
 
 def _requests(log: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each request, once. ``seconds`` is null for one that was not timed."""
@@ -113,6 +116,53 @@ def request_rates(log: DataFrame) -> DataFrame:
     )
 
 
+def requests_in_flight(log: DataFrame) -> DataFrame:
+    """The most requests that each server had open at once, per minute in which one started.
+
+    A timed request adds 1 in the millisecond in which it starts and takes 1 off once it has
+    ended. These changes are summed up within each minute and then from minute to minute, so no
+    task sorts more than a minute's milliseconds or a server's minutes.
+    """
+    start = F.unix_millis("request_time")
+    end = start + F.greatest(F.ceil(F.col("seconds") * 1000), F.lit(1))
+    changes = [
+        F.struct(F.timestamp_millis(at).alias("moment"), F.lit(step).alias("step"))
+        for at, step in ((start, 1), (end, -1))
+    ]
+    keys = ["api_host", "minute"]
+    minutes = (
+        _requests(log, "api_host", "request_time", "seconds")
+        .where(F.col("seconds") < float("inf"))
+        .select("api_host", F.inline(F.array(*changes)))
+        .groupBy("api_host", F.date_trunc("minute", "moment").alias("minute"), "moment")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("started"))
+        .withColumn("rise", F.sum("step").over(Window.partitionBy(*keys).orderBy("moment")))
+        .groupBy(*keys)
+        .agg(*sums("started", "step"), F.max("rise").alias("rise"), F.min("moment").alias("first"))
+    )
+    at_opening = F.sum("step").over(Window.partitionBy("api_host").orderBy("minute")) - F.col("step")
+    # Until its first change, a minute stays at the level at which it opens.
+    rise = F.greatest("rise", F.when(F.col("first") > F.col("minute"), 0))
+    peaks = minutes.select(*keys, "started", (at_opening + rise).alias("peak_in_flight"))
+    return peaks.where(F.col("started") > 0)
+
+
+def availability(scrapes: DataFrame) -> DataFrame:
+    """How many scrapes each server answered and missed per hour, judged by the gaps between them.
+
+    A gap counts in the hour in which it ends.
+    """
+    answered = scrapes.select("api_host", "scrape_time").distinct()
+    gap = (F.unix_millis("scrape_time") - F.unix_millis("previous.scrape_time")) / 1000
+    missed = F.greatest(F.round(gap / SCRAPE_INTERVAL.seconds).cast("bigint") - 1, F.lit(0))
+    return (
+        with_previous(answered, ["api_host"], ["scrape_time"], ["scrape_time"])
+        .groupBy("api_host", F.date_trunc("hour", "scrape_time").alias("hour_start"))
+        .agg(row_count("scrapes"), F.sum(missed).alias("missed"), F.max(gap).alias("max_gap_sec"))
+        .withColumn("availability", ratio("scrapes", F.col("scrapes") + F.col("missed")))
+    )
+
+
 def counter_rates(scrapes: DataFrame) -> DataFrame:
     """Turn running counters into rates per five minutes, across hosts and methods.
 

@@ -5,39 +5,35 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall import schemas
 from footfall.functions.events import delivery_key
-from footfall.functions.json_text import integer_member, string_member, tagged_object
+from footfall.functions.json_text import int_value, object_members, string_value
 from footfall.functions.measures import row_count, type_counts
 from footfall.functions.text import url_path, url_query
 from footfall.functions.times import FIVE_MINUTES, floor_time
+from footfall.operators.lookup import prefilter
 from footfall.operators.ranking import latest_per_key
+from footfall.operators.reshape import stack
 
 # How often the preparing job runs.
 RUN_INTERVAL = timedelta(minutes=2)
 
 
-def with_delivery_key(valid: DataFrame) -> DataFrame:
-    return valid.withColumn("dedup_key", delivery_key())
+def _enrich(events: DataFrame) -> DataFrame:
+    """Split the URL and extract the known properties, which default to empty and 0."""
+    props, zero = F.col("props"), F.lit(0)
+    added = {
+        "page_path": url_path("page_url"),
+        "page_query": url_query("page_url"),
+        "props_event_title": string_value(props["event_title"]),
+        "props_element_id": string_value(props["element_id"]),
+        "props_x": F.coalesce(int_value(props["x"]), zero),
+        "props_y": F.coalesce(int_value(props["y"]), zero),
+    }
+    return events.withColumn("props", object_members("props_json")).withColumns(added).drop("props")
 
 
-def enrich(keyed: DataFrame) -> DataFrame:
-    """Split the URL and extract the known properties, which default to empty and 0."""
-    props = F.col("props")
-
-    def coordinate(name: str) -> Column:
-        return F.coalesce(integer_member(props, name).try_cast("int"), F.lit(0))
-
-    return keyed.withColumn("props", tagged_object("props_json")).select(
-        *schemas.VALID_EVENTS.fieldNames(),
-        "dedup_key",
-        url_path("page_url").alias("page_path"),
-        url_query("page_url").alias("page_query"),
-        string_member(props, "event_title").alias("props_event_title"),
-        string_member(props, "element_id").alias("props_element_id"),
-        coordinate("x").alias("props_x"),
-        coordinate("y").alias("props_y"),
-    )
+def _latest_copies(keyed: DataFrame) -> DataFrame:
+    return latest_per_key(keyed, ["dedup_key"], "ingest_seq")
 
 
 def prepare_events(valid: DataFrame) -> DataFrame:
@@ -46,7 +42,21 @@ def prepare_events(valid: DataFrame) -> DataFrame:
     Enriching comes after the shuffle, which therefore carries only the stored columns that
     the reader of the result needs.
     """
-    return enrich(latest_per_key(with_delivery_key(valid), ["dedup_key"], "ingest_seq"))
+    return _enrich(_latest_copies(valid.withColumn("dedup_key", delivery_key())))
+
+
+def prepare_where(valid: DataFrame, wanted: Column) -> DataFrame:
+    """The prepared events that satisfy ``wanted``, where these are a small part of all.
+
+    The filter cannot simply come first, since an unwanted later copy displaces a wanted one.
+    But of unwanted rows only key and version are needed, and only where the key is a wanted
+    row's. ``wanted`` must never be null.
+    """
+    keyed = valid.withColumn("dedup_key", delivery_key())
+    candidates = keyed.where(wanted)
+    others = keyed.where(~wanted).select("dedup_key", "ingest_seq")
+    copies = stack([candidates, prefilter(others, candidates.select("dedup_key"))])
+    return _enrich(_latest_copies(copies).where(F.col("event_time").isNotNull()))
 
 
 def session_window() -> list[Column]:

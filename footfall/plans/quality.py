@@ -1,9 +1,8 @@
 """Reports on the state of the tables: profiles, freshness and the latest rows."""
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import EVENT_ORDER, event_day, is_invalid
@@ -47,11 +46,6 @@ def table_profile(raw: DataFrame, events: DataFrame, invalid: DataFrame) -> Data
     )
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows of each named table."""
-    return stack(_named(name, rows.agg(row_count("row_count"))) for name, rows in tables.items())
-
-
 def value_shares(events: DataFrame) -> DataFrame:
     """How events spread over event types and over device ids, in percent."""
     members = {name: F.col(name) for name in ("event_type", "device_id")}
@@ -149,11 +143,14 @@ def latest_mart_days(mart: DataFrame, count: int = 5) -> DataFrame:
     return top_rows(mart, [F.desc("day")], count)
 
 
-def latest_session_timeline(events: DataFrame) -> DataFrame:
-    """All events, in order, of the session that holds the most recent event."""
-    newest_first: list[Column] = [F.desc(name) for name in EVENT_ORDER]
-    session = events.orderBy(*newest_first).select("session_id").limit(1)
+def latest_session(events: DataFrame) -> str | None:
+    """The session that holds the most recent event; None if there are no events."""
+    return events.agg(F.max_by("session_id", F.struct(*EVENT_ORDER))).first()[0]
+
+
+def session_timeline(events: DataFrame, session_id: str | None) -> DataFrame:
+    """All events of one session, numbered in their order."""
     shown = ["session_id", "event_time", "event_type", "page_url", "props_element_id"]
-    timeline = events.join(F.broadcast(session), "session_id", "left_semi").select(*shown, "ingest_seq")
+    timeline = events.where(F.col("session_id") == session_id).select(*shown, "ingest_seq")
     numbered = with_position(materialize(timeline), ["session_id"], EVENT_ORDER)
     return numbered.select("position", *shown).orderBy("position")

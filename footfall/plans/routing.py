@@ -29,16 +29,13 @@ def valid_events(raw: DataFrame, cleaned_time: Column | None = None) -> DataFram
     """The valid rows, repeats included. They count as cleaned on arrival unless told otherwise."""
     cleaned_time = F.col("received_time") if cleaned_time is None else cleaned_time
     valid = raw.where(is_valid()).fillna("", subset=list(_OPTIONAL_TEXT))
-    return valid.select(*schemas.EVENT.fieldNames(), cleaned_time.alias("cleaned_time"))
+    return valid.drop("raw_payload").withColumn("cleaned_time", cleaned_time)
 
 
 def invalid_events(raw: DataFrame) -> DataFrame:
     """All other rows, with their text as delivered and every reason against them."""
-    return fill_missing_text(raw.where(is_invalid())).select(
-        *schemas.RAW_EVENTS.fieldNames(),
-        F.lit(VALIDATION_FAILED).alias("error_code"),
-        validation_errors().alias("error_message"),
-    )
+    reasons = {"error_code": F.lit(VALIDATION_FAILED), "error_message": validation_errors()}
+    return fill_missing_text(raw.where(is_invalid())).withColumns(reasons)
 
 
 def recoverable_events(invalid: DataFrame, valid: DataFrame) -> DataFrame:

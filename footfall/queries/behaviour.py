@@ -11,7 +11,7 @@ from footfall.periods import Days, between, midnight
 from footfall.plans import audience, navigation, sessions, traffic
 from footfall.queries import inputs
 from footfall.queries.inputs import AS_OF, BACKFILL, TRAINING_END
-from footfall.session import materialize, snapshot
+from footfall.session import snapshot
 
 _YESTERDAY = AS_OF.date() - timedelta(1)
 ANOMALY_DAYS = Days.ending(_YESTERDAY, 15 * 7)
@@ -99,10 +99,8 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the purchase model; returns its scores for the sessions it has not seen."""
     seen_first = ("session_id", "user_id", "page_path", "referrer", "user_agent")
-    described = materialize(propensity.describe_sessions(_kept_events(spark, data_dir, *seen_first)))
-    model = propensity.train(described, midnight(TRAINING_END))
-    model.save(inputs.new_location(spark))
-    return propensity.score_sessions(model, described, midnight(TRAINING_END))
+    events = _kept_events(spark, data_dir, *seen_first)
+    return propensity.train_and_score(events, midnight(TRAINING_END), inputs.new_location(spark))
 
 
 def user_behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +116,4 @@ def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robot_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how robots behave; returns each session's score and the verdicts on it and its user."""
-    described = materialize(robots.describe_sessions(inputs.events(spark, data_dir)))
-    return robots.judge_sessions(robots.train(described), described)
+    return robots.detect(inputs.events(spark, data_dir))

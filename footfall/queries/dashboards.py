@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.times import FIVE_MINUTES, HOUR
 from footfall.jobs.dashboards import refresh_dashboards
 from footfall.jobs.marts import fill_marts
 from footfall.operators.reshape import stack
@@ -14,6 +15,12 @@ from footfall.session import snapshot
 
 # A day of most marts does not depend on where the range starts, so a panel needs only its own.
 _SHOWN_DAYS = Days(days_back(AS_OF, dashboards.MONTH).date(), AS_OF.date())
+_WEEK_START = days_back(AS_OF, dashboards.WEEK)
+
+
+def _last_weeks_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = (F.col("event_time") >= _WEEK_START) & (F.col("event_type") == "click")
+    return inputs.events_where(spark, data_dir, wanted)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +66,11 @@ def dau_wau_mau(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.active_users(inputs.events(spark, data_dir), _SHOWN_DAYS.first)
 
 
+def dash_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30 days of distinct users, straight from the events and so ahead of the nightly mart."""
+    return dashboards.daily_users(inputs.events(spark, data_dir), AS_OF)
+
+
 def dash_top_urls_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten URLs that reached the most users in the last 30 days."""
     return dashboards.top_urls_by_users(inputs.events(spark, data_dir), AS_OF)
@@ -66,7 +78,7 @@ def dash_top_urls_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_ctr_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's click-through per day and hour."""
-    return dashboards.ctr_heatmap(inputs.events(spark, data_dir), AS_OF)
+    return dashboards.ctr_heatmap(inputs.events_since(spark, data_dir, _WEEK_START), AS_OF)
 
 
 def dash_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +98,8 @@ def device_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_device_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks of events per day and device class."""
-    return dashboards.device_trend(inputs.events(spark, data_dir), AS_OF)
+    events = inputs.events_since(spark, data_dir, days_back(AS_OF, dashboards.FORTNIGHT))
+    return dashboards.device_trend(events, AS_OF)
 
 
 def dash_direct_vs_referral(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +109,13 @@ def dash_direct_vs_referral(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_last_hour_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's traffic, minute by minute."""
-    return dashboards.last_hour_by_minute(inputs.events(spark, data_dir), AS_OF)
+    events = inputs.events_since(spark, data_dir, AS_OF - HOUR)
+    return dashboards.last_hour_by_minute(events, AS_OF)
 
 
 def dash_active_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, sessions and events of the last five minutes."""
-    return dashboards.active_now(inputs.events(spark, data_dir), AS_OF)
+    return dashboards.active_now(inputs.events_since(spark, data_dir, AS_OF - FIVE_MINUTES), AS_OF)
 
 
 def dash_invalid_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +125,9 @@ def dash_invalid_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_click_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's 20 most clicked page elements."""
-    return dashboards.top_click_elements(inputs.events(spark, data_dir), AS_OF)
+    return dashboards.top_click_elements(_last_weeks_clicks(spark, data_dir), AS_OF)
 
 
 def click_heatmap_xy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's clicks in a grid of 50 pixels."""
-    return dashboards.click_grid(inputs.events(spark, data_dir), AS_OF)
+    return dashboards.click_grid(_last_weeks_clicks(spark, data_dir), AS_OF)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from footfall.functions.events import event_day
 from footfall.jobs import full_run
 from footfall.jobs.intake import landed_events, load_requests
+from footfall.jobs.landing import IMPORT_LOAD
 from footfall.jobs.objects import load_new_objects
+from footfall.operators.reshape import spread
 from footfall.periods import within
 from footfall.queries import inputs, stored
 from footfall.queries.inputs import AS_OF
@@ -30,42 +32,39 @@ _EVENT_COLUMNS = (
 )
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "intake_requests")
-
-
 def _warehouse_with_manifest(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = inputs.new_warehouse(spark)
-    warehouse["ingested_objects"].write_load(inputs.table(spark, data_dir, "ingested_objects"), "import")
+    manifest = inputs.table(spark, data_dir, "ingested_objects")
+    warehouse["ingested_objects"].write_load(manifest, IMPORT_LOAD)
     return warehouse
 
 
 def http_intake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the posted batches, all or nothing per request; returns the landed events."""
     warehouse = inputs.new_warehouse(spark)
-    load_requests(warehouse, _requests(spark, data_dir), AS_OF)
+    load_requests(warehouse, inputs.requests(spark, data_dir))
     return landed_events(warehouse).select("request_id", "pos", "event_id", *_EVENT_COLUMNS)
 
 
 def http_batch_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake's answer to each posted batch."""
-    verdicts = intake.verdicts(intake.check_requests(_requests(spark, data_dir)))
+    verdicts = intake.verdicts(intake.check_requests(inputs.requests(spark, data_dir)))
     return verdicts.select("request_id", "malformed", "status", "total", "accepted", "details")
 
 
 def intake_event_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posted event's normalized type and first error."""
-    return intake.event_errors(intake.check_requests(_requests(spark, data_dir)))
+    return intake.event_errors(intake.check_requests(inputs.requests(spark, data_dir)))
 
 
 def intake_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields clients send, to spot drift from the intake rules."""
-    return intake.field_usage(_requests(spark, data_dir))
+    return intake.field_usage(inputs.requests(spark, data_dir))
 
 
 def intake_canonical_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posted event as the JSON text that is kept for debugging and replay."""
-    return intake.canonical_payloads(intake.check_requests(_requests(spark, data_dir)))
+    return intake.canonical_payloads(intake.check_requests(inputs.requests(spark, data_dir)))
 
 
 def kafka_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +76,15 @@ def kafka_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_object_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed objects are new, loaded or ignored."""
-    return bucket.object_statuses(
-        inputs.table(spark, data_dir, "csv_objects"), inputs.table(spark, data_dir, "ingested_objects")
-    )
+    objects = inputs.table(spark, data_dir, "csv_objects")
+    return bucket.object_statuses(objects, inputs.table(spark, data_dir, "ingested_objects"))
 
 
 def csv_raw_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the eligible objects as the JSON text that is kept as its raw payload."""
-    objects = inputs.table(spark, data_dir, "csv_objects").where(bucket.is_eligible(F.col("object_key")))
-    events = bucket.record_events(bucket.object_records(bucket.check_objects(objects)), AS_OF, RUN_ID)
+    objects = inputs.table(spark, data_dir, "csv_objects")
+    checked = bucket.check_objects(spread(objects.where(bucket.is_eligible(F.col("object_key")))))
+    events = bucket.record_events(bucket.object_records(checked), AS_OF, RUN_ID)
     return events.select("source_object", "source_row_number", "raw_payload")
 
 
@@ -93,7 +92,7 @@ def csv_object_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the objects that the manifest lacks and record them; returns the landed rows."""
     warehouse = _warehouse_with_manifest(spark, data_dir)
     for name, location in inputs.bucket_folders(spark, data_dir).items():
-        load_new_objects(warehouse, location, name, RUN_ID, AS_OF)
+        load_new_objects(warehouse, location, name, RUN_ID)
     landed = warehouse["raw_events"].read()
     return landed.select("source_object", "source_row_number", "event_id", *_EVENT_COLUMNS)
 
@@ -102,9 +101,11 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all three inlets through to the KPI mart; returns it with the events of each inlet."""
     warehouse = _warehouse_with_manifest(spark, data_dir)
     inlets = full_run.Inlets(
-        _requests(spark, data_dir), inputs.message_stream(spark, data_dir), inputs.bucket_folders(spark, data_dir)
+        requests=inputs.requests(spark, data_dir),
+        messages=inputs.message_stream(spark, data_dir),
+        buckets=inputs.bucket_folders(spark, data_dir),
     )
-    full_run.run_all(warehouse, inlets, AS_OF, RUN_ID, marts=["kpi_daily"])
+    full_run.run_all(warehouse, inlets, RUN_ID, marts=["kpi_daily"])
 
     per_inlet = {f"{name}_events": F.col("source") == name for name in ("http", "kafka", "csv")}
     split = (
@@ -113,4 +114,5 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*[F.count_if(chosen).alias(name) for name, chosen in per_inlet.items()])
     )
     figures = ("users", "sessions", "views", "clicks", "purchases", "ctr", "invalid_events")
-    return warehouse["kpi_daily"].read().join(split, "day").select("day", "events", *per_inlet, *figures)
+    days = warehouse["kpi_daily"].read().join(split, "day")
+    return days.select("day", "events", *per_inlet, *figures)

@@ -2,15 +2,16 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.plans import marts, prepare, routing
 from footfall.session import configure, scratch_folder
 from footfall.sources.bucket import restore_objects
+from footfall.sources.intake import read_requests
 from footfall.sources.topic import read_message_files
-from footfall.storage.files import escape_glob
+from footfall.storage.files import read_parquet
 from footfall.storage.warehouse import Warehouse
 
 # The moment at which the dump was taken. It is "now" for everything that runs on it.
@@ -37,8 +38,7 @@ SCHEMAS = {
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = escape_glob(f"{data_dir}/{name}.parquet")
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(path)
+    return read_parquet(configure(spark), SCHEMAS[name], f"{data_dir}/{name}.parquet")
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,19 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepare_events(valid(spark, data_dir))
 
 
+def events_where(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    """A small part of the prepared events, found without shuffling the rest."""
+    return prepare.prepare_where(valid(spark, data_dir), wanted)
+
+
+def events_since(spark: SparkSession, data_dir: str, start: datetime) -> DataFrame:
+    return events_where(spark, data_dir, F.col("event_time") >= start)
+
+
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_requests(configure(spark), f"{data_dir}/intake_requests.parquet")
+
+
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_message_files(configure(spark), f"{data_dir}/kafka_messages.parquet")
 
@@ -73,7 +86,7 @@ def bucket_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark).uri)
+    return Warehouse(spark, scratch_folder(spark).uri, clock=lambda: AS_OF)
 
 
 def new_location(spark: SparkSession) -> str:

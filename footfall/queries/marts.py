@@ -79,6 +79,12 @@ def fill_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the eight overview charts, drawn from the stored marts."""
+    warehouse = _filled_warehouse(spark, data_dir)
+    return charts.chart_points({name: warehouse[name].read() for name in marts.MARTS}, AS_OF)
+
+
 def latest_kpi_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest rows of the KPI mart."""
     return quality.latest_mart_days(mart_kpi_daily(spark, data_dir))

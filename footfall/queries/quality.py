@@ -1,13 +1,14 @@
 """Reports on data quality and on the health of the service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.periods import days_back
 from footfall.plans import audits, monitoring, quality
+from footfall.plans.dashboards import WEEK
 from footfall.queries import inputs
 from footfall.queries.inputs import AS_OF
-
-# The bucket into which producers drop their CSV objects.
-EVENT_BUCKET = "event-drop"
+from footfall.sources.bucket import EVENT_BUCKET
 
 
 def _event_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -36,7 +37,7 @@ def dq_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_last_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's events, users and sessions per day."""
-    return quality.last_days(inputs.events(spark, data_dir), AS_OF)
+    return quality.last_days(inputs.events_since(spark, data_dir, days_back(AS_OF, WEEK)), AS_OF)
 
 
 def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,9 @@ def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole session that holds the most recent event."""
-    return quality.latest_session_timeline(inputs.events(spark, data_dir))
+    session_id = quality.latest_session(inputs.events(spark, data_dir))
+    events = inputs.events_where(spark, data_dir, F.col("session_id").eqNullSafe(session_id))
+    return quality.session_timeline(events, session_id)
 
 
 def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,11 @@ def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_deliveries(inputs.valid(spark, data_dir))
 
 
+def resent_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events per day were sent again under a new id, which deduplication misses."""
+    return audits.resent_events(inputs.events(spark, data_dir))
+
+
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects that were loaded twice, never recorded, or recorded without rows."""
     manifest = inputs.table(spark, data_dir, "ingested_objects")
@@ -95,6 +103,16 @@ def req_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.request_rates(inputs.table(spark, data_dir, "request_log"))
 
 
+def req_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak number of requests that each server had open, minute by minute."""
+    return monitoring.requests_in_flight(inputs.table(spark, data_dir, "request_log"))
+
+
+def server_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of scrapes that each server answered per hour, and its longest silence."""
+    return monitoring.availability(inputs.table(spark, data_dir, "counter_scrapes"))
+
+
 def scraped_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rates from the servers' running counters, allowing for restarts."""
     return monitoring.counter_rates(inputs.table(spark, data_dir, "counter_scrapes"))

@@ -18,7 +18,7 @@ SELECT *,
 FROM (
     SELECT topic, kafka_partition, kafka_offset,
         make_timestamp(epoch_us(broker_time)) AS broker_time,
-        CASE WHEN json_type(body, '$.user_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+        CASE WHEN regexp_full_match(CAST(json_extract(body, '$.user_id') AS VARCHAR), '".*"|-?\d+')
             THEN json_extract_string(body, '$.user_id') ELSE '' END AS user_id,
         CASE WHEN json_type(body, '$.session_id') = 'VARCHAR'
             THEN json_extract_string(body, '$.session_id') ELSE '' END AS session_id,

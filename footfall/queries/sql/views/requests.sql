@@ -1,4 +1,4 @@
-SELECT DISTINCT request_id,
+SELECT DISTINCT request_id, api_host,
     make_timestamp(epoch_us(request_time)) AS request_time,
     coalesce(http_method, '') AS http_method,
     coalesce(http_path, '') AS http_path,

@@ -13,7 +13,7 @@ from footfall.streaming.landing import land_messages
 def landed_messages(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse into which the whole topic has been streamed."""
     warehouse, messages = inputs.new_warehouse(spark), inputs.message_stream(spark, data_dir)
-    land_messages(warehouse, messages, inputs.new_location(spark), clock=lambda: AS_OF).awaitTermination()
+    land_messages(warehouse, messages, inputs.new_location(spark)).awaitTermination()
     return warehouse
 
 

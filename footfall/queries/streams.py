@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall import schemas
 from footfall.functions.measures import row_count
 from footfall.operators.reshape import stack
 from footfall.queries import inputs, stored
-from footfall.queries.inputs import AS_OF
 from footfall.sources.bucket import watch_objects
 from footfall.storage.files import Folder
 from footfall.storage.warehouse import Warehouse
@@ -57,8 +55,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, location in inputs.bucket_folders(spark, data_dir).items():
         objects = watch_objects(Folder(spark, location), name)
         checkpoint = inputs.new_location(spark)
-        stream = landing.land_arriving_objects(warehouse, objects, checkpoint, clock=lambda: AS_OF)
-        stream.awaitTermination()
+        landing.land_arriving_objects(warehouse, objects, checkpoint).awaitTermination()
     is_valid = F.col("route") == "valid"
     return (
         _routed_rows(warehouse)

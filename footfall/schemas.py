@@ -206,15 +206,6 @@ USER_COHORTS_DAILY = _schema(
     calculated_at=TIME,
 )
 USER_SKETCHES = _schema(day=DATE, user_sketch=BYTES)
-MASKED_EVENTS = _schema(
-    ingest_seq=LONG,
-    event_time=TIME,
-    event_type=TEXT,
-    user_key=TEXT,
-    session_key=TEXT,
-    ip_prefix=TEXT,
-    page_path=TEXT,
-)
 
 # Tables that the streams keep. last_batch is the micro-batch that last added to a row.
 

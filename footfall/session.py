@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.storage.files import Folder, escape_glob
+from footfall.storage.files import Folder, read_parquet
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -23,6 +23,22 @@ STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+REQUIRED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default timestamp encoding has no statistics, so scans could not skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A repeated key deep inside a payload must not make the whole message unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Their defaults suit a cluster. Left unset on one machine, they become its number of cores.
+TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def build_session(
     app_name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,15 +49,13 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Set what results and plans depend on: UTC days, and run-time splitting of skewed joins."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    # Spark's default timestamp encoding has no statistics, so scans could not skip by time.
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    # Streams cannot coalesce their partitions, and 200 state stores would swamp one machine.
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None and _is_local(spark):
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    """Give a running session the settings that results and plans depend on."""
+    for name, value in REQUIRED.items():
+        spark.conf.set(name, value)
+    if _is_local(spark):
+        for name in TASK_COUNTS:
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -85,7 +99,7 @@ def snapshot(df: DataFrame) -> DataFrame:
     """
     path = (scratch_folder(df.sparkSession) / "rows").uri
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+    return read_parquet(df.sparkSession, df.schema, path)
 
 
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

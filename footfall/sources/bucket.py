@@ -21,6 +21,9 @@ from footfall.sources.landing import as_raw_events
 from footfall.sources.topic import ANY_FILE_AGE
 from footfall.storage.files import Folder, escape_glob
 
+# The bucket into which producers drop their objects.
+EVENT_BUCKET = "event-drop"
+
 # Only objects named like this are loaded.
 KEY_PREFIX, KEY_SUFFIX = "events_contract_v1_", ".csv"
 

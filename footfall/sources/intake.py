@@ -1,17 +1,19 @@
 """The HTTP inlet: posted JSON batches, checked event by event and accepted as a whole.
 
-A request is one row, so everything here works within that row and nothing is shuffled.
+A request is one row, so its events are checked within that row and never grouped or joined.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.events import EVENT_TYPES, normalize_event_type
+from footfall import schemas
+from footfall.functions.events import EVENT_TYPES, resolve_type_alias
 from footfall.functions.json_text import is_enclosed, object_list, trim_json
-from footfall.functions.text import if_empty, name_based_uuid, or_empty
+from footfall.functions.text import ascii_lower, if_empty, name_based_uuid, or_empty, text_map
 from footfall.functions.times import parse_client_time
-from footfall.operators.reshape import explode_positions
+from footfall.operators.reshape import explode_positions, spread
 from footfall.sources.landing import as_raw_events
+from footfall.storage.files import read_parquet
 
 # The field names that a posted event may have.
 ALLOWED_FIELDS = (
@@ -61,6 +63,11 @@ ERROR_MESSAGES = {
 MAX_MESSAGES = 5
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet files in which the endpoint has collected the bodies posted to it."""
+    return spread(read_parquet(spark, schemas.INTAKE_REQUESTS, path))
+
+
 def _posted_events() -> Column:
     """Each event's names and values, reversed so that a search finds a repeated name's last."""
     return F.transform(
@@ -78,19 +85,19 @@ def _field(posted: Column, name: Column | str) -> Column:
 
 
 def _resolve(posted: Column) -> Column:
-    """An event's fields after fallbacks, aliases and defaults."""
+    """An event's fields after fallbacks and defaults. A device id that is sent empty stays so."""
+    names = posted["names"]
     copied = [name for name in CANONICAL_FIELDS if name not in ("event_type", "url")]
-    written_type = if_empty(_field(posted, "event_type"), _field(posted, "type"))
-    return F.struct(
-        *[_field(posted, name).alias(name) for name in copied],
-        normalize_event_type(written_type).alias("event_type"),
-        if_empty(_field(posted, "page_url"), _field(posted, "url")).alias("url"),
-        if_empty(_field(posted, "device_id"), "unknown").alias("device_id"),
-        trim_json(_field(posted, "payload")).alias("payload"),
-        F.array_min(F.array_except(posted["names"], F.lit(list(ALLOWED_FIELDS)))).alias(
-            "unknown_field"
-        ),
-    )
+    device_id = F.when(F.array_contains(names, "device_id"), _field(posted, "device_id"))
+    fields = {
+        **{name: _field(posted, name) for name in copied},
+        "event_type": ascii_lower(if_empty(_field(posted, "event_type"), _field(posted, "type"))),
+        "url": if_empty(_field(posted, "page_url"), _field(posted, "url")),
+        "device_id": device_id.otherwise("unknown"),
+        "payload": trim_json(_field(posted, "payload")),
+        "unknown_field": F.array_min(F.filter(names, lambda name: ~name.isin(*ALLOWED_FIELDS))),
+    }
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _first_error(event: Column) -> Column:
@@ -114,14 +121,19 @@ def _canonical_json(event: Column) -> Column:
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``events``: the body's events, each with its ``error``. Null if the body is malformed."""
     resolved = F.transform(_posted_events(), _resolve)
-    checked = F.transform(resolved, lambda event: event.withField("error", _first_error(event)))
+    typed = F.transform(
+        resolved,
+        lambda event: event.withField("event_type", resolve_type_alias(event["event_type"])),
+    )
+    checked = F.transform(typed, lambda event: event.withField("error", _first_error(event)))
     return requests.withColumn("events", checked)
 
 
 def event_errors(checked: DataFrame) -> DataFrame:
     """Every event with its normalized type and first error, whatever becomes of its request."""
-    events = explode_positions(checked, F.col("events"), "event", "request_id")
-    return events.select("request_id", "pos", "event.event_type", "event.error", "event.unknown_field")
+    return explode_positions(checked, F.col("events"), "event", "request_id").select(
+        "request_id", "pos", "event.event_type", "event.error", "event.unknown_field"
+    )
 
 
 def canonical_payloads(checked: DataFrame) -> DataFrame:
@@ -143,7 +155,7 @@ def verdicts(checked: DataFrame) -> DataFrame:
     events and so no errors: its status is 200, and only ``malformed`` tells it from ``[]``.
     """
     events = F.col("events")
-    wording = F.create_map(*[F.lit(text) for pair in ERROR_MESSAGES.items() for text in pair])
+    wording = text_map(ERROR_MESSAGES)
     failed = F.filter(events, lambda event: event["error"] != "")
     reported = F.filter(failed, lambda event, at: (at == 0) | event["unknown_field"].isNotNull())
     messages = F.transform(

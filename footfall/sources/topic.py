@@ -1,10 +1,10 @@
 """The topic inlet: one JSON event per message. No intake rules or aliases apply here."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.functions.json_text import integer_member, json_member, string_member, tagged_object
+from footfall.functions.json_text import json_type, member_json, object_members, string_value
 from footfall.functions.text import if_empty, name_based_uuid, or_empty
 from footfall.functions.times import parse_client_time
 from footfall.operators.reshape import with_computed_once
@@ -14,13 +14,20 @@ from footfall.storage.files import Folder, escape_glob
 # A file stream skips files much older than the newest it has seen, unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
+# A topic partition with more new messages than this is read by several tasks.
+MESSAGES_PER_TASK = 250_000
+
 
 def read_topic(
     spark: SparkSession, servers: str, topic: str, max_offsets_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Kafka topic from its start. Needs the ``spark-sql-kafka-0-10`` package."""
-    reader = spark.readStream.format("kafka").options(
-        **{"kafka.bootstrap.servers": servers}, subscribe=topic, startingOffsets="earliest"
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .option("maxRecordsPerPartition", MESSAGES_PER_TASK)
     )
     if max_offsets_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_batch)
@@ -46,33 +53,46 @@ def read_message_files(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     archive = Folder(spark, path)
-    if archive.is_file():
-        # A file stream takes a folder or a pattern, so a single file becomes a pattern.
-        parent, name = archive.uri.rsplit("/", 1)
-        return reader.parquet(f"{escape_glob(parent)}/{{{escape_glob(name)}}}")
-    return reader.parquet(archive.uri)
+    if not archive.is_file():
+        return reader.parquet(archive.uri)
+    # A file stream takes a folder or a pattern, so a single file becomes a pattern. It may
+    # have just one row group, so its messages are dealt out to all cores for parsing.
+    parent, name = archive.uri.rsplit("/", 1)
+    messages = reader.parquet(f"{escape_glob(parent)}/{{{escape_glob(name)}}}")
+    return messages.repartition(spark.sparkContext.defaultParallelism)
+
+
+def _user_id(members: Column) -> Column:
+    """Producers send the user as a string or as an integer."""
+    value, written = members["user_id"], member_json("raw_payload", members, "user_id")
+    digits = F.regexp_extract(written, r"^-?\d+\z", 0)
+    return F.when(json_type(value) == "number", digits).otherwise(string_value(value))
+
+
+def _props_json(members: Column) -> Column:
+    """``props``, or else the text in ``props_json``, whose quotes some producers escape twice."""
+    unescaped = F.regexp_replace(string_value(members["props_json"]), r'\\+"', '"')
+    return F.coalesce(member_json("raw_payload", members, "props"), if_empty(unescaped, "{}"))
 
 
 def message_events(messages: DataFrame) -> DataFrame:
     """Every message as a raw event. One that is not a JSON object has only empty fields."""
     members = F.col("members")
     copied = ("session_id", "device_id", "referrer", "user_agent", "ip")
-    # Some producers escape the quotes in props_json a second time.
-    props_text = F.replace(string_member(members, "props_json"), F.lit('\\"'), F.lit('"'))
-    client_time = parse_client_time(string_member(members, "created_at"))
+    parsed = with_computed_once(messages, "members", object_members("raw_payload"))
     return as_raw_events(
-        with_computed_once(messages, "members", tagged_object("raw_payload")),
+        parsed.withColumn("created_at", string_value(members["created_at"])),
         "kafka",
         event_id=name_based_uuid(F.lit("kafka"), "topic", "kafka_partition", "kafka_offset"),
-        event_time=F.coalesce(client_time, "broker_time"),
+        event_time=F.coalesce(parse_client_time(F.col("created_at")), "broker_time"),
         received_time=F.col("broker_time"),
-        user_id=F.coalesce(integer_member(members, "user_id"), string_member(members, "user_id")),
-        event_type=string_member(members, "type"),
-        page_url=string_member(members, "url"),
-        props_json=F.coalesce(json_member(members, "props"), if_empty(props_text, "{}")),
+        user_id=_user_id(members),
+        event_type=string_value(members["type"]),
+        page_url=string_value(members["url"]),
+        props_json=_props_json(members),
         source_topic=F.col("topic"),
         source_partition=F.col("kafka_partition"),
         source_offset=F.col("kafka_offset"),
         raw_payload=or_empty("raw_payload"),
-        **{name: string_member(members, name) for name in copied},
+        **{name: string_value(members[name]) for name in copied},
     )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.periods import EPOCH, from_micros
-from footfall.storage.files import Folder, escape_glob
+from footfall.periods import EPOCH, from_micros, to_micros
+from footfall.storage.files import Folder, read_parquet
 from footfall.storage.table import empty_frame
 
 # Creating a file is not atomic on every file system, so the threads of one run take turns.
@@ -30,7 +30,7 @@ class JobState:
         spark = self.folder.spark
         if not self.folder.names_after("job_name="):
             return empty_frame(spark, schemas.ETL_STATE)
-        stored = spark.read.schema(schemas.ETL_STATE).parquet(escape_glob(self.folder.uri))
+        stored = read_parquet(spark, schemas.ETL_STATE, self.folder.uri)
         return stored.select(*schemas.ETL_STATE.fieldNames())
 
     def put(self, rows: DataFrame) -> None:
@@ -58,7 +58,7 @@ class JobState:
 
 
 class LoadLog:
-    """Numbers the loads of each kind from 1. An empty file marks a load as complete."""
+    """Numbers the loads of each kind from 1. Empty files mark a load as begun and as complete."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
@@ -67,7 +67,7 @@ class LoadLog:
         """How many loads of one kind are complete. Their numbers have no gaps, so bisect."""
 
         def is_open(number: int) -> bool:
-            return not (self._folder / _load_id(kind, number)).exists()
+            return not self.is_complete(_load_id(kind, number))
 
         limit = 1
         while not is_open(limit):
@@ -82,9 +82,23 @@ class LoadLog:
         """The id of the next load of one kind. Until that is complete, each retry gets it again."""
         return _load_id(kind, self.completed(kind) + 1)
 
+    def begin(self, load_id: str, stamp: datetime) -> None:
+        """Announce that a load is about to write rows that carry ``stamp``."""
+        (self._folder / f"begun/{stamp:%Y%m%d}").mark(f"{to_micros(stamp)}_{load_id}")
+
     def complete(self, load_id: str) -> None:
         self._folder.mark(load_id)
 
+    def is_complete(self, load_id: str) -> bool:
+        return (self._folder / load_id).exists()
+
+    def unfinished(self, since: datetime) -> list[tuple[datetime, str]]:
+        """The stamp and id of each load that began on the day of ``since`` or later, and is open."""
+        begun = self._folder / "begun"
+        days = [day for day in begun.names() if day >= f"{since:%Y%m%d}"]
+        marks = [name.split("_", 1) for day in days for name in (begun / day).names()]
+        return [(from_micros(int(at)), load) for at, load in marks if not self.is_complete(load)]
+
     def reserve_block(self) -> int:
         """A number greater than any handed out before, even to an inlet running alongside."""
         with _RESERVING:

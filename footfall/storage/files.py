@@ -5,7 +5,8 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def escape_glob(path: str) -> str:
@@ -13,6 +14,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_parquet(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(escape_glob(path))
+
+
 class Folder:
     """A path, with the few operations on it that Spark's readers and writers lack."""
 
@@ -55,6 +60,10 @@ class Folder:
     def entry_count(self) -> int:
         return len(self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def make(self) -> "Folder":
         self._system.mkdirs(self._path)
         return self

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.times import month_of
 from footfall.operators.lookup import prefilter
 from footfall.session import materialize, run_concurrently, snapshot
 from footfall.storage.bookkeeping import LoadLog
@@ -64,16 +63,13 @@ class MergedTable:
     def change(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
         """Remove the stored rows whose key and time are in ``retired``, and add ``rows``."""
         change_id = self._changes.next_id(_CHANGE)
-
-        def write(log: Log, content: DataFrame | None) -> None:
-            if content is None:
-                log.clear_load(change_id)
-            else:
-                by_month = content.withColumn("_month", month_of(self.layout.time_column))
-                log.write_load(by_month.hint("rebalance", "_month"), change_id)
-
-        writes = [partial(write, self._rows, rows), partial(write, self._retired, retired)]
-        run_concurrently(self.folder.spark, writes)
+        retire = (
+            partial(self._retired.clear_load, change_id)
+            if retired is None
+            else partial(self._retired.write_load, retired, change_id)
+        )
+        add = partial(self._rows.write_load, rows, change_id)
+        run_concurrently(self.folder.spark, [add, retire])
         self._changes.complete(change_id)
         self.compact(self._rows.crowded_months(MAX_CHANGES_PER_MONTH))
 

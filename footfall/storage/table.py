@@ -113,13 +113,11 @@ class Table:
         readers take those months from the stage, and the next writer finishes the copy.
         """
         self._finish_rewrite()
-        # Rebalancing joins small months into one task and splits large ones over many.
-        clustered = arranged.hint("rebalance", *self._partitions)
         if not outdated:
-            self._write(clustered, self.folder)
+            self._write(arranged, self.folder)
             return
         with (self.folder / _STAGING).work_folder(uuid.uuid4().hex) as stage:
-            self._write(clustered, stage)
+            self._write(arranged, stage)
             for month in {*outdated, *self._months_in(stage)}:
                 stage.mark(_REPLACES + month)
             stage.mark(_READY)
@@ -147,7 +145,10 @@ class Table:
         return declared.withColumn(self.layout.month_column, month)
 
     def _write(self, arranged: DataFrame, base: Folder) -> None:
-        """Replace the partitions that get rows. Files are sorted by time, so scans skip by it."""
+        """Replace the partitions that get rows. Files are sorted by time, so scans skip by it.
+
+        Each task writes its own rows. Gathering them by month would take one more shuffle.
+        """
         ordered = arranged.sortWithinPartitions(*self._partitions, self.layout.time_column)
         writer = ordered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(base.uri, "overwrite", partitionBy=self._partitions)
@@ -198,7 +199,7 @@ class Log(Table):
         return self.read(months).where(F.col(LOAD_COLUMN) != load_id)
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows`` without a shuffle, in place of any earlier try of the same load."""
+        """Add ``rows`` in place of any earlier try of the same load."""
         self.clear_load(load_id)
         self._write(self._arrange(rows.withColumn(LOAD_COLUMN, F.lit(load_id))), self.folder)
 

@@ -1,8 +1,12 @@
 """The catalogue of warehouse tables."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
 from footfall import schemas
+from footfall.periods import utc_now
 from footfall.session import configure
 from footfall.storage.bookkeeping import JobState, LoadLog
 from footfall.storage.files import Folder
@@ -52,10 +56,14 @@ TABLE_NAMES = (*LOGS, *MERGED, *REPLACED)
 
 
 class Warehouse:
-    """A folder with one subfolder per table. A table reads as empty until it is first written."""
+    """A folder with one subfolder per table. A table reads as empty until it is first written.
+
+    ``clock`` gives the time that loads stamp on their rows.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, clock: Callable[[], datetime] = utc_now):
         self.spark = configure(spark)
+        self.clock = clock
         self.folder = Folder(spark, location)
         self.state = JobState(self.folder / "etl_state")
         self.loads = LoadLog(self.folder / "_loads")
@@ -72,3 +80,7 @@ class Warehouse:
         table = self[name]
         table.folder.make()
         return table
+
+    def checkpoint(self, stream: str) -> str:
+        """Where the named stream keeps its progress, unless it is given another place."""
+        return (self.folder / f"_checkpoints/{stream}").uri

@@ -1,45 +1,38 @@
 """Streams that bring events into the warehouse."""
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.landing import land
 from footfall.jobs.objects import land_objects
-from footfall.periods import between, time_span, utc_now
+from footfall.periods import between, time_span
 from footfall.sources.topic import message_events
 from footfall.storage.warehouse import MESSAGE_KEY, Warehouse
 from footfall.streaming.runner import Batch, for_each_batch
 
 
 def land_messages(
-    warehouse: Warehouse,
-    messages: DataFrame,
-    checkpoint: str,
-    every: str | None = None,
-    clock: Callable[[], datetime] = utc_now,
+    warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Land every message in the raw table, broken or repeated, and route it on."""
 
     def handle(batch: Batch) -> None:
-        land(warehouse, message_events(batch.rows), batch.load_id, clock())
+        if not warehouse.loads.is_complete(batch.load_id):
+            land(warehouse, message_events(batch.rows), batch.load_id)
+            warehouse.loads.complete(batch.load_id)
 
     return for_each_batch(messages, handle, checkpoint, every)
 
 
 def land_arriving_objects(
-    warehouse: Warehouse,
-    objects: DataFrame,
-    checkpoint: str,
-    every: str | None = None,
-    clock: Callable[[], datetime] = utc_now,
+    warehouse: Warehouse, objects: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Land and route each CSV object of a watched folder once. The checkpoint is the manifest."""
 
     def handle(batch: Batch) -> None:
-        land_objects(warehouse, batch.rows, batch.load_id, batch.load_id, clock())
+        if not warehouse.loads.is_complete(batch.load_id):
+            land_objects(warehouse, batch.rows, batch.load_id, run_id=batch.load_id)
+            warehouse.loads.complete(batch.load_id)
 
     return for_each_batch(objects, handle, checkpoint, every)
 

@@ -73,6 +73,7 @@ def checked_event(fields: dict[str, str]) -> dict:
     kind = (event["event_type"] or event["type"]).encode().lower().decode()
     event["event_type"] = next((to for to, names in TYPE_ALIASES.items() if kind in names), kind)
     event["url"] = event["page_url"] or event["url"]
+    event["device_id"] = fields.get("device_id", "unknown")
     payload = event["payload"] = event["payload"].strip(BLANKS)
     event["enclosed"] = payload[:1] + payload[-1:] in ("{}", "[]")
     unknown = min(set(fields) - set(ALLOWED_FIELDS), key=str.encode, default=None)
@@ -118,7 +119,6 @@ def loaded_requests(requests: list[dict]) -> Iterator[dict]:
                     client_time(event["created_at"], received),
                     received,
                     event,
-                    device_id=event["device_id"] or "unknown",
                     page_url=event["url"],
                     props_json=event["payload"],
                 )
@@ -135,7 +135,8 @@ def loaded_message(message: dict) -> dict:
         value = fields.get(name)
         return str(value) if type(value) is str or (name, type(value)) == ("user_id", int) else ""
 
-    props = compact(fields["props"]) if "props" in fields else text("props_json").replace('\\"', '"')
+    unescaped = re.sub(r'\\+"', '"', text("props_json"))
+    props = compact(fields["props"]) if "props" in fields else unescaped
     copied = ("user_id", "session_id", "device_id", "referrer", "user_agent", "ip")
     event = _event(
         client_time(text("created_at"), message["broker_time"]),

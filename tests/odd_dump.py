@@ -132,6 +132,7 @@ def _intake_requests(pick: random.Random) -> list[dict]:
         *(posted_event(payload=value) for value in ([1, {"a": "}{"}], ' \t{"a": 1}\r\n', "{}")),
         *(posted_event(user_id=value) for value in (7, -7, 1.5, True, None, ..., 10**25)),
         *(posted_event(created_at=_client_time(pick, NOW - timedelta(hours=9))) for _ in range(12)),
+        *(posted_event(device_id=value) for value in ("", None, 5)),
         posted_event(event_type="click", type="junk", page_url="/first", device_id="d"),
         posted_event(event_type="", page_url="", referrer='a"b\\c\n\t/é🙂} {', event_id="theirs"),
         '{"session_id":"stale","ip":"",' + good[1:],
@@ -182,7 +183,9 @@ def _kafka_messages(pick: random.Random) -> list[dict]:
         {"props": "text", "device_id": 5, "referrer": None},
         {"props_json": '{\\"x\\":1}', "payload": {"y": 2}},
         {"props_json": "", "ip": "192.0.2.1", "user_agent": "Browser"},
-        *({"user_id": value} for value in (7, "7", -7, 7.5, None, True)),
+        *({"user_id": value} for value in (7, "7", -7, 7.5, 7.0, 10**45, None, True)),
+        *({"props": value} for value in (None, 1.0, [], True)),
+        {"props_json": '{\\\\"x\\\\":1}'},
         {"type": "page_view"},
         {"url": 5, "session_id": ""},
     ]
@@ -200,7 +203,7 @@ def _kafka_messages(pick: random.Random) -> list[dict]:
         rows.append(message(offset // 2, moment, offset % 2, **fields | pick.choice(extras)))
     whole = rows[0]["raw_payload"]
     broken = [None, "", "ping", "[]", f"[{whole}]", whole[:-1], f"{whole} x", whole * 2]
-    broken.append('{"user_id":"first","type":"click",' + whole[1:])
+    broken.append('{"user_id":"first","type":"click","more":{"x":1,"x":2},' + whole[1:])
     rows += [
         message(900 + number, at("2025-06-05 01:00")) | {"raw_payload": text, "topic": "other"}
         for number, text in enumerate(broken * 2)
