@@ -1,12 +1,14 @@
-"""The inlets' rules in plain Python, row by row, to check the Spark expressions against."""
+"""The inlets' rules and PageRank in plain Python, to check the Spark jobs against."""
 
 import csv
 import io
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 
+import numpy as np
+
 from footfall import schemas
 from footfall.functions.events import EVENT_TYPES, TYPE_ALIASES
 from footfall.sources.intake import ALLOWED_FIELDS, CANONICAL_FIELDS
@@ -183,3 +185,13 @@ def loaded_records(objects: list[dict], manifest: list[dict], now: datetime) ->
 def is_valid(event: dict) -> bool:
     filled = event["user_id"] and event["session_id"] and event["page_url"]
     return bool(filled) and event["event_type"] in EVENT_TYPES
+
+
+def page_rank(nodes: list[str], weights: Mapping[tuple[str, str], int]) -> dict[str, float]:
+    """The limit of PageRank with damping 0.85, as the solution of its linear system."""
+    index, moves = {node: at for at, node in enumerate(nodes)}, np.zeros((len(nodes), len(nodes)))
+    for (source, target), weight in weights.items():
+        moves[index[target], index[source]] = weight
+    moves[:, moves.sum(axis=0) == 0] = 1
+    system = np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))

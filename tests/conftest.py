@@ -6,6 +6,7 @@ import pytest
 from footfall.session import build_session
 from footfall.storage.warehouse import Warehouse
 from tests import odd_dump
+from tests.support import NOW
 
 # PySpark hands out timestamps in the local zone, and the tests compare them as UTC.
 os.environ["TZ"] = "UTC"
@@ -30,7 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), clock=lambda: NOW)
 
 
 @pytest.fixture(scope="session")

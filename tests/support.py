@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from footfall import schemas
 from footfall.plans import prepare, routing
 from footfall.queries import statements
+from footfall.storage.warehouse import Warehouse
 
 NOW = datetime(2025, 6, 30, 12, tzinfo=UTC)
 
@@ -78,6 +79,19 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def write_messages(folder: Path, messages: Sequence[Mapping]) -> str:
+    """Add a file of messages to an archive of the topic."""
+    folder.mkdir(exist_ok=True)
+    path = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(messages, schemas.KAFKA_MESSAGES), path)
+    return str(folder)
+
+
+def stored(warehouse: Warehouse, table: str, *columns: str) -> list[tuple]:
+    """Some columns of a table, sorted."""
+    return sorted(map(tuple, warehouse[table].read().select(*columns).collect()))
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which each table of the dump is a view."""
     connection = duckdb.connect()
@@ -112,9 +126,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     """The same rows equally often, in any order."""
     found = _sorted(actual.collect() if isinstance(actual, DataFrame) else actual)
     wanted = _sorted(expected)
+    sizes = f"found {len(found)} rows, wanted {len(wanted)}"
     for left, right in zip(found, wanted):
-        assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
-    assert len(found) == len(wanted)
+        assert len(left) == len(right) and all(map(_same, left, right)), f"{sizes}\n{left}\n{right}"
+    assert len(found) == len(wanted), sizes
 
 
 def data_files(folder: Path) -> set[str]:
