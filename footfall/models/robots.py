@@ -1,16 +1,18 @@
 """Telling automated sessions and users from human ones.
 
-Some robots name themselves in their user agent. Their sessions serve as examples for a model
-that sees only pace and paths, and that model then finds the robots that pose as browsers.
+Some robots name themselves in their user agent. Their sessions serve as examples for a naive
+Bayes model that sees only pace and paths, and that model then finds the robots that pose as
+browsers. Those are too few among all other sessions to blur its picture of people.
 """
 
-from pyspark.ml import PipelineModel
+from dataclasses import dataclass
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import EVENT_ORDER
-from footfall.functions.measures import ratio, row_count
-from footfall.models.training import fit_classifier, with_score
+from footfall.functions.measures import row_count
 from footfall.operators.sequences import with_previous
 from footfall.plans.sessions import in_event_order
 from footfall.session import materialize
@@ -18,64 +20,89 @@ from footfall.session import materialize
 # Words, and the habit of giving a contact address, by which automated clients name themselves.
 DECLARED_AGENT = r"(?i)bot\b|crawler|spider|probe|headless|\+https?://"
 
-# People rarely act twice within this many milliseconds.
-HASTY_GAP_MS = 3_000
+# A pause of fewer seconds is hasty. People rarely keep that pace up for long.
+HASTY_SECONDS = 3
+
+# Each trait's count, and the count of the occasions on which a session could have shown it.
+TRAITS = {"hasty": "pauses", "new_pages": "pauses", "views": "events", "referred": "entries"}
 
-FEATURES = ("length", "haste", "slowness", "variety", "viewing", "referred", "buying")
-PENALTY = 1e-5
 THRESHOLD = 0.5
 
 
+@dataclass(frozen=True)
+class RobotModel:
+    """The odds that a session is automated, and how often each kind shows each trait."""
+
+    odds: float
+    robot_rates: dict[str, float]
+    human_rates: dict[str, float]
+
+    def score(self) -> Column:
+        """The chance that a described session is automated. Every event adds to the evidence."""
+        log_odds = F.lit(log(self.odds))
+        for trait, occasions in TRAITS.items():
+            robot, human = self.robot_rates[trait], self.human_rates[trait]
+            shown, not_shown = F.col(trait), F.col(occasions) - F.col(trait)
+            log_odds += shown * log(robot / human) + not_shown * log((1 - robot) / (1 - human))
+        return F.round(1 / (1 + F.exp(-log_odds)), 6)
+
+
 def describe_sessions(events: DataFrame) -> DataFrame:
-    """One row per session: its first user, ``events``, ``declared`` and the features."""
+    """One row per session: its first user, whether it is ``declared``, and the traits' counts."""
     narrow = events.select(
         "session_id",
         *EVENT_ORDER,
         "user_id",
         "event_type",
         "page_path",
-        (F.col("referrer") != "").alias("referred"),
+        (F.col("referrer") != "").cast("int").alias("referred"),
         F.col("user_agent").rlike(DECLARED_AGENT).alias("declared"),
     )
-    gap = F.unix_millis("event_time") - F.unix_millis("previous.event_time")
-    count = F.count("*")
-
-    def share(condition: Column) -> Column:
-        return F.count_if(condition) / count
-
-    features = {
-        "length": F.log(count),
-        "haste": share(gap < HASTY_GAP_MS),
-        "slowness": F.coalesce(F.avg(F.log1p(gap / 1000)), F.lit(0.0)),
-        "variety": F.least(ratio(F.approx_count_distinct("page_path"), count), F.lit(1.0)),
-        "viewing": share(F.col("event_type") == "view"),
-        "referred": share(F.col("referred")),
-        "buying": F.sign(share(F.col("event_type") == "purchase")),
-    }
+    pause = (F.unix_millis("event_time") - F.unix_millis("previous.event_time")) / 1000
+    first = F.min(in_event_order("user_id", "referred"))
     return (
-        with_previous(narrow, ["session_id"], EVENT_ORDER, ["event_time"])
+        with_previous(narrow, ["session_id"], EVENT_ORDER, ["event_time", "page_path"])
         .groupBy("session_id")
         .agg(
-            F.min(in_event_order("user_id"))["user_id"].alias("user_id"),
+            first["user_id"].alias("user_id"),
+            (2 * F.count_if("declared") > F.count("*")).alias("declared"),
             row_count(),
-            (share(F.col("declared")) > 0.5).alias("declared"),
-            *[F.round(features[name], 1).alias(name) for name in FEATURES],
+            F.count_if(F.col("event_type") == "view").alias("views"),
+            F.count(pause).alias("pauses"),
+            F.count_if(pause < HASTY_SECONDS).alias("hasty"),
+            F.count_if(F.col("page_path") != F.col("previous.page_path")).alias("new_pages"),
+            F.lit(1).alias("entries"),
+            first["referred"].alias("referred"),
         )
     )
 
 
-def train(sessions: DataFrame) -> PipelineModel:
-    """Learn from described sessions how those of declared robots behave."""
-    return fit_classifier(sessions, FEATURES, "declared", PENALTY)
+def train(sessions: DataFrame) -> RobotModel:
+    """Learn from described sessions. Each weighs the same, so one endless session decides nothing.
 
+    A kind's rates start from those of all sessions, and move away as its examples add up.
+    """
 
-def judge_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:
+    def rates(kind: Column) -> Column:
+        def rate(trait: str) -> Column:
+            share = F.try_divide(trait, TRAITS[trait])
+            overall = (F.coalesce(F.sum(share), F.lit(0)) + 1) / (F.count(share) + 2)
+            own = F.when(kind, share)
+            return (F.coalesce(F.sum(own), F.lit(0)) + overall) / (F.count(own) + 1)
+
+        return F.struct(*[rate(trait).alias(trait) for trait in TRAITS])
+
+    declared = F.col("declared")
+    odds = (F.count_if(declared) + 1) / (F.count_if(~declared) + 2)
+    odds, robot, human = sessions.agg(odds, rates(declared), rates(~declared)).first()
+    return RobotModel(odds, robot.asDict(), human.asDict())
+
+
+def judge_sessions(model: RobotModel, sessions: DataFrame) -> DataFrame:
     """Mark a session that is declared or behaves so, and a user whose events are mostly in such."""
-    judged = materialize(
-        with_score(model, sessions)
-        .select("session_id", "user_id", "events", "declared", "score")
-        .withColumn("robot_session", F.col("declared") | (F.col("score") >= THRESHOLD))
-    )
+    judged = sessions.select(
+        "session_id", "user_id", "events", "declared", model.score().alias("score")
+    ).withColumn("robot_session", F.col("declared") | (F.col("score") >= THRESHOLD))
     automated = F.sum(F.when(F.col("robot_session"), F.col("events")).otherwise(0))
     users = judged.groupBy("user_id").agg((2 * automated > F.sum("events")).alias("robot_user"))
     return judged.join(users, "user_id").select(*judged.columns, "robot_user")

@@ -218,16 +218,19 @@ def _recent_clicks(events: DataFrame, now: datetime) -> DataFrame:
 
 def top_click_elements(events: DataFrame, now: datetime, count: int = 20) -> DataFrame:
     """The most clicked page elements, with the mean position of their clicks."""
+    element = F.col("props_element_id")
+    # Unnamed elements are dropped after counting. A filter before it would parse the properties
+    # a second time wherever these are not stored yet.
     elements = (
         _recent_clicks(events, now)
-        .where(F.col("props_element_id") != "")
-        .groupBy(F.col("props_element_id").alias("element_id"))
+        .groupBy(element.alias("element_id"))
         .agg(
-            row_count("clicks"),
+            F.count_if(element != "").alias("clicks"),
             distinct_users("unique_users"),
             F.avg("props_x").alias("avg_x"),
             F.avg("props_y").alias("avg_y"),
         )
+        .where(F.col("clicks") > 0)
     )
     return top_rows(elements, [F.desc("clicks"), "element_id"], count)
 
