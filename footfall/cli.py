@@ -202,7 +202,7 @@ def _seconds(text: str) -> timedelta:
 
 
 def _add_output(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="write all rows to this new folder instead of showing some")
+    parser.add_argument("--output", help="write all rows to this new folder, as Parquet")
 
 
 def _add_bucket(parser: ArgumentParser) -> None:
@@ -242,7 +242,7 @@ def build_parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         sub.set_defaults(job=job)
         sub.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-        sub.add_argument("--now", type=_moment, help="run as of this ISO time, UTC if it has no zone")
+        sub.add_argument("--now", type=_moment, help="run as of this ISO time, by default in UTC")
         for add_options in shared:
             add_options(sub)
         return sub

@@ -9,21 +9,21 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.jobs.prepare import PREPARE_JOB
 from footfall.periods import MICROSECOND
 from footfall.plans import routing
 from footfall.session import materialize, run_concurrently
+from footfall.storage.bookkeeping import IMPORT_LOAD
 from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-IMPORT_LOAD = "import"
-
 # An ingest_seq is a block number, then the writing task, then the row within that task.
 _TASK_BITS, _ROW_BITS = 16, 24
+_BLOCK_SHIFT = _TASK_BITS + _ROW_BITS
 _SPARK_ROW_BITS = 33
 
 
@@ -37,31 +37,32 @@ def _with_sequence(events: DataFrame, block: int) -> DataFrame:
     """Number the rows without a shuffle: uniquely, with gaps, and above all earlier blocks."""
     place = F.col("ingest_seq")
     task, row = F.shiftright(place, _SPARK_ROW_BITS), place % (1 << _SPARK_ROW_BITS)
-    packed = (block << (_TASK_BITS + _ROW_BITS)) + F.shiftleft(task, _ROW_BITS) + row
-    fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
-    checked = F.when(fits, packed).otherwise(F.raise_error("split this load: it is too large"))
-    placed = events.withColumn("ingest_seq", F.monotonically_increasing_id())
-    return placed.withColumn("ingest_seq", checked)
+    packed = (block << _BLOCK_SHIFT) + F.shiftleft(task, _ROW_BITS) + row
+    too_large = F.raise_error("split this load: it is too large")
+    return (
+        events.coalesce(1 << _TASK_BITS)
+        .withColumn("ingest_seq", F.monotonically_increasing_id())
+        .withColumn("ingest_seq", F.when(row < 1 << _ROW_BITS, packed).otherwise(too_large))
+    )
 
 
 def cleaning_time(warehouse: Warehouse) -> datetime:
     """The time to stamp on new valid rows: now, but never behind the preparing job's watermark."""
-    now, watermark = warehouse.clock(), warehouse.state.find(PREPARE_JOB)
+    watermark, now = warehouse.state.find(PREPARE_JOB), warehouse.clock()
     return max(now, watermark + MICROSECOND) if watermark else now
 
 
-def _announced_stamp(warehouse: Warehouse, load_id: str) -> datetime:
+def _announced_stamp(warehouse: Warehouse, load_id: str) -> Column:
     """A cleaning time that the watermark will not pass until the load is complete."""
-    warehouse.loads.begin(load_id, warehouse.clock())
-    return cleaning_time(warehouse)
+    stamp = cleaning_time(warehouse)
+    warehouse.loads.begin(load_id, stamp)
+    return F.lit(stamp)
 
 
-def route(
-    warehouse: Warehouse, raw: DataFrame, load_id: str, cleaned_at: datetime | None = None
-) -> RouteCounts:
+def route(warehouse: Warehouse, raw: DataFrame, load_id: str = IMPORT_LOAD) -> RouteCounts:
     """Store each raw row in the valid table or in the quarantine, and count both.
 
-    Without ``cleaned_at`` rows count as cleaned when they were received, as suits an import.
+    Imported rows count as cleaned when they were received, and all others now.
     """
 
     def store(name: str, rows: DataFrame) -> int:
@@ -69,9 +70,9 @@ def route(
         table.write_load(rows, load_id)
         return table.read_load(load_id).count()
 
-    valid = routing.valid_events(raw, F.lit(cleaned_at) if cleaned_at else None)
+    cleaned_time = None if load_id == IMPORT_LOAD else _announced_stamp(warehouse, load_id)
     branches = [
-        partial(store, "valid_events", valid),
+        partial(store, "valid_events", routing.valid_events(raw, cleaned_time)),
         partial(store, "invalid_events", routing.invalid_events(raw)),
     ]
     counts = RouteCounts(*run_concurrently(warehouse.spark, branches))
@@ -83,13 +84,17 @@ def land(warehouse: Warehouse, events: DataFrame, load_id: str) -> RouteCounts:
     """Add an inlet's events to the raw table and route them. The caller completes the load."""
     raw = warehouse["raw_events"]
     raw.write_load(_with_sequence(events, warehouse.loads.reserve_block()), load_id)
-    return route(warehouse, raw.read_load(load_id), load_id, _announced_stamp(warehouse, load_id))
+    return route(warehouse, raw.read_load(load_id), load_id)
 
 
 def import_raw(warehouse: Warehouse, raw: DataFrame) -> RouteCounts:
     """Start a warehouse from an existing raw table, whose rows keep their ``ingest_seq``."""
+    (highest,) = raw.agg(F.max("ingest_seq")).first()
+    # Later loads must number their rows above these.
+    for _ in range((highest or 0) >> _BLOCK_SHIFT):
+        warehouse.loads.reserve_block()
     steps = [
-        partial(route, warehouse, raw, IMPORT_LOAD),
+        partial(route, warehouse, raw),
         partial(warehouse["raw_events"].write_load, raw, IMPORT_LOAD),
     ]
     return run_concurrently(warehouse.spark, steps)[0]
@@ -104,7 +109,7 @@ def replay_invalid(warehouse: Warehouse) -> DataFrame:
     valid = warehouse["valid_events"]
     quarantined = warehouse["invalid_events"].read()
     recovered = materialize(routing.recoverable_events(quarantined, valid.read_others(load_id)))
-    cleaned_at = F.lit(_announced_stamp(warehouse, load_id))
-    valid.write_load(recovered.withColumn("cleaned_time", cleaned_at), load_id)
+    cleaned_time = _announced_stamp(warehouse, load_id)
+    valid.write_load(recovered.withColumn("cleaned_time", cleaned_time), load_id)
     warehouse.loads.complete(load_id)
     return recovered

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import delivery_key
-from footfall.periods import Days, within
+from footfall.periods import Days, is_on_days, within
 from footfall.plans import audience, marts
 from footfall.session import run_concurrently
 from footfall.storage.warehouse import Warehouse
@@ -17,7 +17,12 @@ MARTS_JOB = "fill_analytics_marts"
 
 
 def refresh_mart(
-    warehouse: Warehouse, name: str, events: DataFrame, invalid: DataFrame, days: Days, now: datetime
+    warehouse: Warehouse,
+    name: str,
+    events: DataFrame,
+    invalid: DataFrame,
+    days: Days,
+    now: datetime,
 ) -> None:
     """Recompute ``days`` of one mart. A day without events is removed; older days stay."""
     rows = marts.MARTS[name](events, invalid, days).withColumn("calculated_at", F.lit(now))
@@ -43,14 +48,16 @@ def fill_marts(
     days = None
     if first_day is not None and first_day <= allowed.last:
         days = Days(max(first_day, allowed.first), allowed.last)
-        refreshes = [partial(refresh_mart, warehouse, name, events, invalid, days, now) for name in names]
+        refreshes = [
+            partial(refresh_mart, warehouse, name, events, invalid, days, now) for name in names
+        ]
         run_concurrently(warehouse.spark, refreshes)
     warehouse.state.set(MARTS_JOB, now)
     return days
 
 
 def changed_days(valid: DataFrame, since: datetime, days: Days) -> list[date]:
-    """Those of ``days`` that gained, lost or swapped an event through rows cleaned after ``since``."""
+    """The ``days`` in which rows cleaned after ``since`` added, removed or swapped an event."""
     copy = F.struct("ingest_seq", F.to_date("event_time").alias("day"))
     was_known = F.col("cleaned_time") <= since
     changed = (
@@ -67,7 +74,7 @@ def recompute_kpi_days(
 ) -> None:
     """Replace the KPIs of just these days, removing those that have no events left."""
     if days:
-        chosen = events.where(F.to_date("event_time").isin(days))
+        chosen = events.where(is_on_days("event_time", days))
         rows = marts.kpi_daily(chosen, invalid, Days(min(days), max(days)))
         warehouse["kpi_daily"].replace_days(rows.withColumn("calculated_at", F.lit(now)), days)
 

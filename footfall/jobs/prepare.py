@@ -10,6 +10,7 @@ from footfall.functions.measures import sums
 from footfall.periods import MICROSECOND
 from footfall.plans import prepare
 from footfall.session import materialize, snapshot
+from footfall.storage.bookkeeping import IMPORT_LOAD
 from footfall.storage.merge import VersionMerge
 from footfall.storage.warehouse import WINDOW_KEY, Warehouse
 
@@ -54,13 +55,22 @@ def _refresh_session_metrics(warehouse: Warehouse, merge: VersionMerge, arrived:
     metrics.change(prepare.session_metrics(affected), retired=touched)
 
 
-def _slice_end(warehouse: Warehouse, watermark: datetime, latest: datetime) -> datetime:
-    """``latest``, unless a load that is still writing has stamped its rows before then."""
-    stamp, load_id = min(warehouse.loads.unfinished(watermark), default=(None, None))
-    if stamp is None or stamp > latest:
-        return latest
-    log.warning("the watermark waits for load %s, which began at %s", load_id, stamp)
-    return stamp - MICROSECOND
+def _ready_loads(
+    warehouse: Warehouse, watermark: datetime, latest: datetime
+) -> tuple[list[str], datetime]:
+    """The loads that may hold rows after the watermark, and the time up to which all are there.
+
+    That is ``latest``, unless a load that is still writing has stamped its rows before then.
+    """
+    load_ids = [IMPORT_LOAD]
+    for stamp, load_id in warehouse.loads.begun_after(watermark):
+        if stamp > latest:
+            break
+        if not warehouse.loads.is_complete(load_id):
+            log.warning("the watermark waits for load %s, which began at %s", load_id, stamp)
+            return load_ids, stamp - MICROSECOND
+        load_ids.append(load_id)
+    return load_ids, latest
 
 
 def prepare_increment(
@@ -79,8 +89,8 @@ def prepare_increment(
     stop at any step finds all that it needs to finish the work.
     """
     watermark = warehouse.state.open(PREPARE_JOB)
-    end = _slice_end(warehouse, watermark, now - safety_lag)
-    valid = warehouse["valid_events"].contents() if valid is None else valid
+    load_ids, end = _ready_loads(warehouse, watermark, now - safety_lag)
+    valid = warehouse["valid_events"].read_load(*load_ids) if valid is None else valid
     arrived = valid.where((F.col("cleaned_time") > watermark) & (F.col("cleaned_time") <= end))
     merge = plan_merge(warehouse, arrived)
     _refresh_session_metrics(warehouse, merge, arrived)

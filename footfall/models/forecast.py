@@ -13,7 +13,9 @@ HISTORY_WEEKS = 8
 HOURS_PER_WEEK = 7 * 24
 
 
-def weekly_forecast(events: DataFrame, first_day: date, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
+def weekly_forecast(
+    events: DataFrame, first_day: date, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
     """Forecast the 168 hours from ``first_day`` on, using only the weeks before it.
 
     ``actual`` is what came, and ``naive`` what came a week earlier. The events are reduced to

@@ -12,7 +12,7 @@ from footfall.models.training import fit_classifier, with_score
 from footfall.plans.sessions import in_event_order
 from footfall.session import materialize
 
-FEATURES = ("entry_type", "entry_page", "referring_site", "device", "past_purchases", "past_activity")
+FEATURES = ("entry_type", "entry_page", "entry_site", "device", "past_purchases", "past_activity")
 PENALTY = 1e-4
 
 
@@ -32,10 +32,11 @@ def describe_sessions(events: DataFrame) -> DataFrame:
     Features come from the first event and from what its user did on earlier days, so nothing
     that happens later can change them. ``events`` is read twice.
     """
-    first = F.col("first")
+    first, is_purchase = F.col("first"), F.col("event_type") == "purchase"
+    described = in_event_order("user_id", "event_type", "page_path", "referrer", "user_agent")
     sessions = events.groupBy("session_id").agg(
-        F.min(in_event_order("user_id", "event_type", "page_path", "referrer", "user_agent")).alias("first"),
-        F.min(F.when(F.col("event_type") == "purchase", F.col("event_time"))).alias("first_purchase"),
+        F.min(described).alias("first"),
+        F.min(F.when(is_purchase, F.col("event_time"))).alias("first_purchase"),
     )
     earlier_days = (
         Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +61,7 @@ def describe_sessions(events: DataFrame) -> DataFrame:
             "first_purchase",
             first["event_type"].alias("entry_type"),
             _without_numbers(first["page_path"]).alias("entry_page"),
-            _without_numbers(site).alias("referring_site"),
+            _without_numbers(site).alias("entry_site"),
             device_class(first["user_agent"]).alias("device"),
             _magnitude("purchases").alias("past_purchases"),
             _magnitude("events").alias("past_activity"),

@@ -17,6 +17,7 @@ from footfall.session import materialize, snapshot
 ITEM_PREFIX = "/item/"
 TASTES = 32
 RECOMMENDATIONS = 5
+RANKS_PER_BLOCK = 10_000
 
 # Tastes are numbered from 1. This one is the ranking by popularity that everybody shares.
 _POPULAR = 0
@@ -28,7 +29,7 @@ def item_views(events: DataFrame) -> DataFrame:
     return events.where(is_item_view).select("user_id", "page_path").distinct()
 
 
-def _taste_strengths(views: DataFrame, users: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
+def _strengths(views: DataFrame, users: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
     """Per taste and item, the share of the anchor's viewers' attention that the item gets.
 
     Every user has one unit of attention, so a robot that views everything carries no weight.
@@ -62,12 +63,26 @@ def _rankings(strengths: DataFrame) -> DataFrame:
     return numbered.select("taste", F.col("position").alias("rank"), "page_path")
 
 
+def _first_ranks(users: DataFrame, count: int) -> DataFrame:
+    """The first ``seen + count`` ranks for each user, of which at least ``count`` are unseen items.
+
+    They are dealt out in blocks, because a robot may have seen nearly everything.
+    """
+    depth, start = F.col("seen") + count, F.col("start")
+    last = F.least(start + RANKS_PER_BLOCK - 1, depth)
+    return (
+        users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_BLOCK))))
+        .repartition(users.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("rank", F.explode(F.sequence(start, last)))
+    )
+
+
 def recommend(views: DataFrame, count: int = RECOMMENDATIONS, tastes: int = TASTES) -> DataFrame:
     """For each user of ``item_views``, ``count`` unseen items, or all if fewer remain."""
     views = snapshot(views)
     users = views.groupBy("user_id").agg(row_count("seen"))
     items = views.groupBy("page_path").agg(row_count("viewers"))
-    strengths = materialize(_taste_strengths(views, users, items, tastes))
+    strengths = materialize(_strengths(views, users, items, tastes))
     popular = items.select(F.lit(_POPULAR), "page_path", F.col("viewers").cast("double"))
 
     # A niche item says more about a user's taste than one that everybody views.
@@ -81,11 +96,8 @@ def recommend(views: DataFrame, count: int = RECOMMENDATIONS, tastes: int = TAST
         .groupBy("user_id")
         .agg(F.max(F.struct("evidence", "taste"))["taste"].alias("own_taste"))
     )
-    # Among the first seen + count items of a ranking, at least count are new to the user.
-    places = (
-        users.join(chosen, "user_id", "left")
-        .withColumn("taste", F.explode(F.array_compact(F.array("own_taste", F.lit(_POPULAR)))))
-        .select("user_id", "taste", F.explode(F.sequence(F.lit(1), F.col("seen") + count)).alias("rank"))
+    places = _first_ranks(users.join(chosen, "user_id", "left"), count).withColumn(
+        "taste", F.explode(F.array_compact(F.array("own_taste", F.lit(_POPULAR))))
     )
     preference = F.struct((F.col("taste") == _POPULAR).alias("fills_up"), "rank")
     candidates = (

@@ -84,8 +84,9 @@ def page_rank(
     """
     # A link of weight 0 to itself keeps a node in the result when nothing else leads to it.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0))
+    looped = links.select("source", "target", "weight").union(loops)
     links = snapshot(
-        with_total(links.select("source", "target", "weight").union(loops), ["source"], "weight", "total")
+        with_total(looped, ["source"], "weight", "total")
         .withColumn("weight", damping * ratio("weight", "total"))
         .select("source", "target", "weight", (F.col("total") > 0).alias("leads_on"))
     )

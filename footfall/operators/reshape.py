@@ -13,7 +13,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def by_dimension(df: DataFrame, members: Mapping[str, Column], *kept: str | Column) -> DataFrame:
-    """Repeat each row once per dimension, as ``dimension`` and ``member``, so one scan serves all."""
+    """Repeat each row once per ``dimension``, with its ``member``, so that one scan serves all."""
     pairs = [
         F.struct(F.lit(dimension).alias("dimension"), member.alias("member"))
         for dimension, member in members.items()

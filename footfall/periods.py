@@ -1,11 +1,11 @@
 """UTC instants and day ranges, and filters on them that reach the Parquet scan."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -108,3 +108,8 @@ def between(
 
 def within(df: DataFrame, days: Days, column: str = "event_time") -> DataFrame:
     return between(df, column, days.start, days.end)
+
+
+def is_on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date or time lies on one of ``days``, which need not follow each other."""
+    return F.unix_date(F.to_date(column)).isin([(day - EPOCH.date()).days for day in days])

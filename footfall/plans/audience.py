@@ -64,7 +64,7 @@ def user_sketches(events: DataFrame, days: Days) -> DataFrame:
 
 def estimated_active_users(sketches: DataFrame, days: Days) -> DataFrame:
     """Estimate the rolling counts of ``days`` by merging sketches; no event is read."""
-    age = F.col("age")
+    age, sketch = F.col("age"), F.col("user_sketch")
     served = (
         within(sketches, Days(days.first - LOOK_BACK, days.last), "day")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LOOK_BACK.days))))
@@ -72,7 +72,7 @@ def estimated_active_users(sketches: DataFrame, days: Days) -> DataFrame:
         .where(F.col("day").between(days.first, days.last))
     )
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < length, F.col("user_sketch")))).alias(name)
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < length, sketch))).alias(name)
         for name, length in ACTIVE_WINDOWS.items()
     ]
     return served.groupBy("day").agg(*estimates).where(F.col("dau") > 0)
@@ -81,11 +81,12 @@ def estimated_active_users(sketches: DataFrame, days: Days) -> DataFrame:
 def retention_cohorts(events: DataFrame) -> DataFrame:
     """Of the users first seen in each week, how many are active in it and in each later week."""
     weeks = F.col("weeks")
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
     active = (
         events.groupBy("user_id")
         .agg(F.collect_set(week_of("event_time")).alias("weeks"))
         .select(F.array_min(weeks).alias("cohort_week"), F.explode(weeks).alias("week"))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        .groupBy("cohort_week", weeks_later)
         .agg(row_count("active_users"))
     )
     # Every member is active in week 0, so no week has more active users than that.
@@ -103,8 +104,9 @@ def identity_groups(events: DataFrame) -> DataFrame:
     """
     device = F.col("device_id")
     is_device = (F.col("source") != "csv") & ~device.isin("", "unknown")
-    usage = snapshot(events.select("user_id", F.when(is_device, device).alias("device_id")).distinct())
-    owners = usage.where(device.isNotNull()).groupBy("device_id").agg(F.min("user_id").alias("owner"))
+    linking_device = F.when(is_device, device).alias("device_id")
+    usage = snapshot(events.select("user_id", linking_device).distinct())
+    owners = usage.dropna().groupBy("device_id").agg(F.min("user_id").alias("owner"))
     links = usage.join(owners, "device_id").select(
         F.col("user_id").alias("source"), F.col("owner").alias("target")
     )

@@ -39,10 +39,10 @@ METRICS = {
 AVERAGED = {"ctr", "conversion", "avg_duration_sec", "avg_events_per_session", "bounce_rate"}
 
 
-def roll_up(mart: DataFrame, dimensions: Sequence[Column | str], metrics: Sequence[str]) -> DataFrame:
+def roll_up(mart: DataFrame, by: Sequence[Column | str], metrics: Sequence[str]) -> DataFrame:
     """Aggregate a mart's daily rows. Distinct counts are summed, so a user counts once a day."""
     totals = [(F.avg(name) if name in AVERAGED else F.sum(name)).alias(name) for name in metrics]
-    return mart.groupBy(*dimensions).agg(*totals)
+    return mart.groupBy(*by).agg(*totals)
 
 
 def weekly_metrics(mart: DataFrame, name: str) -> DataFrame:
@@ -50,7 +50,7 @@ def weekly_metrics(mart: DataFrame, name: str) -> DataFrame:
     return roll_up(mart, [week_of("day").alias("week_start")], METRICS[name])
 
 
-def monthly_page_and_referrer_metrics(pages_daily: DataFrame, referrer_daily: DataFrame) -> DataFrame:
+def monthly_page_and_referrer_metrics(pages: DataFrame, referrers: DataFrame) -> DataFrame:
     """The chart metrics of each page and each referrer per month, in one table."""
 
     def monthly(mart: DataFrame, name: str, dimension: str, member: str) -> DataFrame:
@@ -59,8 +59,8 @@ def monthly_page_and_referrer_metrics(pages_daily: DataFrame, referrer_daily: Da
 
     return stack(
         [
-            monthly(pages_daily, "pages_daily", "page", "page_url"),
-            monthly(referrer_daily, "referrer_daily", "referrer", "referrer"),
+            monthly(pages, "pages_daily", "page", "page_url"),
+            monthly(referrers, "referrer_daily", "referrer", "referrer"),
         ]
     )
 

@@ -122,7 +122,9 @@ def top_urls_by_users(events: DataFrame, now: datetime, count: int = 10) -> Data
     totals = (
         recent(events, now, MONTH)
         .groupBy("page_url")
-        .agg(distinct_users("unique_users"), row_count("total_events"), *type_counts("view", "click"))
+        .agg(
+            distinct_users("unique_users"), row_count("total_events"), *type_counts("view", "click")
+        )
     )
     return top_rows(totals, [F.desc("unique_users"), "page_url"], count)
 
@@ -191,12 +193,12 @@ def device_trend(events: DataFrame, now: datetime) -> DataFrame:
 def direct_vs_referral(events: DataFrame, now: datetime) -> DataFrame:
     """Traffic without a referrer against traffic with any."""
     kind = F.when(F.col("referrer") == "", "Direct").otherwise("Referral").alias("traffic_type")
-    return (
-        recent(events, now, MONTH).groupBy(kind).agg(row_count(), distinct_users(), distinct_sessions())
-    )
+    by_kind = recent(events, now, MONTH).groupBy(kind)
+    return by_kind.agg(row_count(), distinct_users(), distinct_sessions())
 
 
 def last_hour_by_minute(events: DataFrame, now: datetime) -> DataFrame:
+    """Events, users, views and clicks of each minute of the last hour."""
     return (
         _trailing(events, now, HOUR)
         .groupBy(F.date_trunc("minute", "event_time").alias("minute"))
@@ -249,7 +251,7 @@ def click_grid(events: DataFrame, now: datetime) -> DataFrame:
 
 
 def invalid_by_error(invalid: DataFrame, now: datetime) -> DataFrame:
-    """Quarantined rows per day of arrival and reasons, beside their code's day and overall totals."""
+    """Quarantined rows per day of arrival and reasons, with the code's daily and overall totals."""
     # Older rows only feed the overall total, so they fold into one group without a day.
     day = F.when(F.col("received_time") >= days_back(now, WEEK), F.to_date("received_time"))
     counts = invalid.groupBy(day.alias("day"), "error_code", "error_message").agg(

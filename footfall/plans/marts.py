@@ -17,7 +17,6 @@ from footfall.functions.measures import (
 from footfall.functions.text import if_empty
 from footfall.functions.times import seconds_between
 from footfall.operators.quantiles import histogram, percent_rank, values_at_ranks
-from footfall.operators.reshape import with_total
 from footfall.periods import Days, between, within
 from footfall.session import materialize
 
@@ -56,9 +55,10 @@ def planned_ranges(events: DataFrame, today: date, backfill_days: int = BACKFILL
     )
 
     def describe(switch: bool, days: Days) -> Column:
+        start_day = F.when(first_day.isNotNull(), F.greatest(first_day, F.lit(days.first)))
         return F.struct(
             F.lit(switch).alias("full_days_only"),
-            F.when(first_day.isNotNull(), F.greatest(first_day, F.lit(days.first))).alias("start_day"),
+            start_day.alias("start_day"),
             F.lit(days.last).alias("end_day"),
             F.coalesce(first_day <= days.last, F.lit(False)).alias("has_work"),
             F.col(f"events_{switch}").alias("events"),
@@ -98,13 +98,17 @@ def kpi_daily(events: DataFrame, invalid: DataFrame, days: Days) -> DataFrame:
 
 def pages_daily(events: DataFrame, days: Days) -> DataFrame:
     """Views, clicks, audience and payload size per day and path, which is named ``page_url``."""
-    sized = within(events, days).withColumn("props_size", F.char_length("props_json"))
-    return sized.groupBy(event_day(), F.col("page_path").alias("page_url")).agg(
-        *type_counts("view", "click"),
-        distinct_users(),
-        distinct_sessions(),
-        ratio(*[F.count_if(F.col("event_type") == kind) for kind in ("click", "view")]).alias("ctr"),
-        F.avg("props_size").alias("avg_props_size"),
+    return (
+        within(events, days)
+        .withColumn("props_size", F.char_length("props_json"))
+        .groupBy(event_day(), F.col("page_path").alias("page_url"))
+        .agg(
+            *type_counts("view", "click"),
+            distinct_users(),
+            distinct_sessions(),
+            F.avg("props_size").alias("avg_props_size"),
+        )
+        .select("*", _ctr())
     )
 
 
@@ -112,7 +116,9 @@ def session_spans(events: DataFrame) -> DataFrame:
     """Each session's first ``day``, ``events`` and ``duration_sec``, whoever its users are."""
     first, last = F.min("event_time"), F.max("event_time")
     return events.groupBy("session_id").agg(
-        F.to_date(first).alias("day"), row_count(), seconds_between(first, last).alias("duration_sec")
+        F.to_date(first).alias("day"),
+        row_count(),
+        seconds_between(first, last).alias("duration_sec"),
     )
 
 
@@ -127,11 +133,12 @@ def session_means(counts: DataFrame) -> DataFrame:
     weight, of_events = F.col("weight"), F.col("measure") == "events"
     weighted = F.col("value").cast("double") * weight
     sessions = F.sum(F.when(of_events, weight))
+    bounces = F.sum(F.when(of_events & (F.col("value") == 1), weight))
     return counts.groupBy("day").agg(
         sessions.alias("sessions"),
         (F.sum(F.when(of_events, weighted)) / sessions).alias("avg_events_per_session"),
         (F.sum(F.when(~of_events, weighted)) / sessions).alias("avg_duration_sec"),
-        ratio(F.sum(F.when(of_events & (F.col("value") == 1), weight)), sessions).alias("bounce_rate"),
+        ratio(bounces, sessions).alias("bounce_rate"),
     )
 
 
@@ -156,14 +163,21 @@ def session_quality_daily(events: DataFrame, days: Days) -> DataFrame:
     return session_means(counts).join(medians, "day")
 
 
-def referrer_daily(events: DataFrame, days: Days) -> DataFrame:
-    """Traffic per day and referrer, with its share of the day. No referrer counts as direct."""
-    traffic = (
+def referrer_traffic(events: DataFrame, days: Days) -> DataFrame:
+    """Events, audience, views and clicks per day and referrer. No referrer counts as direct."""
+    return (
         within(events, days)
         .groupBy(event_day(), if_empty(F.col("referrer"), DIRECT).alias("referrer"))
         .agg(row_count(), distinct_users(), distinct_sessions(), *type_counts("view", "click"))
     )
-    return with_total(materialize(traffic), ["day"], "events", "day_events").select(
+
+
+def referrer_daily(events: DataFrame, days: Days) -> DataFrame:
+    """Traffic per day and referrer, with its click-through and its share of the day."""
+    traffic = materialize(referrer_traffic(events, days))
+    # At most one row per day of the range is broadcast.
+    totals = F.broadcast(traffic.groupBy("day").agg(F.sum("events").alias("day_events")))
+    return traffic.join(totals, "day").select(
         *traffic.columns, _ctr(), ratio("events", "day_events").alias("traffic_share")
     )
 

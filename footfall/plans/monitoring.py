@@ -42,7 +42,7 @@ def _cumulative_counts() -> Column:
 
 def latency_histogram(log: DataFrame) -> DataFrame:
     """Request counters and the cumulative latency histogram of each method, path and status."""
-    labels = F.lit([*map(str, LATENCY_BOUNDS), "+Inf"])
+    bound = F.lit([*map(str, LATENCY_BOUNDS), "+Inf"])[F.col("bucket")].alias("le")
     return (
         _requests(log, *ENDPOINT, "seconds")
         .groupBy(*ENDPOINT)
@@ -52,9 +52,7 @@ def latency_histogram(log: DataFrame) -> DataFrame:
             F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("duration_sum"),
         )
         .select("*", F.posexplode("cumulative").alias("bucket", "bucket_count"))
-        .select(
-            *ENDPOINT, labels[F.col("bucket")].alias("le"), "bucket_count", "requests", "duration_sum"
-        )
+        .select(*ENDPOINT, bound, "bucket_count", "requests", "duration_sum")
     )
 
 
@@ -140,7 +138,8 @@ def requests_in_flight(log: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(*sums("started", "step"), F.max("rise").alias("rise"), F.min("moment").alias("first"))
     )
-    at_opening = F.sum("step").over(Window.partitionBy("api_host").orderBy("minute")) - F.col("step")
+    at_closing = F.sum("step").over(Window.partitionBy("api_host").orderBy("minute"))
+    at_opening = at_closing - F.col("step")
     # Until its first change, a minute stays at the level at which it opens.
     rise = F.greatest("rise", F.when(F.col("first") > F.col("minute"), 0))
     peaks = minutes.select(*keys, "started", (at_opening + rise).alias("peak_in_flight"))
@@ -172,10 +171,11 @@ def counter_rates(scrapes: DataFrame) -> DataFrame:
     value, before = F.col("requests_total"), F.col("previous.requests_total")
     samples = scrapes.where(value.isNotNull()).select(*series, "scrape_time", value).distinct()
     restarted = value < before
+    window_start = floor_time("scrape_time", FIVE_MINUTES).alias("window_start")
     return (
         with_previous(samples, series, ["scrape_time"], ["requests_total"])
         .where(before.isNotNull())
-        .groupBy(floor_time("scrape_time", FIVE_MINUTES).alias("window_start"), "http_path", "http_status")
+        .groupBy(window_start, "http_path", "http_status")
         .agg(
             F.sum(F.when(restarted, value).otherwise(value - before)).alias("increase"),
             F.count_if(restarted).alias("resets"),

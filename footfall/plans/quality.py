@@ -29,7 +29,7 @@ def _named(table: str, df: DataFrame) -> DataFrame:
 
 
 def table_profile(raw: DataFrame, events: DataFrame, invalid: DataFrame) -> DataFrame:
-    """Rows, users, sessions and time span of the raw and prepared tables; rows of the quarantine."""
+    """Rows, users, sessions and time span of each table. Of the quarantine, only its rows."""
     profile = [
         row_count("total_rows"),
         distinct_users("unique_users"),

@@ -21,7 +21,8 @@ TRACKED_MEMBERS = 10_000
 def hourly_events(events: DataFrame, days: Days) -> DataFrame:
     """The number of ``events`` in every hour of ``days``, empty hours included."""
     hours = events.sparkSession.range(0, (days.end - days.start) // HOUR, 1, 1).select(
-        (F.lit(days.start) + F.col("id") * F.lit(HOUR)).alias("hour_start"), F.lit(0).alias("events")
+        (F.lit(days.start) + F.col("id") * F.lit(HOUR)).alias("hour_start"),
+        F.lit(0).alias("events"),
     )
     counted = within(events, days).select(F.date_trunc("hour", "event_time"), F.lit(1))
     return hours.union(counted).groupBy("hour_start").agg(F.sum("events").alias("events"))

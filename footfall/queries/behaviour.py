@@ -19,7 +19,7 @@ FORECAST_WEEK = Days.ending(_YESTERDAY, 7)
 
 
 def _kept_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The events' order, type and ``columns``, deduplicated once for a plan that reads them twice."""
+    """The events' order, type and ``columns``, deduplicated once to be read twice."""
     return snapshot(inputs.events(spark, data_dir).select(*EVENT_ORDER, "event_type", *columns))
 
 

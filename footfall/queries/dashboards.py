@@ -47,7 +47,8 @@ def dash_top_pages_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest traffic sources of the last 30 days, from the referrer mart."""
-    return dashboards.top_referrers(stored.mart(spark, data_dir, "referrer_daily", _SHOWN_DAYS), AS_OF)
+    mart = stored.mart(spark, data_dir, "referrer_daily", _SHOWN_DAYS)
+    return dashboards.top_referrers(mart, AS_OF)
 
 
 def dash_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from footfall.functions.events import event_day
 from footfall.jobs import full_run
 from footfall.jobs.intake import landed_events, load_requests
-from footfall.jobs.landing import IMPORT_LOAD
 from footfall.jobs.objects import load_new_objects
 from footfall.operators.reshape import spread
 from footfall.periods import within
 from footfall.queries import inputs, stored
 from footfall.queries.inputs import AS_OF
 from footfall.sources import bucket, intake
+from footfall.storage.bookkeeping import IMPORT_LOAD
 from footfall.storage.warehouse import Warehouse
 
 RUN_ID = f"run-{AS_OF:%Y%m%dT%H%M%S}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import marts as jobs
 from footfall.operators.reshape import stack
-from footfall.periods import Days, within
+from footfall.periods import Days, is_on_days, within
 from footfall.plans import charts, marts, prepare, quality, routing
 from footfall.queries import inputs, stored
 from footfall.queries.inputs import AS_OF, BACKFILL, LAST_MERGE
@@ -101,9 +101,10 @@ def late_data_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = raw.where(F.col("received_time") <= LAST_MERGE)
     jobs.refresh_mart(warehouse, "kpi_daily", *tables(earlier), closed, LAST_MERGE)
     days = jobs.changed_days(routing.valid_events(raw), LAST_MERGE, closed)
+    is_changed = is_on_days("day", days)
 
     def changed_rows() -> DataFrame:
-        return warehouse["kpi_daily"].read().where(F.col("day").isin(days))
+        return warehouse["kpi_daily"].read().where(is_changed)
 
     before = materialize(changed_rows().select("day", F.col("events").alias("events_before")))
     jobs.recompute_kpi_days(warehouse, *tables(raw), days, AS_OF)
@@ -114,8 +115,8 @@ def late_data_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_rollup_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI mart's chart metrics per week."""
-    mart = marts.kpi_daily(inputs.events(spark, data_dir), inputs.invalid(spark, data_dir), BACKFILL)
-    return charts.weekly_metrics(mart, "kpi_daily")
+    events, invalid = inputs.events(spark, data_dir), inputs.invalid(spark, data_dir)
+    return charts.weekly_metrics(marts.kpi_daily(events, invalid, BACKFILL), "kpi_daily")
 
 
 def metric_rollup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +135,5 @@ def metric_rollup_pages_referrers(spark: SparkSession, data_dir: str) -> DataFra
     """The chart metrics of each page and each referrer per month."""
     events = inputs.events(spark, data_dir)
     return charts.monthly_page_and_referrer_metrics(
-        marts.pages_daily(events, BACKFILL), marts.referrer_daily(events, BACKFILL)
+        marts.pages_daily(events, BACKFILL), marts.referrer_traffic(events, BACKFILL)
     )

@@ -120,6 +120,5 @@ def scraped_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind, per partition and in total."""
-    return monitoring.consumer_lag(
-        inputs.table(spark, data_dir, "kafka_messages"), inputs.table(spark, data_dir, "offset_commits")
-    )
+    messages = inputs.table(spark, data_dir, "kafka_messages")
+    return monitoring.consumer_lag(messages, inputs.table(spark, data_dir, "offset_commits"))

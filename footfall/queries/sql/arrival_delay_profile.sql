@@ -7,7 +7,8 @@ SELECT source, arrival AS day, count(*) AS events,
     max(delay) AS max_ms
 FROM (
     SELECT source, CAST(received_time AS DATE) AS arrival, day < arrival AS is_late,
-        epoch_ms(date_trunc('millisecond', received_time)) - epoch_ms(date_trunc('millisecond', event_time))
+        epoch_ms(date_trunc('millisecond', received_time))
+            - epoch_ms(date_trunc('millisecond', event_time))
             AS delay
     FROM prepared
 )

@@ -13,7 +13,8 @@ FROM (
     SELECT arg_min(user_id, place) AS user_id, count(*) AS events,
         bool_or(event_type = 'purchase') AS bought,
         regexp_extract(
-            '&' || arg_min(substr(page_url, length(page_path) + 2), place), '&utm_campaign=([^&]*)', 1
+            '&' || arg_min(substr(page_url, length(page_path) + 2), place),
+            '&utm_campaign=([^&]*)', 1
         ) AS written
     FROM ordered_events
     GROUP BY session_id

@@ -5,8 +5,10 @@ SELECT ingest_seq,
                 THEN '"' || replace(field, '"', '""') || '"' ELSE field END
             FOR field IN [
                 event_id, event_type,
-                strftime(event_time, '%Y-%m-%dT%H:%M:%SZ'), strftime(received_time, '%Y-%m-%dT%H:%M:%SZ'),
-                session_id, user_id, ip, page_url, referrer, device_id, user_agent, '', '', '', props_json
+                strftime(event_time, '%Y-%m-%dT%H:%M:%SZ'),
+                strftime(received_time, '%Y-%m-%dT%H:%M:%SZ'),
+                session_id, user_id, ip, page_url, referrer, device_id, user_agent, '', '', '',
+                props_json
             ]
         ],
         ','

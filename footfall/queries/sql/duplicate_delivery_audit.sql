@@ -7,7 +7,8 @@ FROM (
     SELECT arg_min(source, ingest_seq) AS source,
         CAST(arg_min(received_time, ingest_seq) AS DATE) AS day,
         count(*) AS copies,
-        count(DISTINCT (event_time, user_id, session_id, event_type, page_url, referrer)) AS variants
+        count(DISTINCT (event_time, user_id, session_id, event_type, page_url, referrer))
+            AS variants
     FROM valid_rows
     GROUP BY dedup_key
 )

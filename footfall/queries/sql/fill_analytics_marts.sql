@@ -1,7 +1,8 @@
 SELECT mart, count(day) AS row_count, min(day) AS first_day, max(day) AS last_day,
     CAST(coalesce(sum(amount), 0) AS BIGINT) AS total
 FROM (
-    SELECT unnest(['kpi_daily', 'pages_daily', 'session_quality_daily', 'referrer_daily', 'user_cohorts_daily'])
+    SELECT unnest(['kpi_daily', 'pages_daily', 'session_quality_daily', 'referrer_daily',
+        'user_cohorts_daily'])
         AS mart
 )
 LEFT JOIN (

@@ -1,8 +1,10 @@
 SELECT max(received_time) AS raw_last,
-    CAST(epoch(TIMESTAMP '2025-06-30 12:00:00') - floor(epoch(raw_last)) AS BIGINT) AS raw_seconds_ago,
+    CAST(epoch(TIMESTAMP '2025-06-30 12:00:00') - floor(epoch(raw_last)) AS BIGINT)
+        AS raw_seconds_ago,
     (SELECT max(event_time) FROM prepared) AS prepared_last,
     (
-        SELECT CAST(epoch(TIMESTAMP '2025-06-30 12:00:00') - floor(epoch(max(event_time))) AS BIGINT)
+        SELECT CAST(epoch(TIMESTAMP '2025-06-30 12:00:00') - floor(epoch(max(event_time)))
+            AS BIGINT)
         FROM prepared
     ) AS prepared_seconds_ago,
     count(*) FILTER (received_time >= TIMESTAMP '2025-06-30 11:55:00') AS events_5min,

@@ -1,4 +1,5 @@
-SELECT event_type, prop_key, kind AS json_type, count(*) AS events, count(*) / any_value(total) AS share
+SELECT event_type, prop_key, kind AS json_type, count(*) AS events,
+    count(*) / any_value(total) AS share
 FROM (
     SELECT event_type, prop_key,
         CASE json_type(props, '/' || replace(replace(prop_key, '~', '~0'), '/', '~1'))

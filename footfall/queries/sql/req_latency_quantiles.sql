@@ -11,7 +11,8 @@ WITH buckets AS (
 estimates AS (
     SELECT hour_start, n, percent,
         CASE WHEN isinf(upper_bound) THEN 10
-            ELSE lower_bound + (upper_bound - lower_bound) * (n * percent / 100 - below) / (reached - below)
+            ELSE lower_bound + (upper_bound - lower_bound)
+                * (n * percent / 100 - below) / (reached - below)
         END AS estimate
     FROM buckets
     CROSS JOIN (SELECT unnest([50, 95, 99]) AS percent)

@@ -1,6 +1,6 @@
 SELECT time_bucket(INTERVAL 5 MINUTE, make_timestamp(epoch_us(scrape_time))) AS window_start,
     http_path, http_status,
-    CAST(sum(CASE WHEN requests_total < earlier THEN requests_total ELSE requests_total - earlier END)
+    CAST(sum(if(requests_total < earlier, requests_total, requests_total - earlier))
         AS BIGINT) AS increase,
     count(*) FILTER (requests_total < earlier) AS resets,
     increase / 300 AS per_second

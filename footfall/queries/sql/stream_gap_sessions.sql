@@ -5,7 +5,8 @@ FROM (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
     FROM (
         SELECT *,
-            event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE
+            event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                + INTERVAL 30 MINUTE
                 AS after_gap
         FROM valid_messages
     )

@@ -4,7 +4,8 @@ WITH cohorts AS (
     FROM prepared
     GROUP BY user_id
 )
-SELECT cohort_week, (day - cohort_week) // 7 AS weeks_later, count(DISTINCT user_id) AS active_users,
+SELECT cohort_week, (day - cohort_week) // 7 AS weeks_later,
+    count(DISTINCT user_id) AS active_users,
     cohort_size, active_users / cohort_size AS retention
 FROM prepared
 JOIN cohorts USING (user_id)

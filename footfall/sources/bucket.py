@@ -2,8 +2,10 @@
 
 Producers cut their files at a few thousand records, and a file loads whole or not at all. So
 each file is read as one row, checked and numbered within that row, and only then spread into
-records. That takes no shuffle, follows each file's own header, and numbers records the same
-way on every try.
+records. That takes no shuffle and numbers records the same way on every try.
+
+Spark's CSV reader cannot stand in here: it applies one column order to all files, whatever
+their headers say, and it rewrites line breaks inside quoted fields.
 """
 
 from collections.abc import Iterator, Sequence
@@ -140,18 +142,20 @@ def _written_fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, r'(?s)^"(.*)"', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), undoubled).otherwise(field)
 
 
 def check_objects(objects: DataFrame) -> DataFrame:
-    """Add ``header``, ``records`` (both split into fields) and ``problem``, null for a sound file."""
+    """Add ``header`` and ``records``, split into fields, and the file's ``problem`` or null."""
     text = F.regexp_replace(or_empty("csv_text"), "^\N{BYTE ORDER MARK}", "")
     lines, header = F.col("lines"), F.col("header")
     missing = F.array_except(F.lit(COLUMNS), header)
+    lacks = F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))
     uneven = F.exists("records", lambda record: F.size(record) != F.size(header))
     problem = (
         F.when(header.isNull(), "no header")
-        .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
+        .when(F.size(missing) > 0, lacks)
         .when(uneven, "a record is not as wide as the header")
     )
     return (
@@ -181,7 +185,7 @@ def object_records(checked: DataFrame) -> DataFrame:
         "places",
     )
     fields = {
-        name: _unquote(F.col("record")[F.col("places")[index]]) for index, name in enumerate(COLUMNS)
+        name: _unquote(F.col("record")[F.col("places")[at]]) for at, name in enumerate(COLUMNS)
     }
     return records.select(
         "bucket_name",

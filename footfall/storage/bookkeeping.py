@@ -12,6 +12,9 @@ from footfall.periods import EPOCH, from_micros, to_micros
 from footfall.storage.files import Folder, read_parquet
 from footfall.storage.table import empty_frame
 
+# The load that holds what a warehouse was started with.
+IMPORT_LOAD = "import"
+
 # Creating a file is not atomic on every file system, so the threads of one run take turns.
 _RESERVING = threading.Lock()
 
@@ -92,12 +95,13 @@ class LoadLog:
     def is_complete(self, load_id: str) -> bool:
         return (self._folder / load_id).exists()
 
-    def unfinished(self, since: datetime) -> list[tuple[datetime, str]]:
-        """The stamp and id of each load that began on the day of ``since`` or later, and is open."""
+    def begun_after(self, since: datetime) -> list[tuple[datetime, str]]:
+        """The stamp and id of each announcement with a stamp after ``since``, earliest first."""
         begun = self._folder / "begun"
         days = [day for day in begun.names() if day >= f"{since:%Y%m%d}"]
         marks = [name.split("_", 1) for day in days for name in (begun / day).names()]
-        return [(from_micros(int(at)), load) for at, load in marks if not self.is_complete(load)]
+        stamped = [(from_micros(int(micros)), load_id) for micros, load_id in marks]
+        return sorted(entry for entry in stamped if entry[0] > since)
 
     def reserve_block(self) -> int:
         """A number greater than any handed out before, even to an inlet running alongside."""

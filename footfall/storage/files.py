@@ -57,6 +57,11 @@ class Folder:
         """What follows ``prefix`` in the names that start with it."""
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder, and relative to it, that match a glob pattern."""
+        found = self._system.globStatus(self._path_of(f"{escape_glob(self.uri)}/{pattern}"))
+        return [entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found or ()]
+
     def entry_count(self) -> int:
         return len(self._system.listStatus(self._path))
 

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.times import month_of
-from footfall.periods import month_column, month_key
+from footfall.periods import is_on_days, month_column, month_key
 from footfall.session import run_concurrently
 from footfall.storage.files import Folder, escape_glob
 
@@ -58,6 +58,10 @@ class Table:
         stage = self._unfinished_stage()
         return sorted({*self._months_in(self.folder), *(self._months_in(stage) if stage else ())})
 
+    def months_between(self, start: datetime, end: datetime = datetime.max) -> list[str]:
+        """The stored months that a span of time touches."""
+        return [month for month in self.months() if month_key(start) <= month <= month_key(end)]
+
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return not self.months()
@@ -103,7 +107,7 @@ class Table:
         months = {month_key(day) for day in days}
         content = rows.select(*self.columns)
         if months.intersection(self.months()):
-            others = self.read(months).where(~F.to_date(self.layout.time_column).isin(days))
+            others = self.read(months).where(~is_on_days(self.layout.time_column, days))
             content = others.select(*self.columns).union(content)
         self.replace_months(content, months)
 
@@ -191,9 +195,9 @@ class Log(Table):
 
     _inner_partitions = (LOAD_COLUMN,)
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows of one load, found without listing the others."""
-        return self._scan(self.folder, self._load_partitions(load_id))
+    def read_load(self, *load_ids: str) -> DataFrame:
+        """The rows of one or more loads, found without listing the files of the others."""
+        return self._scan(self.folder, self._load_partitions(*load_ids))
 
     def read_others(self, load_id: str, months: Collection[str] | None = None) -> DataFrame:
         """What a load finds stored: all rows but those that a stopped try of it has left."""
@@ -216,7 +220,6 @@ class Log(Table):
         months = self._months_in(self.folder)
         return [m for m in months if (self.folder / self._partition(m)).entry_count() > loads]
 
-    def _load_partitions(self, load_id: str) -> list[str]:
-        months = self._months_in(self.folder)
-        partitions = [f"{self._partition(month)}/{LOAD_COLUMN}={load_id}" for month in months]
-        return [partition for partition in partitions if (self.folder / partition).exists()]
+    def _load_partitions(self, *load_ids: str) -> list[str]:
+        chosen = load_ids[0] if len(load_ids) == 1 else f"{{{','.join(load_ids)}}}"
+        return self.folder.matching(f"{self._partition('*')}/{LOAD_COLUMN}={chosen}")

@@ -50,8 +50,8 @@ def store_first_copies(
     def handle(batch: Batch) -> None:
         new = batch.rows.distinct()
         if not table.is_new() and (span := time_span(batch.rows, "broker_time")):
-            known = between(table.read_others(batch.load_id), "broker_time", *span)
-            new = new.join(known, list(MESSAGE_KEY), "left_anti")
+            stored = table.read_others(batch.load_id, table.months_between(*span))
+            new = new.join(between(stored, "broker_time", *span), list(MESSAGE_KEY), "left_anti")
         table.write_load(new, batch.load_id)
 
     return for_each_batch(messages, handle, checkpoint, every)

@@ -48,8 +48,9 @@ def _update_visits(warehouse: Warehouse, batch: Batch) -> None:
     stale = reopened.union(new)
     if span := time_span(stale, "visit_start"):
         since = stale.groupBy("user_id").agg(F.min("visit_start").alias("since"))
+        later = between(pieces.read(pieces.months_between(span.start)), "visit_start", span.start)
         affected = (
-            prefilter(between(pieces.read(), "visit_start", span.start), new.select("user_id"))
+            prefilter(later, new.select("user_id"))
             .join(since, "user_id")
             .where(F.col("visit_start") >= F.col("since"))
         )
@@ -73,8 +74,8 @@ def _update_purchase_clicks(warehouse: Warehouse, batch: Batch) -> None:
     new = actions.read_load(batch.load_id)
     if span := time_span(new, "event_time"):
         # A new action reaches the end of the next slot, and its own slot needs the one before.
-        reach = 2 * visits.CLICK_WINDOW
-        nearby = between(actions.read(), "event_time", span.start - reach, span.end + reach)
+        reach = span.start - 2 * visits.CLICK_WINDOW, span.end + 2 * visits.CLICK_WINDOW
+        nearby = between(actions.read(actions.months_between(*reach)), "event_time", *reach)
         touched = visits.place_actions(new).select("session_id", "slot")
         candidates = prefilter(visits.place_actions(nearby.select(*actions.columns)), touched)
         placed = candidates.join(touched.distinct(), touched.columns, "left_semi")

@@ -162,7 +162,8 @@ def csv_records(objects: list[dict]) -> Iterator[tuple[str, int, dict[str, str]]
         key = listed["object_key"]
         header, *lines = list(csv.reader(io.StringIO(listed["csv_text"] or "", newline=""))) or [[]]
         eligible = key.startswith("events_contract_v1_") and key.endswith(".csv")
-        if eligible and set(CSV_COLUMNS) <= set(header) and all(len(x) == len(header) for x in lines):
+        is_even = all(len(line) == len(header) for line in lines)
+        if eligible and is_even and set(CSV_COLUMNS) <= set(header):
             for number, line in enumerate(lines):
                 fields = {name: line[header.index(name)] for name in CSV_COLUMNS}
                 yield key, number, fields | {"payload_json": fields["payload_json"] or "{}"}

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from footfall import schemas
+from footfall.jobs.prepare import PREPARE_JOB
 from footfall.queries.inputs import SCHEMAS
 from tests.support import NOW, arrow_table, at, raw_event
 
@@ -23,7 +24,7 @@ URLS = [
     *["/?x=1&utm_campaign=late&utm_campaign=later", "/?xutm_campaign=no", '/say,"hi"\r\n'],
 ]
 REFERRERS = ["", None, " ", "(direct)", "/a", "https://one.test/", "http://two.test", "HTTP://X"]
-AGENTS = ["Android", "Android Tablet", "iPad", "iPad Mobile", "mobile", "Desk", "", None]
+AGENTS = ["Android", "Android Tablet", "iPad", "iPad Mobile", "mobile", "a\rb\\", "\t", "", None]
 ADDRESSES = ["192.0.2.7", "999.0.2.17", "192.0.2", "192.0.2.7\n", "2001:db8::1", "١.٢.٣.٤", None]
 PROPS = [
     '{"event_title":"tap","element_id":"#a","x":49,"y":50}',
@@ -35,6 +36,7 @@ PROPS = [
     '{"nested":{"x":5,"x":6},"list":[1],"a/b":false}',
     *['{"x":1} tail', '{"x":1},{"x":2}', '{"x":1}]', "{'x':1}", '{"x":', "[1]", "{}", "", None],
 ]
+DURATIONS = [0.0, 0.005, 0.0051, 0.1, 2.5, 10.0, 11.0, 400.0, float("nan"), None]
 CLIENT_TIMES = [
     "{:%Y-%m-%dT%H:%M:%S}Z",
     "{:%Y-%m-%d %H:%M:%S}",
@@ -65,14 +67,14 @@ def _raw_events(pick: random.Random) -> list[dict]:
     def mostly(good: list, bad: list):
         return pick.choice(bad if pick.random() < 0.08 else good)
 
-    rows = []
+    rows, in_topic = [], {"source_topic": "t", "source_partition": 1}
     for seq in pick.sample(range(10_000), 900):
         # Few places, so that many rows are copies, and one place that a third of them share.
         place = 0 if pick.random() < 0.3 else pick.randrange(500)
         origin = pick.choice(
             [
                 {"source": "http", "event_id": f"id-{place}"},
-                {"source": "kafka", "source_topic": "t", "source_partition": 1, "source_offset": place},
+                {"source": "kafka", "source_offset": place, **in_topic},
                 {"source": "csv", "source_object": f"{place % 7}.csv", "source_row_number": place},
             ]
         )
@@ -271,7 +273,7 @@ def _csv_objects(pick: random.Random) -> list[dict]:
         "null": None,
     }
     keyed = {f"events_contract_v1_{name}.csv": text for name, text in contents.items()}
-    ignored = ["old/events_contract_v1_a.csv", "events_contract_v1_a.CSV", "events_contract_v1_a.csv.gz"]
+    ignored = [form % "events_contract_v1_a" for form in ("old/%s.csv", "%s.CSV", "%s.csv.gz")]
     keyed |= dict.fromkeys(ignored, contents["plain"])
     listed = {"bucket_name": "event-drop", "last_modified": NOW}
     return [
@@ -302,7 +304,7 @@ def _request_log(pick: random.Random) -> list[dict]:
             "http_method": pick.choice(["POST", "", None]),
             "http_path": pick.choice(["/events", "/Events", "", None]),
             "http_status": pick.choice([200, 399, 400, 499, 500, 599, 600, 0, None]),
-            "duration_s": pick.choice([0.0, 0.005, 0.0051, 0.1, 2.5, 10.0, 11.0, float("nan"), None]),
+            "duration_s": pick.choice(DURATIONS),
         }
         for number in range(300)
     ]
@@ -340,7 +342,7 @@ def _offset_commits(pick: random.Random) -> list[dict]:
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     pick = random.Random(seed)
-    marks = [("dedup_prepare_agg", "2025-06-23"), ("dedup_prepare_agg", "2025-06-01"), ("x", "2025-01-01")]
+    marks = [(PREPARE_JOB, "2025-06-23"), (PREPARE_JOB, "2025-06-01"), ("other", "2025-01-01")]
     return {
         "raw_events": _raw_events(pick),
         "intake_requests": _intake_requests(pick),

@@ -177,9 +177,9 @@ def test_the_whole_chain_gives_the_kpis_of_all_inlets(result, dump):
 
 
 def test_rows_of_the_kafka_source_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    records = spark.createDataFrame([(None, "é".encode(), "t", 2, 7, NOW), (None, None, "t", 2, 8, NOW)], schema)
-    messages = topic.from_kafka_records(records)
+    schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
+    records = [("é".encode(), "t", 2, 7, NOW), (None, "t", 2, 8, NOW)]
+    messages = topic.from_kafka_records(spark.createDataFrame(records, schema))
     assert messages.dtypes == frame(spark, [], schemas.KAFKA_MESSAGES).dtypes
     assert_same_rows(messages, [("t", 2, 7, naive(NOW), "é"), ("t", 2, 8, naive(NOW), None)])
 
@@ -188,6 +188,8 @@ def test_a_large_object_with_long_fields_and_a_byte_order_mark_is_read_whole(spa
     long_text = 'a "quoted", broken\nline ' * 20_000
     records = [{"user_id": str(number)} for number in range(5_000)] + [{"element_text": long_text}]
     listed = {"object_key": "k", "csv_text": "\N{BYTE ORDER MARK}" + odd_dump.csv_text(records)}
-    rows = bucket.object_records(bucket.check_objects(frame(spark, [listed], schemas.CSV_OBJECTS))).collect()
-    assert [(row.source_row_number, row.user_id) for row in rows[:-1]] == [(n, str(n)) for n in range(5_000)]
+    checked = bucket.check_objects(frame(spark, [listed], schemas.CSV_OBJECTS))
+    rows = bucket.object_records(checked).collect()
+    assert [row.source_row_number for row in rows] == list(range(5_001))
+    assert all(row.user_id == str(row.source_row_number) for row in rows[:-1])
     assert rows[-1].element_text == long_text

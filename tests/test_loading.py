@@ -126,6 +126,13 @@ def test_routing_and_replaying_again_add_nothing(spark, warehouse):
     assert stored(warehouse, "invalid_events", "ingest_seq") == [(2,), (3,)]
 
 
+def test_new_rows_get_greater_versions_than_imported_ones(spark, warehouse, requests):
+    landing.import_raw(warehouse, frame(spark, [raw_event(10**13)], schemas.RAW_EVENTS))
+    load_requests(warehouse, requests)
+    versions = stored(warehouse, "raw_events", "ingest_seq")
+    assert versions[0] == (10**13,) and len(set(versions)) == 3
+
+
 def test_the_whole_chain_resumes_after_each_stage(spark, warehouse, requests, bucket, tmp_path):
     click = message(0, at("2025-06-20 10:00"), type="click")
     topic = write_messages(tmp_path / "topic", [click, click])

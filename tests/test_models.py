@@ -59,7 +59,7 @@ def test_every_new_session_gets_a_score(result, request, dump):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
-def test_later_events_change_neither_the_saved_model_nor_a_score(spark, result, large_dir, tmp_path):
+def test_later_events_change_no_score_of_the_saved_model(spark, result, large_dir, tmp_path):
     earlier = inputs.events(spark, large_dir).where(F.col("event_time") < at("2025-06-12 10:07"))
     propensity.train_and_score(earlier, SPLIT, str(tmp_path / "model"))
     model = PipelineModel.load(str(tmp_path / "model"))
@@ -151,7 +151,8 @@ def test_recommendations_hit_more_often_than_the_most_viewed_items(result, large
 
 def test_robots_that_pose_as_browsers_are_found_by_their_behaviour(spark, large_dir):
     events = inputs.events(spark, large_dir)
-    declared = {row.session_id for row in robots.describe_sessions(events).collect() if row.declared}
+    described = robots.describe_sessions(events).collect()
+    declared = {row.session_id for row in described if row.declared}
     # Every other session gets a made-up browser's name, so the model has no label for it.
     poses = F.xxhash64("session_id") % 2 == 0
     agent = F.when(poses, "Browser").otherwise(F.col("user_agent"))

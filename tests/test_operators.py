@@ -74,9 +74,9 @@ def test_components_follow_a_long_chain_and_a_large_star(spark):
     chain = [f"chain-{number}" for number in random.Random(3).sample(range(600), 600)]
     star = ["hub", *(f"ray-{number}" for number in range(300))]
     links = [*zip(chain, chain[1:]), *((ray, "hub") for ray in star), ("x", "y"), ("y", "x")]
-    labels = graph.connected_components(spark.createDataFrame(links, "source string, target string"))
-    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
-    assert sorted(nodes for _, nodes in found.collect()) == [sorted(chain), sorted(star), ["x", "y"]]
+    labels = graph.connected_components(spark.createDataFrame(links, ["source", "target"]))
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in found) == [sorted(chain), sorted(star), ["x", "y"]]
 
 
 def test_page_rank_converges_on_cycles_dead_ends_and_islands(spark):
