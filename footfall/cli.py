@@ -104,6 +104,12 @@ def prepare_events(warehouse: Warehouse, options: Namespace) -> str:
     return f"{merged.count()} events in the slice"
 
 
+def rebuild(warehouse: Warehouse, _: Namespace) -> None:
+    """Build the prepared table and its metrics anew from all valid rows, as after a rule change."""
+    prepare.rebuild_prepared(warehouse, warehouse["valid_events"].read())
+    prepare.rebuild_session_metrics(warehouse, _events(warehouse))
+
+
 def fill_marts(warehouse: Warehouse, options: Namespace) -> str:
     """Recompute the daily marts and user sketches over the backfill range."""
     events, invalid = _events(warehouse), warehouse["invalid_events"].read()
@@ -271,6 +277,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--objects", help="the folder of the bucket")
     _add_topic(sub, required=False)
 
+    command(rebuild)
     command(refresh_dashboards)
     command(replay_invalid)
     command(sweep, _add_output).add_argument("--days", type=int, default=retention.RETENTION.days)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.jobs.prepare import PREPARE_JOB
-from footfall.periods import MICROSECOND
+from footfall.periods import MICROSECOND, time_span
 from footfall.plans import routing
 from footfall.session import materialize, run_concurrently
 from footfall.storage.bookkeeping import IMPORT_LOAD
@@ -59,7 +59,7 @@ def _announced_stamp(warehouse: Warehouse, load_id: str) -> Column:
     return F.lit(stamp)
 
 
-def route(warehouse: Warehouse, raw: DataFrame, load_id: str = IMPORT_LOAD) -> RouteCounts:
+def route(warehouse: Warehouse, raw: DataFrame, load_id: str) -> RouteCounts:
     """Store each raw row in the valid table or in the quarantine, and count both.
 
     Imported rows count as cleaned when they were received, and all others now.
@@ -93,11 +93,16 @@ def import_raw(warehouse: Warehouse, raw: DataFrame) -> RouteCounts:
     # Later loads must number their rows above these.
     for _ in range((highest or 0) >> _BLOCK_SHIFT):
         warehouse.loads.reserve_block()
+    # These rows carry many stamps: the first holds the watermark, the last keeps the load in view.
+    for stamp in time_span(raw, "received_time") or ():
+        warehouse.loads.begin(IMPORT_LOAD, stamp)
     steps = [
-        partial(route, warehouse, raw),
+        partial(route, warehouse, raw, IMPORT_LOAD),
         partial(warehouse["raw_events"].write_load, raw, IMPORT_LOAD),
     ]
-    return run_concurrently(warehouse.spark, steps)[0]
+    counts, _ = run_concurrently(warehouse.spark, steps)
+    warehouse.loads.complete(IMPORT_LOAD)
+    return counts
 
 
 def replay_invalid(warehouse: Warehouse) -> DataFrame:

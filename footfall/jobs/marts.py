@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.events import delivery_key
+from footfall.functions.events import delivery_key, event_day
+from footfall.operators.lookup import prefilter
 from footfall.periods import Days, is_on_days, within
 from footfall.plans import audience, marts
 from footfall.session import run_concurrently
@@ -58,10 +59,13 @@ def fill_marts(
 
 def changed_days(valid: DataFrame, since: datetime, days: Days) -> list[date]:
     """The ``days`` in which rows cleaned after ``since`` added, removed or swapped an event."""
-    copy = F.struct("ingest_seq", F.to_date("event_time").alias("day"))
+    copy = F.struct("ingest_seq", event_day())
     was_known = F.col("cleaned_time") <= since
+    keyed = valid.withColumn("dedup_key", delivery_key())
+    late = keyed.where(~was_known)
     changed = (
-        valid.groupBy(delivery_key())
+        late.unionByName(prefilter(keyed.where(was_known), late.select("dedup_key")))
+        .groupBy("dedup_key")
         .agg(F.max(F.when(was_known, copy)).alias("before"), F.max(copy).alias("after"))
         .where(~F.col("before").eqNullSafe(F.col("after")))
         .select(F.explode(F.array("before.day", "after.day")).alias("day"))

@@ -46,7 +46,9 @@ def land_objects(
     malformed = F.col("problem").isNotNull()
 
     def note_outcomes() -> DataFrame:
-        noted = materialize(checked.select("object_key", "bucket_name", "etag", "problem"))
+        # One short row per object: gathered, they make one small file instead of one per task.
+        verdicts = checked.select("object_key", "bucket_name", "etag", "problem")
+        noted = materialize(verdicts.hint("rebalance"))
         rejected = noted.where(malformed).withColumn("rejected_at", F.lit(now))
         warehouse["rejected_objects"].write_load(rejected, load_id)
         return noted

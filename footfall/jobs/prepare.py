@@ -10,7 +10,6 @@ from footfall.functions.measures import sums
 from footfall.periods import MICROSECOND
 from footfall.plans import prepare
 from footfall.session import materialize, snapshot
-from footfall.storage.bookkeeping import IMPORT_LOAD
 from footfall.storage.merge import VersionMerge
 from footfall.storage.warehouse import WINDOW_KEY, Warehouse
 
@@ -21,6 +20,9 @@ PREPARE_JOB = "dedup_prepare_agg"
 # The newest rows wait for the next run, in case an inlet's clock is behind this job's.
 SAFETY_LAG = timedelta(seconds=10)
 
+# What the five-minute metrics need of an event, besides its time.
+_COUNTED_COLUMNS = ("session_id", "user_id", "event_type", "page_path")
+
 
 def rebuild_prepared(warehouse: Warehouse, valid: DataFrame) -> None:
     """Build the prepared table from all valid rows."""
@@ -35,14 +37,18 @@ def rebuild_session_metrics(warehouse: Warehouse, events: DataFrame) -> None:
 def plan_merge(warehouse: Warehouse, valid: DataFrame) -> VersionMerge:
     """Work out how further valid rows change the prepared table."""
     table, events = warehouse.create("prepared_events"), prepare.prepare_events(valid)
-    return VersionMerge(table, events, "ingest_seq", remembered=("session_id", "user_id"))
+    return VersionMerge(table, events, "ingest_seq", remembered=_COUNTED_COLUMNS)
 
 
 def _refresh_session_metrics(warehouse: Warehouse, merge: VersionMerge, arrived: DataFrame) -> None:
-    """Recount the windows that gain or lose an event, as they will be after the merge."""
+    """Recount the windows that gain or lose an event, as they will be after the merge.
+
+    Every copy that has ``arrived`` marks its window, since a stopped run may have counted one
+    that loses now.
+    """
     prepared, metrics = warehouse["prepared_events"], warehouse.create("session_metrics_5m")
     if prepared.is_new() and metrics.is_new():
-        metrics.change(prepare.session_metrics(merge.winners))
+        metrics.change(prepare.session_metrics(merge.offered))
         return
     key = prepare.session_window()
     touched = snapshot(arrived.select(*key).union(merge.displaced.select(*key)).distinct())
@@ -57,20 +63,19 @@ def _refresh_session_metrics(warehouse: Warehouse, merge: VersionMerge, arrived:
 
 def _ready_loads(
     warehouse: Warehouse, watermark: datetime, latest: datetime
-) -> tuple[list[str], datetime]:
+) -> tuple[set[str], datetime]:
     """The loads that may hold rows after the watermark, and the time up to which all are there.
 
     That is ``latest``, unless a load that is still writing has stamped its rows before then.
     """
-    load_ids = [IMPORT_LOAD]
+    ready = set()
     for stamp, load_id in warehouse.loads.begun_after(watermark):
-        if stamp > latest:
-            break
-        if not warehouse.loads.is_complete(load_id):
+        if warehouse.loads.is_complete(load_id):
+            ready.add(load_id)
+        elif stamp <= latest:
             log.warning("the watermark waits for load %s, which began at %s", load_id, stamp)
-            return load_ids, stamp - MICROSECOND
-        load_ids.append(load_id)
-    return load_ids, latest
+            latest = stamp - MICROSECOND
+    return ready, latest
 
 
 def prepare_increment(

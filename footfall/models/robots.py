@@ -24,7 +24,7 @@ DECLARED_AGENT = r"(?i)bot\b|crawler|spider|probe|headless|\+https?://"
 HASTY_SECONDS = 3
 
 # Each trait's count, and the count of the occasions on which a session could have shown it.
-TRAITS = {"hasty": "pauses", "new_pages": "pauses", "views": "events", "referred": "entries"}
+TRAITS = {"hasty": "pauses", "moves": "pauses", "views": "events", "referred": "entries"}
 
 THRESHOLD = 0.5
 
@@ -70,7 +70,7 @@ def describe_sessions(events: DataFrame) -> DataFrame:
             F.count_if(F.col("event_type") == "view").alias("views"),
             F.count(pause).alias("pauses"),
             F.count_if(pause < HASTY_SECONDS).alias("hasty"),
-            F.count_if(F.col("page_path") != F.col("previous.page_path")).alias("new_pages"),
+            F.count_if(F.col("page_path") != F.col("previous.page_path")).alias("moves"),
             F.lit(1).alias("entries"),
             first["referred"].alias("referred"),
         )
@@ -99,10 +99,14 @@ def train(sessions: DataFrame) -> RobotModel:
 
 
 def judge_sessions(model: RobotModel, sessions: DataFrame) -> DataFrame:
-    """Mark a session that is declared or behaves so, and a user whose events are mostly in such."""
+    """Mark a session that is declared or behaves so, and a user whose events are mostly in such.
+
+    A single event shows neither pace nor a path, so it is never marked for its behaviour.
+    """
+    behaves_so = (F.col("score") >= THRESHOLD) & (F.col("events") > 1)
     judged = sessions.select(
         "session_id", "user_id", "events", "declared", model.score().alias("score")
-    ).withColumn("robot_session", F.col("declared") | (F.col("score") >= THRESHOLD))
+    ).withColumn("robot_session", F.col("declared") | behaves_so)
     automated = F.sum(F.when(F.col("robot_session"), F.col("events")).otherwise(0))
     users = judged.groupBy("user_id").agg((2 * automated > F.sum("events")).alias("robot_user"))
     return judged.join(users, "user_id").select(*judged.columns, "robot_user")

@@ -23,12 +23,6 @@ def top_rows_per_key(
     return df.withColumn("position", position).where(F.col("position") <= count)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
-    """Each key's row with the greatest ``version``.
-
-    Spark sorts by the first eight bytes where it can, and keys often begin alike. Their hash
-    does not, so it leads the sort.
-    """
-    hashed = df.withColumn("_hash", F.xxhash64(*keys))
-    newest_first = [F.desc(column) for column in version]
-    return top_rows_per_key(hashed, ["_hash", *keys], newest_first, 1).drop("_hash", "position")
+def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each key's row with the greatest ``version``."""
+    return top_rows_per_key(df, keys, [F.desc(version)], 1).drop("position")

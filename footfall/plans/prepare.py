@@ -17,6 +17,8 @@ from footfall.operators.reshape import stack
 # How often the preparing job runs.
 RUN_INTERVAL = timedelta(minutes=2)
 
+_FINGERPRINT = ("_fingerprint_1", "_fingerprint_2")
+
 
 def _enrich(events: DataFrame) -> DataFrame:
     """Split the URL and extract the known properties, which default to empty and 0."""
@@ -32,8 +34,18 @@ def _enrich(events: DataFrame) -> DataFrame:
     return events.withColumn("props", object_members("props_json")).withColumns(added).drop("props")
 
 
-def _latest_copies(keyed: DataFrame) -> DataFrame:
-    return latest_per_key(keyed, ["dedup_key"], "ingest_seq")
+def _with_fingerprint(valid: DataFrame) -> DataFrame:
+    """Add 128 bits of hash that stand for the delivery key, in a third of its bytes.
+
+    Among a trillion deliveries, the chance that any two share them is about 1e-15.
+    """
+    key = F.col("dedup_key")
+    halves = {name: F.xxhash64(F.lit(seed), key) for seed, name in enumerate(_FINGERPRINT)}
+    return valid.withColumn("dedup_key", delivery_key()).withColumns(halves)
+
+
+def _latest_copies(copies: DataFrame) -> DataFrame:
+    return latest_per_key(copies, _FINGERPRINT, "ingest_seq").drop(*_FINGERPRINT)
 
 
 def prepare_events(valid: DataFrame) -> DataFrame:
@@ -42,7 +54,7 @@ def prepare_events(valid: DataFrame) -> DataFrame:
     Enriching comes after the shuffle, which therefore carries only the stored columns that
     the reader of the result needs.
     """
-    return _enrich(_latest_copies(valid.withColumn("dedup_key", delivery_key())))
+    return _enrich(_latest_copies(_with_fingerprint(valid)))
 
 
 def prepare_where(valid: DataFrame, wanted: Column) -> DataFrame:
@@ -52,10 +64,10 @@ def prepare_where(valid: DataFrame, wanted: Column) -> DataFrame:
     But of unwanted rows only key and version are needed, and only where the key is a wanted
     row's. ``wanted`` must never be null.
     """
-    keyed = valid.withColumn("dedup_key", delivery_key())
+    keyed = _with_fingerprint(valid)
     candidates = keyed.where(wanted)
-    others = keyed.where(~wanted).select("dedup_key", "ingest_seq")
-    copies = stack([candidates, prefilter(others, candidates.select("dedup_key"))])
+    others = keyed.where(~wanted).select(*_FINGERPRINT, "ingest_seq")
+    copies = stack([candidates, prefilter(others, candidates.select(*_FINGERPRINT))])
     return _enrich(_latest_copies(copies).where(F.col("event_time").isNotNull()))
 
 

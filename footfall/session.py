@@ -33,12 +33,6 @@ REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Their defaults suit a cluster. Left unset on one machine, they become its number of cores.
-TASK_COUNTS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-)
-
 
 def build_session(
     app_name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,12 +47,21 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED.items():
         spark.conf.set(name, value)
     if _is_local(spark):
-        for name in TASK_COUNTS:
+        for name, value in _local_defaults(spark.sparkContext.defaultParallelism).items():
             if spark.conf.get(name, None) is None:
-                spark.conf.set(name, spark.sparkContext.defaultParallelism)
+                spark.conf.set(name, value)
     return spark
 
 
+def _local_defaults(cores: int) -> dict[str, int]:
+    """Spark's own defaults suit a cluster. On one machine they make hundreds of tiny tasks."""
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": 256 * 1024,
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

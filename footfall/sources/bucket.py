@@ -175,7 +175,7 @@ def check_objects(objects: DataFrame) -> DataFrame:
 
 def object_records(checked: DataFrame) -> DataFrame:
     """The records of the sound files under the 15 column names, numbered from 0 per file."""
-    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in COLUMNS])
+    places = F.transform(F.lit(COLUMNS), lambda name: F.array_position("header", name).cast("int"))
     records = explode_positions(
         checked.withColumn("places", places),
         F.when(F.col("problem").isNull(), F.col("records")),
@@ -184,15 +184,14 @@ def object_records(checked: DataFrame) -> DataFrame:
         "bucket_name",
         "places",
     )
-    fields = {
-        name: _unquote(F.col("record")[F.col("places")[at]]) for at, name in enumerate(COLUMNS)
-    }
-    return records.select(
+    fields = F.transform("places", lambda place: _unquote(F.element_at("record", place)))
+    named = records.withColumn("fields", fields).select(
         "bucket_name",
         F.col("object_key").alias("source_object"),
         F.col("pos").cast("bigint").alias("source_row_number"),
-        *[field.alias(name) for name, field in fields.items()],
-    ).withColumn("payload_json", if_empty(F.col("payload_json"), "{}"))
+        *[F.col("fields")[at].alias(name) for at, name in enumerate(COLUMNS)],
+    )
+    return named.withColumn("payload_json", if_empty(F.col("payload_json"), "{}"))
 
 
 def record_events(records: DataFrame, now: datetime, run_id: str) -> DataFrame:

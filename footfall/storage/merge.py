@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.lookup import prefilter
-from footfall.session import materialize, run_concurrently, snapshot
+from footfall.session import run_concurrently, snapshot
 from footfall.storage.bookkeeping import LoadLog
 from footfall.storage.files import Folder
 from footfall.storage.table import LOAD_COLUMN, Layout, Log, empty_frame
 
-# A month is compacted once it has collected more changes than this.
+# A month is compacted once it has collected more small changes than this.
 MAX_CHANGES_PER_MONTH = 200
 
 _CHANGE = "change"
@@ -71,7 +71,7 @@ class MergedTable:
         add = partial(self._rows.write_load, rows, change_id)
         run_concurrently(self.folder.spark, [add, retire])
         self._changes.complete(change_id)
-        self.compact(self._rows.crowded_months(MAX_CHANGES_PER_MONTH))
+        self.compact(self._rows.fragmented_months(MAX_CHANGES_PER_MONTH))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -109,42 +109,43 @@ class MergedTable:
 class VersionMerge:
     """A merge in which each key's greatest version wins, even if that moves it to another month.
 
-    Creating it compares ``changes``, one row per key, with a few columns of the table and
-    writes nothing. So what the merge will displace is known before it is gone.
+    Creating it compares ``changes``, one row per key, with the table and changes nothing. So
+    what the merge will displace is known before it is gone. Only outlines are compared: the key,
+    version and time of a row, and the ``remembered`` columns. Whole rows are read just once, to
+    be stored.
     """
 
     def __init__(
         self, table: MergedTable, changes: DataFrame, version: str, remembered: Sequence[str] = ()
     ):
-        self._table, self._version, self._key = table, version, list(table.layout.key)
-        self._changes = snapshot(changes)
-        offered = self._changes.select(*self._key, F.col(version).alias("offered"))
-        stored = table.read_for(offered.select(*self._key))
-        compared = stored.select(*self._key, version, table.layout.time_column, *remembered)
-        self._rivals = materialize(compared.join(offered, self._key))
-        self._outdated = F.col(version) < F.col("offered")
+        self._table, self._rows, self._key = table, changes, list(table.layout.key)
+        self._outline = [*self._key, version, table.layout.time_column, *remembered]
+        self.offered = snapshot(changes.select(*self._outline))
+        stored = table.read_for(self.offered.select(*self._key)).select(*self._outline)
+        versions = self.offered.select(*self._key, F.col(version).alias("offered_version"))
+        rivals = stored.join(versions, self._key)
+        self._rivals = rivals if table.is_new() else snapshot(rivals)
+        self._stored_version = F.col(version)
+        self._is_outdated = F.col(version) < F.col("offered_version")
 
     @property
     def changes(self) -> DataFrame:
-        """The changes, each with the ``stored_version`` that it meets; null for a new key."""
-        met = self._rivals.select(*self._key, F.col(self._version).alias("stored_version"))
-        return self._changes.join(met, self._key, "left")
-
-    @property
-    def winners(self) -> DataFrame:
-        """The changes that get stored."""
-        beaten = self._rivals.where(~self._outdated)
-        return self._changes.join(beaten, self._key, "left_anti").select(*self._table.columns)
+        """The changes' outlines, each with the ``stored_version`` it meets; null for a new key."""
+        met = self._rivals.select(*self._key, self._stored_version.alias("stored_version"))
+        return self.offered.join(met, self._key, "left")
 
     @property
     def displaced(self) -> DataFrame:
-        """The key, version, time and ``remembered`` columns of the stored rows that lose."""
-        return self._rivals.where(self._outdated).drop("offered")
+        """The outlines of the stored rows that lose."""
+        return self._rivals.where(self._is_outdated).select(*self._outline)
 
     def preview(self, stored: DataFrame) -> DataFrame:
-        """Some stored rows as they will be after the merge, together with all winners."""
-        staying = stored.join(self.displaced, self._key, "left_anti")
-        return staying.select(*self._table.columns).union(self.winners)
+        """The outlines of some stored rows as they will be after the merge, and of all winners."""
+        staying = stored.select(*self._outline).join(self.displaced, self._key, "left_anti")
+        return staying.union(self._winners(self.offered))
 
     def apply(self) -> None:
-        self._table.change(self.winners, self.displaced)
+        self._table.change(self._winners(self._rows), self.displaced)
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        return changes.join(self._rivals.where(~self._is_outdated), self._key, "left_anti")

@@ -16,6 +16,7 @@ from footfall.session import run_concurrently
 from footfall.storage.files import Folder, escape_glob
 
 LOAD_COLUMN = "load_id"
+SMALL_LOAD_BYTES = 128 * 1024**2
 
 # A rewrite is staged under _staging, which Spark's readers skip. Empty files record its progress.
 _STAGING = "_staging"
@@ -196,7 +197,7 @@ class Log(Table):
     _inner_partitions = (LOAD_COLUMN,)
 
     def read_load(self, *load_ids: str) -> DataFrame:
-        """The rows of one or more loads, found without listing the files of the others."""
+        """The rows of the named loads, found without listing the files of the others."""
         return self._scan(self.folder, self._load_partitions(*load_ids))
 
     def read_others(self, load_id: str, months: Collection[str] | None = None) -> DataFrame:
@@ -215,11 +216,19 @@ class Log(Table):
             nothing = empty_frame(self.spark, self.layout.schema)
             nothing.write.mode("overwrite").parquet((self.folder / partition).uri)
 
-    def crowded_months(self, loads: int) -> list[str]:
-        """The months whose folder has more entries than ``loads``."""
-        months = self._months_in(self.folder)
-        return [m for m in months if (self.folder / self._partition(m)).entry_count() > loads]
+    def fragmented_months(self, loads: int) -> list[str]:
+        """The months with more than so many ``loads``, if these are small on average.
+
+        Large loads are worth their own files, and a month of them would be costly to rewrite.
+        """
+
+        def is_fragmented(month: str) -> bool:
+            folder = self.folder / self._partition(month)
+            entries = folder.entry_count()
+            return entries > loads and folder.size() < entries * SMALL_LOAD_BYTES
+
+        return list(filter(is_fragmented, self._months_in(self.folder)))
 
     def _load_partitions(self, *load_ids: str) -> list[str]:
-        chosen = load_ids[0] if len(load_ids) == 1 else f"{{{','.join(load_ids)}}}"
-        return self.folder.matching(f"{self._partition('*')}/{LOAD_COLUMN}={chosen}")
+        patterns = [f"{self._partition('*')}/{LOAD_COLUMN}={load_id}" for load_id in load_ids]
+        return [partition for pattern in patterns for partition in self.folder.matching(pattern)]

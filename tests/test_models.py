@@ -1,8 +1,9 @@
 """The models are judged on data that they have not seen, and must not peek at it."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from footfall.models import forecast, propensity, robots
 from footfall.periods import midnight
 from footfall.queries import inputs
 from footfall.queries.behaviour import FORECAST_WEEK
-from tests.support import assert_same_rows, at, run_ahead, sql_rows
+from tests.support import assert_same_rows, at, events_frame, raw_event, run_ahead, sql_rows
 
 MODELS = (
     "purchase_propensity",
@@ -149,6 +150,22 @@ def test_recommendations_hit_more_often_than_the_most_viewed_items(result, large
     assert hits >= 1.25 * popular_hits > 0
 
 
+@pytest.mark.parametrize("agent, found", [("MadeUpBot/1.0", {"named", "posing"}), (None, set())])
+def test_only_sessions_that_behave_like_declared_robots_are_marked(spark, agent, found):
+    def session(user: str, number: int, pause: int, pages: int, **changes) -> list[dict]:
+        same = {"user_id": user, "session_id": f"{user}-{number}", **changes}
+        times = [SPLIT + timedelta(seconds=pause * step) for step in range(12)]
+        return [same | {"time": time, "page_url": f"/{n % pages}"} for n, time in enumerate(times)]
+
+    sessions = [session(f"person-{number}", 0, 40, 1, referrer="/") for number in range(30)]
+    sessions += [session("named", number, 1, 12, user_agent=agent) for number in range(3)]
+    sessions += [session("posing", 0, 0, 12), session("brief", 0, 1, 1, referrer=None)[:1]]
+    rows = [raw_event(seq, **row) for seq, row in enumerate(chain(*sessions))]
+    verdicts = robots.detect(events_frame(spark, rows)).collect()
+    assert len(verdicts) == len(sessions)
+    assert {row.user_id for row in verdicts if row.robot_session and row.robot_user} == found
+
+
 def test_robots_that_pose_as_browsers_are_found_by_their_behaviour(spark, large_dir):
     events = inputs.events(spark, large_dir)
     described = robots.describe_sessions(events).collect()
