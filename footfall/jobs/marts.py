@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import delivery_key, event_day
-from footfall.operators.lookup import prefilter
+from footfall.operators.joins import prefilter
 from footfall.periods import Days, is_on_days, within
 from footfall.plans import audience, marts
 from footfall.session import run_concurrently

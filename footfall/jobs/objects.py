@@ -16,9 +16,6 @@ from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Spark is given the paths of one load at a time, so a long backlog becomes several loads.
-OBJECTS_PER_LOAD = 50_000
-
 
 @dataclass(frozen=True)
 class ObjectReport:
@@ -73,7 +70,7 @@ def load_new_objects(warehouse: Warehouse, location: str, bucket: str, run_id: s
     keys = materialize(new.select("object_key").orderBy("object_key")).toLocalIterator()
 
     total = ObjectReport()
-    for page in batched((key for (key,) in keys), OBJECTS_PER_LOAD):
+    for page in batched((key for (key,) in keys), inlet.OBJECTS_PER_LOAD):
         load_id = warehouse.loads.next_id("csv")
         objects = inlet.read_objects(folder, bucket, page)
         landed, report = land_objects(warehouse, objects, load_id, run_id)

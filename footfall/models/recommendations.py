@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import row_count
+from footfall.operators.joins import join_summary
 from footfall.operators.ranking import top_rows, top_rows_per_key
 from footfall.operators.sequences import with_position
 from footfall.session import materialize, snapshot
@@ -42,7 +43,7 @@ def _strengths(views: DataFrame, users: DataFrame, items: DataFrame, tastes: int
         .join(users, "user_id")
         .select("user_id", "taste", (1 / F.col("seen") / F.col("viewers")).alias("strength"))
     )
-    related = views.join(followers, "user_id").groupBy("taste", "page_path")
+    related = join_summary(views, followers, ["user_id"]).groupBy("taste", "page_path")
     return related.agg(F.sum("strength").alias("strength"))
 
 
@@ -90,7 +91,7 @@ def recommend(views: DataFrame, count: int = RECOMMENDATIONS, tastes: int = TAST
         "page_path", "taste", (F.col("strength") / F.sqrt("viewers")).alias("evidence")
     )
     chosen = (
-        views.join(evidence, "page_path")
+        join_summary(views, evidence, ["page_path"])
         .groupBy("user_id", "taste")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("user_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import EVENT_ORDER
 from footfall.functions.measures import row_count
+from footfall.operators.joins import join_summary
 from footfall.operators.sequences import with_previous
 from footfall.plans.sessions import in_event_order
 from footfall.session import materialize
@@ -109,7 +110,7 @@ def judge_sessions(model: RobotModel, sessions: DataFrame) -> DataFrame:
     ).withColumn("robot_session", F.col("declared") | behaves_so)
     automated = F.sum(F.when(F.col("robot_session"), F.col("events")).otherwise(0))
     users = judged.groupBy("user_id").agg((2 * automated > F.sum("events")).alias("robot_user"))
-    return judged.join(users, "user_id").select(*judged.columns, "robot_user")
+    return join_summary(judged, users, ["user_id"]).select(*judged.columns, "robot_user")
 
 
 def detect(events: DataFrame) -> DataFrame:

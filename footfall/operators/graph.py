@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import ratio
-from footfall.operators.reshape import with_total
+from footfall.operators.joins import join_summary, with_total
 from footfall.session import snapshot
 
 # How many multiplications run as one query before the lineage is cut.
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _by_target(links: DataFrame, values: DataFrame) -> GroupedData:
     """Each link with its source's value, grouped by the node that it leads to."""
-    weighted = links.join(values.withColumnRenamed("node", "source"), "source")
+    weighted = join_summary(links, values.withColumnRenamed("node", "source"), ["source"])
     return weighted.groupBy(F.col("target").alias("node"))
 
 

@@ -1,6 +1,6 @@
-"""Changing the shape of rows: stacking, spreading and adding totals."""
+"""Changing the shape of rows: stacking, repeating, exploding and dealing them out."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,15 +21,6 @@ def by_dimension(df: DataFrame, members: Mapping[str, Column], *kept: str | Colu
     return df.select(F.inline(F.array(*pairs)), *kept)
 
 
-def with_total(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over the rows with the same keys, which must not be null.
-
-    A window would take each key's rows to one task. A join on the sums leaves them spread out.
-    """
-    totals = df.groupBy(*keys).agg(F.sum(column).alias(name))
-    return df.join(totals, list(keys))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows out to all cores ahead of costly parsing, unless they lie in enough files."""
     cores = df.sparkSession.sparkContext.defaultParallelism

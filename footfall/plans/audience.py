@@ -9,6 +9,7 @@ from footfall.functions.events import event_day
 from footfall.functions.measures import ratio, row_count
 from footfall.functions.times import week_of
 from footfall.operators.graph import connected_components
+from footfall.operators.joins import join_summary
 from footfall.periods import Days, between, midnight, within
 from footfall.session import materialize, snapshot
 
@@ -107,7 +108,7 @@ def identity_groups(events: DataFrame) -> DataFrame:
     linking_device = F.when(is_device, device).alias("device_id")
     usage = snapshot(events.select("user_id", linking_device).distinct())
     owners = usage.dropna().groupBy("device_id").agg(F.min("user_id").alias("owner"))
-    links = usage.join(owners, "device_id").select(
+    links = join_summary(usage, owners, ["device_id"]).select(
         F.col("user_id").alias("source"), F.col("owner").alias("target")
     )
     components = connected_components(links).withColumnRenamed("node", "user_id")
@@ -125,6 +126,6 @@ def identity_groups(events: DataFrame) -> DataFrame:
         row_count("group_users"),
         F.sum("devices").alias("group_devices"),
     )
-    return users.join(groups, "component").select(
+    return join_summary(users, groups, ["component"]).select(
         "user_id", "group_id", "group_users", "group_devices"
     )

@@ -10,7 +10,7 @@ from footfall.functions.json_text import int_value, object_members, string_value
 from footfall.functions.measures import row_count, type_counts
 from footfall.functions.text import url_path, url_query
 from footfall.functions.times import FIVE_MINUTES, floor_time
-from footfall.operators.lookup import prefilter
+from footfall.operators.joins import prefilter
 from footfall.operators.ranking import latest_per_key
 from footfall.operators.reshape import stack
 

@@ -14,7 +14,7 @@ from footfall.functions.measures import (
 )
 from footfall.functions.times import FIVE_MINUTES, seconds_between
 from footfall.operators.ranking import top_rows, top_rows_per_key
-from footfall.operators.reshape import by_dimension, stack, with_total
+from footfall.operators.reshape import by_dimension, stack
 from footfall.operators.sequences import with_position
 from footfall.periods import days_back
 from footfall.plans.dashboards import WEEK, recent
@@ -51,7 +51,9 @@ def value_shares(events: DataFrame) -> DataFrame:
     members = {name: F.col(name) for name in ("event_type", "device_id")}
     counts = by_dimension(events, members).groupBy("dimension", "member").agg(row_count("cnt"))
     percent = quotient_to_hundredths(100 * F.col("cnt"), F.col("total")).alias("percent")
-    return with_total(counts, ["dimension"], "cnt", "total").select(*counts.columns, percent)
+    # One row per dimension is broadcast.
+    totals = F.broadcast(counts.groupBy("dimension").agg(F.sum("cnt").alias("total")))
+    return counts.join(totals, "dimension").select(*counts.columns, percent)
 
 
 def top_pages_and_referrers(events: DataFrame, count: int = 10) -> DataFrame:

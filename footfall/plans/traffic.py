@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import row_count
-from footfall.functions.text import url_path
+from footfall.functions.measures import row_count, sums
+from footfall.functions.text import or_empty, url_path
 from footfall.functions.times import HOUR
 from footfall.periods import Days, within
 
@@ -14,8 +14,10 @@ BASELINE_DAYS = 28
 # An hour stands out if it differs from its baseline by this factor plus this margin.
 ANOMALY_FACTOR, ANOMALY_MARGIN = 3, 10
 
-# A summary of this many members miscounts by less than 0.05% of all rows.
-TRACKED_MEMBERS = 10_000
+# A summary tracks this many members for each one that could reach the cut. It then miscounts
+# by less than a fifth of the cut.
+TRACKED_PER_CANDIDATE = 15
+SUMMARY_GROUPS = 100
 
 
 def hourly_events(events: DataFrame, days: Days) -> DataFrame:
@@ -49,22 +51,29 @@ def anomalous_hours(events: DataFrame, days: Days) -> DataFrame:
 def heavy_hitters(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """The users, addresses and paths that hold more than ``share`` of all raw rows.
 
-    One pass fills a frequent-items summary per dimension, and only summaries are shuffled. The
-    cut lies at three quarters of ``share``, so the summary's error cannot hide a true member.
+    One pass fills a frequent-items summary per task and dimension. Only summaries are shuffled,
+    and they are merged in two levels. The cut lies at three quarters of ``share``, so their
+    error cannot hide a true member.
     """
     cut = share * 0.75
     members = {"user_id": F.col("user_id"), "ip": F.col("ip"), "page_path": url_path("page_url")}
-    most = int(1 / cut) + 1
-    tracked = max(TRACKED_MEMBERS, 75 * most)
+    candidates = int(1 / cut) + 1
+    tracked = F.lit(TRACKED_PER_CANDIDATE * candidates)
+
+    def top_members(dimension: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", dimension, tracked)
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
+        return F.struct(F.lit(dimension).alias("dimension"), top.alias("top"))
+
     summaries = [
-        F.struct(
-            F.lit(dimension).alias("dimension"),
-            F.call_function("approx_top_k", member, F.lit(most), F.lit(tracked)).alias("top"),
-        )
+        F.call_function("approx_top_k_accumulate", or_empty(member), tracked).alias(dimension)
         for dimension, member in members.items()
     ]
     return (
-        raw.agg(row_count("total"), F.array(*summaries).alias("summaries"))
+        raw.groupBy(F.spark_partition_id() % SUMMARY_GROUPS)
+        .agg(row_count("total"), *summaries)
+        .groupBy(F.lit("all"))
+        .agg(*sums("total"), F.array(*map(top_members, members)).alias("summaries"))
         .select("total", F.inline("summaries"))
         .select("total", "dimension", F.inline("top"))
         .where((F.col("item") != "") & (F.col("count") > cut * F.col("total")))

@@ -29,6 +29,9 @@ EVENT_BUCKET = "event-drop"
 # Only objects named like this are loaded.
 KEY_PREFIX, KEY_SUFFIX = "events_contract_v1_", ".csv"
 
+# Spark is given the paths of one load at a time, so a long backlog becomes several loads.
+OBJECTS_PER_LOAD = 50_000
+
 COLUMNS = schemas.CSV_RECORD.fieldNames()
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+'
@@ -64,13 +67,14 @@ def read_objects(folder: Folder, bucket: str, keys: Sequence[str]) -> DataFrame:
 
 def watch_objects(folder: Folder, bucket: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Stream the eligible files that arrive below ``folder``."""
-    reader = folder.spark.readStream.format("binaryFile").schema(schemas.OBJECT_FILES)
-    reader = reader.options(
-        recursiveFileLookup=True, pathGlobFilter=f"*{KEY_SUFFIX}", maxFileAge=ANY_FILE_AGE
+    files = (
+        folder.spark.readStream.format("binaryFile")
+        .schema(schemas.OBJECT_FILES)
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*{KEY_SUFFIX}", maxFileAge=ANY_FILE_AGE)
+        .option("maxFilesPerTrigger", max_files_per_batch or OBJECTS_PER_LOAD)
+        .load(folder.uri)
     )
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    objects = _as_objects(reader.load(folder.uri), folder, bucket)
+    objects = _as_objects(files, folder, bucket)
     return objects.where(is_eligible(F.col("object_key")))
 
 

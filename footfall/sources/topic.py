@@ -17,6 +17,9 @@ ANY_FILE_AGE = "36500d"
 # A topic partition with more new messages than this is read by several tasks.
 MESSAGES_PER_TASK = 250_000
 
+# A longer backlog in an archive becomes several batches, so that a stop loses little work.
+ARCHIVE_BYTES_PER_BATCH = 512 * 1024**3
+
 
 def read_topic(
     spark: SparkSession, servers: str, topic: str, max_offsets_per_batch: int | None = None
@@ -52,6 +55,8 @@ def read_message_files(
     reader = spark.readStream.schema(schemas.KAFKA_MESSAGES).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", ARCHIVE_BYTES_PER_BATCH)
     archive = Folder(spark, path)
     if not archive.is_file():
         return reader.parquet(archive.uri)

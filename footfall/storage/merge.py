@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.lookup import prefilter
+from footfall.operators.joins import prefilter
 from footfall.session import run_concurrently, snapshot
 from footfall.storage.bookkeeping import LoadLog
 from footfall.storage.files import Folder

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import EVENT_TYPES, is_valid
-from footfall.operators.lookup import prefilter
+from footfall.operators.joins import join_summary, prefilter
 from footfall.periods import between, time_span
 from footfall.plans import visits
 from footfall.session import materialize
@@ -49,11 +49,8 @@ def _update_visits(warehouse: Warehouse, batch: Batch) -> None:
     if span := time_span(stale, "visit_start"):
         since = stale.groupBy("user_id").agg(F.min("visit_start").alias("since"))
         later = between(pieces.read(pieces.months_between(span.start)), "visit_start", span.start)
-        affected = (
-            prefilter(later, new.select("user_id"))
-            .join(since, "user_id")
-            .where(F.col("visit_start") >= F.col("since"))
-        )
+        candidates = join_summary(prefilter(later, new.select("user_id")), since, ["user_id"])
+        affected = candidates.where(F.col("visit_start") >= F.col("since"))
         table.change(visits.join_pieces(affected), retired=reopened)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from footfall import schemas
-from footfall.jobs import landing, objects
+from footfall.jobs import landing
 from footfall.jobs.full_run import Inlets, run_all
 from footfall.jobs.intake import IntakeReport, load_requests
 from footfall.jobs.landing import RouteCounts
@@ -110,7 +110,7 @@ def test_a_reload_after_a_stop_gives_the_same_row_numbers(warehouse, bucket):
 
 
 def test_a_long_backlog_becomes_several_loads_with_rising_versions(warehouse, bucket, monkeypatch):
-    monkeypatch.setattr(objects, "OBJECTS_PER_LOAD", 1)
+    monkeypatch.setattr("footfall.sources.bucket.OBJECTS_PER_LOAD", 1)
     assert load_new_objects(warehouse, str(bucket), "drop", "one") == ObjectReport(2, 1, 3)
     in_order = stored(warehouse, "raw_events", "ingest_seq", "user_id")
     assert [user for _, user in in_order] == ["x", "", "y"]

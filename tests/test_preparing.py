@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs import prepare as jobs
-from footfall.operators import lookup
+from footfall.operators import joins
 from footfall.plans import prepare
 from footfall.queries import inputs, statements
 from footfall.session import materialize
@@ -95,9 +95,9 @@ def test_partial_counters_add_up_once_in_any_order(warehouse, valid, odd_dir):
     assert_same_rows(sums, expected.fetchall())
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, lookup.MAX_BROADCAST_KEYS])
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_KEYS])
 def test_preparing_a_part_equals_filtering_the_whole(valid, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
     wanted = F.col("event_time") >= at("2025-06-23")
     expected = prepare.prepare_events(valid).where(wanted).collect()
     assert_same_rows(prepare.prepare_where(valid, wanted), expected)

@@ -1,15 +1,18 @@
 """What keeps the plans cheap on large tables: pruned scans, early limits and single parses."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall import queries
 from footfall.jobs.prepare import rebuild_prepared
-from footfall.operators import lookup
+from footfall.operators import joins
 from footfall.plans import dashboards
 from footfall.queries import inputs
+from footfall.session import configure
 from footfall.sources.topic import message_events
 from tests.support import NOW
 
@@ -48,7 +51,22 @@ def test_properties_are_parsed_once(spark, odd_dir, plan_of, name):
 
 
 def test_keys_are_broadcast_only_while_they_are_few(spark, plan_of, monkeypatch):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
     rows = spark.range(100)
-    assert "BroadcastHashJoin" in plan_of(lookup.prefilter(rows, spark.range(5)))
-    assert "Join" not in plan_of(lookup.prefilter(rows, spark.range(6)))
+    assert "BroadcastHashJoin" in plan_of(joins.prefilter(rows, spark.range(5)))
+    assert "Join" not in plan_of(joins.prefilter(rows, spark.range(6)))
+
+
+def test_a_hot_key_is_split_when_it_meets_its_total(spark):
+    # Thresholds this low make a few rows behave like a table that is too large to broadcast.
+    strict = configure(spark.newSession())
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    strict.conf.set("spark.sql.shuffle.partitions", 32)
+    strict.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    strict.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    strict.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = strict.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
+    totals = joins.with_total(rows.withColumn("text", F.expr("uuid()")), ["key"], "id", "total")
+    placed = totals.withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in placed if row.key == 0)
+    assert per_task.total() == 20_000 and max(per_task.values()) <= 5_000
