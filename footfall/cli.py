@@ -142,6 +142,8 @@ def run_all(warehouse: Warehouse, options: Namespace) -> None:
         buckets={options.bucket: options.objects} if options.objects else {},
     )
     full_run.run_all(warehouse, inlets, _run_id(warehouse, options))
+    days = backfill_range(warehouse.clock().date())
+    marts.refresh_user_sketches(warehouse, _events(warehouse), days)
 
 
 def refresh_dashboards(warehouse: Warehouse, _: Namespace) -> str:

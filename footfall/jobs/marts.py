@@ -84,5 +84,6 @@ def recompute_kpi_days(
 
 
 def refresh_user_sketches(warehouse: Warehouse, events: DataFrame, days: Days) -> None:
-    """Store one sketch of the users of each of ``days``, in place of any earlier one."""
-    warehouse["user_sketches_daily"].replace_days(audience.user_sketches(events, days), days)
+    """Store anew the daily sketches of users that the rolling counts of ``days`` are made from."""
+    needed = Days(days.first - audience.LOOK_BACK, days.last)
+    warehouse["user_sketches_daily"].replace_days(audience.user_sketches(events, needed), needed)

@@ -71,8 +71,7 @@ def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dau_wau_mau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's users, and estimate the rolling counts from the sketches."""
     warehouse = inputs.new_warehouse(spark)
-    sketched = Days(BACKFILL.first - audience.LOOK_BACK, BACKFILL.last)
-    refresh_user_sketches(warehouse, inputs.events(spark, data_dir), sketched)
+    refresh_user_sketches(warehouse, inputs.events(spark, data_dir), BACKFILL)
     return audience.estimated_active_users(warehouse["user_sketches_daily"].read(), BACKFILL)
 
 

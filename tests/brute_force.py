@@ -126,12 +126,23 @@ def loaded_requests(requests: list[dict]) -> Iterator[dict]:
                 )
 
 
-def loaded_message(message: dict) -> dict:
+def _members(text: str | None) -> dict:
     try:
-        fields = _FIRST_WINS.decode(message["raw_payload"] or "")
+        value = _FIRST_WINS.decode(text or "")
     except ValueError:
-        fields = {}
-    fields = fields if isinstance(fields, dict) else {}
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def properties(props_json: str) -> tuple[str, str, int, int]:
+    found = _members(props_json).get
+    texts = [v if type(v) is str else "" for v in map(found, ("event_title", "element_id"))]
+    numbers = [v if type(v) is int and -(2**31) <= v < 2**31 else 0 for v in map(found, "xy")]
+    return *texts, *numbers
+
+
+def loaded_message(message: dict) -> dict:
+    fields = _members(message["raw_payload"])
 
     def text(name: str) -> str:
         value = fields.get(name)
