@@ -1,7 +1,7 @@
 """The command line: one command per job, for a scheduler or a person to call."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -298,9 +298,15 @@ def build_parser() -> ArgumentParser:
     command(panel, _add_output).add_argument("name", choices=dashboards.PANELS)
     command(table, _add_output).add_argument("name", choices=TABLE_NAMES)
 
-    sub = commands.add_parser("query", help="Run a job or report on a dump, in scratch space.")
+    catalogue = queries.catalogue()
+    sub = commands.add_parser(
+        "query",
+        help="Run a job or report on a dump, in scratch space.",
+        epilog="\n".join(f"{name:32}{query.__doc__}" for name, query in catalogue.items()),
+        formatter_class=RawDescriptionHelpFormatter,
+    )
     sub.set_defaults(job=None)
-    sub.add_argument("name", choices=queries.catalogue())
+    sub.add_argument("name", choices=catalogue, metavar="name", help="one of those listed below")
     sub.add_argument("data_dir", help="a folder with one Parquet table per input")
     _add_output(sub)
     return parser

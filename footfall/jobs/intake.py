@@ -33,7 +33,7 @@ def load_requests(warehouse: Warehouse, requests: DataFrame) -> IntakeReport:
     load_id = warehouse.loads.next_id("http")
     verdicts = warehouse["intake_verdicts"]
     if not verdicts.is_new() and (span := time_span(requests, "received_time")):
-        stored = verdicts.read_others(load_id, verdicts.months_between(*span))
+        stored = verdicts.read_others(load_id, verdicts.months_within(span))
         answered = between(stored, "received_time", *span)
         requests = requests.join(answered, "request_id", "left_anti")
     checked = intake.check_requests(requests)

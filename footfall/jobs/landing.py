@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.jobs.prepare import PREPARE_JOB
-from footfall.periods import MICROSECOND, time_span
+from footfall.periods import EPOCH, FAR_FUTURE, MICROSECOND, time_span
 from footfall.plans import routing
 from footfall.session import materialize, run_concurrently
 from footfall.storage.bookkeeping import IMPORT_LOAD
@@ -94,8 +94,9 @@ def import_raw(warehouse: Warehouse, raw: DataFrame) -> RouteCounts:
     for _ in range((highest or 0) >> _BLOCK_SHIFT):
         warehouse.loads.reserve_block()
     # These rows carry many stamps: the first holds the watermark, the last keeps the load in view.
-    for stamp in time_span(raw, "received_time") or ():
-        warehouse.loads.begin(IMPORT_LOAD, stamp)
+    if span := time_span(raw, "received_time"):
+        warehouse.loads.begin(IMPORT_LOAD, span.start or EPOCH)
+        warehouse.loads.begin(IMPORT_LOAD, span.end or FAR_FUTURE)
     steps = [
         partial(route, warehouse, raw, IMPORT_LOAD),
         partial(warehouse["raw_events"].write_load, raw, IMPORT_LOAD),

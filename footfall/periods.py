@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+FAR_FUTURE = datetime(9000, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 
 # The column that holds the month of a time column in a partitioned table.
@@ -73,16 +74,25 @@ class Days:
 
 
 class Span(NamedTuple):
-    """The time from ``start``, included, to ``end``, excluded."""
+    """The time from ``start``, included, to ``end``, excluded. None leaves that side open."""
 
-    start: datetime
-    end: datetime
+    start: datetime | None
+    end: datetime | None
 
 
-def time_span(df: DataFrame, column: str) -> Span | None:
-    """The shortest span that holds all rows; None if there are none."""
+def time_span(df: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Span | None:
+    """A span that holds all rows with ``margin`` to spare; None if there are no rows.
+
+    Clients send times such as year 1, where Python's dates overflow. Such a side stays open.
+    """
     first, last = df.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
-    return None if first is None else Span(from_micros(first), from_micros(last + 1))
+    if first is None:
+        return None
+
+    def bound(micros: int, shift: timedelta) -> datetime | None:
+        return from_micros(micros) + shift if 0 <= micros < to_micros(FAR_FUTURE) else None
+
+    return Span(bound(first, -margin), bound(last, margin + MICROSECOND))
 
 
 def between(

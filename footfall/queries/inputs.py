@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.plans import marts, prepare, routing
 from footfall.session import configure, scratch_folder
-from footfall.sources.bucket import restore_objects
+from footfall.sources.bucket import is_eligible, restore_objects
 from footfall.sources.intake import read_requests
 from footfall.sources.topic import read_message_files
 from footfall.storage.files import read_parquet
@@ -76,8 +76,12 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Put the dump's objects back into one folder per bucket."""
-    objects, folder = table(spark, data_dir, "csv_objects"), scratch_folder(spark)
+    """Put the dump's objects back into one folder per bucket.
+
+    Those that no inlet would read are left out, since their keys need not be valid file names.
+    """
+    objects = table(spark, data_dir, "csv_objects").where(is_eligible(F.col("object_key")))
+    folder = scratch_folder(spark)
     names = sorted(name for (name,) in objects.select("bucket_name").distinct().collect())
     folders = {name: folder / f"bucket-{number}" for number, name in enumerate(names)}
     for name, target in folders.items():

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.times import month_of
-from footfall.periods import is_on_days, month_column, month_key
+from footfall.periods import Span, is_on_days, month_column, month_key
 from footfall.session import run_concurrently
 from footfall.storage.files import Folder, escape_glob
 
@@ -59,9 +59,14 @@ class Table:
         stage = self._unfinished_stage()
         return sorted({*self._months_in(self.folder), *(self._months_in(stage) if stage else ())})
 
-    def months_between(self, start: datetime, end: datetime = datetime.max) -> list[str]:
+    def months_within(self, span: Span) -> list[str]:
         """The stored months that a span of time touches."""
-        return [month for month in self.months() if month_key(start) <= month <= month_key(end)]
+        return [
+            month
+            for month in self.months()
+            if (span.start is None or month >= month_key(span.start))
+            and (span.end is None or month <= month_key(span.end))
+        ]
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""

@@ -50,7 +50,7 @@ def store_first_copies(
     def handle(batch: Batch) -> None:
         new = batch.rows.distinct()
         if not table.is_new() and (span := time_span(batch.rows, "broker_time")):
-            stored = table.read_others(batch.load_id, table.months_between(*span))
+            stored = table.read_others(batch.load_id, table.months_within(span))
             new = new.join(between(stored, "broker_time", *span), list(MESSAGE_KEY), "left_anti")
         table.write_load(new, batch.load_id)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.events import EVENT_TYPES, is_valid
 from footfall.operators.joins import join_summary, prefilter
-from footfall.periods import between, time_span
+from footfall.periods import Span, between, time_span
 from footfall.plans import visits
 from footfall.session import materialize
 from footfall.sources.topic import message_events
@@ -48,7 +48,8 @@ def _update_visits(warehouse: Warehouse, batch: Batch) -> None:
     stale = reopened.union(new)
     if span := time_span(stale, "visit_start"):
         since = stale.groupBy("user_id").agg(F.min("visit_start").alias("since"))
-        later = between(pieces.read(pieces.months_between(span.start)), "visit_start", span.start)
+        onwards = Span(span.start, None)
+        later = between(pieces.read(pieces.months_within(onwards)), "visit_start", *onwards)
         candidates = join_summary(prefilter(later, new.select("user_id")), since, ["user_id"])
         affected = candidates.where(F.col("visit_start") >= F.col("since"))
         table.change(visits.join_pieces(affected), retired=reopened)
@@ -69,10 +70,9 @@ def _update_purchase_clicks(warehouse: Warehouse, batch: Batch) -> None:
         table.change(visits.clicks_before_purchases(visits.place_actions(actions.contents())))
         return
     new = actions.read_load(batch.load_id)
-    if span := time_span(new, "event_time"):
-        # A new action reaches the end of the next slot, and its own slot needs the one before.
-        reach = span.start - 2 * visits.CLICK_WINDOW, span.end + 2 * visits.CLICK_WINDOW
-        nearby = between(actions.read(actions.months_between(*reach)), "event_time", *reach)
+    # A new action reaches the end of the next slot, and its own slot needs the one before.
+    if reach := time_span(new, "event_time", margin=2 * visits.CLICK_WINDOW):
+        nearby = between(actions.read(actions.months_within(reach)), "event_time", *reach)
         touched = visits.place_actions(new).select("session_id", "slot")
         candidates = prefilter(visits.place_actions(nearby.select(*actions.columns)), touched)
         placed = candidates.join(touched.distinct(), touched.columns, "left_semi")

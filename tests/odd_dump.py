@@ -274,7 +274,7 @@ def _csv_objects(pick: random.Random) -> list[dict]:
     }
     keyed = {f"events_contract_v1_{name}.csv": text for name, text in contents.items()}
     ignored = [form % "events_contract_v1_a" for form in ("old/%s.csv", "%s.CSV", "%s.csv.gz")]
-    keyed |= dict.fromkeys(ignored, contents["plain"])
+    keyed |= dict.fromkeys([*ignored, "", "old/", "../up"], contents["plain"])
     listed = {"bucket_name": "event-drop", "last_modified": NOW}
     return [
         {"object_key": key, "etag": pick.choice(["new", None]), "csv_text": text, **listed}

@@ -105,6 +105,10 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return duck(data_dir).execute(statements.with_views(sql)).fetchall()
 
 
+def statement_rows(data_dir: str, name: str) -> list[tuple]:
+    return duck(data_dir).execute(statements.statement(name)).fetchall()
+
+
 def _plain(value):
     return naive(value) if isinstance(value, datetime) and value.tzinfo else value
 

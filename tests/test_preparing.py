@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.jobs import prepare as jobs
 from footfall.operators import joins
 from footfall.plans import prepare
-from footfall.queries import inputs, statements
+from footfall.queries import inputs
 from footfall.session import materialize
 from footfall.storage.bookkeeping import JobState
 from footfall.storage.merge import MergedTable
@@ -17,9 +17,9 @@ from tests.support import (
     NOW,
     assert_same_rows,
     at,
-    duck,
     is_table,
     raw_event,
+    statement_rows,
     stopping,
     stored,
     valid_frame,
@@ -91,8 +91,7 @@ def test_partial_counters_add_up_once_in_any_order(warehouse, valid, odd_dir):
     for chosen in (~is_old, ~is_old, F.lit(True)):
         jobs.add_partial_counters(warehouse, partials.where(chosen))
     sums = warehouse["session_counters_5m"].contents().withColumn("runs", F.size("runs"))
-    expected = duck(odd_dir).execute(statements.statement("session_counters_sum_merge"))
-    assert_same_rows(sums, expected.fetchall())
+    assert_same_rows(sums, statement_rows(odd_dir, "session_counters_sum_merge"))
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_KEYS])

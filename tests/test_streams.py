@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from footfall.queries import statements
 from footfall.sources.bucket import watch_objects
 from footfall.sources.topic import read_message_files
 from footfall.storage.files import Folder
@@ -15,12 +14,13 @@ from footfall.storage.warehouse import Warehouse
 from footfall.streaming import counters, landing, visits
 from tests.odd_dump import csv_text, message
 from tests.support import (
+    NOW,
     assert_same_rows,
     at,
-    duck,
     is_table,
     read_rows,
     run_ahead,
+    statement_rows,
     stopping,
     stored,
     write_messages,
@@ -76,7 +76,7 @@ def kept_tables(spark, odd_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_repeated_and_replayed_batches_give_the_batch_result(kept_tables, odd_dir, name):
-    expected = duck(odd_dir).execute(statements.statement(name)).fetchall()
+    expected = statement_rows(odd_dir, name)
     assert_same_rows(kept_tables[name].result(), expected)
 
 
@@ -109,6 +109,25 @@ def test_a_late_message_joins_two_visits_across_a_stop(warehouse, tmp_path):
     assert_same_rows(warehouse["visits"].contents(), [("u", first, last, 3, 1, 2)])
 
 
+def test_clocks_at_the_ends_of_the_calendar_stop_no_stream(spark, tmp_path):
+    # Made-up times of the kind that unset date fields produce.
+    times = ["2025-06-20 10:00:00", "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59Z"]
+    sent = [message(n, NOW, type="purchase", created_at=time) for n, time in enumerate(times)]
+
+    def count_rows(name: str) -> int:
+        keep, table = STREAMS[name]
+        warehouse = Warehouse(spark, str(tmp_path / name / "warehouse"))
+        (tmp_path / name).mkdir()
+        for batch in (sent[:1], sent[1:]):
+            write_messages(tmp_path / name / "topic", batch)
+            catch_up(keep, warehouse, tmp_path / name)
+        return warehouse[table].read().count()
+
+    rows = dict.fromkeys(STREAMS, 3) | {"stream_active_users": 15, "stream_invalid_alerts": 1}
+    counts = run_ahead({name: partial(count_rows, name) for name in STREAMS})
+    assert {name: count.result() for name, count in counts.items()} == rows
+
+
 def test_a_watched_folder_loads_each_object_once(spark, warehouse, tmp_path):
     folder = tmp_path / "bucket"
     folder.mkdir()
