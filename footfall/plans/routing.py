@@ -12,6 +12,7 @@ from footfall.functions.events import (
     normalize_event_type,
     validation_errors,
 )
+from footfall.operators.joins import prefilter
 from footfall.operators.ranking import latest_per_key
 
 VALIDATION_FAILED = "VALIDATION_FAILED"
@@ -51,7 +52,8 @@ def recoverable_events(invalid: DataFrame, valid: DataFrame) -> DataFrame:
         }
     ).where(is_valid())
     delivered = valid.select(delivery_key().alias("dedup_key"))
+    rivals = prefilter(delivered, repaired.select("dedup_key")).distinct()
     latest = latest_per_key(repaired, ["dedup_key"], "ingest_seq")
-    return latest.join(delivered.distinct(), "dedup_key", "left_anti").select(
+    return latest.join(rivals, "dedup_key", "left_anti").select(
         *schemas.EVENT.fieldNames(), "original_type"
     )

@@ -47,6 +47,7 @@ def bucket(tmp_path):
     folder.mkdir()
     (folder / key("a")).write_text(csv_text([{"user_id": "x"}, {"user_id": ""}]))
     (folder / key("b")).write_text(csv_text([{"user_id": "y"}]))
+    # The record of the wrong width is made up for the test.
     (folder / key("short")).write_text(csv_text([{}]) + "too,short\n")
     (folder / "notes.csv").write_text(csv_text([{}]))
     return folder

@@ -1,4 +1,7 @@
-"""A stream's table depends neither on how messages are cut into batches nor on restarts."""
+"""A stream's table depends neither on how messages are cut into batches nor on restarts.
+
+All messages and files here, the broken ones too, are made up for the tests.
+"""
 
 from functools import partial
 from pathlib import Path
