@@ -54,24 +54,24 @@ def describe_sessions(events: DataFrame) -> DataFrame:
         "session_id",
         *EVENT_ORDER,
         "user_id",
-        "event_type",
-        "page_path",
+        (F.col("event_type") == "view").alias("is_view"),
+        F.hash("page_path").alias("page"),
         (F.col("referrer") != "").cast("int").alias("referred"),
         F.col("user_agent").rlike(DECLARED_AGENT).alias("declared"),
     )
     pause = (F.unix_millis("event_time") - F.unix_millis("previous.event_time")) / 1000
     first = F.min(in_event_order("user_id", "referred"))
     return (
-        with_previous(narrow, ["session_id"], EVENT_ORDER, ["event_time", "page_path"])
+        with_previous(narrow, ["session_id"], EVENT_ORDER, ["event_time", "page"])
         .groupBy("session_id")
         .agg(
             first["user_id"].alias("user_id"),
             (2 * F.count_if("declared") > F.count("*")).alias("declared"),
             row_count(),
-            F.count_if(F.col("event_type") == "view").alias("views"),
+            F.count_if("is_view").alias("views"),
             F.count(pause).alias("pauses"),
             F.count_if(pause < HASTY_SECONDS).alias("hasty"),
-            F.count_if(F.col("page_path") != F.col("previous.page_path")).alias("moves"),
+            F.count_if(F.col("page") != F.col("previous.page")).alias("moves"),
             F.lit(1).alias("entries"),
             first["referred"].alias("referred"),
         )
