@@ -48,19 +48,9 @@ def _strengths(views: DataFrame, users: DataFrame, items: DataFrame, tastes: int
 
 
 def _rankings(strengths: DataFrame) -> DataFrame:
-    """Number each taste's items, strongest first.
-
-    Strengths are graded in steps of 4%, and a hash orders the items of a grade. That lets the
-    long tail of equally weak items be numbered in many small chunks.
-    """
-    graded = strengths.select(
-        "taste",
-        "page_path",
-        F.floor(-16 * F.log2("strength")).alias("grade"),
-        F.xxhash64("page_path").alias("lot"),
-    )
-    chunk = F.struct("grade", F.shiftright("lot", 56).alias("lots"))
-    numbered = with_position(graded, ["taste"], ["grade", "lot", "page_path"], chunk)
+    """Number each taste's items, strongest first. Rounding keeps float noise out of the order."""
+    graded = strengths.select("taste", "page_path", F.round(-F.log("strength"), 6).alias("grade"))
+    numbered = with_position(graded, ["taste"], ["grade", "page_path"])
     return numbered.select("taste", F.col("position").alias("rank"), "page_path")
 
 

@@ -19,7 +19,6 @@ from footfall.operators.sequences import with_position
 from footfall.periods import days_back
 from footfall.plans.dashboards import WEEK, recent
 from footfall.plans.routing import fill_missing_text
-from footfall.session import materialize
 
 CSV_ARRIVAL_WINDOW = timedelta(minutes=30)
 
@@ -154,5 +153,5 @@ def session_timeline(events: DataFrame, session_id: str | None) -> DataFrame:
     """All events of one session, numbered in their order."""
     shown = ["session_id", "event_time", "event_type", "page_url", "props_element_id"]
     timeline = events.where(F.col("session_id") == session_id).select(*shown, "ingest_seq")
-    numbered = with_position(materialize(timeline), ["session_id"], EVENT_ORDER)
+    numbered = with_position(timeline, ["session_id"], EVENT_ORDER)
     return numbered.select("position", *shown).orderBy("position")

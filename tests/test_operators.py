@@ -1,7 +1,7 @@
 """The operators against plain windows and plain Python, on data with one dominant key."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import graph, quantiles, sequences
 from footfall.operators.ranking import latest_per_key
+from footfall.session import configure
 from tests import brute_force
 from tests.support import NOW, assert_same_rows
 
@@ -19,7 +20,10 @@ WHOLE_KEY = "partition by key order by time, seq"
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """Times tie, cross many hours and leave some hours empty. Most values are null."""
+    """Times tie and most values are null. The session cuts them into chunks of about ten rows."""
+    fine = configure(spark.newSession())
+    fine.conf.set("spark.sql.shuffle.partitions", 40)
+    fine.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     pick = random.Random(7)
     values = [
         (
@@ -30,7 +34,7 @@ def rows(spark):
         )
         for seq in range(400)
     ]
-    return spark.createDataFrame(values, "key string, time timestamp, seq long, value long")
+    return fine.createDataFrame(values, "key string, time timestamp, seq long, value long")
 
 
 def test_the_previous_row_is_found_across_chunks(rows):
@@ -51,6 +55,14 @@ def test_positions_count_on_from_chunk_to_chunk(rows):
     assert_same_rows(numbered.select("seq", "position"), expected.collect())
 
 
+def test_one_key_at_one_instant_is_spread_over_all_tasks(rows):
+    burst = rows.withColumns({"key": F.lit("hot"), "time": F.lit(NOW)})
+    linked = sequences.with_previous(burst, KEYS, ORDER, ["seq"])
+    placed = linked.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.previous.seq == row.seq - 1 for row in placed if row.seq)
+    assert max(Counter(row.task for row in placed).values()) <= 20
+
+
 def test_each_key_keeps_its_latest_row(rows):
     newest = rows.withColumn("top", F.max("seq").over(Window.partitionBy("key"))).where("seq = top")
     assert_same_rows(latest_per_key(rows, KEYS, "seq"), newest.drop("top").collect())
