@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import sums
 from footfall.periods import MICROSECOND
 from footfall.plans import prepare
+from footfall.schemas import WINDOW_KEY
 from footfall.session import materialize, snapshot
 from footfall.storage.merge import VersionMerge
-from footfall.storage.warehouse import WINDOW_KEY, Warehouse
+from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

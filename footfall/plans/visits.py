@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import distinct_sessions, row_count, sums, type_counts
 from footfall.functions.times import period_number
+from footfall.operators.sequences import with_running
+from footfall.schemas import MESSAGE_KEY
 
 VISIT_GAP = timedelta(minutes=30)
 CLICK_WINDOW = timedelta(minutes=30)
@@ -69,27 +71,25 @@ def place_actions(actions: DataFrame) -> DataFrame:
 def clicks_before_purchases(placed: DataFrame) -> DataFrame:
     """For each purchase, its session's clicks of the 30 minutes up to it, both ends included.
 
-    These are the slot's own clicks up to the purchase and the carried ones from it on, so two
-    running aggregates find them in linear time.
+    These are the slot's own clicks up to the purchase and the carried ones from it on. So a
+    purchase is lined up once with each kind, and running aggregates find them in linear time.
     """
-    slot = Window.partitionBy("session_id", "slot")
-    up_to_now, from_now_on = slot.orderBy("moment"), slot.orderBy(F.desc("moment"))
-    click_time = F.when(F.col("event_type") == "click", F.col("event_time"))
-    own, carried = F.when(~F.col("carried"), click_time), F.when(F.col("carried"), click_time)
-
-    def both(aggregate) -> tuple[Column, Column]:
-        return aggregate(own).over(up_to_now), aggregate(carried).over(from_now_on)
-
-    own_count, carried_count = both(F.count)
+    is_click, micros = F.col("event_type") == "click", F.unix_micros("moment")
+    kinds = F.when(is_click, F.array("carried")).otherwise(F.lit([False, True]))
+    lined_up = placed.withColumn("carried", F.explode(kinds)).withColumn(
+        "place", F.when(F.col("carried"), -micros).otherwise(micros)
+    )
+    click_time = F.when(is_click, F.col("event_time"))
+    measures = {
+        "clicks": (F.sum, is_click.cast("int")),
+        "first_click_time": (F.min, click_time),
+        "last_click_time": (F.max, click_time),
+    }
+    # In the same place, a click sorts before a purchase and so counts for it.
+    order = ["place", "event_type", *MESSAGE_KEY]
     return (
-        placed.withColumns(
-            {
-                "clicks": own_count + carried_count,
-                "first_click_time": F.least(*both(F.min)),
-                "last_click_time": F.greatest(*both(F.max)),
-            }
-        )
-        .where(F.col("event_type") == "purchase")
-        .withColumnRenamed("event_time", "purchase_time")
-        .drop("event_type", "carried", "moment", "slot")
+        with_running(lined_up, ["session_id", "slot", "carried"], order, **measures)
+        .where(~is_click)
+        .groupBy(*MESSAGE_KEY, "session_id", F.col("event_time").alias("purchase_time"))
+        .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in measures.items()])
     )

@@ -18,6 +18,10 @@ from pyspark.sql.types import (
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 TIME, DATE, FLAG, BYTES = TimestampType(), DateType(), BooleanType(), BinaryType()
 
+# What identifies a message, and a row of the five-minute tables.
+MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
+WINDOW_KEY = ("window_start", "session_id", "user_id")
+
 
 def _schema(*bases: StructType, **columns: DataType) -> StructType:
     inherited = [field for base in bases for field in base.fields]

@@ -7,15 +7,13 @@ from pyspark.sql import SparkSession
 
 from footfall import schemas
 from footfall.periods import utc_now
+from footfall.schemas import MESSAGE_KEY, WINDOW_KEY
 from footfall.session import configure
 from footfall.storage.bookkeeping import JobState, LoadLog
 from footfall.storage.files import Folder
 from footfall.storage.merge import MergedTable
 from footfall.storage.table import Layout, Log, Table
 
-WINDOW_KEY = ("window_start", "session_id", "user_id")
-MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
-
 # Tables that grow load by load.
 LOGS = {
     "raw_events": Layout(schemas.RAW_EVENTS, "event_time"),

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.jobs.landing import land
 from footfall.jobs.objects import land_objects
 from footfall.periods import between, time_span
+from footfall.schemas import MESSAGE_KEY
 from footfall.sources.topic import message_events
-from footfall.storage.warehouse import MESSAGE_KEY, Warehouse
+from footfall.storage.warehouse import Warehouse
 from footfall.streaming.runner import Batch, for_each_batch
 
 

@@ -15,9 +15,10 @@ from footfall.functions.events import EVENT_TYPES, is_valid
 from footfall.operators.joins import join_summary, prefilter
 from footfall.periods import Span, between, time_span
 from footfall.plans import visits
+from footfall.schemas import MESSAGE_KEY
 from footfall.session import materialize
 from footfall.sources.topic import message_events
-from footfall.storage.warehouse import MESSAGE_KEY, Warehouse
+from footfall.storage.warehouse import Warehouse
 from footfall.streaming.runner import Batch, first_sightings, for_each_batch
 
 

@@ -55,6 +55,13 @@ def test_positions_count_on_from_chunk_to_chunk(rows):
     assert_same_rows(numbered.select("seq", "position"), expected.collect())
 
 
+def test_running_aggregates_go_on_from_chunk_to_chunk(rows):
+    measures = {name: (getattr(F, name), F.col("value")) for name in ("sum", "min", "max")}
+    running = sequences.with_running(rows, KEYS, ORDER, **measures)
+    expected = rows.selectExpr("seq", *[f"{name}(value) over ({WHOLE_KEY})" for name in measures])
+    assert_same_rows(running.select("seq", *measures), expected.collect())
+
+
 def test_one_key_at_one_instant_is_spread_over_all_tasks(rows):
     burst = rows.withColumns({"key": F.lit("hot"), "time": F.lit(NOW)})
     linked = sequences.with_previous(burst, KEYS, ORDER, ["seq"])
