@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -92,8 +91,11 @@ def stored(warehouse: Warehouse, table: str, *columns: str) -> list[tuple]:
     return sorted(map(tuple, warehouse[table].read().select(*columns).collect()))
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection in which each table of the dump is a view."""
+def duck(data_dir: str):
+    """A DuckDB connection in which each table of the dump is a view."""
+    # Stream threads keep this module alive at exit, where DuckDB would report itself as leaked.
+    import duckdb
+
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
