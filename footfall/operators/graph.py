@@ -21,6 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     joins the neighbour, or itself, with the smallest hash, and the links between the merged
     nodes form the next graph. That shrinks the graph by a constant factor whatever its shape,
     so a chain of n nodes takes about log n steps, and all steps together touch O(links) rows.
+    The first step goes by the ids themselves, so a star around its smallest node takes only that.
     """
     source, target = F.col("source"), F.col("target")
     reverse = F.struct(target.alias("source"), source.alias("target"))
@@ -30,7 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         if graph.isEmpty():
             break
-        lots = [F.struct(F.xxhash64(end, F.lit(step)), end.alias("id")) for end in (source, target)]
+        lots = [
+            F.struct(F.xxhash64(end, F.lit(step)) if step else F.lit(0), end.alias("id"))
+            for end in (source, target)
+        ]
         leaders = snapshot(
             graph.groupBy(source.alias("node")).agg(F.min(F.least(*lots))["id"].alias("component"))
         )

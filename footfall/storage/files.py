@@ -77,6 +77,15 @@ class Folder:
         """Create an empty file in the folder. False if it was there already."""
         return self._system.createNewFile((self / name)._path)
 
+    def write_file(self, name: str, content: bytes) -> "Folder":
+        """Create a small file in the folder."""
+        stream = self._system.create((self / name)._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self / name
+
     def _make_new(self, name: str) -> "Folder":
         child = self / name
         if child.exists():
