@@ -30,14 +30,16 @@ def fit_machine(
     labels: np.ndarray,
     rank: int,
     steps: int,
-    weight_penalty: float = 0.5,
-    factor_penalty: float = 8.0,
+    weight_penalty: float = 0.2,
+    factor_penalty: float = 10.0,
+    dropout: float = 0.25,
 ) -> FactorizationMachine:
     """Minimise the log loss, plus an L1 penalty on the weights and an L2 penalty on the factors.
 
     Weights follow FTRL-Proximal (McMahan et al., 2013), which leaves most of them at zero, and
     factors follow AdaGrad. As in NBSVM (Wang and Manning, 2012), each weight is learned in units
     of its feature's log-count ratio, so that features which tell little alone pay a higher penalty.
+    Each step hides a share of the features, or else those that never came alone would get no weight.
     """
     count, width = present.shape
     random = np.random.default_rng(0)
@@ -51,7 +53,8 @@ def fit_machine(
     bias_squares, weight_squares, factor_squares = 1e-8, np.float32(1e-8), np.float32(1e-4)
     for step in range(1, steps + 1):
         batch = random.choice(count, min(count, BATCH_ROWS), replace=False)
-        rows = present[batch].astype(np.float32)
+        shown = random.random((len(batch), width), np.float32) >= dropout
+        rows = (present[batch] & shown).astype(np.float32)
         predicted = FactorizationMachine(bias, weights * unit, factors).probabilities(rows)
         errors = ((predicted - labels[batch]) / len(batch)).astype(np.float32)
         blame = errors @ rows
