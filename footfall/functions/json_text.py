@@ -3,6 +3,8 @@
 Objects are read into maps, which keep repeated keys in the order in which they were written.
 ``from_json`` ignores whatever follows the first value, so it would accept ``{} junk``. The text
 is therefore put into an array ahead of a guard object, and counts only if the guard arrives.
+It would also pass decimals through a double, so these travel as marked strings. Guard and marks
+carry a seal, a hash of the text itself, which no text can be made to contain.
 """
 
 from collections.abc import Callable
@@ -15,13 +17,18 @@ from footfall.functions.text import text_map
 _BLANKS = " \t\r\n"
 _BLANK = r"[ \t\r\n]"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_GUARD_KEY = "end of text 5f0c1e"
-_GUARD = f'{{"{_GUARD_KEY}":""}}'
+_GUARD_KEY = "seal"
+_SEAL_DIGITS = 32
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Everything up to the next place, outside strings, where one object follows another.
 _UP_TO_NEXT_OBJECT = rf'\G((?:[^"}}]++|{_STRING}|\}}(?!{_BLANK}*+\{{))*+\}}){_BLANK}*+(?=\{{)'
 
+# Everything up to the next value, outside strings, that is a number but no plain integer.
+_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_NEXT_DECIMAL = rf'\G((?:[^"\d-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?!{_BLANK}*+:)'
+
 # The types that Spark gives to parsed values, and their names in JSON.
 _JSON_TYPES = {
     "STRING": "string",
@@ -50,22 +57,43 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _parse_with_guard(objects: Column | str, value_type: str) -> Column:
-    listed = F.concat(F.lit("["), objects, F.lit(f",{_GUARD}]"))
+def _seal(text: Column | str) -> Column:
+    return F.substring(F.sha2(text, 256), 1, _SEAL_DIGITS)
+
+
+def _guard(seal: Column) -> Column:
+    return F.concat(F.lit(f',{{"{_GUARD_KEY}":"'), seal, F.lit('"}'))
+
+
+def _is_guard(element: Column, seal: Column) -> Column:
+    return element[_GUARD_KEY].cast("string") == seal
+
+
+def _parse_with_guard(objects: Column | str, seal: Column, value_type: str) -> Column:
+    listed = F.concat(F.lit("["), objects, _guard(seal), F.lit("]"))
     return F.from_json(listed, f"array<map<string,{value_type}>>", _STRICT)
 
 
-def _is_guard(element: Column) -> Column:
-    return element[_GUARD_KEY].isNotNull()
+def _mark_decimals(text: Column | str, seal: Column) -> Column:
+    marked = F.concat(F.lit('$1"'), seal, F.lit("$2 "), seal, F.lit('"'))
+    return F.regexp_replace(text, _UP_TO_NEXT_DECIMAL, marked)
+
 
+def _unmark(value: Column, seal: Column) -> Column:
+    """A parsed value with its decimals as they were written."""
+    opening, closing, quote = seal, F.concat(F.lit(" "), seal), F.lit('"')
+    for mark in (F.concat(closing, quote), closing, F.concat(quote, opening), opening):
+        value = F.replace(value, mark)
+    return value
 
-def _array_objects(text: Column) -> Column:
+
+def _array_objects(text: Column, seal: Column) -> Column:
     def without_guard(parsed: Column) -> Column:
-        is_whole = _is_guard(F.try_element_at(parsed, F.lit(-1))) & ~F.exists(parsed, F.isnull)
+        is_whole = _is_guard(F.try_element_at(parsed, F.lit(-1)), seal) & ~F.exists(parsed, F.isnull)
         return F.when(is_whole, F.slice(parsed, 1, F.size(parsed) - 1))
 
     def parse(inside: Column) -> Column:
-        objects = _bind(_parse_with_guard(inside, "string"), without_guard)
+        objects = _bind(_parse_with_guard(inside, seal, "string"), without_guard)
         return F.when(inside == "", F.array()).otherwise(objects)
 
     # Cutting bytes takes no time, while cutting characters walks through the whole text.
@@ -73,34 +101,45 @@ def _array_objects(text: Column) -> Column:
     return _bind(trim_json(inside_brackets.cast("string")), parse)
 
 
-def _successive_objects(text: Column) -> Column:
+def _successive_objects(text: Column, seal: Column) -> Column:
     """A guard follows each object here, so that commas which the text brings along show up."""
+    separator = F.concat(_guard(seal), F.lit(","))
 
     def parse(separated: Column) -> Column:
-        count = F.regexp_count(separated, F.lit(_GUARD_KEY)) + 1
+        count = (F.octet_length(separated) - F.octet_length(text)) / F.octet_length(separator) + 1
 
         def without_guards(parsed: Column) -> Column:
             objects = F.filter(parsed, lambda _, at: at % 2 == 0)
-            guards = F.filter(parsed, lambda element, at: (at % 2 == 1) & _is_guard(element))
+            guards = F.filter(parsed, lambda element, at: (at % 2 == 1) & _is_guard(element, seal))
             is_whole = (F.size(guards) == count) & (F.size(parsed) == 2 * F.size(guards))
             return F.when(is_whole, objects)
 
-        return _bind(_parse_with_guard(separated, "string"), without_guards)
+        return _bind(_parse_with_guard(separated, seal, "string"), without_guards)
 
-    return _bind(F.regexp_replace(text, _UP_TO_NEXT_OBJECT, f"$1,{_GUARD},"), parse)
+    return _bind(F.regexp_replace(text, _UP_TO_NEXT_OBJECT, F.concat(F.lit("$1"), separator)), parse)
 
 
 def object_list(body: Column) -> Column:
     """The objects of a JSON array, or of objects written one after another; else null.
 
-    Each is a map from names to text, with values other than strings as their JSON text.
+    Each is a map from names to text, with values other than strings as their JSON text. Numbers
+    keep the digits that they were written with.
     """
 
-    def parse(text: Column) -> Column:
-        in_array = F.when(text.startswith("[") & text.endswith("]"), _array_objects(text))
-        return in_array.when(text.startswith("{"), _successive_objects(text))
+    def parse(text: Column, seal: Column) -> Column:
+        def restore(fields: Column) -> Column:
+            return F.transform_values(fields, lambda _, value: _unmark(value, seal))
+
+        def as_written(objects: Column) -> Column:
+            return F.when(text.contains(seal), F.transform(objects, restore)).otherwise(objects)
+
+        in_array = F.when(text.startswith("[") & text.endswith("]"), _array_objects(text, seal))
+        return _bind(in_array.when(text.startswith("{"), _successive_objects(text, seal)), as_written)
+
+    def parse_marked(seal: Column) -> Column:
+        return _bind(_mark_decimals(trim_json(body), seal), lambda text: parse(text, seal))
 
-    return _bind(trim_json(body), parse)
+    return _bind(_seal(body), parse_marked)
 
 
 def object_members(text: Column | str) -> Column:
@@ -109,10 +148,14 @@ def object_members(text: Column | str) -> Column:
     Looking up a repeated key gives its first value.
     """
 
-    def without_guard(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & _is_guard(F.get(parsed, 1)), F.get(parsed, 0))
+    def parse(seal: Column) -> Column:
+        def without_guard(parsed: Column) -> Column:
+            is_whole = (F.size(parsed) == 2) & _is_guard(F.get(parsed, 1), seal)
+            return F.when(is_whole, F.get(parsed, 0))
+
+        return _bind(_parse_with_guard(text, seal, "variant"), without_guard)
 
-    return _bind(_parse_with_guard(text, "variant"), without_guard)
+    return _bind(_seal(text), parse)
 
 
 def string_value(value: Column) -> Column:
@@ -136,7 +179,10 @@ def member_json(text: Column | str, members: Column, name: str) -> Column:
 
     A variant sorts keys and rewrites numbers, so such values are taken from the text.
     """
+
+    def from_text(seal: Column) -> Column:
+        return _unmark(F.get_json_object(_mark_decimals(text, seal), f"$.{name}"), seal)
+
     is_plain = F.schema_of_variant(members[name]).isin("STRING", "VOID")
-    return F.when(is_plain, F.to_json(members[name])).when(
-        members[name].isNotNull(), F.get_json_object(text, f"$.{name}")
-    )
+    plain = F.when(is_plain, F.to_json(members[name]))
+    return plain.when(members[name].isNotNull(), _bind(_seal(text), from_text))

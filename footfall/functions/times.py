@@ -5,20 +5,26 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTE = timedelta(minutes=1)
 FIVE_MINUTES = timedelta(minutes=5)
 HOUR = timedelta(hours=1)
 
-_ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)?\z"
+_ISO_8601 = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+_LENGTH_TO_MINUTES = len("2025-06-30T12:00")
 _EPOCH_SECONDS = r"^\d{10}\z"
 
 
 def parse_client_time(text: Column) -> Column:
     """ISO 8601 text or ten-digit epoch seconds, cut to milliseconds; null if it is neither.
 
-    The patterns come first because a cast alone would also read junk such as ``2025``.
+    The patterns come first because a cast alone would also read junk such as ``2025``. It reads
+    a zone only after seconds, so these are added where they are missing.
     """
+    lacks_seconds = F.substring(text, _LENGTH_TO_MINUTES + 1, 1).isin("Z", "+", "-")
+    completed = F.overlay(text, F.lit(":00"), _LENGTH_TO_MINUTES + 1, 0)
+    whole = F.when(lacks_seconds, completed).otherwise(text)
     return F.when(
-        text.rlike(_ISO_8601), F.date_trunc("millisecond", text.try_cast("timestamp"))
+        text.rlike(_ISO_8601), F.date_trunc("millisecond", whole.try_cast("timestamp"))
     ).when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("bigint")))
 
 
@@ -42,6 +48,11 @@ def month_of(moment: Column | str) -> Column:
     return F.lpad((F.year(moment) * 100 + F.month(moment)).cast("string"), 6, "0")
 
 
+def day_of(moment: Column | str) -> Column:
+    """The day as it is written in partition names, such as ``20250630``."""
+    return F.concat(month_of(moment), F.lpad(F.day(moment).cast("string"), 2, "0"))
+
+
 def week_of(moment: Column | str) -> Column:
     """The Monday that starts the week."""
     return F.trunc(F.to_date(moment), "week")
