@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.jobs.landing import land
-from footfall.periods import between, time_span
-from footfall.session import run_concurrently
+from footfall.session import releasing_scratch, run_concurrently, snapshot
 from footfall.sources import intake
 from footfall.storage.warehouse import Warehouse
 
@@ -24,6 +23,7 @@ class IntakeReport:
     accepted_events: int
 
 
+@releasing_scratch()
 def load_requests(warehouse: Warehouse, requests: DataFrame) -> IntakeReport:
     """Land the events of the flawless requests among those that have no verdict yet.
 
@@ -32,11 +32,8 @@ def load_requests(warehouse: Warehouse, requests: DataFrame) -> IntakeReport:
     """
     load_id = warehouse.loads.next_id("http")
     verdicts = warehouse["intake_verdicts"]
-    if not verdicts.is_new() and (span := time_span(requests, "received_time")):
-        stored = verdicts.read_others(load_id, verdicts.months_within(span))
-        answered = between(stored, "received_time", *span)
-        requests = requests.join(answered, "request_id", "left_anti")
-    checked = intake.check_requests(requests)
+    checked = intake.check_requests(verdicts.unseen(requests, load_id))
+    checked = snapshot(intake.without_accepted_bodies(checked))
     writes = [
         partial(land, warehouse, intake.accepted_events(checked), load_id),
         partial(verdicts.write_load, intake.verdicts(checked), load_id),

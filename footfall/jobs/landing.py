@@ -17,13 +17,14 @@ from footfall.periods import EPOCH, FAR_FUTURE, MICROSECOND, time_span
 from footfall.plans import routing
 from footfall.session import materialize, run_concurrently
 from footfall.storage.bookkeeping import IMPORT_LOAD
+from footfall.storage.compaction import COMPACTED
 from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# An ingest_seq is a block number, then the writing task, then the row within that task.
-_TASK_BITS, _ROW_BITS = 16, 24
-_BLOCK_SHIFT = _TASK_BITS + _ROW_BITS
+# An ingest_seq is a block number, then the row within its writing task, then that task.
+BLOCK_BITS = 40
+_TASK_BITS = 16
 _SPARK_ROW_BITS = 33
 
 
@@ -33,17 +34,24 @@ class RouteCounts:
     invalid: int
 
 
-def _with_sequence(events: DataFrame, block: int) -> DataFrame:
-    """Number the rows without a shuffle: uniquely, with gaps, and above all earlier blocks."""
-    place = F.col("ingest_seq")
-    task, row = F.shiftright(place, _SPARK_ROW_BITS), place % (1 << _SPARK_ROW_BITS)
-    packed = (block << _BLOCK_SHIFT) + F.shiftleft(task, _ROW_BITS) + row
-    too_large = F.raise_error("split this load: it is too large")
-    return (
-        events.coalesce(1 << _TASK_BITS)
-        .withColumn("ingest_seq", F.monotonically_increasing_id())
-        .withColumn("ingest_seq", F.when(row < 1 << _ROW_BITS, packed).otherwise(too_large))
-    )
+def _store_numbered(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
+    """Store events in the raw table, numbered uniquely, with gaps, and above all earlier loads.
+
+    One block has room for millions of rows in each of 65,536 tasks. A load that turns out to have
+    more of either is written again, with as many blocks as it needs.
+    """
+    raw, tasks, blocks = warehouse["raw_events"], 1 << _TASK_BITS, 1
+    row = F.monotonically_increasing_id() % (1 << _SPARK_ROW_BITS)
+    while True:
+        first = warehouse.loads.reserve_block(blocks) << BLOCK_BITS
+        number = F.when(F.spark_partition_id() < tasks, first + row * tasks + F.spark_partition_id())
+        raw.write_load(events, load_id, numbered={"ingest_seq": number})
+        unnumbered = F.count_if(F.col("ingest_seq").isNull())
+        last, missing = raw.read_load(load_id).agg(F.max("ingest_seq"), unnumbered).first()
+        needed = ((last or first) - first >> BLOCK_BITS) + 1
+        if needed <= blocks and not missing:
+            return
+        tasks, blocks = (16 * tasks, 16 * needed) if missing else (tasks, 2 * needed)
 
 
 def cleaning_time(warehouse: Warehouse) -> datetime:
@@ -65,14 +73,15 @@ def route(warehouse: Warehouse, raw: DataFrame, load_id: str) -> RouteCounts:
     Imported rows count as cleaned when they were received, and all others now.
     """
 
-    def store(name: str, rows: DataFrame) -> int:
+    def store(name: str, rows: DataFrame, gather: bool = True) -> int:
         table = warehouse[name]
-        table.write_load(rows, load_id)
+        table.write_load(rows, load_id, gather)
         return table.read_load(load_id).count()
 
-    cleaned_time = None if load_id == IMPORT_LOAD else _announced_stamp(warehouse, load_id)
+    is_import = load_id == IMPORT_LOAD
+    cleaned_time = None if is_import else _announced_stamp(warehouse, load_id)
     branches = [
-        partial(store, "valid_events", routing.valid_events(raw, cleaned_time)),
+        partial(store, "valid_events", routing.valid_events(raw, cleaned_time), gather=is_import),
         partial(store, "invalid_events", routing.invalid_events(raw)),
     ]
     counts = RouteCounts(*run_concurrently(warehouse.spark, branches))
@@ -82,17 +91,17 @@ def route(warehouse: Warehouse, raw: DataFrame, load_id: str) -> RouteCounts:
 
 def land(warehouse: Warehouse, events: DataFrame, load_id: str) -> RouteCounts:
     """Add an inlet's events to the raw table and route them. The caller completes the load."""
-    raw = warehouse["raw_events"]
-    raw.write_load(_with_sequence(events, warehouse.loads.reserve_block()), load_id)
-    return route(warehouse, raw.read_load(load_id), load_id)
+    _store_numbered(warehouse, events, load_id)
+    return route(warehouse, warehouse["raw_events"].read_load(load_id), load_id)
 
 
 def import_raw(warehouse: Warehouse, raw: DataFrame) -> RouteCounts:
     """Start a warehouse from an existing raw table, whose rows keep their ``ingest_seq``."""
+    if warehouse["raw_events"].read_load(COMPACTED).inputFiles():
+        raise ValueError("the raw table has been compacted, so a second import would double it")
     (highest,) = raw.agg(F.max("ingest_seq")).first()
     # Later loads must number their rows above these.
-    for _ in range((highest or 0) >> _BLOCK_SHIFT):
-        warehouse.loads.reserve_block()
+    warehouse.loads.reserve_block((highest or 0) >> BLOCK_BITS)
     # These rows carry many stamps: the first holds the watermark, the last keeps the load in view.
     if span := time_span(raw, "received_time"):
         warehouse.loads.begin(IMPORT_LOAD, span.start or EPOCH)

@@ -11,7 +11,7 @@ from footfall.functions.events import delivery_key, event_day
 from footfall.operators.joins import prefilter
 from footfall.periods import Days, is_on_days, within
 from footfall.plans import audience, marts
-from footfall.session import run_concurrently
+from footfall.session import releasing_scratch, run_concurrently
 from footfall.storage.warehouse import Warehouse
 
 MARTS_JOB = "fill_analytics_marts"
@@ -30,6 +30,7 @@ def refresh_mart(
     warehouse[name].replace_days(rows, days)
 
 
+@releasing_scratch()
 def fill_marts(
     warehouse: Warehouse,
     events: DataFrame,

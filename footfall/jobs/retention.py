@@ -16,11 +16,12 @@ EXPIRING_TABLES = ("raw_events", "invalid_events")
 
 def _expire(warehouse: Warehouse, name: str, cutoff: datetime) -> DataFrame:
     table = warehouse[name]
+    table.finish_rewrite()
     time = F.col(table.layout.time_column)
     stays = time > cutoff
     report = materialize(
         table.read()
-        .groupBy(F.col(table.layout.month_column).alias("stored_month"))
+        .groupBy(F.col(table.layout.period_column).alias("stored_month"))
         .agg(
             F.count_if(stays).alias("rows_kept"),
             F.count_if(~stays).alias("rows_dropped"),
@@ -30,7 +31,7 @@ def _expire(warehouse: Warehouse, name: str, cutoff: datetime) -> DataFrame:
     expiring = report.where(F.col("rows_dropped") > 0).select("stored_month", "rows_kept").collect()
     # Only the month of the cutoff has rows to carry over; older ones are emptied unread.
     carried = table.read([month for month, kept in expiring if kept]).where(stays)
-    table.replace_months(carried, [month for month, _ in expiring])
+    table.replace_periods(carried, [month for month, _ in expiring])
     return report.select(F.lit(name).alias("table_name"), "*")
 
 

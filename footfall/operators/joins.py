@@ -23,6 +23,21 @@ def prefilter(df: DataFrame, keys: DataFrame, on: Sequence[Column | str] = ()) -
     return df.join(F.broadcast(hashes), is_wanted, "left_semi")
 
 
+def _join_keys(df: DataFrame, keys: DataFrame, on: Sequence[Column | str], how: str) -> DataFrame:
+    names = [f"_key_{number}" for number in range(len(keys.columns))]
+    own = [F.col(part) if isinstance(part, str) else part for part in on or keys.columns]
+    return df.join(keys.toDF(*names), [part == F.col(name) for part, name in zip(own, names)], how)
+
+
+def matching(df: DataFrame, keys: DataFrame, on: Sequence[Column | str] = ()) -> DataFrame:
+    """Exactly the rows that match a row of ``keys``, with ``on`` as for ``prefilter``."""
+    return _join_keys(prefilter(df, keys, on), keys, on, "left_semi")
+
+
+def not_matching(df: DataFrame, keys: DataFrame, on: Sequence[Column | str] = ()) -> DataFrame:
+    return _join_keys(df, keys, on, "left_anti")
+
+
 def join_summary(
     df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -85,7 +85,8 @@ def time_span(df: DataFrame, column: str, margin: timedelta = timedelta(0)) -> S
 
     Clients send times such as year 1, where Python's dates overflow. Such a side stays open.
     """
-    first, last = df.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+    moment = F.unix_micros(F.col(column).cast("timestamp"))
+    first, last = df.agg(F.min(moment), F.max(moment)).first()
     if first is None:
         return None
 

@@ -31,7 +31,7 @@ INPUT_COLUMNS = (
     "event_type",
     "page_path",
     "referrer",
-    "props_json",
+    "props_size",
 )
 
 
@@ -100,7 +100,6 @@ def pages_daily(events: DataFrame, days: Days) -> DataFrame:
     """Views, clicks, audience and payload size per day and path, which is named ``page_url``."""
     return (
         within(events, days)
-        .withColumn("props_size", F.char_length("props_json"))
         .groupBy(event_day(), F.col("page_path").alias("page_url"))
         .agg(
             *type_counts("view", "click"),

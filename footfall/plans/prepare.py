@@ -26,6 +26,7 @@ def _enrich(events: DataFrame) -> DataFrame:
     added = {
         "page_path": url_path("page_url"),
         "page_query": url_query("page_url"),
+        "props_size": F.char_length("props_json"),
         "props_event_title": string_value(props["event_title"]),
         "props_element_id": string_value(props["element_id"]),
         "props_x": F.coalesce(int_value(props["x"]), zero),

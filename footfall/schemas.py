@@ -58,6 +58,10 @@ COUNTER_SCRAPES = _schema(
     http_status=INT,
     requests_total=LONG,
 )
+AUDIT_EVENTS = _schema(
+    audit_seq=LONG, session_no=LONG, event_time=TIME, event_type=TEXT, page_url=TEXT
+)
+SESSION_REVIEWS = _schema(review_id=LONG, session_no=LONG, reviewed_at=TIME, verdict=TEXT)
 
 # The 15 columns of the CSV exchange format, in the order in which they are written.
 CSV_RECORD = _schema(
@@ -110,6 +114,7 @@ PREPARED_EVENTS = _schema(
     dedup_key=TEXT,
     page_path=TEXT,
     page_query=TEXT,
+    props_size=INT,
     props_event_title=TEXT,
     props_element_id=TEXT,
     props_x=INT,
@@ -211,13 +216,16 @@ USER_COHORTS_DAILY = _schema(
 )
 USER_SKETCHES = _schema(day=DATE, user_sketch=BYTES)
 
+MONITORING_POINTS = _schema(window_start=TIME, panel=TEXT, series=TEXT, value=DOUBLE)
+
 # Tables that the streams keep. last_batch is the micro-batch that last added to a row.
 
+SEEN_MESSAGES = _schema(topic=TEXT, kafka_partition=LONG, kafka_offset=LONG, broker_time=TIME)
 _MESSAGE_PLACE = _schema(topic=TEXT, kafka_partition=LONG, kafka_offset=LONG, session_id=TEXT)
-LIVE_SESSION_METRICS = _schema(SESSION_METRICS, last_batch=LONG)
-LIVE_KPI_DAILY = _schema(_DAILY_TRAFFIC, last_batch=LONG)
+LIVE_SESSION_METRICS = _schema(SESSION_METRICS, last_batch=TEXT)
+LIVE_KPI_DAILY = _schema(_DAILY_TRAFFIC, last_batch=TEXT)
 LIVE_ACTIVE_USERS = _schema(
-    window_end=TIME, active_users=LONG, active_sessions=LONG, events=LONG, last_batch=LONG
+    window_end=TIME, active_users=LONG, active_sessions=LONG, events=LONG, last_batch=TEXT
 )
 INVALID_ALERTS = _schema(
     topic=TEXT,
@@ -226,7 +234,7 @@ INVALID_ALERTS = _schema(
     invalid_messages=LONG,
     invalid_share=DOUBLE,
     alert=FLAG,
-    last_batch=LONG,
+    last_batch=TEXT,
 )
 _VISIT_SPAN = _schema(user_id=TEXT, visit_start=TIME, visit_end=TIME, events=LONG, purchases=LONG)
 VISIT_PIECES = _schema(_VISIT_SPAN, session_id=TEXT)

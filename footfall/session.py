@@ -1,11 +1,17 @@
 """Session settings, shared scratch space and lineage cuts."""
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +39,9 @@ REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_SHIPPING = threading.Lock()
+
 
 def build_session(
     app_name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -83,13 +92,35 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """Make a new folder in the shared one, which lasts until the application ends."""
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the intermediate results of a job or batch when it ends. Also a decorator."""
+    scope = ExitStack()
+    outer = _SCRATCH_SCOPE.set(scope)
+    try:
+        yield
+    finally:
+        _SCRATCH_SCOPE.reset(outer)
+        scope.close()
+
+
+def _lasting_folder(spark: SparkSession) -> Folder:
     return Folder(spark, shared_folder(spark)).make_temporary(f"scratch-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """Make a new folder in the shared one, which lasts until its job or the application ends."""
+    if (scope := _SCRATCH_SCOPE.get()) is None:
+        return _lasting_folder(spark)
+    shared = Folder(spark, shared_folder(spark))
+    return scope.enter_context(shared.work_folder(f"scratch-{uuid.uuid4().hex}"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
+    if _SCRATCH_SCOPE.get() is not None:
+        # Only Spark's cleaner could remove a checkpoint, and a session may have it switched off.
+        return snapshot(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -105,8 +136,22 @@ def snapshot(df: DataFrame) -> DataFrame:
     return read_parquet(df.sparkSession, df.schema, path)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once, unless it was itself loaded from an archive."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    name = f"{package.name}-workers.zip"
+    with _SHIPPING:
+        if package.is_dir() and not any(file.endswith(name) for file in context.listFiles):
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w") as archive:
+                for source in package.rglob("*.py"):
+                    archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+            context.addPyFile(_lasting_folder(spark).write_file(name, content.getvalue()).uri)
+
+
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_job_group = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
         return [future.result() for future in futures]

@@ -129,6 +129,16 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("events", checked)
 
 
+def _is_flawless() -> Column:
+    return F.forall("events", lambda event: event["error"] == "")
+
+
+def without_accepted_bodies(checked: DataFrame) -> DataFrame:
+    """Only a refused request's body is still needed once it has been checked."""
+    body = F.when(_is_flawless(), None).otherwise(F.col("request_body"))
+    return checked.withColumn("request_body", body)
+
+
 def event_errors(checked: DataFrame) -> DataFrame:
     """Every event with its normalized type and first error, whatever becomes of its request."""
     return explode_positions(checked, F.col("events"), "event", "request_id").select(
@@ -191,8 +201,7 @@ def posted_event_id() -> Column:
 
 def accepted_events(checked: DataFrame) -> DataFrame:
     """The events of the requests without any error, as raw events."""
-    events = F.col("events")
-    flawless = F.when(F.forall(events, lambda event: event["error"] == ""), events)
+    flawless = F.when(_is_flawless(), F.col("events"))
     event = F.col("event")
     copied = ("user_id", "session_id", "device_id", "event_type", "referrer", "user_agent", "ip")
     return as_raw_events(

@@ -103,13 +103,18 @@ class LoadLog:
         stamped = [(from_micros(int(micros)), load_id) for micros, load_id in marks]
         return sorted(entry for entry in stamped if entry[0] > since)
 
-    def reserve_block(self) -> int:
-        """A number greater than any handed out before, even to an inlet running alongside."""
+    def reserve_block(self, count: int = 1) -> int:
+        """The first of ``count`` numbers in a row that are greater than any handed out before.
+
+        That holds even against an inlet that runs alongside.
+        """
         with _RESERVING:
-            block = self.completed("block") + 1
-            while not self._folder.mark(_load_id("block", block)):
-                block += 1
-        return block
+            first = following = self.completed("block") + 1
+            while following < first + count:
+                following += 1
+                if not self._folder.mark(_load_id("block", following - 1)):
+                    first = following
+        return first
 
 
 def _load_id(kind: str, number: int) -> str:

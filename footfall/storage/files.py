@@ -57,13 +57,17 @@ class Folder:
         """What follows ``prefix`` in the names that start with it."""
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def _glob(self, pattern: str) -> dict:
+        found = self._system.globStatus(self._path_of(f"{escape_glob(self.uri)}/{pattern}")) or ()
+        return {entry.getPath().toString().removeprefix(f"{self.uri}/"): entry for entry in found}
+
     def matching(self, pattern: str) -> list[str]:
         """The paths below the folder, and relative to it, that match a glob pattern."""
-        found = self._system.globStatus(self._path_of(f"{escape_glob(self.uri)}/{pattern}"))
-        return [entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found or ()]
+        return list(self._glob(pattern))
 
-    def entry_count(self) -> int:
-        return len(self._system.listStatus(self._path))
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each matching file, by its relative path."""
+        return {path: entry.getLen() for path, entry in self._glob(pattern).items()}
 
     def size(self) -> int:
         """The bytes of all files below the folder."""
@@ -86,6 +90,13 @@ class Folder:
             stream.close()
         return self / name
 
+    def move(self, path: str, target: "Folder") -> None:
+        """Move a file from below this folder to the same place below another."""
+        destination = (target / path)._path
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename((self / path)._path, destination):
+            raise OSError(f"could not move {path} to {target.uri}")
+
     def _make_new(self, name: str) -> "Folder":
         child = self / name
         if child.exists():

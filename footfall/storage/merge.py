@@ -1,50 +1,31 @@
 """Keyed tables that change every few minutes, and merging versions into them."""
 
+import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from footfall.operators.joins import prefilter
-from footfall.session import run_concurrently, snapshot
-from footfall.storage.bookkeeping import LoadLog
-from footfall.storage.files import Folder
-from footfall.storage.table import LOAD_COLUMN, Layout, Log, empty_frame
+from footfall.session import snapshot
+from footfall.storage.table import Table
 
-# A month is compacted once it has collected more small changes than this.
-MAX_CHANGES_PER_MONTH = 200
+PART_COLUMN = "part"
 
-_CHANGE = "change"
 
+def part_name(prefix: str = "") -> Column:
+    """A name for the rows of each task that no other write has used."""
+    return F.concat(F.lit(f"{prefix}{uuid.uuid4().hex[:16]}-"), F.spark_partition_id())
 
-class MergedTable:
-    """A table with one row per key, whose changes cost their own size and not that of a month.
 
-    A change appends its rows to one log and the keys whose older rows it retires to another.
-    It counts from the moment that it is marked complete, so readers see all of it or nothing.
-    Reading is an anti-join of the two logs, until compaction drops the retired rows for good.
-    """
-
-    def __init__(self, folder: Folder, layout: Layout):
-        self.folder, self.layout = folder, layout
-        self.columns = layout.schema.fieldNames()
-        identifying = [f for f in layout.schema if f.name in (*layout.key, layout.time_column)]
-        self._rows = Log(folder, layout)
-        self._retired = Log(folder / "_retired", replace(layout, schema=StructType(identifying)))
-        self._changes = LoadLog(folder / "_changes")
-
-    def is_new(self) -> bool:
-        return self._rows.is_new()
+class MergedTable(Table):
+    """A table with one row per key, for any Parquet reader, that takes small changes cheaply.
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        return self._rows.months_of(rows)
+    Each month is split into parts of one file each. A change rewrites only the parts that hold a
+    row which it replaces.
+    """
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows with their month column, or only those of the given months."""
-        return self._current(self._rows.read(months), months)
+    inner_partitions = (PART_COLUMN,)
 
     def read_for(
         self,
@@ -52,79 +33,44 @@ class MergedTable:
         months: Collection[str] | None = None,
         on: Sequence[Column | str] = (),
     ) -> DataFrame:
-        """Like ``read``, for a join with ``keys``: rows that cannot match may be left out."""
-        rows = self._rows.read(months)
-        return self._current(rows if self.is_new() else prefilter(rows, keys, on), months)
-
-    def contents(self) -> DataFrame:
-        """The current rows without their month column."""
-        return self.read().select(*self.columns)
+        """Like ``read``, for the table's writer: rows that cannot match ``keys`` may be left out."""
+        self.finish_rewrite()
+        rows = self.read(months)
+        return rows if self.is_new() else prefilter(rows, keys, on)
 
     def change(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
         """Remove the stored rows whose key and time are in ``retired``, and add ``rows``."""
-        change_id = self._changes.next_id(_CHANGE)
-        retire = (
-            partial(self._retired.clear_load, change_id)
-            if retired is None
-            else partial(self._retired.write_load, retired, change_id)
-        )
-        add = partial(self._rows.write_load, rows, change_id)
-        run_concurrently(self.folder.spark, [add, retire])
-        self._changes.complete(change_id)
-        self.compact(self._rows.fragmented_months(MAX_CHANGES_PER_MONTH))
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._rows.replace_all(self._as_latest(rows))
-        self._forget_retired(self._retired.months())
-
-    def compact(self, months: Collection[str] | None = None) -> None:
-        """Rewrite months as plain Parquet without their retired rows; by default all with such."""
-        months = self.months_of(self._retired.read()) if months is None else months
-        if months:
-            self._rows.replace_months(self._as_latest(self.read(months)), months)
-            self._forget_retired(months)
-
-    def _as_latest(self, rows: DataFrame) -> DataFrame:
-        """Filed under the latest change, rows are out of reach of the keys retired so far."""
-        return rows.withColumn(LOAD_COLUMN, F.lit(self._changes.last_id(_CHANGE)))
-
-    def _forget_retired(self, months: Collection[str]) -> None:
-        if months:
-            nothing = self._as_latest(empty_frame(self.folder.spark, self._retired.layout.schema))
-            self._retired.replace_months(nothing, months)
-
-    def _current(self, stored: DataFrame, months: Collection[str] | None) -> DataFrame:
-        is_complete = F.col(LOAD_COLUMN) <= self._changes.last_id(_CHANGE)
-        rows = stored.where(is_complete)
-        if self._retired.months():
-            retired = self._retired.read(months).where(is_complete)
-            names = (*self.layout.key, self.layout.month_column)
-            matches = [rows[name] == retired[name] for name in names]
-            is_older = rows[LOAD_COLUMN] < retired[LOAD_COLUMN]
-            rows = rows.join(retired, [*matches, is_older], "left_anti")
-        return rows.drop(LOAD_COLUMN)
+        staying, outdated = self.scan([]), []
+        if retired is not None and not self.is_new() and (months := self.periods_of(retired)):
+            staying, outdated = self._without(retired.select(*self.layout.key), (), months)
+        self.rewrite(self._gathered(rows).unionByName(staying), outdated)
+
+    def _gathered(self, rows: DataFrame, period: Column | None = None) -> DataFrame:
+        return super()._gathered(rows.drop(PART_COLUMN), period).withColumn(PART_COLUMN, part_name())
 
 
 class VersionMerge:
     """A merge in which each key's greatest version wins, even if that moves it to another month.
 
     Creating it compares ``changes``, one row per key, with the table and changes nothing. So
-    what the merge will displace is known before it is gone. Only outlines are compared: the key,
-    version and time of a row, and the ``remembered`` columns. Whole rows are read just once, to
-    be stored.
+    what the merge will displace is known before it is gone. Of the whole table only the key is
+    read. The parts in which it matches also give their outlines: the key, version and time of a
+    row, and the ``remembered`` columns.
     """
 
     def __init__(
         self, table: MergedTable, changes: DataFrame, version: str, remembered: Sequence[str] = ()
     ):
-        self._table, self._rows, self._key = table, changes, list(table.layout.key)
+        self._table, self._rows, self._key = table, snapshot(changes), list(table.layout.key)
         self._outline = [*self._key, version, table.layout.time_column, *remembered]
-        self.offered = snapshot(changes.select(*self._outline))
-        stored = table.read_for(self.offered.select(*self._key)).select(*self._outline)
-        versions = self.offered.select(*self._key, F.col(version).alias("offered_version"))
-        rivals = stored.join(versions, self._key)
-        self._rivals = rivals if table.is_new() else snapshot(rivals)
+        self.offered = self._rows.select(*self._outline)
+        keys = self._rows.select(*self._key)
+        parts = table.partitions_of(table.read_for(keys))
+        versions = self._rows.select(*self._key, F.col(version).alias("offered_version"))
+        stored = table.scan(parts).select(*self._outline)
+        self._rivals = stored.join(versions, self._key)
+        if parts:
+            self._rivals = snapshot(prefilter(stored, keys).join(versions, self._key))
         self._stored_version = F.col(version)
         self._is_outdated = F.col(version) < F.col("offered_version")
 

@@ -1,26 +1,27 @@
-"""Parquet tables partitioned by month."""
+"""Plain Parquet tables, partitioned by period: by month, or by day where the layout says so."""
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from footfall.functions.times import month_of
-from footfall.periods import Span, is_on_days, month_column, month_key
+from footfall.functions.times import day_of, month_of
+from footfall.operators.joins import matching, not_matching, prefilter
+from footfall.periods import between, is_on_days, month_column, month_key, time_span
 from footfall.session import run_concurrently
 from footfall.storage.files import Folder, escape_glob
 
 LOAD_COLUMN = "load_id"
-SMALL_LOAD_BYTES = 128 * 1024**2
 
 # A rewrite is staged under _staging, which Spark's readers skip. Empty files record its progress.
 _STAGING = "_staging"
-_REPLACES, _READY, _APPLIED = "_replaces_", "_ready", "_applied"
+_REPLACES, _READY, _CLEARED = "_replaces_", "_ready", "_cleared"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -36,204 +37,260 @@ class Layout:
     schema: StructType
     time_column: str
     key: tuple[str, ...] = ()
+    daily: bool = False
 
     @property
-    def month_column(self) -> str:
-        return month_column(self.time_column)
+    def period_column(self) -> str:
+        return "stored_day" if self.daily else month_column(self.time_column)
+
+    def period(self, time: Column | None = None) -> Column:
+        return (day_of if self.daily else month_of)(self.time_column if time is None else time)
 
 
 class Table:
-    """A table that changes by having months replaced. It must have one writer at a time."""
+    """A table that changes by having partitions replaced. It must have one writer at a time.
+
+    A partition goes by its path in the table, such as ``month=202506``.
+    """
 
-    _inner_partitions: tuple[str, ...] = ()
+    inner_partitions: tuple[str, ...] = ()
 
     def __init__(self, folder: Folder, layout: Layout):
         self.spark = folder.spark
         self.folder = folder
         self.layout = layout
         self.columns = layout.schema.fieldNames()
-        self._partitions = [layout.month_column, *self._inner_partitions]
+        self._partition_columns = [layout.period_column, *self.inner_partitions]
 
-    def months(self) -> list[str]:
-        """The months that have a partition, also one that a stopped rewrite has yet to restore."""
+    def periods(self) -> list[str]:
+        """The periods that have a partition, also one that a stopped rewrite has yet to move."""
         stage = self._unfinished_stage()
-        return sorted({*self._months_in(self.folder), *(self._months_in(stage) if stage else ())})
-
-    def months_within(self, span: Span) -> list[str]:
-        """The stored months that a span of time touches."""
-        return [
-            month
-            for month in self.months()
-            if (span.start is None or month >= month_key(span.start))
-            and (span.end is None or month <= month_key(span.end))
-        ]
+        return sorted({*self._periods_in(self.folder), *(self._periods_in(stage) if stage else ())})
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self.months()
+        return not self.periods()
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months that ``rows`` belong to."""
-        found = rows.select(month_of(self.layout.time_column)).distinct().collect()
-        return sorted(month for (month,) in found)
+    def periods_of(self, rows: DataFrame, *times: Column) -> list[str]:
+        """The periods that ``rows`` belong to, or that other ``times`` of theirs lie in."""
+        periods = F.array(*map(self.layout.period, times or [None]))
+        return sorted(period for (period,) in rows.select(F.explode(periods)).distinct().collect())
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The table with its partition columns, or only the given months of it."""
-        stage = self._unfinished_stage()
-        replaced = stage.names_after(_REPLACES) if stage else []
+    def partition(self, period: str) -> str:
+        return f"{self.layout.period_column}={period}"
 
-        def scan(base: Folder, candidates: list[str]) -> DataFrame:
-            chosen = [month for month in candidates if months is None or month in months]
-            return self._scan(base, [self._partition(month) for month in chosen])
+    def partitions_of(self, stored: DataFrame) -> list[str]:
+        """The innermost partitions that rows were read from: at most one per file."""
+        found = stored.select(self._partition_path(self._partition_columns)).distinct()
+        return sorted(path for (path,) in found.collect())
 
-        live = scan(self.folder, [m for m in self._months_in(self.folder) if m not in replaced])
-        return live.unionByName(scan(stage, self._months_in(stage))) if stage else live
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The table with its partition columns, or only the given periods of it."""
+
+        def scan(base: Folder) -> DataFrame:
+            chosen = [name for name in self._periods_in(base) if periods is None or name in periods]
+            return self.scan([self.partition(name) for name in chosen], base)
+
+        stage = self._unfinished_stage()
+        if stage is None:
+            return scan(self.folder)
+        staged, live = scan(stage), scan(self.folder)
+        if not self._is_cleared(stage):
+            for columns in (self._partition_columns[:1], self._partition_columns):
+                live = live.where(~self._partition_path(columns).isin(self._replaced_by(stage)))
+        return live.union(staged)
 
     def contents(self) -> DataFrame:
         """The table without its partition columns."""
         return self.read().select(*self.columns)
 
+    def scan(self, partitions: Collection[str], base: Folder | None = None) -> DataFrame:
+        """The files of some partitions, found without listing the others."""
+        base = base or self.folder
+        added = [StructField(name, StringType()) for name in self._partition_columns]
+        schema = StructType(self.layout.schema.fields + added)
+        if not partitions:
+            return empty_frame(self.spark, schema)
+        paths = [escape_glob(f"{base.uri}/{partition}") for partition in partitions]
+        return self.spark.read.schema(schema).option("basePath", base.uri).parquet(*paths)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._rewrite(self._arrange(rows), self.months())
+        self.rewrite(self._gathered(rows), [self.partition(period) for period in self.periods()])
 
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make ``rows`` the whole content of ``months``. A row of another month is an error."""
-        if not months:
-            self._finish_rewrite()
+    def replace_periods(self, rows: DataFrame, periods: Collection[str]) -> None:
+        """Make ``rows`` the whole content of ``periods``. A row of another period is an error."""
+        if not periods:
+            self.finish_rewrite()
             return
-        month = month_of(self.layout.time_column)
-        stray = F.raise_error("a row lies in a month that is not being replaced")
-        arranged = self._arrange(rows, F.when(month.isin(list(months)), month).otherwise(stray))
-        self._rewrite(arranged, [stored for stored in self.months() if stored in months])
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows``, which must all lie in ``days``, the whole content of these days."""
+        period = self.layout.period()
+        stray = F.raise_error("a row lies in a period that is not being replaced")
+        checked = F.when(period.isin(list(periods)), period).otherwise(stray)
+        outdated = [self.partition(stored) for stored in self.periods() if stored in periods]
+        self.rewrite(self._gathered(rows, checked), outdated)
+
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[date], only: Column | None = None
+    ) -> None:
+        """Put ``rows``, which must lie in ``days``, in place of all or ``only`` some rows there."""
+        self.finish_rewrite()
         days = list(days)
         months = {month_key(day) for day in days}
         content = rows.select(*self.columns)
-        if months.intersection(self.months()):
-            others = self.read(months).where(~is_on_days(self.layout.time_column, days))
-            content = others.select(*self.columns).union(content)
-        self.replace_months(content, months)
+        if months.intersection(self.periods()):
+            replaced = is_on_days(self.layout.time_column, days) & (True if only is None else only)
+            content = self.read(months).where(~replaced).select(*self.columns).union(content)
+        self.replace_periods(content, months)
 
-    def _rewrite(self, arranged: DataFrame, outdated: list[str]) -> None:
-        """Store rows, which may be read from this table, in place of the ``outdated`` months.
+    def remove(self, keys: DataFrame, on: Sequence[Column | str] = ()) -> None:
+        """Remove the rows that match ``keys``, by rewriting only the partitions that hold any.
 
-        The rows are staged first and then copied over the months. If the copy is stopped,
-        readers take those months from the stage, and the next writer finishes the copy.
+        ``on`` is what the columns of ``keys`` stand for in the table, by default their namesakes.
         """
-        self._finish_rewrite()
-        if not outdated:
-            self._write(arranged, self.folder)
-            return
+        staying, outdated = self._without(keys, on)
+        if outdated:
+            self.rewrite(staying, outdated)
+
+    def rewrite(
+        self, placed: DataFrame, outdated: Collection[str], order: Sequence[Column] = ()
+    ) -> None:
+        """Add rows with their partition columns, in place of the ``outdated`` partitions.
+
+        They are written once, to a stage, and their files then move into the emptied partitions.
+        If that is stopped, readers take what is missing from the stage, and the next writer
+        finishes the move. The rows may be read from this table, after ``finish_rewrite``.
+        """
+        self.finish_rewrite()
         with (self.folder / _STAGING).work_folder(uuid.uuid4().hex) as stage:
-            self._write(arranged, stage)
-            for month in {*outdated, *self._months_in(stage)}:
-                stage.mark(_REPLACES + month)
+            self._write(placed, stage, "append", order)
+            for partition in outdated:
+                stage.mark(_REPLACES + quote(partition, safe="="))
             stage.mark(_READY)
             self._apply(stage)
 
-    def _partition(self, month: str) -> str:
-        return f"{self.layout.month_column}={month}"
+    def finish_rewrite(self) -> None:
+        if stage := self._unfinished_stage():
+            self._apply(stage)
+
+    def _without(
+        self, keys: DataFrame, on: Sequence[Column | str], periods: Collection[str] | None = None
+    ) -> tuple[DataFrame, list[str]]:
+        """The partitions that hold rows which match ``keys``, and before them their other rows."""
+        self.finish_rewrite()
+        outdated = self.partitions_of(matching(self.read(periods), keys, on))
+        staying = not_matching(self.scan(outdated), keys, on)
+        return staying.hint("rebalance", *self._partition_columns), outdated
 
-    def _months_in(self, base: Folder) -> list[str]:
-        return base.names_after(self._partition(""))
+    def _periods_in(self, base: Folder) -> list[str]:
+        return base.names_after(self.partition(""))
 
-    def _scan(self, base: Folder, partitions: list[str]) -> DataFrame:
-        added = [StructField(name, StringType()) for name in self._partitions]
-        schema = StructType(self.layout.schema.fields + added)
-        if not partitions:
-            return empty_frame(self.spark, schema)
-        paths = [escape_glob(f"{base.uri}/{partition}") for partition in partitions]
-        return self.spark.read.schema(schema).option("basePath", base.uri).parquet(*paths)
+    @staticmethod
+    def _partition_path(columns: Sequence[str]) -> Column:
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in columns))
 
-    def _arrange(self, rows: DataFrame, month: Column | None = None) -> DataFrame:
-        """The declared columns with their declared types, then the partition columns."""
+    def _placed(self, rows: DataFrame, period: Column | None = None) -> DataFrame:
+        """The declared columns with their declared types, and the partition columns."""
         typed = [f"cast({f.name} as {f.dataType.simpleString()})" for f in self.layout.schema]
-        month = month_of(self.layout.time_column) if month is None else month
-        declared = rows.selectExpr(*typed, *self._inner_partitions)
-        return declared.withColumn(self.layout.month_column, month)
+        declared = rows.selectExpr(*typed, *set(self.inner_partitions).intersection(rows.columns))
+        period = self.layout.period() if period is None else period
+        return declared.withColumn(self.layout.period_column, period)
+
+    def _gathered(self, rows: DataFrame, period: Column | None = None) -> DataFrame:
+        """Placed rows, in tasks of even size with few partitions each, so that files are few."""
+        placed = self._placed(rows, period)
+        return placed.hint("rebalance", *placed.columns[len(self.columns) :])
+
+    def _write(self, placed: DataFrame, base: Folder, mode: str, order: Sequence[Column]) -> None:
+        """Files are sorted by time, so that scans skip by it."""
+        columns = self._partition_columns
+        ordered = placed.sortWithinPartitions(*columns, self.layout.time_column, *order)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(base.uri, mode, partitionBy=columns)
 
-    def _write(self, arranged: DataFrame, base: Folder) -> None:
-        """Replace the partitions that get rows. Files are sorted by time, so scans skip by it.
+    def _replaced_by(self, stage: Folder) -> list[str]:
+        return [unquote(name) for name in stage.names_after(_REPLACES)]
 
-        Each task writes its own rows. Gathering them by month would take one more shuffle.
-        """
-        ordered = arranged.sortWithinPartitions(*self._partitions, self.layout.time_column)
-        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(base.uri, "overwrite", partitionBy=self._partitions)
+    def _is_cleared(self, stage: Folder) -> bool:
+        return (self.folder / _CLEARED / stage.name).exists()
+
+    def _staged_files(self, stage: Folder) -> list[str]:
+        return stage.matching("*=*/" * len(self._partition_columns) + "*.parquet")
 
     def _unfinished_stage(self) -> Folder | None:
-        staging, applied = self.folder / _STAGING, self.folder / _APPLIED
-        for name in staging.names():
-            if (staging / name / _READY).exists() and not (applied / name).exists():
-                return staging / name
+        staging = self.folder / _STAGING
+        for stage in (staging / name for name in staging.names()):
+            if (stage / _READY).exists():
+                if not self._is_cleared(stage) or self._staged_files(stage):
+                    return stage
         return None
 
-    def _finish_rewrite(self) -> None:
-        if stage := self._unfinished_stage():
-            self._apply(stage)
+    def _clear(self, partitions: Iterable[str]) -> None:
+        """Overwrite partitions with no rows. Being partitioned, such a write makes no file."""
+        nothing = empty_frame(self.spark, self.layout.schema)
 
-    def _apply(self, stage: Folder) -> None:
-        staged = self._months_in(stage)
+        def overwrite(partition: str) -> None:
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet((self.folder / partition).uri, "overwrite", self.layout.time_column)
 
-        def copy(month: str) -> None:
-            partition = self._partition(month)
-            rows = self._scan(stage, [partition] if month in staged else [])
-            writer = rows.drop(self.layout.month_column).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").parquet(
-                (self.folder / partition).uri, partitionBy=list(self._inner_partitions)
-            )
+        run_concurrently(self.spark, [partial(overwrite, partition) for partition in partitions])
 
-        months = stage.names_after(_REPLACES)
-        run_concurrently(self.spark, [partial(copy, month) for month in months])
-        # This mark lies outside the stage, so that a half-removed stage is never applied again.
-        (self.folder / _APPLIED).mark(stage.name)
+    def _apply(self, stage: Folder) -> None:
+        if not self._is_cleared(stage):
+            self._clear(self._replaced_by(stage))
+            # This mark lies outside the stage, so that a half-removed stage clears nothing again.
+            (self.folder / _CLEARED).mark(stage.name)
+        for path in self._staged_files(stage):
+            stage.move(path, self.folder)
 
 
 class Log(Table):
     """A table that grows load by load. Loads may run side by side, but not beside a rewrite.
 
-    Its months are split by the load that wrote the rows, so that a repeated load replaces its
+    Its periods are split by the load that wrote the rows, so that a repeated load replaces its
     own rows and no others.
     """
 
-    _inner_partitions = (LOAD_COLUMN,)
+    inner_partitions = (LOAD_COLUMN,)
 
     def read_load(self, *load_ids: str) -> DataFrame:
         """The rows of the named loads, found without listing the files of the others."""
-        return self._scan(self.folder, self._load_partitions(*load_ids))
+        return self.scan(self._load_partitions(*load_ids))
 
-    def read_others(self, load_id: str, months: Collection[str] | None = None) -> DataFrame:
+    def read_others(self, load_id: str, periods: Collection[str] | None = None) -> DataFrame:
         """What a load finds stored: all rows but those that a stopped try of it has left."""
-        return self.read(months).where(F.col(LOAD_COLUMN) != load_id)
-
-    def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows`` in place of any earlier try of the same load."""
-        self.clear_load(load_id)
-        self._write(self._arrange(rows.withColumn(LOAD_COLUMN, F.lit(load_id))), self.folder)
+        return self.read(periods).where(F.col(LOAD_COLUMN) != load_id)
 
-    def clear_load(self, load_id: str) -> None:
-        """Empty the partitions that an earlier try of a load has written."""
-        self._finish_rewrite()
-        for partition in self._load_partitions(load_id):
-            nothing = empty_frame(self.spark, self.layout.schema)
-            nothing.write.mode("overwrite").parquet((self.folder / partition).uri)
+    def unseen(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """The rows whose key no other load has stored.
 
-    def fragmented_months(self, loads: int) -> list[str]:
-        """The months with more than so many ``loads``, if these are small on average.
-
-        Large loads are worth their own files, and a month of them would be costly to rewrite.
+        A copy has the time of its original, so only the rows' own periods and times are read.
         """
-
-        def is_fragmented(month: str) -> bool:
-            folder = self.folder / self._partition(month)
-            entries = folder.entry_count()
-            return entries > loads and folder.size() < entries * SMALL_LOAD_BYTES
-
-        return list(filter(is_fragmented, self._months_in(self.folder)))
+        time, key = self.layout.time_column, list(self.layout.key)
+        self.finish_rewrite()
+        if self.is_new() or not (span := time_span(rows, time)):
+            return rows
+        stored = between(self.read_others(load_id, self.periods_of(rows)), time, *span)
+        return rows.join(prefilter(stored, rows.select(*key)), key, "left_anti")
+
+    def write_load(
+        self,
+        rows: DataFrame,
+        load_id: str,
+        gather: bool = True,
+        numbered: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Add ``rows`` in place of any earlier try of the same load.
+
+        Rows that were just read from a load of the same layout need not be gathered again.
+        ``numbered`` columns are computed in the tasks that write, which are retried whole.
+        """
+        self.finish_rewrite()
+        self._clear(self._load_partitions(load_id))
+        blanks = dict.fromkeys(numbered or (), F.lit(None))
+        rows = rows.withColumns({LOAD_COLUMN: F.lit(load_id), **blanks})
+        placed = self._gathered(rows) if gather else self._placed(rows)
+        self._write(placed.withColumns(dict(numbered or {})), self.folder, "overwrite", ())
 
     def _load_partitions(self, *load_ids: str) -> list[str]:
-        patterns = [f"{self._partition('*')}/{LOAD_COLUMN}={load_id}" for load_id in load_ids]
+        patterns = [f"{self.partition('*')}/{LOAD_COLUMN}={load_id}" for load_id in load_ids]
         return [partition for pattern in patterns for partition in self.folder.matching(pattern)]

@@ -19,12 +19,13 @@ LOGS = {
     "raw_events": Layout(schemas.RAW_EVENTS, "event_time"),
     "valid_events": Layout(schemas.VALID_EVENTS, "event_time"),
     "invalid_events": Layout(schemas.INVALID_EVENTS, "received_time"),
-    "intake_verdicts": Layout(schemas.INTAKE_VERDICTS, "received_time"),
+    "intake_verdicts": Layout(schemas.INTAKE_VERDICTS, "received_time", ("request_id",)),
     "ingested_objects": Layout(schemas.INGESTED_OBJECTS, "ingested_at"),
     "rejected_objects": Layout(schemas.REJECTED_OBJECTS, "rejected_at"),
-    "unique_messages": Layout(schemas.KAFKA_MESSAGES, "broker_time"),
-    "visit_pieces": Layout(schemas.VISIT_PIECES, "visit_start"),
-    "session_actions": Layout(schemas.SESSION_ACTIONS, "event_time"),
+    "offset_commits": Layout(schemas.OFFSET_COMMITS, "commit_time"),
+    "unique_messages": Layout(schemas.KAFKA_MESSAGES, "broker_time", MESSAGE_KEY, daily=True),
+    "visit_pieces": Layout(schemas.VISIT_PIECES, "visit_start", daily=True),
+    "session_actions": Layout(schemas.SESSION_ACTIONS, "event_time", daily=True),
 }
 
 # Tables that grow with the traffic and change every few minutes.
@@ -33,7 +34,7 @@ MERGED = {
     "session_metrics_5m": Layout(schemas.SESSION_METRICS, "window_start", WINDOW_KEY),
     "session_counters_5m": Layout(schemas.SESSION_COUNTERS, "window_start", WINDOW_KEY),
     "live_session_metrics_5m": Layout(schemas.LIVE_SESSION_METRICS, "window_start", WINDOW_KEY),
-    "visits": Layout(schemas.VISITS, "visit_start", ("user_id", "visit_start")),
+    "visits": Layout(schemas.VISITS, "visit_end", ("user_id", "visit_start")),
     "purchase_clicks": Layout(schemas.PURCHASE_CLICKS, "purchase_time", MESSAGE_KEY),
 }
 
@@ -48,6 +49,7 @@ REPLACED = {
     "live_kpi_daily": Layout(schemas.LIVE_KPI_DAILY, "day", ("day",)),
     "live_active_users": Layout(schemas.LIVE_ACTIVE_USERS, "window_end", ("window_end",)),
     "invalid_alerts": Layout(schemas.INVALID_ALERTS, "hour_start", ("topic", "hour_start")),
+    "monitoring_points": Layout(schemas.MONITORING_POINTS, "window_start"),
 }
 
 TABLE_NAMES = (*LOGS, *MERGED, *REPLACED)

@@ -34,16 +34,22 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), clock=lambda: NOW)
 
 
+def _dump(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dump {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A dump of about ten thousand events."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _dump("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """A dump that is large enough to judge the models by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _dump("sf0.1")
 
 
 @pytest.fixture(scope="session")

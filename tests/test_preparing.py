@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs import prepare as jobs
+from footfall.jobs.compaction import compact_table
 from footfall.operators import joins
 from footfall.plans import prepare
 from footfall.queries import inputs
 from footfall.session import materialize
 from footfall.storage.bookkeeping import JobState
+from footfall.storage.files import Folder
 from footfall.storage.merge import MergedTable
-from footfall.storage.table import Log
+from footfall.storage.table import Table
 from tests.support import (
     NOW,
     assert_same_rows,
@@ -50,9 +52,9 @@ def test_runs_that_stop_at_any_step_still_end_in_the_same_tables(warehouse, vali
     with stopping(MergedTable, "change", is_table("prepared_events")):
         run("2025-05-31 06:00")
     run("2025-06-02")
-    with stopping(Log, "write_load", is_table("session_metrics_5m/_retired")):
+    with stopping(Table, "_apply", is_table("session_metrics_5m")):
         run("2025-06-10")
-    with stopping(Log, "write_load", is_table("prepared_events")):
+    with stopping(Folder, "move", lambda *places: places[-1].name == "prepared_events"):
         run("2025-06-24")
     with stopping(JobState, "set"):
         run("2025-06-30 11:40")
@@ -61,7 +63,7 @@ def test_runs_that_stop_at_any_step_still_end_in_the_same_tables(warehouse, vali
     jobs.prepare_increment(warehouse, AFTER_ALL, valid=valid)
     assert jobs.prepare_increment(warehouse, AFTER_ALL, valid=valid).isEmpty()
     assert_tables_are_complete(warehouse, valid)
-    warehouse["prepared_events"].compact()
+    compact_table(warehouse, "prepared_events")
     assert_tables_are_complete(warehouse, valid)
 
 

@@ -1,20 +1,22 @@
 """Tables keep their rows through repeated writes and through stops in the middle of one."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
 
 from footfall import schemas, session
 from footfall.periods import EPOCH, Days
-from footfall.storage import merge
 from footfall.storage.bookkeeping import LoadLog
-from footfall.storage.files import Folder
+from footfall.storage.compaction import compact
+from footfall.storage.files import Folder, escape_glob
 from footfall.storage.merge import MergedTable, VersionMerge
 from footfall.storage.table import Layout, Log, Table
-from tests.support import NOW, assert_same_rows, at, data_files, frame, stopping
+from tests.support import NOW, assert_same_rows, at, data_files, frame, shuffled_rows, stopping
 
 SCHEMA = StructType().add("name", "string").add("day", "date").add("version", "long")
 LAYOUT = Layout(SCHEMA, "day", ("name",))
@@ -55,7 +57,7 @@ def test_a_row_outside_the_replaced_months_is_refused(folder, rows):
     table = Table(folder, LAYOUT)
     table.replace_all(rows(("a", MAY, 1), ("b", JUNE, 1)))
     with pytest.raises(Exception, match="not being replaced"):
-        table.replace_months(rows(("c", MAY, 2)), ["202506"])
+        table.replace_periods(rows(("c", MAY, 2)), ["202506"])
     assert_same_rows(table.contents(), [("a", MAY, 1), ("b", JUNE, 1)])
 
 
@@ -84,43 +86,76 @@ def test_a_repeated_load_replaces_all_of_its_own_rows_and_no_others(folder, rows
     assert_same_rows(log.read_others("second").select("name"), [("a",)])
 
 
-def test_the_greatest_version_wins_and_leaves_its_old_month(folder, path, rows):
+def plain_rows(spark, path: Path):
+    """The table as a reader sees it that knows nothing but Parquet."""
+    return spark.read.parquet(escape_glob(str(path))).select(*SCHEMA.names)
+
+
+def test_the_greatest_version_wins_and_leaves_its_old_month(spark, folder, path, rows):
     table = MergedTable(folder, LAYOUT)
     table.replace_all(rows(("moved", MAY, 1), ("stays", MAY, 5), ("apart", APRIL, 1)))
-    stored = data_files(path)
+    april = data_files(path / "month=202504")
     changes = rows(("moved", JUNE, 2), ("stays", JUNE, 4), ("new", JUNE, 1))
     expected = [("moved", JUNE, 2), ("stays", MAY, 5), ("apart", APRIL, 1), ("new", JUNE, 1)]
 
     VersionMerge(table, changes, "version").apply()
     merged = data_files(path)
-    assert_same_rows(table.contents(), expected)
+    assert_same_rows(plain_rows(spark, path), expected)
     assert_same_rows(table.read(["202505"]).select("name"), [("stays",)])
-    assert stored < merged
+    assert data_files(path / "month=202504") == april
 
     VersionMerge(table, changes, "version").apply()
     assert_same_rows(table.contents(), expected)
     assert data_files(path) == merged
 
 
-def test_a_change_that_is_not_complete_is_never_seen(folder, rows):
+def test_a_small_change_rewrites_one_part_and_shuffles_no_other(spark, folder, path, rows):
+    table = MergedTable(folder, LAYOUT)
+    for part in "abcdef":
+        table.change(rows(*((f"{part}{number}", MAY, 1) for number in range(500))))
+    stored, changes = data_files(path), rows(("c7", MAY, 2))
+    assert shuffled_rows(spark, lambda: VersionMerge(table, changes, "version").apply()) < 550
+    assert len(stored - data_files(path)) == 1
+    assert_same_rows(plain_rows(spark, path).groupBy("version").count(), [(1, 2_999), (2, 1)])
+
+
+@pytest.mark.parametrize(
+    "owner, step, when, is_done",
+    [
+        (Folder, "mark", lambda _, name: name == "_ready", False),
+        (Table, "_clear", lambda *_: True, True),
+        (Folder, "mark", lambda folder, _: folder.name == "_cleared", True),
+        (Folder, "move", lambda _, path, __: "202505" in path, True),
+        (Folder, "move", lambda _, path, __: "202506" in path, True),
+    ],
+)
+def test_a_stopped_change_is_seen_whole_or_not_at_all(
+    spark, folder, path, rows, owner, step, when, is_done
+):
     table = MergedTable(folder, LAYOUT)
-    table.change(rows(("a", MAY, 1)))
-    with stopping(LoadLog, "complete"):
+    table.change(rows(("a", MAY, 1), ("beside", MAY, 1)))
+    with stopping(owner, step, when):
         table.change(rows(("a", JUNE, 2)), retired=rows(("a", MAY, 1)))
-    assert_same_rows(table.contents(), [("a", MAY, 1)])
+    expected = [("a", JUNE, 2) if is_done else ("a", MAY, 1), ("beside", MAY, 1)]
+    assert_same_rows(table.contents(), expected)
     table.change(rows(("b", APRIL, 1)))
-    assert_same_rows(table.contents(), [("a", MAY, 1), ("b", APRIL, 1)])
+    assert_same_rows(plain_rows(spark, path), [*expected, ("b", APRIL, 1)])
+
+
+def test_a_load_from_many_tasks_makes_one_file_per_month(folder, path, rows):
+    scattered = rows(*((str(n), (MAY, JUNE)[n % 2], n) for n in range(400))).repartition(40)
+    Log(folder, LAYOUT).write_load(scattered, "load")
+    assert len(data_files(path)) == 2
 
 
-def test_a_crowded_month_is_compacted_to_its_current_rows(folder, rows, monkeypatch):
-    monkeypatch.setattr(merge, "MAX_CHANGES_PER_MONTH", 2)
+def test_compaction_keeps_the_current_rows_of_a_merged_table(spark, folder, path, rows):
     table = MergedTable(folder, LAYOUT)
     table.change(rows(("a", MAY, 1), ("b", MAY, 1)))
     for version in (2, 3):
         table.change(rows(("a", MAY, version)), retired=rows(("a", MAY, version - 1)))
-    expected = [("a", MAY, 3), ("b", MAY, 1)]
-    assert_same_rows(table.contents(), expected)
-    assert_same_rows(Log(folder, LAYOUT).contents(), expected)
+    compact(table)
+    assert_same_rows(plain_rows(spark, path), [("a", MAY, 3), ("b", MAY, 1)])
+    assert len(data_files(path)) == 1
 
 
 def test_a_load_keeps_its_id_until_it_is_complete(folder):
@@ -129,7 +164,7 @@ def test_a_load_keeps_its_id_until_it_is_complete(folder):
         assert loads.next_id("csv") == loads.next_id("csv") == f"csv-{number:08d}"
         loads.complete(loads.next_id("csv"))
     assert (loads.completed("csv"), loads.completed("http")) == (6, 0)
-    assert [loads.reserve_block() for _ in range(3)] == [1, 2, 3]
+    assert [loads.reserve_block(count) for count in (1, 1, 3, 1)] == [1, 2, 3, 6]
 
 
 def test_the_earliest_of_several_watermarks_counts(spark, warehouse):
@@ -149,6 +184,15 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_job_leaves_no_intermediate_results_behind(spark):
+    with pytest.raises(ZeroDivisionError), session.releasing_scratch():
+        cuts = [partial(cut, spark.range(3)) for cut in (session.snapshot, session.materialize)]
+        files = [urlparse(df.inputFiles()[0]).path for df in session.run_concurrently(spark, cuts)]
+        assert all(Path(file).exists() for file in files)
+        raise ZeroDivisionError
+    assert not any(Path(file).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
