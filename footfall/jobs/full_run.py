@@ -1,7 +1,7 @@
 """The whole chain in one run: inlets, validation, deduplication and marts."""
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
@@ -13,20 +13,22 @@ from footfall.jobs.marts import fill_marts
 from footfall.jobs.objects import load_new_objects
 from footfall.jobs.prepare import prepare_increment
 from footfall.plans.marts import MARTS
-from footfall.session import run_concurrently
+from footfall.session import releasing_scratch, run_concurrently
+from footfall.sources.bucket import Bucket
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.landing import land_messages
 
 
 @dataclass(frozen=True)
 class Inlets:
-    """What there is to load: posted requests, a stream of messages, and each bucket's folder."""
+    """What there is to load: posted requests, a stream of messages, and buckets."""
 
     requests: DataFrame | None = None
     messages: DataFrame | None = None
-    buckets: Mapping[str, str] = field(default_factory=dict)
+    buckets: Sequence[Bucket] = ()
 
 
+@releasing_scratch()
 def run_all(
     warehouse: Warehouse, inlets: Inlets, run_id: str, marts: Iterable[str] = tuple(MARTS)
 ) -> None:
@@ -41,8 +43,8 @@ def run_all(
         land_messages(warehouse, inlets.messages, checkpoint).awaitTermination()
 
     def load_buckets() -> None:
-        for bucket, location in inlets.buckets.items():
-            load_new_objects(warehouse, location, bucket, run_id)
+        for bucket in inlets.buckets:
+            load_new_objects(warehouse, bucket, run_id)
 
     loads = [load_buckets]
     if inlets.requests is not None:

@@ -3,19 +3,22 @@
 import logging
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.jobs.landing import land
-from footfall.session import materialize, run_concurrently
+from footfall.operators.sequences import with_position
+from footfall.session import releasing_scratch, run_concurrently, snapshot
 from footfall.sources import bucket as inlet
-from footfall.storage.files import Folder
+from footfall.storage.table import LOAD_COLUMN
 from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A longer backlog becomes several loads, so that a stop loses little work.
+OBJECTS_PER_LOAD = 1_000_000
+
 
 @dataclass(frozen=True)
 class ObjectReport:
@@ -34,48 +37,85 @@ class ObjectReport:
 def land_objects(
     warehouse: Warehouse, objects: DataFrame, load_id: str, run_id: str
 ) -> tuple[DataFrame, ObjectReport]:
-    """Land the sound objects, and list the malformed ones in ``rejected_objects``.
+    """Land the sound objects, and list all others with their problem in ``rejected_objects``.
 
-    Returns the key, bucket and etag of the objects that were landed, and a report.
+    Each is read and split once. Returns the key, bucket and etag of those landed, and a report.
     """
-    checked, now = inlet.check_objects(objects), warehouse.clock()
+    checked, now = snapshot(inlet.check_objects(objects)), warehouse.clock()
     events = inlet.record_events(inlet.object_records(checked), now, run_id)
     malformed = F.col("problem").isNotNull()
-
-    def note_outcomes() -> DataFrame:
-        # One short row per object: gathered, they make one small file instead of one per task.
-        verdicts = checked.select("object_key", "bucket_name", "etag", "problem")
-        noted = materialize(verdicts.hint("rebalance"))
-        rejected = noted.where(malformed).withColumn("rejected_at", F.lit(now))
-        warehouse["rejected_objects"].write_load(rejected, load_id)
-        return noted
-
-    steps = [partial(land, warehouse, events, load_id), note_outcomes]
-    rows, outcomes = run_concurrently(warehouse.spark, steps)
-    counts = outcomes.agg(F.count_if(~malformed), F.count_if(malformed)).first()
+    rejected = checked.where(malformed).withColumn("rejected_at", F.lit(now))
+    steps = [
+        partial(land, warehouse, events, load_id),
+        partial(warehouse["rejected_objects"].write_load, rejected, load_id),
+        checked.agg(F.count_if(~malformed), F.count_if(malformed)).first,
+    ]
+    rows, _, counts = run_concurrently(warehouse.spark, steps)
     report = ObjectReport(*counts, rows.valid + rows.invalid)
     level = logging.WARNING if report.malformed_objects else logging.INFO
     log.log(level, "load %s: %s", load_id, report)
-    return outcomes.where(~malformed).drop("problem"), report
+    return checked.where(~malformed).select("object_key", "bucket_name", "etag"), report
+
+
+def _in_loads(new: DataFrame, count: int) -> list[DataFrame]:
+    if count <= OBJECTS_PER_LOAD:
+        return [new] if count else []
+    numbered = snapshot(with_position(new, ["bucket_name"], ["object_key"]))
+    return [
+        numbered.where(F.col("position").between(first, first + OBJECTS_PER_LOAD - 1))
+        for first in range(1, count + 1, OBJECTS_PER_LOAD)
+    ]
 
 
-def load_new_objects(warehouse: Warehouse, location: str, bucket: str, run_id: str) -> ObjectReport:
-    """Load the objects under ``location`` that the manifest lacks, and record them in it.
+@releasing_scratch()
+def load_new_objects(warehouse: Warehouse, bucket: inlet.Bucket, run_id: str) -> ObjectReport:
+    """Load the bucket's objects that the manifest lacks, and record them in it.
 
-    Malformed objects stay unrecorded, so they are tried again once they have been mended.
+    Empty, malformed and unreadable objects stay unrecorded, so they are tried again next time.
     """
-    folder, manifest = Folder(warehouse.spark, location), warehouse["ingested_objects"]
+    manifest = warehouse["ingested_objects"]
     recorded = manifest.read_others(warehouse.loads.next_id("csv"))
-    new = inlet.new_objects(inlet.list_objects(folder, bucket), recorded)
-    keys = materialize(new.select("object_key").orderBy("object_key")).toLocalIterator()
-
-    total = ObjectReport()
-    for page in batched((key for (key,) in keys), inlet.OBJECTS_PER_LOAD):
-        load_id = warehouse.loads.next_id("csv")
-        objects = inlet.read_objects(folder, bucket, page)
-        landed, report = land_objects(warehouse, objects, load_id, run_id)
-        entry = {"source": F.lit("csv"), "ingested_at": F.lit(warehouse.clock())}
-        manifest.write_load(landed.withColumns(entry), load_id)
-        warehouse.loads.complete(load_id)
-        total += report
+    new = snapshot(inlet.new_objects(inlet.list_objects(warehouse.spark, bucket), recorded))
+    count, total = new.count(), ObjectReport()
+    for listed in _in_loads(new, count):
+        with releasing_scratch():
+            load_id = warehouse.loads.next_id("csv")
+            objects = inlet.read_objects(listed, bucket, min(count, OBJECTS_PER_LOAD))
+            landed, report = land_objects(warehouse, objects, load_id, run_id)
+            entry = {"source": F.lit("csv"), "ingested_at": F.lit(warehouse.clock())}
+            manifest.write_load(landed.withColumns(entry), load_id)
+            warehouse.loads.complete(load_id)
+            total += report
     return total
+
+
+def load_and_account(warehouse: Warehouse, bucket: inlet.Bucket, run_id: str) -> DataFrame:
+    """Load the new objects, and say of each listed one what the stored tables now show of it."""
+    first_load = warehouse.loads.next_id("csv")
+    load_new_objects(warehouse, bucket, run_id)
+    in_run = F.col(LOAD_COLUMN).between(first_load, warehouse.loads.last_id("csv"))
+    recorded, rejected, raw = (
+        warehouse[name].read().where(in_run)
+        for name in ("ingested_objects", "rejected_objects", "raw_events")
+    )
+    landed = raw.groupBy(F.col("source_object").alias("object_key")).count()
+    identity, problem = ["bucket_name", "object_key"], F.col("problem")
+    outcome = (
+        F.when(F.col("etag").isNotNull(), "loaded")
+        .when(problem == inlet.EMPTY, "empty")
+        .when(problem.isNotNull(), "malformed")
+        .otherwise("skipped")
+    )
+    return (
+        inlet.list_objects(warehouse.spark, bucket)
+        .select(*identity)
+        .join(recorded.select(*identity, "etag"), identity, "left")
+        .join(rejected.select(*identity, problem), identity, "left")
+        .join(landed, "object_key", "left")
+        .select(
+            "object_key",
+            outcome.alias("outcome"),
+            F.coalesce("count", F.lit(0)).alias("rows_landed"),
+            F.col("etag").alias("recorded_etag"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import event_day
 from footfall.jobs import full_run
 from footfall.jobs.intake import landed_events, load_requests
-from footfall.jobs.objects import load_new_objects
+from footfall.jobs.objects import load_and_account, load_new_objects
 from footfall.operators.reshape import spread
 from footfall.periods import within
 from footfall.queries import inputs, stored
@@ -91,19 +91,24 @@ def csv_raw_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_object_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the objects that the manifest lacks and record them; returns the landed rows."""
     warehouse = _warehouse_with_manifest(spark, data_dir)
-    for name, location in inputs.bucket_folders(spark, data_dir).items():
-        load_new_objects(warehouse, location, name, RUN_ID)
+    load_new_objects(warehouse, inputs.bucket(spark, data_dir), RUN_ID)
     landed = warehouse["raw_events"].read()
     return landed.select("source_object", "source_row_number", "event_id", *_EVENT_COLUMNS)
 
 
+def csv_bucket_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all CSV objects, whatever their prefix; returns what became of each."""
+    warehouse = _warehouse_with_manifest(spark, data_dir)
+    return load_and_account(warehouse, inputs.bucket(spark, data_dir, prefix=""), RUN_ID)
+
+
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all three inlets through to the KPI mart; returns it with the events of each inlet."""
     warehouse = _warehouse_with_manifest(spark, data_dir)
     inlets = full_run.Inlets(
         requests=inputs.requests(spark, data_dir),
         messages=inputs.message_stream(spark, data_dir),
-        buckets=inputs.bucket_folders(spark, data_dir),
+        buckets=[inputs.bucket(spark, data_dir)],
     )
     full_run.run_all(warehouse, inlets, RUN_ID, marts=["kpi_daily"])
 

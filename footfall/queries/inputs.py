@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.plans import marts, prepare, routing
 from footfall.session import configure, scratch_folder
-from footfall.sources.bucket import is_eligible, restore_objects
+from footfall.sources.bucket import KEY_PREFIX, Bucket, restore_objects
 from footfall.sources.intake import read_requests
 from footfall.sources.topic import read_message_files
 from footfall.storage.files import read_parquet
@@ -24,6 +24,9 @@ LAST_MERGE = datetime(2025, 6, 16, tzinfo=UTC)
 # Models learn from the events before this day, and are judged on those from it on.
 TRAINING_END = date(2025, 6, 9)
 
+# The topic of events, and the consumer group that lands it.
+TOPIC, CONSUMER_GROUP = "shop-events-raw", "raw_ingest"
+
 SCHEMAS = {
     "raw_events": schemas.RAW_EVENTS,
     "intake_requests": schemas.INTAKE_REQUESTS,
@@ -34,6 +37,8 @@ SCHEMAS = {
     "offset_commits": schemas.OFFSET_COMMITS,
     "request_log": schemas.REQUEST_LOG,
     "counter_scrapes": schemas.COUNTER_SCRAPES,
+    "audit_events": schemas.AUDIT_EVENTS,
+    "session_reviews": schemas.SESSION_REVIEWS,
 }
 
 
@@ -75,18 +80,9 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_message_files(configure(spark), f"{data_dir}/kafka_messages.parquet")
 
 
-def bucket_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Put the dump's objects back into one folder per bucket.
-
-    Those that no inlet would read are left out, since their keys need not be valid file names.
-    """
-    objects = table(spark, data_dir, "csv_objects").where(is_eligible(F.col("object_key")))
-    folder = scratch_folder(spark)
-    names = sorted(name for (name,) in objects.select("bucket_name").distinct().collect())
-    folders = {name: folder / f"bucket-{number}" for number, name in enumerate(names)}
-    for name, target in folders.items():
-        restore_objects(objects.where(F.col("bucket_name") == name), target)
-    return {name: target.uri for name, target in folders.items()}
+def bucket(spark: SparkSession, data_dir: str, prefix: str = KEY_PREFIX) -> Bucket:
+    """The dump's objects under a prefix, put back into a folder of files."""
+    return restore_objects(table(spark, data_dir, "csv_objects"), scratch_folder(spark), prefix)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

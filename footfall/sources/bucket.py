@@ -8,10 +8,10 @@ Spark's CSV reader cannot stand in here: it applies one column order to all file
 their headers say, and it rewrites line breaks inside quoted fields.
 """
 
-from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
@@ -19,84 +19,121 @@ from footfall.functions.measures import row_count
 from footfall.functions.text import if_empty, is_uuid, name_based_uuid, or_empty
 from footfall.functions.times import parse_client_time
 from footfall.operators.reshape import explode_positions
+from footfall.sources import object_store
 from footfall.sources.landing import as_raw_events
 from footfall.sources.topic import ANY_FILE_AGE
-from footfall.storage.files import Folder, escape_glob
+from footfall.storage.files import Folder
 
 # The bucket into which producers drop their objects.
 EVENT_BUCKET = "event-drop"
 
-# Only objects named like this are loaded.
+# Only objects named like this are loaded, unless another prefix is given.
 KEY_PREFIX, KEY_SUFFIX = "events_contract_v1_", ".csv"
 
-# Spark is given the paths of one load at a time, so a long backlog becomes several loads.
-OBJECTS_PER_LOAD = 50_000
+# A longer backlog in a watched folder becomes several batches.
+OBJECTS_PER_BATCH = 50_000
+
+# File systems limit the length of a name, so a longer encoded key is cut into folders.
+_LONGEST_NAME = 200
 
 COLUMNS = schemas.CSV_RECORD.fieldNames()
 
+# The problem of an object without any content.
+EMPTY = "empty"
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\r\n]*+'
 _RECORDS = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
 _FIELDS_AFTER_COMMAS = rf"\G,({_FIELD})"
 
 
-def is_eligible(key: Column) -> Column:
-    return key.startswith(KEY_PREFIX) & key.endswith(KEY_SUFFIX)
+@dataclass(frozen=True)
+class Bucket:
+    """A folder of objects, and which of them to load.
 
+    An object's key is its path in the folder. If the folder is ``encoded``, the path is the key in
+    hexadecimal, which suits any key on any file system. An ``inventory`` has the ``object_key``,
+    ``bucket_name`` and ``etag`` of each object, and saves listing the folder.
+    """
+
+    location: str
+    name: str = EVENT_BUCKET
+    prefix: str = KEY_PREFIX
+    inventory: DataFrame | None = None
+    encoded: bool = False
+
+    def file_name(self, key: Column) -> Column:
+        in_folders = F.regexp_replace(F.hex(key), f"(.{{{_LONGEST_NAME}}})(?=.)", "$1/")
+        return F.concat(in_folders, F.lit(KEY_SUFFIX)) if self.encoded else key
+
+    def key(self, file_name: Column) -> Column:
+        digits = F.replace(F.substring_index(file_name, ".", 1), F.lit("/"))
+        return F.unhex(digits).cast("string") if self.encoded else file_name
+
+
+def is_eligible(key: Column, prefix: str = KEY_PREFIX) -> Column:
+    return key.startswith(prefix) & key.endswith(KEY_SUFFIX)
 
-def _as_objects(files: DataFrame, folder: Folder, bucket: str) -> DataFrame:
-    return files.select(
-        F.substr("path", F.lit(len(folder.uri) + 2)).alias("object_key"),
-        F.lit(bucket).alias("bucket_name"),
-        F.md5("content").alias("etag"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
 
+def _keyed(files: DataFrame, bucket: Bucket) -> DataFrame:
+    named = {"object_key": bucket.key(F.col("file_name")), "bucket_name": F.lit(bucket.name)}
+    return files.withColumns(named).where(is_eligible(F.col("object_key"), bucket.prefix))
 
-def list_objects(folder: Folder, bucket: str) -> DataFrame:
-    """The files below ``folder``, keyed by their path in it. None is opened unless it is used."""
-    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_objects(reader.load(escape_glob(folder.uri)), folder, bucket)
 
+def _as_objects(files: DataFrame) -> DataFrame:
+    """Where the listing has no etag, the content's MD5 stands in, as it does in object stores."""
+    etag = or_empty("etag") if "etag" in files.columns else F.md5("content")
+    described = files.withColumns({"etag": etag, "csv_text": F.col("content").cast("string")})
+    return described.drop("file_name", "content")
 
-def read_objects(folder: Folder, bucket: str, keys: Sequence[str]) -> DataFrame:
-    """The named files below ``folder``."""
-    paths = [escape_glob(f"{folder.uri}/{key}") for key in keys]
-    return _as_objects(folder.spark.read.format("binaryFile").load(paths), folder, bucket)
 
+def list_objects(spark: SparkSession, bucket: Bucket) -> DataFrame:
+    """The eligible objects, each with its ``file_name``. None of them is opened."""
+    if bucket.inventory is None:
+        prefix = "" if bucket.encoded else bucket.prefix
+        return _keyed(object_store.list_files(Folder(spark, bucket.location), prefix), bucket)
+    key = F.col("object_key")
+    listed = bucket.inventory.where(is_eligible(key, bucket.prefix))
+    return listed.select(key, "bucket_name", "etag", bucket.file_name(key).alias("file_name"))
 
-def watch_objects(folder: Folder, bucket: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream the eligible files that arrive below ``folder``."""
+
+def read_objects(listed: DataFrame, bucket: Bucket, count: int) -> DataFrame:
+    """Add to about ``count`` listed objects their ``csv_text``, or the ``failure`` to read it."""
+    folder = Folder(listed.sparkSession, bucket.location)
+    return _as_objects(object_store.with_content(listed, folder, count))
+
+
+def watch_objects(
+    spark: SparkSession, bucket: Bucket, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the eligible files that arrive in the bucket's folder.
+
+    Spark takes a name that starts with a dot or an underscore for an unfinished file, and cannot
+    open one with a colon. Such keys need an encoded folder, or the batch load.
+    """
+    folder = Folder(spark, bucket.location)
     files = (
-        folder.spark.readStream.format("binaryFile")
+        spark.readStream.format("binaryFile")
         .schema(schemas.OBJECT_FILES)
         .options(recursiveFileLookup=True, pathGlobFilter=f"*{KEY_SUFFIX}", maxFileAge=ANY_FILE_AGE)
-        .option("maxFilesPerTrigger", max_files_per_batch or OBJECTS_PER_LOAD)
+        .option("maxFilesPerTrigger", max_files_per_batch or OBJECTS_PER_BATCH)
         .load(folder.uri)
     )
-    objects = _as_objects(files, folder, bucket)
-    return objects.where(is_eligible(F.col("object_key")))
+    name = F.substr("path", F.lit(len(folder.uri) + 2)).alias("file_name")
+    return _as_objects(_keyed(files.select(name, "content"), bucket))
 
 
-def restore_objects(archive: DataFrame, folder: Folder) -> None:
-    """Write an archive of a bucket, with one row per object, back out as files named by key."""
-    root = folder.make().uri.replace("s3a://", "s3://", 1)
+def restore_objects(archive: DataFrame, folder: Folder, prefix: str = KEY_PREFIX) -> Bucket:
+    """Write the eligible objects of an archive, which has one row for each, to an encoded folder.
 
-    def write_files(objects: Iterator[Row]) -> None:
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
-        system, base = FileSystem.from_uri(quote(root, safe="/:@"))
-        for key, text in objects:
-            if ".." in key.split("/"):
-                raise ValueError(f"the key {key!r} leads out of the bucket")
-            path = f"{base}/{key}"
-            system.create_dir(path.rsplit("/", 1)[0])
-            with system.open_output_stream(path, compression=None) as file:
-                file.write(text.encode())
-
-    archive.select("object_key", or_empty("csv_text")).foreachPartition(write_files)
+    Spark's file stream passes over a file without bytes, so an empty object is written as a lone
+    byte order mark, which reads as empty too.
+    """
+    bucket = Bucket(folder.uri, prefix=prefix, inventory=archive, encoded=True)
+    key, content = F.col("object_key"), if_empty(F.col("csv_text"), _BYTE_ORDER_MARK).cast("binary")
+    files = archive.where(is_eligible(key, prefix)).select(bucket.file_name(key), content)
+    object_store.write_files(files.toDF("file_name", "content"), folder)
+    return bucket
 
 
 def object_statuses(objects: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -134,10 +171,9 @@ def object_statuses(objects: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def new_objects(objects: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The eligible objects that the manifest does not know."""
+    """The objects that the manifest does not know."""
     loaded = manifest.where(F.col("source") == "csv")
-    eligible = objects.where(is_eligible(F.col("object_key")))
-    return eligible.join(loaded, ["bucket_name", "object_key"], "left_anti")
+    return objects.join(loaded, ["bucket_name", "object_key"], "left_anti")
 
 
 def _written_fields(line: Column) -> Column:
@@ -152,13 +188,15 @@ def _unquote(field: Column) -> Column:
 
 def check_objects(objects: DataFrame) -> DataFrame:
     """Add ``header`` and ``records``, split into fields, and the file's ``problem`` or null."""
-    text = F.regexp_replace(or_empty("csv_text"), "^\N{BYTE ORDER MARK}", "")
+    failure = F.col("failure") if "failure" in objects.columns else F.lit(None)
+    text = F.regexp_replace(or_empty("csv_text"), f"^{_BYTE_ORDER_MARK}", "")
     lines, header = F.col("lines"), F.col("header")
     missing = F.array_except(F.lit(COLUMNS), header)
     lacks = F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))
     uneven = F.exists("records", lambda record: F.size(record) != F.size(header))
     problem = (
-        F.when(header.isNull(), "no header")
+        F.when(failure.isNotNull(), F.concat(F.lit("unreadable: "), failure))
+        .when(header.isNull(), EMPTY)
         .when(F.size(missing) > 0, lacks)
         .when(uneven, "a record is not as wide as the header")
     )
@@ -173,7 +211,7 @@ def check_objects(objects: DataFrame) -> DataFrame:
             }
         )
         .withColumn("problem", problem)
-        .drop("lines", "csv_text")
+        .drop("lines", "csv_text", "failure")
     )
 
 

@@ -167,16 +167,20 @@ def loaded_message(message: dict) -> dict:
     return place | event | {"raw_payload": message["raw_payload"] or ""}
 
 
+def object_records(text: str | None) -> list[dict[str, str]] | None:
+    """The fields of each record of an object, or None if it is not sound."""
+    header, *lines = list(csv.reader(io.StringIO(text or "", newline=""))) or [[]]
+    if any(len(line) != len(header) for line in lines) or not set(CSV_COLUMNS) <= set(header):
+        return None
+    return [{name: line[header.index(name)] for name in CSV_COLUMNS} for line in lines]
+
+
 def csv_records(objects: list[dict]) -> Iterator[tuple[str, int, dict[str, str]]]:
     """The key, number and fields of each record of the eligible, sound objects."""
     for listed in objects:
         key = listed["object_key"]
-        header, *lines = list(csv.reader(io.StringIO(listed["csv_text"] or "", newline=""))) or [[]]
-        eligible = key.startswith("events_contract_v1_") and key.endswith(".csv")
-        is_even = all(len(line) == len(header) for line in lines)
-        if eligible and is_even and set(CSV_COLUMNS) <= set(header):
-            for number, line in enumerate(lines):
-                fields = {name: line[header.index(name)] for name in CSV_COLUMNS}
+        if key.startswith("events_contract_v1_") and key.endswith(".csv"):
+            for number, fields in enumerate(object_records(listed["csv_text"]) or []):
                 yield key, number, fields | {"payload_json": fields["payload_json"] or "{}"}
 
 

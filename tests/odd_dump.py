@@ -272,6 +272,8 @@ def _csv_objects(pick: random.Random) -> list[dict]:
         "empty": "",
         "null": None,
     }
+    odd_names = ("x/_a", "x/.b", "2025-06-30T12:00:00", "y//z", "/../up", "very long " * 60)
+    contents |= dict.fromkeys(odd_names, contents["extra"])
     keyed = {f"events_contract_v1_{name}.csv": text for name, text in contents.items()}
     ignored = [form % "events_contract_v1_a" for form in ("old/%s.csv", "%s.CSV", "%s.csv.gz")]
     keyed |= dict.fromkeys([*ignored, "", "old/", "../up"], contents["plain"])
@@ -340,6 +342,27 @@ def _offset_commits(pick: random.Random) -> list[dict]:
     ]
 
 
+def _audit_events(pick: random.Random) -> list[dict]:
+    return [
+        {
+            "audit_seq": number,
+            "session_no": pick.randrange(40),
+            "event_time": pick.choice(BOUNDARIES) + pick.choice(NUDGES),
+            "event_type": pick.choice([*TYPES, None]),
+            "page_url": pick.choice([*URLS, None, "/item/" + "9" * 30]),
+        }
+        for number in range(120)
+    ]
+
+
+def _session_reviews(pick: random.Random) -> list[dict]:
+    verdicts = pick.choices(["robot", "human", "unsure", None], k=60)
+    return [
+        {"review_id": n, "session_no": pick.randrange(50), "reviewed_at": NOW, "verdict": verdict}
+        for n, verdict in enumerate(verdicts)
+    ]
+
+
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     pick = random.Random(seed)
     marks = [(PREPARE_JOB, "2025-06-23"), (PREPARE_JOB, "2025-06-01"), ("other", "2025-01-01")]
@@ -353,6 +376,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "request_log": _request_log(pick),
         "counter_scrapes": _counter_scrapes(pick),
         "offset_commits": _offset_commits(pick),
+        "audit_events": _audit_events(pick),
+        "session_reviews": _session_reviews(pick),
     }
 
 

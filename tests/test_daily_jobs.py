@@ -15,6 +15,7 @@ from footfall.jobs.objects import load_new_objects
 from footfall.periods import EPOCH, Days
 from footfall.plans.marts import MARTS
 from footfall.queries import inputs, statements
+from footfall.sources.bucket import Bucket
 from footfall.storage.bookkeeping import LoadLog
 from footfall.storage.table import Table
 from tests.support import (
@@ -151,7 +152,7 @@ def test_a_stopped_sweep_loses_no_unexpired_row(spark, warehouse, tmp_path):
 def test_exported_objects_load_back_with_the_same_fields(spark, warehouse, odd_dir, tmp_path):
     events, folder = inputs.events(spark, odd_dir), tmp_path / "export"
     exports.export_csv(events, str(folder))
-    report = load_new_objects(warehouse, str(folder), "export", "run")
+    report = load_new_objects(warehouse, Bucket(str(folder)), "run")
     assert (report.malformed_objects, report.rows) == (0, events.count())
 
     texts = ("user_id", "session_id", "device_id", "page_url", "referrer", "user_agent", "ip")

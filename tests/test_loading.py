@@ -7,11 +7,13 @@ from footfall.jobs import landing
 from footfall.jobs.full_run import Inlets, run_all
 from footfall.jobs.intake import IntakeReport, load_requests
 from footfall.jobs.landing import RouteCounts
-from footfall.jobs.objects import ObjectReport, load_new_objects
+from footfall.jobs.objects import ObjectReport, load_and_account, load_new_objects
+from footfall.sources.bucket import Bucket, object_statuses
 from footfall.sources.topic import read_message_files
 from footfall.storage.bookkeeping import LoadLog
 from footfall.storage.merge import MergedTable
 from footfall.storage.table import Log, Table
+from footfall.storage.warehouse import Warehouse
 from tests.odd_dump import csv_text, message, posted_event
 from tests.support import (
     NOW,
@@ -86,14 +88,14 @@ def landed_records(warehouse) -> list[tuple]:
 
 
 def test_objects_are_loaded_once_and_malformed_ones_when_they_are_mended(warehouse, bucket):
-    assert load_new_objects(warehouse, str(bucket), "drop", "one") == ObjectReport(2, 1, 3)
+    assert load_new_objects(warehouse, Bucket(str(bucket)), "one") == ObjectReport(2, 1, 3)
     assert stored(warehouse, "ingested_objects", "object_key") == [(key("a"),), (key("b"),)]
     assert stored(warehouse, "rejected_objects", "object_key") == [(key("short"),)]
 
     (bucket / key("a")).write_text(csv_text([{"user_id": "changed"}]))
     (bucket / key("short")).write_text(csv_text([{"user_id": "z"}]))
-    assert load_new_objects(warehouse, str(bucket), "drop", "two") == ObjectReport(1, 0, 1)
-    assert load_new_objects(warehouse, str(bucket), "drop", "three") == ObjectReport()
+    assert load_new_objects(warehouse, Bucket(str(bucket)), "two") == ObjectReport(1, 0, 1)
+    assert load_new_objects(warehouse, Bucket(str(bucket)), "three") == ObjectReport()
     runs = stored(warehouse, "valid_events", "user_id", "ingest_run_id")
     assert runs == [("x", "one"), ("y", "one"), ("z", "two")]
 
@@ -101,22 +103,66 @@ def test_objects_are_loaded_once_and_malformed_ones_when_they_are_mended(warehou
 def test_a_reload_after_a_stop_gives_the_same_row_numbers(warehouse, bucket):
     expected = [(key("a"), 0, "x"), (key("a"), 1, ""), (key("b"), 0, "y")]
     with stopping(Log, "write_load", is_table("ingested_objects")):
-        load_new_objects(warehouse, str(bucket), "drop", "one")
+        load_new_objects(warehouse, Bucket(str(bucket)), "one")
     assert landed_records(warehouse) == expected
     with stopping(LoadLog, "complete"):
-        load_new_objects(warehouse, str(bucket), "drop", "two")
-    load_new_objects(warehouse, str(bucket), "drop", "three")
+        load_new_objects(warehouse, Bucket(str(bucket)), "two")
+    load_new_objects(warehouse, Bucket(str(bucket)), "three")
     assert landed_records(warehouse) == expected
     assert warehouse["ingested_objects"].read().count() == 2
 
 
 def test_a_long_backlog_becomes_several_loads_with_rising_versions(warehouse, bucket, monkeypatch):
-    monkeypatch.setattr("footfall.sources.bucket.OBJECTS_PER_LOAD", 1)
-    assert load_new_objects(warehouse, str(bucket), "drop", "one") == ObjectReport(2, 1, 3)
+    monkeypatch.setattr("footfall.jobs.objects.OBJECTS_PER_LOAD", 1)
+    assert load_new_objects(warehouse, Bucket(str(bucket)), "one") == ObjectReport(2, 1, 3)
     in_order = stored(warehouse, "raw_events", "ingest_seq", "user_id")
     assert [user for _, user in in_order] == ["x", "", "y"]
 
 
+def test_every_file_under_the_prefix_is_loaded_or_reported_whatever_its_name(warehouse, tmp_path):
+    odd = ["x/_a.csv", "x/.b.csv", "x/y/z/deep.csv", "2025-06-30T12:00:00.csv", "50% [é]*.csv"]
+    for name, text in {**dict.fromkeys([*odd, "x/other.txt"], csv_text([{}])), "x/0.csv": ""}.items():
+        (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "drop" / name).write_text(text)
+
+    def outcomes(prefix: str) -> dict[str, str]:
+        report = load_and_account(warehouse, Bucket(f"{tmp_path}/drop", prefix=prefix), "run")
+        return dict(report.select("object_key", "outcome").collect())
+
+    assert outcomes("missing/") == {}
+    assert outcomes("x/y") == {"x/y/z/deep.csv": "loaded"}
+    expected = dict.fromkeys(odd, "loaded") | {"x/y/z/deep.csv": "skipped", "x/0.csv": "empty"}
+    assert outcomes("") == expected
+    assert [name for name, *_ in landed_records(warehouse)] == sorted(odd)
+
+
+def test_an_inventory_gives_the_etags_and_a_lost_file_stops_nothing(spark, warehouse, bucket):
+    etags = {key("a"): "first", key("b"): None, key("lost"): "third"}
+    rows = [{"object_key": name, "bucket_name": "drop", "etag": tag} for name, tag in etags.items()]
+    inventory = frame(spark, rows, schemas.CSV_OBJECTS)
+    report = load_new_objects(warehouse, Bucket(str(bucket), inventory=inventory), "run")
+    assert report == ObjectReport(2, 1, 3)
+    [(problem,)] = stored(warehouse, "rejected_objects", "problem")
+    assert problem.startswith("unreadable")
+    statuses = object_statuses(inventory, warehouse["ingested_objects"].read())
+    expected = [("loaded", False), ("loaded", False), ("new", False)]
+    assert_same_rows(statuses.select("status", "etag_changed"), expected)
+
+
+@pytest.mark.parametrize("task_bits", [0, 1])
+def test_a_load_that_outgrows_its_block_of_numbers_takes_more(spark, tmp_path, monkeypatch, task_bits):
+    monkeypatch.setattr(landing, "BLOCK_BITS", 5)
+    monkeypatch.setattr(landing, "_TASK_BITS", task_bits)
+    many_tasks = spark.newSession()
+    many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", bool(task_bits))
+    warehouse = Warehouse(many_tasks, str(tmp_path))
+    for load in ("a", "b"):
+        rows = [raw_event(n, f"2025-0{n % 4 + 1}-01", user_id=load) for n in range(40)]
+        landing.land(warehouse, frame(many_tasks, rows, schemas.RAW_EVENTS), load)
+    numbered = stored(warehouse, "raw_events", "ingest_seq", "user_id")
+    assert [user for _, user in numbered] == ["a"] * 40 + ["b"] * 40 and len(dict(numbered)) == 80
+
+
 def test_routing_and_replaying_again_add_nothing(spark, warehouse):
     rows = [raw_event(1), raw_event(2, event_type="Page_View"), raw_event(3, user_id=None)]
     raw = frame(spark, rows, schemas.RAW_EVENTS)
@@ -139,7 +185,7 @@ def test_the_whole_chain_resumes_after_each_stage(spark, warehouse, requests, bu
     topic = write_messages(tmp_path / "topic", [click, click])
 
     def run() -> None:
-        inlets = Inlets(requests, read_message_files(spark, topic), {"drop": str(bucket)})
+        inlets = Inlets(requests, read_message_files(spark, topic), [Bucket(str(bucket))])
         run_all(warehouse, inlets, "run", marts=["kpi_daily"])
 
     with stopping(Log, "write_load", is_table("invalid_events")):
