@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import ratio, row_count, sums
 from footfall.functions.text import or_empty
-from footfall.functions.times import FIVE_MINUTES, floor_time
+from footfall.functions.times import FIVE_MINUTES, HOUR, MINUTE, floor_time
 from footfall.operators.reshape import by_dimension
 from footfall.operators.sequences import with_previous
 
@@ -72,28 +72,30 @@ def bucket_quantile(cumulative: Column, percent: int) -> Column:
     return F.coalesce(*estimates, F.lit(float(LATENCY_BOUNDS[-1])))
 
 
-def latency_quantiles(log: DataFrame) -> DataFrame:
-    """Hourly latency percentiles as a monitoring panel estimates them from the histogram."""
-    hours = (
+def latency_quantiles(
+    log: DataFrame, length: timedelta = HOUR, window: str = "hour_start"
+) -> DataFrame:
+    """Each window's latency percentiles as a monitoring panel estimates them from the histogram."""
+    windows = (
         _requests(log, "request_time", "seconds")
         .where(F.col("seconds").isNotNull())
-        .groupBy(F.date_trunc("hour", "request_time").alias("hour_start"))
+        .groupBy(floor_time("request_time", length).alias(window))
         .agg(row_count("requests"), _cumulative_counts())
     )
     percentiles = [
         bucket_quantile(F.col("cumulative"), percent).alias(f"p{percent}")
         for percent in LATENCY_PERCENTILES
     ]
-    return hours.select("hour_start", "requests", *percentiles)
+    return windows.select(window, "requests", *percentiles)
 
 
-def request_rates(log: DataFrame) -> DataFrame:
-    """Requests per five minutes in total, by path, by status and by error class.
+def request_rates(log: DataFrame, length: timedelta = FIVE_MINUTES) -> DataFrame:
+    """Requests per window in total, by path, by status and by error class.
 
-    A rate is the count over 300 seconds, without extrapolation to the edges of the window.
+    A rate is the count over the window's seconds, without extrapolation to its edges.
     """
     status = F.col("http_status")
-    window_start = floor_time("request_time", FIVE_MINUTES).alias("window_start")
+    window_start = floor_time("request_time", length).alias("window_start")
     counts = (
         _requests(log, "request_time", "http_path", "http_status")
         .groupBy(window_start, "http_path", "http_status")
@@ -110,16 +112,18 @@ def request_rates(log: DataFrame) -> DataFrame:
         .where(F.col("member").isNotNull())
         .groupBy("window_start", "dimension", "member")
         .agg(F.sum("requests").alias("requests"))
-        .withColumn("per_second", F.col("requests") / FIVE_MINUTES.seconds)
+        .withColumn("per_second", F.col("requests") / length.total_seconds())
     )
 
 
-def requests_in_flight(log: DataFrame) -> DataFrame:
-    """The most requests that each server had open at once, per minute in which one started.
+def requests_in_flight(
+    log: DataFrame, length: timedelta = MINUTE, window: str = "minute"
+) -> DataFrame:
+    """The most requests that each server had open at once, per window in which one started.
 
     A timed request adds 1 in the millisecond in which it starts and takes 1 off once it has
-    ended. These changes are summed up within each minute and then from minute to minute, so no
-    task sorts more than a minute's milliseconds or a server's minutes.
+    ended. These changes are summed up within each window and then from window to window, so no
+    task sorts more than a window's milliseconds or a server's windows.
     """
     start = F.unix_millis("request_time")
     end = start + F.greatest(F.ceil(F.col("seconds") * 1000), F.lit(1))
@@ -127,22 +131,22 @@ def requests_in_flight(log: DataFrame) -> DataFrame:
         F.struct(F.timestamp_millis(at).alias("moment"), F.lit(step).alias("step"))
         for at, step in ((start, 1), (end, -1))
     ]
-    keys = ["api_host", "minute"]
-    minutes = (
+    keys = ["api_host", window]
+    windows = (
         _requests(log, "api_host", "request_time", "seconds")
         .where(F.col("seconds") < float("inf"))
         .select("api_host", F.inline(F.array(*changes)))
-        .groupBy("api_host", F.date_trunc("minute", "moment").alias("minute"), "moment")
+        .groupBy("api_host", floor_time("moment", length).alias(window), "moment")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("started"))
         .withColumn("rise", F.sum("step").over(Window.partitionBy(*keys).orderBy("moment")))
         .groupBy(*keys)
         .agg(*sums("started", "step"), F.max("rise").alias("rise"), F.min("moment").alias("first"))
     )
-    at_closing = F.sum("step").over(Window.partitionBy("api_host").orderBy("minute"))
+    at_closing = F.sum("step").over(Window.partitionBy("api_host").orderBy(window))
     at_opening = at_closing - F.col("step")
-    # Until its first change, a minute stays at the level at which it opens.
-    rise = F.greatest("rise", F.when(F.col("first") > F.col("minute"), 0))
-    peaks = minutes.select(*keys, "started", (at_opening + rise).alias("peak_in_flight"))
+    # Until its first change, a window stays at the level at which it opens.
+    rise = F.greatest("rise", F.when(F.col("first") > F.col(window), 0))
+    peaks = windows.select(*keys, "started", (at_opening + rise).alias("peak_in_flight"))
     return peaks.where(F.col("started") > 0)
 
 
@@ -184,11 +188,16 @@ def counter_rates(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def latest_commit() -> Column:
+    """Of some commits, the one that counts: the latest, and of several such the furthest."""
+    return F.max(F.struct("commit_time", "committed_offset"))
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How far each consumer group is behind. Its latest commit counts, even if it is a rewind."""
     partition = ["topic", "kafka_partition"]
     ends = messages.groupBy(*partition).agg((F.max("kafka_offset") + 1).alias("end_offset"))
-    latest = F.max(F.struct("commit_time", "committed_offset"))["committed_offset"]
+    latest = latest_commit()["committed_offset"]
     positions = commits.groupBy("consumer_group", *partition).agg(latest.alias("committed_offset"))
     lag = F.col("end_offset") - F.col("committed_offset")
     return positions.join(ends, partition).select(

@@ -10,9 +10,9 @@ from footfall.functions.measures import row_count
 from footfall.operators.reshape import stack
 from footfall.queries import inputs, stored
 from footfall.sources.bucket import watch_objects
-from footfall.storage.files import Folder
+from footfall.storage.bookkeeping import IMPORT_LOAD
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming import counters, landing, visits
+from footfall.streaming import counters, groups, landing, visits
 
 
 def _kept_table(
@@ -49,13 +49,46 @@ def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kafka_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the backlog of a consumer group; returns where each partition began and goes on."""
+    warehouse, checkpoint = inputs.new_warehouse(spark), inputs.new_location(spark)
+    commits = warehouse["offset_commits"]
+    commits.write_load(inputs.table(spark, data_dir, "offset_commits"), IMPORT_LOAD)
+    group = groups.ConsumerGroup(inputs.CONSUMER_GROUP, inputs.TOPIC)
+    messages = inputs.message_stream(spark, data_dir)
+    groups.land_backlog(warehouse, group, messages, checkpoint).awaitTermination()
+
+    is_valid = F.col("route") == "valid"
+    landed = _routed_rows(warehouse).groupBy(F.col("source_partition").alias("kafka_partition"))
+    counts = landed.agg(
+        F.min("source_offset").alias("first_offset"),
+        row_count("landed_rows"),
+        F.count_if(is_valid).alias("valid_rows"),
+        F.count_if(~is_valid).alias("invalid_rows"),
+    )
+    start = groups.offset_of(groups.take_over(warehouse, group, checkpoint))
+    return (
+        inputs.table(spark, data_dir, "kafka_messages")
+        .where(F.col("topic") == group.topic)
+        .select("kafka_partition")
+        .distinct()
+        .join(groups.positions(commits.read(), group), "kafka_partition")
+        .join(counts, "kafka_partition", "left")
+        .select(
+            "kafka_partition",
+            F.coalesce(start, "first_offset").alias("start_offset"),
+            *counts.columns[2:],
+            F.col("committed_offset").alias("next_offset"),
+        )
+        .fillna(0)
+    )
+
+
 def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each object of a watched folder once; returns the stored records per object."""
     warehouse = inputs.new_warehouse(spark)
-    for name, location in inputs.bucket_folders(spark, data_dir).items():
-        objects = watch_objects(Folder(spark, location), name)
-        checkpoint = inputs.new_location(spark)
-        landing.land_arriving_objects(warehouse, objects, checkpoint).awaitTermination()
+    objects = watch_objects(spark, inputs.bucket(spark, data_dir))
+    landing.land_arriving_objects(warehouse, objects, inputs.new_location(spark)).awaitTermination()
     is_valid = F.col("route") == "valid"
     return (
         _routed_rows(warehouse)

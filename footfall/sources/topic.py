@@ -1,5 +1,8 @@
 """The topic inlet: one JSON event per message. No intake rules or aliases apply here."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,21 +23,42 @@ MESSAGES_PER_TASK = 250_000
 # A longer backlog in an archive becomes several batches, so that a stop loses little work.
 ARCHIVE_BYTES_PER_BATCH = 512 * 1024**3
 
-
-def read_topic(
-    spark: SparkSession, servers: str, topic: str, max_offsets_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Kafka topic from its start. Needs the ``spark-sql-kafka-0-10`` package."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .option("maxRecordsPerPartition", MESSAGES_PER_TASK)
-    )
-    if max_offsets_per_batch:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_batch)
-    return from_kafka_records(reader.load())
+# The offset by which Spark's Kafka source means a partition's first message.
+_EARLIEST = -2
+
+
+def kafka_options(
+    servers: str,
+    topic: str,
+    group: str | None = None,
+    start_offsets: Mapping[int, int] | None = None,
+    partitions: int = 0,
+    max_offsets_per_batch: int | None = None,
+    client_options: Mapping[str, str] | None = None,
+) -> dict[str, str]:
+    """The options of Spark's Kafka source. Without ``start_offsets`` it starts at the beginning.
+
+    With them, Spark wants a start for every partition. Give the topic's number of ``partitions``
+    if the offsets leave out its last ones. ``client_options`` go to the consumer itself.
+    """
+    starts = "earliest"
+    if start_offsets:
+        numbers = range(max(partitions, max(start_offsets) + 1))
+        starts = json.dumps({topic: {n: start_offsets.get(n, _EARLIEST) for n in numbers}})
+    client = {"bootstrap.servers": servers, "group.id": group, **(client_options or {})}
+    options = {
+        "subscribe": topic,
+        "startingOffsets": starts,
+        "maxRecordsPerPartition": MESSAGES_PER_TASK,
+        "maxOffsetsPerTrigger": max_offsets_per_batch,
+        **{f"kafka.{name}": value for name, value in client.items()},
+    }
+    return {name: str(value) for name, value in options.items() if value is not None}
+
+
+def read_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """Stream a topic with the given ``kafka_options``. Needs ``spark-sql-kafka-0-10``."""
+    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

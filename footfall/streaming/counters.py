@@ -1,196 +1,181 @@
 """Tables of exact counts that follow the message stream, however late or often messages come.
 
-Spark cannot count distinct values in a stream, so each figure is put as a set of facts: "user u
-was seen on day d", "message m is a click of day d". The state store holds one entry per fact and
-passes on those that it sees for the first time; these are counted and added to the table. A
-repeated message yields only known facts. The work for a batch depends on its own size, and a
-busy user or day is combined before the shuffle like any other aggregation key.
+Each new message adds to the counts of its own row. Distinct values are kept as members: "user u
+was seen on day d". Those that no earlier batch has had are counted, and remembered in a log of
+which a batch reads only its own days. A busy user or day is combined before each shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.events import EVENT_TYPES, delivery_key, event_day, is_valid
+from footfall.functions.events import EVENT_TYPES, event_day, is_valid
 from footfall.functions.measures import ratio
 from footfall.functions.text import url_path
-from footfall.functions.times import floor_time
+from footfall.functions.times import MINUTE, floor_time
+from footfall.operators.reshape import by_dimension
 from footfall.plans.prepare import session_window
-from footfall.session import materialize
-from footfall.sources.topic import message_events
+from footfall.session import snapshot
 from footfall.storage.merge import MergedTable
-from footfall.storage.table import Table
+from footfall.storage.table import Layout, Log, Table
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.runner import Batch, first_sightings, for_each_batch
+from footfall.streaming.runner import Batch, for_each_batch, new_events
 
 # An hour raises an alert if it has this many messages and more than this share is invalid.
 ALERT_MIN_MESSAGES, ALERT_INVALID_SHARE = 10, 0.25
 
-MINUTE = timedelta(minutes=1)
 ACTIVE_WINDOW_MINUTES = 5
 
 _INVALID = "invalid"
 
 
-def _facts(events: DataFrame, keys: Sequence[Column], *facts: tuple[Column, Column]) -> DataFrame:
-    """One row per event and ``(measure, member)``, unless the member is null."""
-    pairs = [F.struct(kind.alias("measure"), member.alias("member")) for kind, member in facts]
-    return events.select(*keys, F.inline(F.array(*pairs))).where(F.col("member").isNotNull())
+@dataclass(frozen=True)
+class _Counting:
+    """How a table counts the ``wanted`` messages.
 
+    A message is one row whose ``dimension`` is its event type, or invalid. A valid one is also a
+    row for each of the ``members`` that is new to its key. ``spread`` may repeat rows under
+    further keys.
+    """
 
-def _message_fact() -> tuple[Column, Column]:
-    """The message itself, under its event type or as invalid."""
-    return F.when(is_valid(), F.col("event_type")).otherwise(_INVALID), delivery_key()
+    wanted: Column
+    keys: Sequence[Column]
+    counters: Mapping[str, Column]
+    members: Mapping[str, Column] = field(default_factory=dict)
+    derived: Mapping[str, Column] = field(default_factory=dict)
+    spread: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def _sighting(measure: str, member: Column) -> tuple[Column, Column]:
-    return F.lit(measure), F.when(is_valid(), member)
+def _count(*dimensions: str) -> Column:
+    return F.count_if(F.col("dimension").isin(*dimensions))
 
 
-def _count(*measures: str) -> Column:
-    return F.count_if(F.col("measure").isin(*measures))
+def _count_batch(table: Table, counting: _Counting, batch: Batch) -> None:
+    key = table.layout.key
+    kind = F.when(is_valid(), F.col("event_type")).otherwise(_INVALID).alias("dimension")
+    values = [F.when(is_valid(), value).alias(name) for name, value in counting.members.items()]
+    batch = new_events(table, batch, counting.wanted, [*counting.keys, kind, *values])
+    events = counting.spread(batch.rows)
+    counted = events.select(*key, "dimension")
+    if counting.members:
+        members = by_dimension(events, {name: F.col(name) for name in counting.members}, *key)
+        layout = Layout(members.schema, table.layout.time_column, tuple(members.columns), daily=True)
+        new = batch.first_sightings(Log(table.folder / "_members", layout), members.dropna())
+        counted = counted.union(new.select(*counted.columns))
+    aggregates = [counter.alias(name) for name, counter in counting.counters.items()]
+    _add(table, counted.groupBy(*key).agg(*aggregates), batch.load_id, dict(counting.derived))
 
 
-def _with_batch(stored: DataFrame, increments: DataFrame, key: list[str], batch: int) -> DataFrame:
+def _with_batch(stored: DataFrame, increments: DataFrame, key: list[str], batch: str) -> DataFrame:
     """Add a batch's increments to stored rows, except to those that an earlier try has reached."""
-    is_stored, reached = F.col("last_batch").isNotNull(), F.max("last_batch") >= batch
+    is_stored, reached = F.col("last_batch").isNotNull(), F.max("last_batch") == batch
     totals = [
         F.when(reached, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
         for name in increments.columns
         if name not in key
     ]
+    last_batch = F.when(F.bool_and(is_stored), F.max("last_batch")).otherwise(batch)
     return (
         stored.select(*increments.columns, "last_batch")
         .unionByName(increments, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(*totals, F.max(F.coalesce("last_batch", F.lit(batch))).alias("last_batch"))
+        .agg(*totals, last_batch.alias("last_batch"))
     )
 
 
-def _add_batch(
-    table: Table | MergedTable, increments: DataFrame, batch: int, derived: dict[str, Column]
-) -> None:
+def _add(table: Table, increments: DataFrame, batch: str, derived: dict[str, Column]) -> None:
     key = list(table.layout.key)
+    table.finish_rewrite()
     if table.is_new():
         table.replace_all(increments.withColumns({"last_batch": F.lit(batch), **derived}))
         return
-    increments = materialize(increments)
-    months = table.months_of(increments)
+    increments = snapshot(increments)
+    months = table.periods_of(increments)
     if isinstance(table, MergedTable):
         candidates = table.read_for(increments.select(*key), months)
-        stored = materialize(candidates.join(increments, key, "left_semi"))
+        stored = snapshot(candidates.join(increments, key, "left_semi"))
         table.change(_with_batch(stored, increments, key, batch).withColumns(derived), stored)
     else:
         totals = _with_batch(table.read(months), increments, key, batch)
-        table.replace_months(totals.withColumns(derived), months)
-
-
-def _keep_counts(
-    table: Table | MergedTable,
-    facts: DataFrame,
-    counters: Mapping[str, Column],
-    checkpoint: str,
-    every: str | None,
-    derived: Mapping[str, Column] | None = None,
-    spread: Callable[[DataFrame], DataFrame] = lambda new: new,
-) -> StreamingQuery:
-    """Keep ``counters`` over the distinct facts. The table and the checkpoint belong together."""
-    aggregates = [counter.alias(name) for name, counter in counters.items()]
-
-    def handle(batch: Batch) -> None:
-        increments = spread(batch.rows).groupBy(*table.layout.key).agg(*aggregates)
-        _add_batch(table, increments, batch.number, dict(derived or {}))
-
-    return for_each_batch(first_sightings(facts), handle, checkpoint, every)
+        table.replace_periods(totals.withColumns(derived), months)
 
 
 def keep_session_metrics(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_session_metrics_5m``: each session's activity per five minutes of event time."""
-    events = message_events(messages).where(is_valid())
-    page = _sighting("page", url_path("page_url"))
-    facts = _facts(events, session_window(), _message_fact(), page)
-    counters = {
-        "events_count": _count(*EVENT_TYPES),
-        **{f"{kind}s": _count(kind) for kind in EVENT_TYPES},
-        "uniq_pages": _count("page"),
-    }
-    return _keep_counts(warehouse["live_session_metrics_5m"], facts, counters, checkpoint, every)
+    counting = _Counting(
+        wanted=is_valid(),
+        keys=session_window(),
+        members={"page": url_path("page_url")},
+        counters={
+            "events_count": _count(*EVENT_TYPES),
+            **{f"{kind}s": _count(kind) for kind in EVENT_TYPES},
+            "uniq_pages": _count("page"),
+        },
+    )
+    handle = partial(_count_batch, warehouse["live_session_metrics_5m"], counting)
+    return for_each_batch(messages, handle, checkpoint, every)
 
 
 def keep_daily_kpis(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_kpi_daily``. A day with only invalid messages has a row with 0 events."""
-    facts = _facts(
-        message_events(messages),
-        [event_day()],
-        _message_fact(),
-        _sighting("user", F.col("user_id")),
-        _sighting("session", F.col("session_id")),
+    kinds = ("user", "session", "view", "click", "purchase")
+    counting = _Counting(
+        wanted=F.lit(True),
+        keys=[event_day()],
+        members={"user": F.col("user_id"), "session": F.col("session_id")},
+        counters={
+            "events": _count(*EVENT_TYPES),
+            **{f"{kind}s": _count(kind) for kind in kinds},
+            "invalid_events": _count(_INVALID),
+        },
+        derived={"ctr": ratio("clicks", "views"), "conversion": ratio("purchases", "views")},
     )
-    counters = {
-        "events": _count(*EVENT_TYPES),
-        **{f"{kind}s": _count(kind) for kind in ("user", "session", "view", "click", "purchase")},
-        "invalid_events": _count(_INVALID),
-    }
-    derived = {"ctr": ratio("clicks", "views"), "conversion": ratio("purchases", "views")}
-    return _keep_counts(warehouse["live_kpi_daily"], facts, counters, checkpoint, every, derived)
+    handle = partial(_count_batch, warehouse["live_kpi_daily"], counting)
+    return for_each_batch(messages, handle, checkpoint, every)
 
 
 def keep_invalid_alerts(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``invalid_alerts``: the invalid share per topic and hour of arrival, and its alert."""
-    keys = [
-        F.col("source_topic").alias("topic"),
-        F.date_trunc("hour", "received_time").alias("hour_start"),
-    ]
-    facts = _facts(message_events(messages), keys, _message_fact())
-    counters = {"messages": F.count("*"), "invalid_messages": _count(_INVALID)}
     share = ratio("invalid_messages", "messages")
-    derived = {
-        "invalid_share": share,
-        "alert": (F.col("messages") >= ALERT_MIN_MESSAGES) & (share > ALERT_INVALID_SHARE),
-    }
-    return _keep_counts(warehouse["invalid_alerts"], facts, counters, checkpoint, every, derived)
+    counting = _Counting(
+        wanted=F.lit(True),
+        keys=[F.date_trunc("hour", "received_time").alias("hour_start")],
+        counters={"messages": F.count("*"), "invalid_messages": _count(_INVALID)},
+        derived={
+            "invalid_share": share,
+            "alert": (F.col("messages") >= ALERT_MIN_MESSAGES) & (share > ALERT_INVALID_SHARE),
+        },
+    )
+    handle = partial(_count_batch, warehouse["invalid_alerts"], counting)
+    return for_each_batch(messages, handle, checkpoint, every)
 
 
 def keep_active_users(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_active_users``: the five minutes before each whole minute."""
-
-    def into_windows(facts: DataFrame, chosen: Column) -> DataFrame:
-        """Repeat the chosen facts for the four windows that follow their first."""
-        first = F.col("window_end")
-        last = F.when(chosen, first + F.lit(MINUTE * (ACTIVE_WINDOW_MINUTES - 1))).otherwise(first)
-        return facts.withColumn("window_end", F.explode(F.sequence(first, last, F.lit(MINUTE))))
-
-    facts = _facts(
-        message_events(messages).where(is_valid()),
-        [(floor_time("event_time", MINUTE) + F.lit(MINUTE)).alias("window_end")],
-        _message_fact(),
-        _sighting("user", F.col("user_id")),
-        _sighting("session", F.col("session_id")),
-    )
-    counters = {
-        "active_users": _count("user"),
-        "active_sessions": _count("session"),
-        "events": _count(*EVENT_TYPES),
-    }
-    # A user can be new to one window and known to the next. A message is new to all five or to
-    # none, so it is repeated only after the state store, where it takes one entry.
-    is_message = F.col("measure").isin(*EVENT_TYPES)
-    return _keep_counts(
-        warehouse["live_active_users"],
-        into_windows(facts, ~is_message),
-        counters,
-        checkpoint,
-        every,
-        spread=lambda new: into_windows(new, is_message),
+    first, last = (F.col("minute") + F.lit(MINUTE * n) for n in (1, ACTIVE_WINDOW_MINUTES))
+    window_ends = F.explode(F.sequence(first, last, F.lit(MINUTE)))
+    counting = _Counting(
+        wanted=is_valid(),
+        keys=[floor_time("event_time", MINUTE).alias("minute")],
+        spread=lambda events: events.withColumn("window_end", window_ends),
+        members={"user": F.col("user_id"), "session": F.col("session_id")},
+        counters={
+            "active_users": _count("user"),
+            "active_sessions": _count("session"),
+            "events": _count(*EVENT_TYPES),
+        },
     )
+    handle = partial(_count_batch, warehouse["live_active_users"], counting)
+    return for_each_batch(messages, handle, checkpoint, every)

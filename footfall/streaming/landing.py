@@ -5,8 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.landing import land
 from footfall.jobs.objects import land_objects
-from footfall.periods import between, time_span
-from footfall.schemas import MESSAGE_KEY
 from footfall.sources.topic import message_events
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.runner import Batch, for_each_batch
@@ -49,10 +47,6 @@ def store_first_copies(
     table = warehouse["unique_messages"]
 
     def handle(batch: Batch) -> None:
-        new = batch.rows.distinct()
-        if not table.is_new() and (span := time_span(batch.rows, "broker_time")):
-            stored = table.read_others(batch.load_id, table.months_within(span))
-            new = new.join(between(stored, "broker_time", *span), list(MESSAGE_KEY), "left_anti")
-        table.write_load(new, batch.load_id)
+        batch.append(table, table.unseen(batch.rows, batch.load_id).distinct())
 
     return for_each_batch(messages, handle, checkpoint, every)

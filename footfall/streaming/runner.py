@@ -1,14 +1,26 @@
-"""Starting streams. Each keeps its progress in a checkpoint folder of its own."""
+"""Starting streams. Each keeps its progress in a checkpoint folder of its own.
 
-from collections.abc import Callable
-from dataclasses import dataclass
+No message is ever too late, so a state store could never forget one. The streams therefore have
+none. What they must remember lies in logs that are partitioned by day, and a batch reads only the
+days that it touches.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from footfall.schemas import MESSAGE_KEY, SEEN_MESSAGES
+from footfall.session import releasing_scratch, snapshot
+from footfall.sources.topic import message_events
+from footfall.storage.compaction import compact
+from footfall.storage.merge import MergedTable
+from footfall.storage.table import Layout, Log, Table
+
+# A stream is the only writer of its tables, so it merges their small files itself this often.
+BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
@@ -19,28 +31,21 @@ class Batch:
     number: int
     load_id: str
 
+    def tidy(self, table: Log | MergedTable) -> None:
+        if self.number and self.number % BATCHES_PER_COMPACTION == 0:
+            compact(table, is_settled=lambda load_id: load_id != self.load_id)
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """The distinct rows of a stream, each in the batch in which it first occurs.
+    def append(self, log: Log, rows: DataFrame) -> None:
+        log.write_load(rows, self.load_id)
+        self.tidy(log)
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines copies
-    before the shuffle. A batch has one fixed timestamp, so a row is new while it has only one.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-def _use_disk_backed_state(spark: SparkSession) -> None:
-    """No message is ever too late, so state never expires and must not live on the heap."""
-    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
-        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
-        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
-        spark.conf.set(f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows", "false")
+    def first_sightings(self, memory: Log, rows: DataFrame) -> DataFrame:
+        """The distinct rows whose key no earlier batch has had. They are added to ``memory``."""
+        new = snapshot(rows.distinct())
+        if not memory.is_new():
+            new = snapshot(memory.unseen(new, self.load_id))
+        self.append(memory, new)
+        return new
 
 
 def for_each_batch(
@@ -53,16 +58,28 @@ def for_each_batch(
     """
     context = stream.sparkSession.sparkContext
 
+    @releasing_scratch()
     def run(rows: DataFrame, number: int) -> None:
         # A new checkpoint counts its batches from 0 again. Its id keeps their loads apart.
         stream_id = context.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, f"stream-{stream_id}-{number:08d}"))
 
-    _use_disk_backed_state(stream.sparkSession)
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(run)
+        stream.writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
+
+
+def new_events(
+    table: Table, batch: Batch, wanted: Column, columns: Sequence[Column | str]
+) -> Batch:
+    """The place and ``columns`` of the wanted messages of a batch that ``table`` has not had yet."""
+    layout = Layout(SEEN_MESSAGES, "broker_time", MESSAGE_KEY, daily=True)
+    origin = ("source_topic", "source_partition", "source_offset", "received_time")
+    place = [F.col(column).alias(name) for column, name in zip(origin, SEEN_MESSAGES.names)]
+    events = message_events(batch.rows).where(wanted).select(*place, *columns)
+    if isinstance(table, MergedTable):
+        batch.tidy(table)
+    return replace(batch, rows=batch.first_sightings(Log(table.folder / "_messages", layout), events))

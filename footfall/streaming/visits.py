@@ -2,88 +2,99 @@
 
 Session windows and stream-to-stream outer joins need a watermark, which drops late messages.
 So each batch is added to a compact log instead, and the results that it touches are worked out
-again from that log. Both steps are safe to repeat.
+again from the days of that log around them. Both steps are safe to repeat.
 """
 
+from collections.abc import Iterable
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.events import EVENT_TYPES, is_valid
-from footfall.operators.joins import join_summary, prefilter
-from footfall.periods import Span, between, time_span
+from footfall.functions.events import is_valid
+from footfall.operators.joins import matching, prefilter
 from footfall.plans import visits
-from footfall.schemas import MESSAGE_KEY
-from footfall.session import materialize
-from footfall.sources.topic import message_events
+from footfall.session import snapshot
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.runner import Batch, first_sightings, for_each_batch
+from footfall.streaming.runner import Batch, for_each_batch, new_events
 
 
-def _new_events(messages: DataFrame, types: tuple[str, ...], *columns: str) -> DataFrame:
-    """The place, type, time and ``columns`` of each valid message of these types, once."""
-    origin = [F.col(f"source_{part}") for part in ("topic", "partition", "offset")]
-    kept = ("event_type", "event_time", *columns)
-    events = message_events(messages).where(is_valid() & F.col("event_type").isin(*types))
-    return first_sightings(events.select(*origin, *kept).toDF(*MESSAGE_KEY, *kept))
+def _around(start: str, end: str, margin: timedelta) -> tuple[Column, Column]:
+    return F.col(start) - F.lit(margin), F.col(end) + F.lit(margin)
+
+
+def _months_reached(touched: Iterable[str], days: Iterable[str]) -> set[str]:
+    """The months in which a visit can end that runs through one of the touched months.
+
+    To reach on into a month, it must have a piece on that month's first day.
+    """
+    reached = set(touched)
+    for month in sorted(day[:-2] for day in days if day.endswith("01")):
+        before = int(month) - (89 if month.endswith("01") else 1)
+        if f"{before:06d}" in reached:
+            reached.add(month)
+    return reached
 
 
 def _update_visits(warehouse: Warehouse, batch: Batch) -> None:
     pieces, table = warehouse["visit_pieces"], warehouse["visits"]
-    pieces.write_load(visits.visit_pieces(batch.rows), batch.load_id)
+    columns = ["event_type", "event_time", "user_id", "session_id"]
+    new = snapshot(visits.visit_pieces(new_events(table, batch, is_valid(), columns).rows))
+    batch.append(pieces, new)
     if table.is_new():
-        table.change(visits.join_pieces(pieces.read()))
+        table.change(visits.join_pieces(new))
         return
-    new = pieces.read_load(batch.load_id).select("user_id", "visit_start")
-
-    # A user's visits that end long before their earliest new message cannot change.
-    earliest = new.groupBy("user_id").agg(F.min("visit_start").alias("earliest"))
-    reopened = materialize(
-        table.read_for(new.select("user_id"))
-        .join(earliest, "user_id")
-        .where(F.col("visit_end") + F.lit(visits.VISIT_GAP) >= F.col("earliest"))
-        .select(*new.columns)
+
+    earliest, latest = _around("visit_start", "visit_end", visits.VISIT_GAP)
+    reach = new.groupBy(F.col("user_id").alias("user"), F.to_date("visit_start")).agg(
+        F.min(earliest).alias("earliest"), F.max(latest).alias("latest")
+    )
+    same_user = F.col("user_id") == F.col("user")
+    is_near = (F.col("visit_end") >= F.col("earliest")) & (F.col("visit_start") <= F.col("latest"))
+    months = _months_reached(table.periods_of(new, earliest, latest), pieces.periods())
+    stored = table.read_for(new.select("user_id"), months)
+    reopened = snapshot(stored.join(reach, same_user & is_near, "left_semi"))
+
+    spans = reopened.select(
+        F.col("user_id").alias("user"),
+        F.col("visit_start").alias("earliest"),
+        F.col("visit_end").alias("latest"),
+        F.explode(F.sequence(F.to_date("visit_start"), F.to_date("visit_end"))).alias("day"),
     )
-    stale = reopened.union(new)
-    if span := time_span(stale, "visit_start"):
-        since = stale.groupBy("user_id").agg(F.min("visit_start").alias("since"))
-        onwards = Span(span.start, None)
-        later = between(pieces.read(pieces.months_within(onwards)), "visit_start", *onwards)
-        candidates = join_summary(prefilter(later, new.select("user_id")), since, ["user_id"])
-        affected = candidates.where(F.col("visit_start") >= F.col("since"))
-        table.change(visits.join_pieces(affected), retired=reopened)
+    on_those_days = pieces.read_others(batch.load_id, pieces.periods_of(spans, F.col("day")))
+    belongs = same_user & (F.to_date("visit_start") == F.col("day")) & is_near
+    older = prefilter(on_those_days, new.select("user_id")).join(spans, belongs, "left_semi")
+    table.change(visits.join_pieces(older.select(*new.columns).union(new)), retired=reopened)
 
 
 def keep_visits(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``visits``: each user's runs of messages without a gap of more than 30 minutes."""
-    events = _new_events(messages, EVENT_TYPES, "user_id", "session_id")
-    return for_each_batch(events, partial(_update_visits, warehouse), checkpoint, every)
+    return for_each_batch(messages, partial(_update_visits, warehouse), checkpoint, every)
 
 
 def _update_purchase_clicks(warehouse: Warehouse, batch: Batch) -> None:
     actions, table = warehouse["session_actions"], warehouse["purchase_clicks"]
-    actions.write_load(batch.rows, batch.load_id)
+    wanted = is_valid() & F.col("event_type").isin("click", "purchase")
+    batch = new_events(table, batch, wanted, ["session_id", "event_type", "event_time"])
+    new = batch.rows.select(*actions.columns)
+    batch.append(actions, new)
     if table.is_new():
         table.change(visits.clicks_before_purchases(visits.place_actions(actions.contents())))
         return
-    new = actions.read_load(batch.load_id)
     # A new action reaches the end of the next slot, and its own slot needs the one before.
-    if reach := time_span(new, "event_time", margin=2 * visits.CLICK_WINDOW):
-        nearby = between(actions.read(actions.months_within(reach)), "event_time", *reach)
-        touched = visits.place_actions(new).select("session_id", "slot")
-        candidates = prefilter(visits.place_actions(nearby.select(*actions.columns)), touched)
-        placed = candidates.join(touched.distinct(), touched.columns, "left_semi")
-        purchases = materialize(visits.clicks_before_purchases(placed))
-        table.change(purchases, retired=purchases)
+    days = actions.periods_of(new, *_around("event_time", "event_time", 2 * visits.CLICK_WINDOW))
+    nearby = visits.place_actions(actions.read(days).select(*actions.columns))
+    placed = matching(nearby, visits.place_actions(new).select("session_id", "slot").distinct())
+    purchases = snapshot(visits.clicks_before_purchases(placed))
+    table.change(purchases, retired=purchases)
 
 
 def keep_purchase_clicks(
     warehouse: Warehouse, messages: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``purchase_clicks``: each purchase with its session's clicks of the half hour before."""
-    actions = _new_events(messages, ("click", "purchase"), "session_id")
-    return for_each_batch(actions, partial(_update_purchase_clicks, warehouse), checkpoint, every)
+    return for_each_batch(messages, partial(_update_purchase_clicks, warehouse), checkpoint, every)

@@ -25,6 +25,7 @@ QUERIES = (
     "kafka_stream_ingest",
     "csv_object_ingest",
     "csv_raw_payload",
+    "csv_bucket_load_report",
     "stream_csv_folder",
 )
 
@@ -138,6 +139,22 @@ def test_a_record_is_kept_as_json_in_the_declared_column_order(result, dump):
     assert_same_rows(values(result("csv_raw_payload")), expected)
 
 
+def test_every_object_of_the_bucket_is_accounted_for(result, dump):
+    manifest = read_rows(dump, "ingested_objects")
+    known = {(row["bucket_name"], row["object_key"]) for row in manifest if row["source"] == "csv"}
+    expected = []
+    for listed in read_rows(dump, "csv_objects"):
+        key, records = listed["object_key"], brute_force.object_records(listed["csv_text"])
+        if (listed["bucket_name"], key) in known:
+            expected.append((key, "skipped", 0, None))
+        elif records is None:
+            expected.append((key, "malformed" if listed["csv_text"] else "empty", 0, None))
+        else:
+            expected.append((key, "loaded", len(records), listed["etag"] or ""))
+    listed = [row for row in expected if row[0].endswith(".csv")]
+    assert_same_rows(values(result("csv_bucket_load_report")), listed)
+
+
 def test_a_watched_folder_loads_every_sound_object(result, dump):
     by_object = defaultdict(list)
     for event in brute_force.loaded_records(read_rows(dump, "csv_objects"), [], NOW):
@@ -176,6 +193,20 @@ def test_the_whole_chain_gives_the_kpis_of_all_inlets(result, dump):
     assert_same_rows(values(result("warehouse_end_to_end")), expected)
 
 
+def test_the_kafka_source_gets_the_group_its_starts_and_the_clients_options():
+    assert topic.kafka_options("broker", "events")["startingOffsets"] == "earliest"
+    client = {"security.protocol": "SSL"}
+    assert topic.kafka_options("broker", "events", "ingest", {1: 70}, 3, 500, client) == {
+        "subscribe": "events",
+        "startingOffsets": '{"events": {"0": -2, "1": 70, "2": -2}}',
+        "maxRecordsPerPartition": "250000",
+        "maxOffsetsPerTrigger": "500",
+        "kafka.bootstrap.servers": "broker",
+        "kafka.group.id": "ingest",
+        "kafka.security.protocol": "SSL",
+    }
+
+
 def test_rows_of_the_kafka_source_become_messages(spark):
     schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
     records = [("é".encode(), "t", 2, 7, NOW), (None, "t", 2, 8, NOW)]

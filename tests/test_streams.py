@@ -8,18 +8,19 @@ from pathlib import Path
 
 import pytest
 
-from footfall.sources.bucket import watch_objects
+from footfall import schemas
+from footfall.sources.bucket import Bucket, watch_objects
 from footfall.sources.topic import read_message_files
-from footfall.storage.files import Folder
 from footfall.storage.merge import MergedTable
 from footfall.storage.table import Log
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming import counters, landing, visits
+from footfall.streaming import counters, groups, landing, runner, visits
 from tests.odd_dump import csv_text, message
 from tests.support import (
     NOW,
     assert_same_rows,
     at,
+    frame,
     is_table,
     read_rows,
     run_ahead,
@@ -74,7 +75,10 @@ def kept_tables(spark, odd_dir, tmp_path_factory):
         rows = warehouse[table].contents().drop("last_batch")
         return (rows.where("events > 0") if table == "live_kpi_daily" else rows).collect()
 
-    return run_ahead({name: partial(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+        runs = {name: partial(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+        yield run_ahead(runs)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -112,6 +116,62 @@ def test_a_late_message_joins_two_visits_across_a_stop(warehouse, tmp_path):
     assert_same_rows(warehouse["visits"].contents(), [("u", first, last, 3, 1, 2)])
 
 
+def test_a_batch_keeps_no_state_and_opens_only_the_days_that_it_touches(spark, tmp_path):
+    def count_rows(name: str) -> int:
+        (keep, table), folder = STREAMS[name], tmp_path / name
+        warehouse = Warehouse(spark, str(folder / "warehouse"))
+        folder.mkdir()
+        write_messages(folder / "topic", [message(0, at("2025-06-10 12:00"), type="purchase")])
+        catch_up(keep, warehouse, folder)
+        remembered = {file: file.read_bytes() for file in folder.rglob("stored_day=*/*/*.parquet")}
+        for file in remembered:
+            file.write_bytes(b"damaged for the test")
+        around = [at("2025-06-05 12:00"), at("2025-06-20 12:00")]
+        write_messages(folder / "topic", [message(n, around[n % 2], type="purchase") for n in (1, 2)])
+        catch_up(keep, warehouse, folder)
+        for file, content in remembered.items():
+            file.write_bytes(content)
+        assert remembered and not (folder / "checkpoint/state").exists()
+        return warehouse[table].read().count()
+
+    counts = run_ahead({name: partial(count_rows, name) for name in STREAMS})
+    expected = dict.fromkeys(STREAMS, 3) | {"stream_active_users": 15}
+    assert {name: count.result() for name, count in counts.items()} == expected
+
+
+def test_a_group_goes_on_from_its_offsets_and_records_them_after_the_rows(spark, warehouse, tmp_path):
+    def commit(partition: int, offset: int, day: str, group: str = "ingest") -> dict:
+        values = group, "events", partition, offset, at(day)
+        return dict(zip(schemas.OFFSET_COMMITS.names, values))
+
+    commits = [commit(0, 9, "2025-06-01"), commit(0, 3, "2030-01-01"), commit(1, 50, "2025-06-01")]
+    commits += [commit(2, 99, "2025-06-01", "other"), commit(3, 99, "2025-06-01")]
+    warehouse["offset_commits"].write_load(frame(spark, commits, schemas.OFFSET_COMMITS), "given")
+    group = groups.ConsumerGroup("ingest", "events", start_offsets={3: 7})
+
+    def resume(checkpoint: str = "checkpoint", as_group: groups.ConsumerGroup = group) -> dict:
+        messages = read_message_files(spark, str(tmp_path / "topic"), max_files_per_batch=1)
+        stream = groups.land_backlog(warehouse, as_group, messages, str(tmp_path / checkpoint))
+        stream.awaitTermination()
+        return positions()
+
+    def positions() -> dict:
+        latest = groups.positions(warehouse["offset_commits"].read(), group)
+        return dict(latest.drop("commit_time").collect())
+
+    first = [message(offset, NOW, partition) for partition in range(4) for offset in (2, 8)]
+    write_messages(tmp_path / "topic", [*first, message(5, NOW) | {"topic": "other"}])
+    with stopping(Log, "write_load", is_table("valid_events")):
+        resume()
+    assert positions() == {0: 3, 1: 50, 3: 7}
+    assert resume() == {0: 9, 1: 50, 2: 9, 3: 9}
+
+    write_messages(tmp_path / "topic", [message(4, NOW)])
+    assert resume() == resume("anew", groups.ConsumerGroup("ingest", "events")) == positions()
+    landed = stored(warehouse, "valid_events", "source_partition", "source_offset")
+    assert landed == [(0, 4), (0, 8), (2, 2), (2, 8), (3, 8)] and positions()[0] == 9
+
+
 def test_clocks_at_the_ends_of_the_calendar_stop_no_stream(spark, tmp_path):
     # Made-up times of the kind that unset date fields produce.
     times = ["2025-06-20 10:00:00", "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59Z"]
@@ -137,7 +197,7 @@ def test_a_watched_folder_loads_each_object_once(spark, warehouse, tmp_path):
 
     def arrive_and_watch(name: str, text: str) -> None:
         (folder / f"events_contract_v1_{name}.csv").write_text(text)
-        objects = watch_objects(Folder(spark, str(folder)), "drop")
+        objects = watch_objects(spark, Bucket(str(folder)))
         landing.land_arriving_objects(warehouse, objects, str(tmp_path / "seen")).awaitTermination()
 
     with stopping(Log, "write_load", is_table("valid_events")):
