@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.periods import days_back
+from footfall.functions.measures import row_count
+from footfall.periods import between, days_back
 from footfall.plans import audience, dashboards
 from footfall.plans.charts import CHARTS
 from footfall.plans.marts import MARTS
-from footfall.session import run_concurrently
+from footfall.session import releasing_scratch, run_concurrently
 from footfall.storage.files import Folder, escape_glob, read_parquet
 from footfall.storage.warehouse import Warehouse
 
@@ -20,69 +21,61 @@ type Query = Callable[[DataFrame, datetime], DataFrame]
 _REFRESH = "refresh"
 
 
-def _showing(query: Query, *columns: str) -> Query:
-    return lambda table, now: query(table, now).select(*columns)
+def _showing(*columns: str) -> Query:
+    return lambda rows, _: rows.selectExpr(*columns)
 
 
 def _rolling_users(events: DataFrame, now: datetime) -> DataFrame:
     return audience.active_users(events, days_back(now, dashboards.MONTH).date())
 
 
-def _daily_users_as(name: str) -> Query:
-    return lambda events, now: dashboards.daily_users(events, now).withColumnRenamed("users", name)
-
-
 def _invalid_by_code(invalid: DataFrame, now: datetime) -> DataFrame:
-    by_reason = dashboards.invalid_by_error(invalid, now)
-    by_code = by_reason.select("day", "error_code", F.col("code_day_count").alias("row_count"))
-    return by_code.distinct().orderBy("day", F.desc("row_count"))
+    recent = between(invalid, "received_time", days_back(now, dashboards.WEEK))
+    by_code = recent.groupBy(F.to_date("received_time").alias("day"), "error_code")
+    return by_code.agg(row_count("row_count")).orderBy("day", F.desc("row_count"))
 
 
-_EVENTS, _KPI, _COHORTS = "prepared_events", "kpi_daily", "user_cohorts_daily"
+_EVENTS = "prepared_events"
 
-# Each panel with the table that it reads. The panels wau and mau show one day's users, as they
-# always have; the rolling figures are in dau_wau_mau.
+# Results that several panels draw on, each with the table that it reads. They are computed once.
+SHARED: dict[str, tuple[str, Query]] = {
+    "rolling_users": (_EVENTS, _rolling_users),
+    "kpi_trend": ("kpi_daily", dashboards.kpi_trend),
+    "top_pages": ("pages_daily", dashboards.top_pages_by_views),
+    "user_segments": ("user_cohorts_daily", dashboards.user_segments),
+}
+
+# Each panel with the table or shared result that it reads. The panels wau and mau show one day's
+# users, as they always have; the rolling figures are in dau_wau_mau.
 PANELS: dict[str, tuple[str, Query]] = {
-    "dau": (_KPI, _showing(dashboards.kpi_trend, "day", "dau")),
-    "wau": (_EVENTS, _daily_users_as("wau")),
-    "mau": (_EVENTS, _daily_users_as("mau")),
-    "dau_wau_mau": (_EVENTS, _rolling_users),
-    "ctr_by_day": (
-        _KPI,
-        _showing(dashboards.kpi_trend, "day", "views", "clicks", "click_to_view_ratio"),
-    ),
-    "ctr_by_page": (
-        "pages_daily",
-        _showing(dashboards.top_pages_by_views, "page_url", "total_views", "total_clicks", "ctr"),
-    ),
+    "dau": ("kpi_trend", _showing("day", "dau")),
+    "wau": ("rolling_users", _showing("day", "dau as wau")),
+    "mau": ("rolling_users", _showing("day", "dau as mau")),
+    "dau_wau_mau": ("rolling_users", _showing("*")),
+    "ctr_by_day": ("kpi_trend", _showing("day", "views", "clicks", "click_to_view_ratio")),
+    "ctr_by_page": ("top_pages", _showing("page_url", "total_views", "total_clicks", "ctr")),
     "ctr_heatmap": (_EVENTS, dashboards.ctr_heatmap),
-    "conversion_by_day": (
-        _KPI,
-        _showing(dashboards.kpi_trend, "day", "clicks", "purchases", "conversion_rate"),
-    ),
+    "conversion_by_day": ("kpi_trend", _showing("day", "clicks", "purchases", "conversion_rate")),
     "funnel": (_EVENTS, dashboards.daily_funnel),
     "session_quality": ("session_quality_daily", dashboards.session_quality),
     "session_stats": (_EVENTS, dashboards.session_stats),
     "device_distribution": (_EVENTS, dashboards.device_distribution),
     "device_trend": (_EVENTS, dashboards.device_trend),
-    "top_pages_by_views": ("pages_daily", partial(dashboards.top_pages_by_views, count=10)),
+    "top_pages_by_views": ("top_pages", lambda pages, _: pages.where(F.col("position") <= 10)),
     "top_urls_by_users": (_EVENTS, dashboards.top_urls_by_users),
     "top_referrers": ("referrer_daily", dashboards.top_referrers),
     "direct_vs_referral": (_EVENTS, dashboards.direct_vs_referral),
     "new_vs_returning": (
-        _COHORTS,
-        _showing(dashboards.user_segments, "day", "new_users", "returning_users", "new_share"),
+        "user_segments",
+        _showing("day", "new_users", "returning_users", "new_share"),
     ),
     "activity_segments": (
-        _COHORTS,
-        _showing(dashboards.user_segments, "day", "heavy_users", "medium_users", "light_users"),
+        "user_segments",
+        _showing("day", "heavy_users", "medium_users", "light_users"),
     ),
     "last_hour": (_EVENTS, dashboards.last_hour_by_minute),
     "active_now": (_EVENTS, dashboards.active_now),
-    "invalid_by_day": (
-        _KPI,
-        _showing(dashboards.kpi_trend, "day", "events", "invalid_events", "invalid_share"),
-    ),
+    "invalid_by_day": ("kpi_trend", _showing("day", "events", "invalid_events", "invalid_share")),
     "invalid_by_code": ("invalid_events", _invalid_by_code),
     "click_elements": (_EVENTS, dashboards.top_click_elements),
     "click_grid": (_EVENTS, dashboards.click_grid),
@@ -94,6 +87,7 @@ def _refresh_folder(warehouse: Warehouse, refresh_id: str) -> Folder:
     return warehouse.folder / f"dashboards/{refresh_id}"
 
 
+@releasing_scratch()
 def refresh_dashboards(
     warehouse: Warehouse, events: DataFrame, invalid: DataFrame, now: datetime
 ) -> Mapping[str, DataFrame]:
@@ -109,14 +103,16 @@ def refresh_dashboards(
     folder = _refresh_folder(warehouse, refresh_id)
 
     def compute(name: str) -> DataFrame:
-        table, query = PANELS[name]
-        panel, path = query(tables[table], now), (folder / name).uri
-        panel.write.parquet(path, "overwrite")
-        return read_parquet(spark, panel.schema, path)
-
-    panels = run_concurrently(spark, [partial(compute, name) for name in PANELS])
+        table, query = (SHARED | PANELS)[name]
+        rows, path = query(tables[table], now), (folder / name).uri
+        rows.write.parquet(path, "overwrite")
+        return read_parquet(spark, rows.schema, path)
+
+    drawn_last = [name for name, (table, _) in PANELS.items() if table in SHARED]
+    for names in ([name for name in SHARED | PANELS if name not in drawn_last], drawn_last):
+        tables |= zip(names, run_concurrently(spark, [partial(compute, name) for name in names]))
     warehouse.loads.complete(refresh_id)
-    return dict(zip(PANELS, panels, strict=True))
+    return {name: tables[name] for name in PANELS}
 
 
 def read_panel(warehouse: Warehouse, name: str) -> DataFrame:

@@ -11,7 +11,6 @@ from footfall.periods import Days, days_back
 from footfall.plans import audience, dashboards, marts
 from footfall.queries import inputs, stored
 from footfall.queries.inputs import AS_OF
-from footfall.session import snapshot
 
 # A day of most marts does not depend on where the range starts, so a panel needs only its own.
 _SHOWN_DAYS = Days(days_back(AS_OF, dashboards.MONTH).date(), AS_OF.date())
@@ -27,7 +26,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the marts and refresh all 25 panels and 8 charts; returns each panel's rows as JSON."""
     warehouse, invalid = inputs.new_warehouse(spark), inputs.invalid(spark, data_dir)
     shown = ("page_url", "user_agent", "props_element_id", "props_x", "props_y")
-    events = snapshot(inputs.events(spark, data_dir).select(*marts.INPUT_COLUMNS, *shown))
+    events = stored.events(warehouse, data_dir, *marts.INPUT_COLUMNS, *shown)
     fill_marts(warehouse, events, invalid, AS_OF)
     panels = refresh_dashboards(warehouse, events, invalid, AS_OF)
     row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")

@@ -6,6 +6,7 @@ from footfall.jobs.marts import refresh_mart
 from footfall.periods import Days
 from footfall.queries import inputs
 from footfall.queries.inputs import AS_OF, BACKFILL
+from footfall.storage.table import Layout, Table
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.landing import land_messages
 
@@ -17,9 +18,17 @@ def landed_messages(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def events(warehouse: Warehouse, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the prepared events, stored by month and time like the prepared table."""
+    rows = inputs.events(warehouse.spark, data_dir).select(*columns)
+    table = Table(warehouse.folder / "prepared_columns", Layout(rows.schema, "event_time"))
+    table.replace_all(rows)
+    return table.read()
+
+
 def mart(spark: SparkSession, data_dir: str, name: str, days: Days = BACKFILL) -> DataFrame:
     """Fill ``days`` of one mart in a new warehouse, and read it from there."""
     warehouse = inputs.new_warehouse(spark)
-    events, invalid = inputs.events(spark, data_dir), inputs.invalid(spark, data_dir)
-    refresh_mart(warehouse, name, events, invalid, days, AS_OF)
+    prepared, invalid = inputs.events(spark, data_dir), inputs.invalid(spark, data_dir)
+    refresh_mart(warehouse, name, prepared, invalid, days, AS_OF)
     return warehouse[name].contents()

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from footfall.plans import dashboards
 from footfall.queries import inputs
 from footfall.session import configure
 from footfall.sources.topic import message_events
-from tests.support import NOW
+from tests.support import NOW, Stop
 
 
 @pytest.fixture
@@ -34,6 +35,16 @@ def test_a_panel_reads_only_its_months_times_and_columns(spark, warehouse, odd_d
     assert "ReadSchema: struct<event_time:timestamp,event_type:string>" in plan
 
 
+def test_the_refresh_of_a_dump_prunes_months_and_stores_no_payloads(spark, odd_dir, plan_of):
+    with patch("footfall.queries.dashboards.fill_marts", side_effect=Stop) as fill:
+        with pytest.raises(Stop):
+            queries.find("dashboard_refresh")(spark, odd_dir)
+    events = fill.call_args.args[1]
+    plan = plan_of(dashboards.daily_funnel(events, NOW))
+    assert re.search(r"PartitionFilters: .*event_month#\d+ >= 202505", plan)
+    assert "props_json" not in events.columns
+
+
 def test_copies_are_dropped_before_the_shuffle_and_payloads_left_unread(spark, odd_dir, plan_of):
     plan = plan_of(queries.find("dash_funnel_daily")(spark, odd_dir))
     assert "row_number(), 1, Partial" in plan
