@@ -6,55 +6,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import ratio
-from footfall.periods import Days
+from footfall.periods import Days, between
 from footfall.plans.traffic import hourly_events
 
-HISTORY_WEEKS = 8
-HOURS_PER_WEEK = 7 * 24
+# Each week counts this much of the one after it, so clocks that are years behind do no harm.
+WEEKLY_DECAY = 0.7
 
 
-def weekly_forecast(
-    events: DataFrame, first_day: date, history_weeks: int = HISTORY_WEEKS
-) -> DataFrame:
-    """Forecast the 168 hours from ``first_day`` on, using only the weeks before it.
+def weekly_forecast(events: DataFrame, first_day: date, decay: float = WEEKLY_DECAY) -> DataFrame:
+    """Forecast the 168 hours from ``first_day`` on, from all weeks before it.
 
     ``actual`` is what came, and ``naive`` what came a week earlier. The events are reduced to
-    hourly counts first, so the windows below see a few hundred rows at any volume.
+    hourly counts first, so the calendar bounds what the windows below see at any volume.
     """
-    days = Days(first_day - timedelta(weeks=history_weeks), first_day + timedelta(6))
-    week, count = F.col("week"), F.col("events")
-    hours = hourly_events(events, days).withColumns(
-        {
-            "week": F.floor(F.datediff("hour_start", F.lit(first_day)) / 7),
-            "weekday": F.weekday("hour_start"),
-            "hour": F.hour("hour_start"),
-        }
-    )
-
-    def known_total(*keys: str) -> Column:
-        return F.sum(F.when(week < 0, count).otherwise(0)).over(Window.partitionBy(*keys))
+    shown = Days(first_day, first_day + timedelta(6))
+    earlier = between(events, "event_time", end=shown.start)
+    history = earlier.groupBy(F.date_trunc("hour", "event_time")).count()
+    hours = hourly_events(events, shown).union(history)
+    week, count, everything = F.col("week"), F.col("events"), Window.partitionBy()
+    weight = F.when(week < 0, F.pow(F.lit(decay), -week)).otherwise(0)
 
     def share(*keys: str) -> Column:
-        return ratio(known_total(*keys), known_total())
-
-    # Weeks without any event, such as those before the site opened, say nothing about the trend.
-    total = F.when(F.col("week_total") > 0, F.col("week_total"))
-    everything = Window.partitionBy()
-    level = F.coalesce(
-        F.regr_intercept(total, week).over(everything), F.avg(total).over(everything), F.lit(0.0)
-    )
+        weighted = F.sum(weight * count)
+        return ratio(weighted.over(Window.partitionBy(*keys)), weighted.over(everything))
+
+    def mean(value: Column) -> Column:
+        """Over the weeks with events. Others, as before the site opened, say nothing of a trend."""
+        part = weight * ratio(count, "total")
+        return ratio(F.sum(part * value).over(everything), F.sum(part).over(everything))
+
+    # The weighted least-squares line through the weekly totals, read off at week 0.
+    offset = week - F.col("middle")
+    spread = mean(offset * offset)
+    slope = F.when(spread > 1e-6, mean(offset * F.col("total")) / spread).otherwise(0)
+    level = F.greatest(mean(F.col("total")) - slope * F.col("middle"), F.lit(0.0))
     # An hour's own share of the week is noisy; weekday times hour of day is steady but coarse.
     profile = (share("weekday", "hour") + share("weekday") * share("hour")) / 2
+    naive = F.sum(F.when(week == -1, count).otherwise(0)).over(Window.partitionBy("weekday", "hour"))
     return (
-        hours.withColumn("week_total", known_total("week"))
-        .select(
-            "hour_start",
-            "week",
-            count.alias("actual"),
-            F.lag(count, HOURS_PER_WEEK).over(Window.orderBy("hour_start")).alias("naive"),
-            (F.greatest(level, F.lit(0.0)) * profile).alias("forecast"),
-        )
+        hours.withColumn("week", F.floor(F.datediff("hour_start", F.lit(first_day)) / 7))
+        .withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
+        .withColumn("total", F.sum(count).over(Window.partitionBy("week")))
+        .withColumn("middle", mean(week))
+        .withColumns({"naive": naive, "forecast": level * profile})
         .where(week == 0)
-        .drop("week")
+        .select("hour_start", count.alias("actual"), "naive", "forecast")
         .orderBy("hour_start")
     )

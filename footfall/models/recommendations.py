@@ -1,101 +1,94 @@
 """Recommending item pages from what users view together.
 
-Each of the most viewed items anchors one taste: a ranking of all items by how much the anchor's
-viewers look at them. A user gets the taste that best explains their own views, and from it the
-first items that they have not seen; overall popularity fills what is left. Relating items to a
-fixed number of tastes, not to each other, keeps the work linear in the number of views.
+Each item in a user's history is related to the few that they discovered just before it. That takes
+in every view of every user, and is still linear in their number. A user is offered what is most
+strongly related to their own items; overall popularity fills what is left.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import row_count
 from footfall.operators.joins import join_summary
-from footfall.operators.ranking import top_rows, top_rows_per_key
+from footfall.operators.ranking import top_rows_per_key
 from footfall.operators.sequences import with_position
-from footfall.session import materialize, snapshot
+from footfall.session import snapshot
 
 ITEM_PREFIX = "/item/"
-TASTES = 32
 RECOMMENDATIONS = 5
-RANKS_PER_BLOCK = 10_000
 
-# Tastes are numbered from 1. This one is the ranking by popularity that everybody shares.
-_POPULAR = 0
+# How many earlier items of a history each one is related to, and how many of the items that are
+# most strongly related to it, over all users, it then speaks for.
+CONTEXT_ITEMS = 4
+NEIGHBOURS = 20
+
+# A robot may have seen nearly everything, so its rows are dealt out in blocks of about this many.
+ROWS_PER_BLOCK = 10_000
 
 
 def item_views(events: DataFrame) -> DataFrame:
-    """Which user has viewed which item page."""
+    """Which user has viewed which item page, and when for the first time."""
     is_item_view = (F.col("event_type") == "view") & F.col("page_path").startswith(ITEM_PREFIX)
-    return events.where(is_item_view).select("user_id", "page_path").distinct()
+    first_view = F.min("event_time").alias("first_view")
+    return events.where(is_item_view).groupBy("user_id", "page_path").agg(first_view)
 
 
-def _strengths(views: DataFrame, users: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
-    """Per taste and item, the share of the anchor's viewers' attention that the item gets.
+def related_items(views: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """For each item, the ``strength`` of its tie to each of its ``NEIGHBOURS``, the ``other``.
 
-    Every user has one unit of attention, so a robot that views everything carries no weight.
+    Long histories and popular items say less about any one pair, so both are damped.
     """
-    anchors = top_rows(items, [F.desc("viewers"), "page_path"], tastes).select(
-        "page_path", F.col("position").alias("taste"), "viewers"
-    )
-    followers = (
-        views.join(F.broadcast(anchors), "page_path")
-        .join(users, "user_id")
-        .select("user_id", "taste", (1 / F.col("seen") / F.col("viewers")).alias("strength"))
+    block = F.pmod(F.xxhash64("page_path"), F.ceil(F.col("seen") / ROWS_PER_BLOCK))
+    history = Window.partitionBy("user_id", block).orderBy("first_view", "page_path")
+    earlier = F.collect_list("page_path").over(history.rowsBetween(-CONTEXT_ITEMS, -1))
+    ends = ("page_path", "other")
+    reverse = F.struct(F.col("other").alias("page_path"), F.col("page_path").alias("other"))
+    ties = (
+        join_summary(views, users, ["user_id"])
+        .withColumn("earlier", earlier)
+        .withColumn("other", F.explode("earlier"))
+        .select("seen", F.inline(F.array(F.struct(*ends), reverse)))
+        .groupBy(*ends)
+        .agg(F.sum(_exact(1 / F.sqrt("seen"))).alias("tie"))
     )
-    related = join_summary(views, followers, ["user_id"]).groupBy("taste", "page_path")
-    return related.agg(F.sum("strength").alias("strength"))
+    nearest = top_rows_per_key(ties, ["page_path"], [F.desc("tie"), "other"], NEIGHBOURS)
+    strength = _exact(F.col("tie") / F.sqrt("viewers")).alias("strength")
+    return nearest.join(items, "page_path").select(*ends, strength)
 
 
-def _rankings(strengths: DataFrame) -> DataFrame:
-    """Number each taste's items, strongest first. Rounding keeps float noise out of the order."""
-    graded = strengths.select("taste", "page_path", F.round(-F.log("strength"), 6).alias("grade"))
-    numbered = with_position(graded, ["taste"], ["grade", "page_path"])
-    return numbered.select("taste", F.col("position").alias("rank"), "page_path")
+def _exact(weight: Column) -> Column:
+    """Decimals add up alike in any order, so equal sums tie and the ranking repeats itself."""
+    return weight.cast("decimal(18, 8)")
 
 
 def _first_ranks(users: DataFrame, count: int) -> DataFrame:
-    """The first ``seen + count`` ranks for each user, of which at least ``count`` are unseen items.
-
-    They are dealt out in blocks, because a robot may have seen nearly everything.
-    """
+    """The first ``seen + count`` ranks for each user, of which at least ``count`` are unseen."""
     depth, start = F.col("seen") + count, F.col("start")
-    last = F.least(start + RANKS_PER_BLOCK - 1, depth)
+    last = F.least(start + ROWS_PER_BLOCK - 1, depth)
     return (
-        users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_BLOCK))))
+        users.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(ROWS_PER_BLOCK))))
         .repartition(users.sparkSession.sparkContext.defaultParallelism)
         .withColumn("rank", F.explode(F.sequence(start, last)))
     )
 
 
-def recommend(views: DataFrame, count: int = RECOMMENDATIONS, tastes: int = TASTES) -> DataFrame:
+def recommend(views: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each user of ``item_views``, ``count`` unseen items, or all if fewer remain."""
     views = snapshot(views)
     users = views.groupBy("user_id").agg(row_count("seen"))
     items = views.groupBy("page_path").agg(row_count("viewers"))
-    strengths = materialize(_strengths(views, users, items, tastes))
-    popular = items.select(F.lit(_POPULAR), "page_path", F.col("viewers").cast("double"))
+    related = join_summary(views, related_items(views, users, items), ["page_path"])
 
-    # A niche item says more about a user's taste than one that everybody views.
-    evidence = strengths.join(items, "page_path").select(
-        "page_path", "taste", (F.col("strength") / F.sqrt("viewers")).alias("evidence")
-    )
-    chosen = (
-        join_summary(views, evidence, ["page_path"])
-        .groupBy("user_id", "taste")
-        .agg(F.sum("evidence").alias("evidence"))
-        .groupBy("user_id")
-        .agg(F.max(F.struct("evidence", "taste"))["taste"].alias("own_taste"))
-    )
-    places = _first_ranks(users.join(chosen, "user_id", "left"), count).withColumn(
-        "taste", F.explode(F.array_compact(F.array("own_taste", F.lit(_POPULAR))))
-    )
-    preference = F.struct((F.col("taste") == _POPULAR).alias("fills_up"), "rank")
+    graded = items.select(F.lit(0).alias("list"), (-F.col("viewers")).alias("grade"), "page_path")
+    ranking = with_position(graded, ["list"], ["grade", "page_path"])
+    popular = _first_ranks(users, count).join(ranking.withColumnRenamed("position", "rank"), "rank")
     candidates = (
-        places.join(_rankings(strengths.union(popular)), ["taste", "rank"])
+        related.select("user_id", F.col("other").alias("page_path"), "strength")
+        .unionByName(popular.select("user_id", "page_path", "rank"), allowMissingColumns=True)
         .groupBy("user_id", "page_path")
-        .agg(F.min(preference).alias("preference"))
+        .agg(F.sum("strength").alias("strength"), F.min("rank").alias("rank"))
         .join(views, ["user_id", "page_path"], "left_anti")
     )
-    best = top_rows_per_key(candidates, ["user_id"], ["preference"], count)
+    order = [F.desc_nulls_last("strength"), F.asc_nulls_last("rank"), "page_path"]
+    best = top_rows_per_key(candidates, ["user_id"], order, count)
     return best.select("user_id", "position", "page_path")

@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from footfall import queries
-from footfall.models import forecast, propensity, robots
+from footfall.models import forecast, propensity, recommendations, robots
 from footfall.periods import midnight
 from footfall.queries import inputs
 from footfall.queries.behaviour import FORECAST_WEEK
@@ -22,6 +22,7 @@ MODELS = (
     "page_recommendations",
     "user_behavior_segments",
     "hourly_traffic_forecast",
+    "scripted_session_scores",
 )
 SPLIT = midnight(inputs.TRAINING_END)
 
@@ -109,6 +110,27 @@ def test_the_forecast_does_not_see_its_week(spark, result, odd_dir):
     assert_same_rows(blind, [(row.hour_start, row.naive, row.forecast) for row in rows])
 
 
+def test_the_forecast_follows_a_trend_and_learns_from_weeks_long_ago(spark):
+    def weeks_ago(weeks: int, hours: int = 0):
+        return FORECAST_WEEK.start - timedelta(weeks=weeks) + timedelta(hours=hours)
+
+    times = [weeks_ago(weeks) for weeks in range(1, 20) for _ in range(21 - weeks)]
+    times += [weeks_ago(20, hours=30), at("1970-01-01")]
+    events = events_frame(spark, [raw_event(seq, time) for seq, time in enumerate(times)])
+    hours = [row.forecast for row in forecast.weekly_forecast(events, FORECAST_WEEK.first).collect()]
+    assert sum(hours) == pytest.approx(21) and hours[0] > 20 and hours[30] > 0 == hours[50]
+
+
+def test_a_niche_that_shares_no_item_with_the_crowd_gets_its_own_items(spark):
+    histories = {f"crowd-{n}": [f"hit-{(n + k) % 60}" for k in range(30)] for n in range(60)}
+    histories |= {"one": ["a", "b", "c"], "two": ["a", "b", "c", "d"], "three": ["a"]}
+    views = [(user, f"/item/{item}") for user, items in histories.items() for item in items]
+    rows = [raw_event(seq, user_id=user, page_url=url) for seq, (user, url) in enumerate(views)]
+    offered = recommendations.recommend(recommendations.item_views(events_frame(spark, rows)))
+    items = [item for _, item in sorted(by_user(offered.collect())["three"].items())]
+    assert items == [f"/item/{name}" for name in ("b", "c", "d", "hit-0", "hit-1")]
+
+
 def viewed_items(dump: str, comparison: str) -> dict[str, set[str]]:
     sql = f"""
         SELECT user_id, list(page_path) FROM prepared
@@ -179,3 +201,20 @@ def test_robots_that_pose_as_browsers_are_found_by_their_behaviour(spark, large_
     assert np.mean([row.robot_session for row in judged if row.session_id in declared]) >= 0.8
     assert np.mean([row.robot_session for row in judged if row.session_id not in declared]) <= 0.01
     assert robots.without_robots(events, verdicts).where("user_id = '1000'").isEmpty()
+
+
+def test_scripts_are_found_among_sessions_whose_verdicts_were_held_out(result):
+    judged = [row for row in result("scripted_session_scores") if row.held_out and row.events >= 5]
+    assert np.mean([row.robot for row in judged if row.verdict == "robot"]) >= 0.6
+    assert np.mean([row.robot for row in judged if row.verdict == "human"]) <= 0.06
+
+
+def test_every_audited_session_gets_a_score_and_its_last_decided_verdict(result, odd_dir):
+    sql = """
+        SELECT session_no, count(DISTINCT audit_seq),
+            arg_max(verdict, review_id) FILTER (verdict <> 'unsure')
+        FROM audit_events LEFT JOIN session_reviews USING (session_no) GROUP BY session_no
+    """
+    rows = result("scripted_session_scores", odd_dir)
+    assert_same_rows([row[:3] for row in rows], sql_rows(odd_dir, sql))
+    assert all(0 <= row.score <= 1 for row in rows)
