@@ -4,18 +4,22 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import queries, schemas
 from footfall.jobs import (
+    compaction,
     dashboards,
+    erasure,
     exports,
     full_run,
     intake,
     landing,
     marts,
+    monitoring,
     objects,
     prepare,
     reports,
@@ -23,13 +27,17 @@ from footfall.jobs import (
 )
 from footfall.models import propensity, robots
 from footfall.periods import utc_now
+from footfall.plans import experiments
+from footfall.plans.board import Feeds
 from footfall.plans.marts import BACKFILL_DAYS, backfill_range
 from footfall.session import build_session, snapshot
 from footfall.sources import bucket, topic
 from footfall.sources.intake import read_requests
-from footfall.storage.files import Folder, read_parquet
-from footfall.storage.warehouse import MERGED, TABLE_NAMES, Warehouse
-from footfall.streaming import counters, visits
+from footfall.storage.bookkeeping import IMPORT_LOAD
+from footfall.storage.compaction import TARGET_FILE_BYTES
+from footfall.storage.files import escape_glob, read_parquet
+from footfall.storage.warehouse import TABLE_NAMES, Warehouse
+from footfall.streaming import counters, groups, visits
 from footfall.streaming.landing import land_arriving_objects, land_messages, store_first_copies
 
 STREAMS = {
@@ -50,14 +58,31 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, (lambda: options.now) if options.now else utc_now)
 
 
-def _messages(spark: SparkSession, options: Namespace) -> DataFrame | None:
+def _messages(
+    spark: SparkSession, options: Namespace, start_offsets: dict[int, int] | None = None
+) -> DataFrame | None:
     if options.kafka:
-        return topic.read_topic(spark, options.kafka, options.topic, options.batch_size)
+        settings = topic.kafka_options(
+            options.kafka,
+            options.topic,
+            options.group,
+            start_offsets,
+            options.partitions,
+            options.batch_size,
+            dict(options.client_option),
+        )
+        return topic.read_topic(spark, settings)
     if options.messages:
         return topic.read_message_files(spark, options.messages, options.batch_size)
     return None
 
 
+def _bucket(spark: SparkSession, options: Namespace) -> bucket.Bucket:
+    path = getattr(options, "inventory", None)
+    inventory = read_parquet(spark, schemas.CSV_OBJECTS, path) if path else None
+    return bucket.Bucket(options.objects, options.bucket, options.prefix, inventory, options.encoded)
+
+
 def _run_id(warehouse: Warehouse, options: Namespace) -> str:
     return options.run_id or f"run-{warehouse.clock():%Y%m%dT%H%M%S}"
 
@@ -80,13 +105,19 @@ def load_requests(warehouse: Warehouse, options: Namespace) -> intake.IntakeRepo
 def load_objects(warehouse: Warehouse, options: Namespace) -> objects.ObjectReport:
     """Load a bucket's new CSV objects and record them in the manifest."""
     run_id = _run_id(warehouse, options)
-    return objects.load_new_objects(warehouse, options.objects, options.bucket, run_id)
+    return objects.load_new_objects(warehouse, _bucket(warehouse.spark, options), run_id)
+
+
+def account_objects(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Load a bucket's new CSV objects, and list what became of every object under the prefix."""
+    run_id = _run_id(warehouse, options)
+    return objects.load_and_account(warehouse, _bucket(warehouse.spark, options), run_id)
 
 
 def watch_objects(warehouse: Warehouse, options: Namespace) -> None:
     """Load CSV objects as they arrive in a folder, without a manifest."""
-    folder = Folder(warehouse.spark, options.objects)
-    arriving = bucket.watch_objects(folder, options.bucket, options.batch_size)
+    spark = warehouse.spark
+    arriving = bucket.watch_objects(spark, _bucket(spark, options), options.batch_size)
     checkpoint = options.checkpoint or warehouse.checkpoint(f"watch-{options.bucket}")
     land_arriving_objects(warehouse, arriving, checkpoint, options.every).awaitTermination()
 
@@ -98,6 +129,19 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     STREAMS[options.name](warehouse, messages, checkpoint, options.every).awaitTermination()
 
 
+def resume_group(warehouse: Warehouse, options: Namespace) -> None:
+    """Land the topic as a consumer group, from its committed offsets, and record the next ones."""
+    spark = warehouse.spark
+    if options.commits:
+        commits = read_parquet(spark, schemas.OFFSET_COMMITS, options.commits)
+        warehouse["offset_commits"].write_load(commits, IMPORT_LOAD)
+    starts = {int(partition): int(offset) for partition, offset in options.start_offset}
+    group = groups.ConsumerGroup(options.group, options.topic, starts)
+    checkpoint = options.checkpoint or warehouse.checkpoint(f"group-{group.name}-{group.topic}")
+    messages = _messages(spark, options, groups.take_over(warehouse, group, checkpoint))
+    groups.land_backlog(warehouse, group, messages, checkpoint, options.every).awaitTermination()
+
+
 def prepare_events(warehouse: Warehouse, options: Namespace) -> str:
     """Merge new valid rows into the prepared table and refresh their five-minute metrics."""
     merged = prepare.prepare_increment(warehouse, warehouse.clock(), options.safety_lag)
@@ -139,7 +183,7 @@ def run_all(warehouse: Warehouse, options: Namespace) -> None:
     inlets = full_run.Inlets(
         requests=read_requests(spark, options.requests) if options.requests else None,
         messages=_messages(spark, options),
-        buckets={options.bucket: options.objects} if options.objects else {},
+        buckets=[_bucket(spark, options)] if options.objects else [],
     )
     full_run.run_all(warehouse, inlets, _run_id(warehouse, options))
     days = backfill_range(warehouse.clock().date())
@@ -153,6 +197,25 @@ def refresh_dashboards(warehouse: Warehouse, _: Namespace) -> str:
     return f"published {len(panels)} panels"
 
 
+def refresh_monitoring(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Store the points of the monitoring board for a range of time, by default the last hour."""
+    read = partial(read_parquet, warehouse.spark)
+    feeds = Feeds(
+        read(schemas.REQUEST_LOG, options.request_log),
+        read(schemas.COUNTER_SCRAPES, options.scrapes),
+        read(schemas.KAFKA_MESSAGES, options.messages),
+        read(schemas.OFFSET_COMMITS, options.commits),
+        options.group,
+        options.topic,
+    )
+    return monitoring.refresh_board(warehouse, feeds, options.start, options.end, options.window)
+
+
+def read_out_test(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Compare the two arms of an A/B test that splits users."""
+    return experiments.read_out(_events(warehouse), options.salt)
+
+
 def replay_invalid(warehouse: Warehouse, _: Namespace) -> str:
     """Recover quarantined events whose type is only spelled differently."""
     return f"recovered {landing.replay_invalid(warehouse).count()} events"
@@ -164,8 +227,14 @@ def sweep(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, options: Namespace) -> None:
-    """Drop the replaced rows of a merged table for good."""
-    warehouse[options.table].compact()
+    """Turn a table's small files into few sorted ones, without changing a row."""
+    compaction.compact_table(warehouse, options.table, options.target_mib * 1024**2)
+
+
+def erase_users(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Erase the events of some users, and bring the metrics and marts into line."""
+    users = warehouse.spark.read.text(escape_glob(options.users)).toDF("user_id")
+    return erasure.erase_users(warehouse, users)
 
 
 def export_csv(warehouse: Warehouse, options: Namespace) -> None:
@@ -209,6 +278,11 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write all rows to this new folder, as Parquet")
 
@@ -217,6 +291,17 @@ def _add_bucket(parser: ArgumentParser) -> None:
     parser.add_argument("--bucket", default=bucket.EVENT_BUCKET, help="its name in the manifest")
 
 
+def _add_object_names(parser: ArgumentParser) -> None:
+    _add_bucket(parser)
+    parser.add_argument("--prefix", default=bucket.KEY_PREFIX, help="of the keys to load; may be ''")
+    parser.add_argument("--encoded", action="store_true", help="files are named by the key's hex")
+
+
+def _add_listing(parser: ArgumentParser) -> None:
+    _add_object_names(parser)
+    parser.add_argument("--inventory", help="Parquet with object_key, bucket_name and etag")
+
+
 def _add_run_id(parser: ArgumentParser) -> None:
     parser.add_argument("--run-id", help="stored with each CSV row; by default made from the time")
 
@@ -234,11 +319,16 @@ def _add_trigger(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="such as '30 seconds'; without it, catch up and stop")
 
 
-def _add_topic(parser: ArgumentParser, required: bool) -> None:
+def _add_topic(parser: ArgumentParser, required: bool, needs_group: bool = False) -> None:
     source = parser.add_mutually_exclusive_group(required=required)
     source.add_argument("--kafka", metavar="SERVERS", help="the brokers to read the topic from")
     source.add_argument("--messages", help="a Parquet archive of the topic")
     parser.add_argument("--topic", default="events")
+    parser.add_argument("--group", required=needs_group, help="the name of the consumer group")
+    parser.add_argument("--partitions", type=int, default=0, help="how many the topic has")
+    parser.add_argument(
+        "--client-option", type=_setting, action="append", default=[], metavar="NAME=VALUE"
+    )
 
 
 def build_parser() -> ArgumentParser:
@@ -257,13 +347,30 @@ def build_parser() -> ArgumentParser:
 
     command(import_raw).add_argument("input", help="Parquet with the raw table's columns")
     command(load_requests).add_argument("input", help="Parquet with the posted bodies")
-    command(load_objects, _add_bucket, _add_run_id).add_argument("objects")
-    command(watch_objects, _add_bucket, _add_trigger, _add_batch_size).add_argument("objects")
+    command(load_objects, _add_listing, _add_run_id).add_argument("objects")
+    command(account_objects, _add_listing, _add_run_id, _add_output).add_argument("objects")
+    command(watch_objects, _add_object_names, _add_trigger, _add_batch_size).add_argument("objects")
 
     sub = command(stream, _add_trigger, _add_batch_size)
     sub.add_argument("name", choices=STREAMS)
     _add_topic(sub, required=True)
 
+    sub = command(resume_group, _add_trigger, _add_batch_size)
+    sub.add_argument("--commits", help="Parquet with the offsets that were committed elsewhere")
+    sub.add_argument(
+        "--start-offset", type=_setting, action="append", default=[], metavar="PARTITION=OFFSET"
+    )
+    _add_topic(sub, required=True, needs_group=True)
+
+    sub = command(refresh_monitoring, _add_output)
+    for name in ("request-log", "scrapes", "messages", "commits"):
+        sub.add_argument(f"--{name}", required=True, metavar="PARQUET")
+    sub.add_argument("--group", required=True, help="the consumer group whose lag is shown")
+    sub.add_argument("--topic", default="events")
+    sub.add_argument("--start", type=_moment, help="by default an hour before the end")
+    sub.add_argument("--end", type=_moment, help="by default now")
+    sub.add_argument("--window", type=_seconds, default=monitoring.WINDOW_LENGTH, metavar="SECONDS")
+
     sub = command(prepare_events)
     sub.add_argument("--safety-lag", type=_seconds, default=prepare.SAFETY_LAG, metavar="SECONDS")
 
@@ -274,7 +381,7 @@ def build_parser() -> ArgumentParser:
     sub = command(recompute_late, _add_backfill)
     sub.add_argument("--since", type=_moment, required=True, help="when the mart was last filled")
 
-    sub = command(run_all, _add_bucket, _add_run_id, _add_batch_size)
+    sub = command(run_all, _add_listing, _add_run_id, _add_batch_size)
     sub.add_argument("--requests", help="Parquet with the posted bodies")
     sub.add_argument("--objects", help="the folder of the bucket")
     _add_topic(sub, required=False)
@@ -283,9 +390,14 @@ def build_parser() -> ArgumentParser:
     command(refresh_dashboards)
     command(replay_invalid)
     command(sweep, _add_output).add_argument("--days", type=int, default=retention.RETENTION.days)
-    command(compact).add_argument("table", choices=MERGED)
+    command(erase_users, _add_output).add_argument("users", help="text with one user id per line")
+    command(read_out_test, _add_output).add_argument("--salt", required=True)
     command(export_csv).add_argument("location", help="a folder that does not exist yet")
 
+    sub = command(compact)
+    sub.add_argument("table", choices=compaction.COMPACTABLE_TABLES)
+    sub.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES // 1024**2)
+
     sub = command(export_masked)
     sub.add_argument("location", help="a folder that does not exist yet")
     sub.add_argument("--salt-file", type=Path, required=True, help="holds the secret salt")

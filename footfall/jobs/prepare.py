@@ -53,7 +53,7 @@ def _refresh_session_metrics(warehouse: Warehouse, merge: VersionMerge, arrived:
         return
     key = prepare.session_window()
     touched = snapshot(arrived.select(*key).union(merge.displaced.select(*key)).distinct())
-    events = merge.preview(prepared.read_for(touched, metrics.months_of(touched), on=key))
+    events = merge.preview(prepared.read_for(touched, metrics.periods_of(touched), on=key))
     affected = (
         events.select(*key, "event_time", "event_type", "page_path")
         .join(touched, list(WINDOW_KEY), "left_semi")
@@ -118,7 +118,7 @@ def add_partial_counters(warehouse: Warehouse, partials: DataFrame) -> None:
     if table.is_new():
         table.change(new.groupBy(*key).agg(*totals))
         return
-    candidates = table.read_for(partials.select(*key), table.months_of(partials))
+    candidates = table.read_for(partials.select(*key), table.periods_of(partials))
     stored = materialize(candidates.join(partials, key, "left_semi").select(*table.columns))
     contained = stored.select(*key, F.explode("runs").alias("run"))
     missing = new.join(contained, [*key, "run"], "left_anti").select(*table.columns)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.events import EVENT_ORDER
 from footfall.jobs.marts import refresh_user_sketches
-from footfall.models import forecast, propensity, recommendations, robots, segments
+from footfall.models import forecast, propensity, recommendations, robots, scripts, segments
 from footfall.periods import Days, between, midnight
-from footfall.plans import audience, navigation, sessions, traffic
+from footfall.plans import audience, experiments, navigation, sessions, traffic
 from footfall.queries import inputs
 from footfall.queries.inputs import AS_OF, BACKFILL, TRAINING_END
 from footfall.session import snapshot
@@ -16,6 +16,7 @@ from footfall.session import snapshot
 _YESTERDAY = AS_OF.date() - timedelta(1)
 ANOMALY_DAYS = Days.ending(_YESTERDAY, 15 * 7)
 FORECAST_WEEK = Days.ending(_YESTERDAY, 7)
+TEST_SALT = "demo-test:"
 
 
 def _kept_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -116,3 +117,14 @@ def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def robot_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how robots behave; returns each session's score and the verdicts on it and its user."""
     return robots.detect(inputs.events(spark, data_dir))
+
+
+def scripted_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the audit's verdicts how scripts behave; returns each audited session's score."""
+    tables = (inputs.table(spark, data_dir, name) for name in ("audit_events", "session_reviews"))
+    return scripts.score_sessions(*tables)
+
+
+def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four metrics in both arms of a test that splits users, with the error of each difference."""
+    return experiments.read_out(inputs.events(spark, data_dir), TEST_SALT)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.jobs.monitoring import refresh_board
 from footfall.periods import days_back
 from footfall.plans import audits, monitoring, quality
+from footfall.plans.board import Feeds
 from footfall.plans.dashboards import WEEK
 from footfall.queries import inputs
 from footfall.queries.inputs import AS_OF
@@ -122,3 +124,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind, per partition and in total."""
     messages = inputs.table(spark, data_dir, "kafka_messages")
     return monitoring.consumer_lag(messages, inputs.table(spark, data_dir, "offset_commits"))
+
+
+def monitoring_board_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all panels of the monitoring board for the last hour; returns their points."""
+    names = ("request_log", "counter_scrapes", "kafka_messages", "offset_commits")
+    tables = [inputs.table(spark, data_dir, name) for name in names]
+    feeds = Feeds(*tables, inputs.CONSUMER_GROUP, inputs.TOPIC)
+    return refresh_board(inputs.new_warehouse(spark), feeds)
