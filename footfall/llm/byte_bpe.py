@@ -74,14 +74,14 @@ class Encoder:
         prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
         return next((prefix for prefix in prefixes if prefix in self._ranks), "")
 
-    def _stays_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in just these two."""
-        parts = list("".join(pair))
+    def _stays_apart(self, tokens: tuple[str, ...]) -> bool:
+        """Whether merging the bytes of one or two tokens by rank ends in just these."""
+        parts = list("".join(tokens))
         while True:
             ranks = enumerate(map(self._ranks.get, map("".join, pairwise(parts))))
             merges = [(rank, place) for place, rank in ranks if rank is not None]
             if not merges:
-                return tuple(parts) == pair
+                return tuple(parts) == tokens
             _, place = min(merges)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
@@ -104,7 +104,7 @@ class Encoder:
                 given_up[position] = True
                 position -= len(tokens[-1])
                 token = self._shorter[tokens.pop()]
-            elif not given_up[end] and (not tokens or self._compatible[tokens[-1], token]):
+            elif not given_up[end] and self._compatible[*tokens[-1:], token]:
                 tokens.append(token)
                 position, token = end, longest[end]
             else:
