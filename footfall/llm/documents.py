@@ -65,7 +65,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int)
     label = F.col("label")
     chosen = (
         labels.select("doc_id", F.col(column).try_cast("int").alias("label"))
-        .where(label.isin(0, 1))
+        .where(F.col("doc_id").isNotNull() & label.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where(label == F.col("highest"))

@@ -9,6 +9,11 @@ LINEAR_RATE = 0.5
 FACTOR_RATE = 0.1
 INITIAL_SPREAD = 0.01
 
+# Among some 100,000 features, chance alone gives one this much log-likelihood for telling labels.
+CHANCE_EVIDENCE = 11.5
+PRIOR_SHARE = 0.6
+LEAST_TRUST = 0.3
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -32,14 +37,12 @@ def fit_machine(
     steps: int,
     weight_penalty: float = 0.2,
     factor_penalty: float = 10.0,
-    dropout: float = 0.25,
 ) -> FactorizationMachine:
     """Minimise the log loss, plus an L1 penalty on the weights and an L2 penalty on the factors.
 
-    Weights follow FTRL-Proximal (McMahan et al., 2013), which leaves most of them at zero, and
-    factors follow AdaGrad. As in NBSVM (Wang and Manning, 2012), each weight is learned in units
-    of its feature's log-count ratio, so that features which tell little alone pay a higher penalty.
-    Each step hides a share of the features, or else those that never came alone would get no weight.
+    Weights follow FTRL-Proximal (McMahan et al., 2013) and factors follow AdaGrad. As in NBSVM
+    (Wang and Manning, 2012), weights start from naive Bayes and move in units of it. So a telling
+    feature that never came alone still has weight, and one that tells little pays more for any.
     """
     count, width = present.shape
     random = np.random.default_rng(0)
@@ -49,13 +52,12 @@ def fit_machine(
     if labels.all() or not labels.any():
         return FactorizationMachine(bias, weights, np.zeros_like(factors))
 
-    unit = _log_count_ratios(present, labels)
+    prior, unit = _priors(present, labels)
     bias_squares, weight_squares, factor_squares = 1e-8, np.float32(1e-8), np.float32(1e-4)
     for step in range(1, steps + 1):
         batch = random.choice(count, min(count, BATCH_ROWS), replace=False)
-        shown = random.random((len(batch), width), np.float32) >= dropout
-        rows = (present[batch] & shown).astype(np.float32)
-        predicted = FactorizationMachine(bias, weights * unit, factors).probabilities(rows)
+        rows = present[batch].astype(np.float32)
+        predicted = FactorizationMachine(bias, prior + weights * unit, factors).probabilities(rows)
         errors = ((predicted - labels[batch]) / len(batch)).astype(np.float32)
         blame = errors @ rows
 
@@ -74,10 +76,19 @@ def fit_machine(
         factors -= FACTOR_RATE * gradient / np.sqrt(factor_squares)
         # Factors that decay into the denormal numbers would slow every product down.
         factors[np.abs(factors) < 1e-12] = 0
-    return FactorizationMachine(bias, weights * unit, factors)
-
-
-def _log_count_ratios(present: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How unevenly each feature is spread over the labels, after adding one even occurrence."""
-    positive, negative = (present[labels == side].mean(axis=0) + 1 / len(labels) for side in (1, 0))
-    return np.abs(np.log(positive / negative)).astype(np.float32)
+    return FactorizationMachine(bias, prior + weights * unit, factors)
+
+
+def _priors(present: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each weight's start and unit: its log-count ratio, as far as that is more than chance."""
+    sizes = np.bincount(labels)[:, None]
+    hits = np.array([present[labels == side].sum(axis=0) for side in (0, 1)], float)
+    negative, positive = hits / sizes + 1 / len(labels)
+    ratio = np.log(positive / negative)
+
+    observed = np.array([hits, sizes - hits]) + 1e-9
+    expected = observed.sum(axis=1, keepdims=True) * sizes / len(labels)
+    evidence = (observed * np.log(observed / expected)).sum(axis=(0, 1))
+    trust = 1 / (1 + np.exp(CHANCE_EVIDENCE - evidence))
+    start, unit = PRIOR_SHARE * trust * ratio, np.maximum(trust, LEAST_TRUST) * np.abs(ratio)
+    return start.astype(np.float32), unit.astype(np.float32)
