@@ -1,8 +1,6 @@
 """Running Python on the executors, and keeping intermediate results safe and small."""
 
-import io
 import os
-import zipfile
 from collections.abc import Callable
 from pathlib import Path
 
@@ -11,13 +9,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import scratch_folder, snapshot
+from footfall.session import ship_package, snapshot
 
 # A Python worker needs some twenty times the bytes of the batch that it is working on.
 BATCH_BYTES = 2 * 1024 * 1024
 
-_PACKAGE = Path(__file__).parents[1]
-_ARCHIVE = f"{_PACKAGE.name}-workers.zip"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,13 +22,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors, and bound their batches unless the session does."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    context = spark.sparkContext
-    if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in _PACKAGE.rglob("*.py"):
-                archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-        context.addPyFile(scratch_folder(spark).write_file(_ARCHIVE, content.getvalue()).uri)
+    ship_package(spark)
 
 
 def over_texts(

@@ -20,7 +20,6 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,6 +28,7 @@ from footfall.llm.documents import or_empty
 from footfall.llm.runtime import dealt_by, prepare_workers
 from footfall.llm.seekable import SeekableReader, SeekableWriter
 from footfall.operators.joins import join_summary
+from footfall.sources.object_store import open_location
 from footfall.storage.files import Folder, read_parquet
 
 # Values that the WARC standard fixes.
@@ -130,10 +130,6 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _locate(folder: str, name: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(quote(f"{folder}/{name}", safe="/:@"))
-
-
 def _frames(rows: Iterable[dict], date: str, size: int) -> Iterator[tuple[bytearray, list[dict]]]:
     """The content of each frame, and where its records start in it."""
     content, places = bytearray(), []
@@ -153,7 +149,7 @@ def _write_bundle(
 ) -> Iterator[pa.RecordBatch]:
     """Fill one bundle, under a name that no other attempt has, and yield its index rows."""
     name = f"{uuid.uuid4().hex}.warc.zst"
-    system, path = _locate(folder, name)
+    system, path = open_location(f"{folder}/{name}")
     with system.open_output_stream(path, compression=None) as file:
         writer = SeekableWriter(file, layout.level)
         for content, places in frames:
@@ -226,7 +222,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, in_bundle in groupby(_rows(batches), itemgetter("bundle")):
-            system, path = _locate(bundles, name)
+            system, path = open_location(f"{bundles}/{name}")
             with system.open_input_file(path) as file:
                 reader = SeekableReader(file)
                 for number, places in groupby(in_bundle, itemgetter("frame")):
