@@ -17,11 +17,12 @@ class Banding:
     """A signature is one number per band, which holds a few bits from each of ``rows`` bins.
 
     Two sets of similarity s agree in no band with a chance of (1 - s ** rows) ** bands. For the
-    defaults that is five in a million at 0.8, and six in a billion at 0.85.
+    defaults that is five in a billion at 0.8. It is higher for sets with fewer elements than bins,
+    where an element that shares its bin goes unseen.
     """
 
-    bands: int = 40
-    rows: int = 6
+    bands: int = 48
+    rows: int = 5
 
     @property
     def bins(self) -> int:
