@@ -22,7 +22,7 @@ _SEAL_DIGITS = 32
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Everything up to the next place, outside strings, where one object follows another.
-_UP_TO_NEXT_OBJECT = rf'\G((?:[^"}}]++|{_STRING}|\}}(?!{_BLANK}*+\{{))*+\}}){_BLANK}*+(?=\{{)'
+_UP_TO_NEXT_OBJECT = rf'\G((?:[^"}}]++|{_STRING}|\}}(?!{_BLANK}*+\{{))*+\}}{_BLANK}*+)(?=\{{)'
 
 # Everything up to the next value, outside strings, that is a number but no plain integer.
 _INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE\d])"
