@@ -80,7 +80,8 @@ def _messages(
 def _bucket(spark: SparkSession, options: Namespace) -> bucket.Bucket:
     path = getattr(options, "inventory", None)
     inventory = read_parquet(spark, schemas.CSV_OBJECTS, path) if path else None
-    return bucket.Bucket(options.objects, options.bucket, options.prefix, inventory, options.encoded)
+    named = options.objects, options.bucket, options.prefix
+    return bucket.Bucket(*named, inventory, options.encoded)
 
 
 def _run_id(warehouse: Warehouse, options: Namespace) -> str:
@@ -293,7 +294,7 @@ def _add_bucket(parser: ArgumentParser) -> None:
 
 def _add_object_names(parser: ArgumentParser) -> None:
     _add_bucket(parser)
-    parser.add_argument("--prefix", default=bucket.KEY_PREFIX, help="of the keys to load; may be ''")
+    parser.add_argument("--prefix", default=bucket.KEY_PREFIX, help="of the keys; may be empty")
     parser.add_argument("--encoded", action="store_true", help="files are named by the key's hex")
 
 

@@ -89,7 +89,8 @@ def _unmark(value: Column, seal: Column) -> Column:
 
 def _array_objects(text: Column, seal: Column) -> Column:
     def without_guard(parsed: Column) -> Column:
-        is_whole = _is_guard(F.try_element_at(parsed, F.lit(-1)), seal) & ~F.exists(parsed, F.isnull)
+        last = F.try_element_at(parsed, F.lit(-1))
+        is_whole = _is_guard(last, seal) & ~F.exists(parsed, F.isnull)
         return F.when(is_whole, F.slice(parsed, 1, F.size(parsed) - 1))
 
     def parse(inside: Column) -> Column:
@@ -116,7 +117,8 @@ def _successive_objects(text: Column, seal: Column) -> Column:
 
         return _bind(_parse_with_guard(separated, seal, "string"), without_guards)
 
-    return _bind(F.regexp_replace(text, _UP_TO_NEXT_OBJECT, F.concat(F.lit("$1"), separator)), parse)
+    with_guard = F.concat(F.lit("$1"), separator)
+    return _bind(F.regexp_replace(text, _UP_TO_NEXT_OBJECT, with_guard), parse)
 
 
 def object_list(body: Column) -> Column:
@@ -134,7 +136,8 @@ def object_list(body: Column) -> Column:
             return F.when(text.contains(seal), F.transform(objects, restore)).otherwise(objects)
 
         in_array = F.when(text.startswith("[") & text.endswith("]"), _array_objects(text, seal))
-        return _bind(in_array.when(text.startswith("{"), _successive_objects(text, seal)), as_written)
+        objects = in_array.when(text.startswith("{"), _successive_objects(text, seal))
+        return _bind(objects, as_written)
 
     def parse_marked(seal: Column) -> Column:
         return _bind(_mark_decimals(trim_json(body), seal), lambda text: parse(text, seal))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import delivery_key, event_day
-from footfall.operators.joins import matching
+from footfall.operators.joins import matching, not_matching
 from footfall.operators.reshape import stack
 from footfall.periods import Days, is_on_days, within
 from footfall.plans import audience, marts, prepare
@@ -81,7 +81,7 @@ def _refresh_derived(warehouse: Warehouse, deliveries: DataFrame) -> None:
     touched = [matching(events, erased.select(owner)) for owner in ("user_id", "session_id")]
     touched.append(matching(invalid, deliveries))
     days = snapshot(stack(rows.select(event_day()) for rows in touched).distinct())
-    events, invalid = (rows.join(deliveries, "dedup_key", "left_anti") for rows in (events, invalid))
+    events, invalid = not_matching(events, deliveries), not_matching(invalid, deliveries)
 
     def refresh_windows() -> None:
         if not (metrics := warehouse["session_metrics_5m"]).is_new():

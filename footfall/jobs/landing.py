@@ -41,14 +41,14 @@ def _store_numbered(warehouse: Warehouse, events: DataFrame, load_id: str) -> No
     more of either is written again, with as many blocks as it needs.
     """
     raw, tasks, blocks = warehouse["raw_events"], 1 << _TASK_BITS, 1
-    row = F.monotonically_increasing_id() % (1 << _SPARK_ROW_BITS)
+    task, row = F.spark_partition_id(), F.monotonically_increasing_id() % (1 << _SPARK_ROW_BITS)
     while True:
         first = warehouse.loads.reserve_block(blocks) << BLOCK_BITS
-        number = F.when(F.spark_partition_id() < tasks, first + row * tasks + F.spark_partition_id())
+        number = F.when(task < tasks, first + row * tasks + task)
         raw.write_load(events, load_id, numbered={"ingest_seq": number})
         unnumbered = F.count_if(F.col("ingest_seq").isNull())
         last, missing = raw.read_load(load_id).agg(F.max("ingest_seq"), unnumbered).first()
-        needed = ((last or first) - first >> BLOCK_BITS) + 1
+        needed = (((last or first) - first) >> BLOCK_BITS) + 1
         if needed <= blocks and not missing:
             return
         tasks, blocks = (16 * tasks, 16 * needed) if missing else (tasks, 2 * needed)

@@ -42,7 +42,8 @@ def weekly_forecast(events: DataFrame, first_day: date, decay: float = WEEKLY_DE
     level = F.greatest(mean(F.col("total")) - slope * F.col("middle"), F.lit(0.0))
     # An hour's own share of the week is noisy; weekday times hour of day is steady but coarse.
     profile = (share("weekday", "hour") + share("weekday") * share("hour")) / 2
-    naive = F.sum(F.when(week == -1, count).otherwise(0)).over(Window.partitionBy("weekday", "hour"))
+    same_hour = Window.partitionBy("weekday", "hour")
+    naive = F.sum(F.when(week == -1, count).otherwise(0)).over(same_hour)
     return (
         hours.withColumn("week", F.floor(F.datediff("hour_start", F.lit(first_day)) / 7))
         .withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})

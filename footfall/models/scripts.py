@@ -1,4 +1,4 @@
-"""Learning from the verdicts of an audit which sessions are run by scripts that do not name themselves.
+"""Learning from an audit's verdicts which sessions are run by scripts that pose as people.
 
 Scripts come in several kinds: hasty ones, steady ones, and ones that walk the catalogue in even
 steps. Trees can tell such unlike kinds apart. They see only what a session does, since accounts,
@@ -47,7 +47,7 @@ def session_habits(events: DataFrame) -> DataFrame:
         f"{kind}s": F.count_if(F.col("event_type") == kind) / F.count("*")
         for kind in ("click", "purchase", "login")
     }
-    rounded = [F.coalesce(F.round(value, 1), F.lit(-1)).alias(name) for name, value in habits.items()]
+    rounded = [F.coalesce(F.round(habits[name], 1), F.lit(-1)).alias(name) for name in habits]
     steps = with_previous(narrow, ["session_no"], order, ["event_time", "page", "item"])
     return steps.groupBy("session_no").agg(row_count(), *rounded)
 
@@ -59,7 +59,7 @@ def final_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def score_sessions(events: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Learn from all decided sessions but the ``held_out`` ones, and give every session a ``score``.
+    """Learn from all decided sessions but the ``held_out`` ones, and ``score`` every session.
 
     Without verdicts of both kinds there is nothing to learn, and all scores are null.
     """

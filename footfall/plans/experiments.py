@@ -58,7 +58,8 @@ def read_out(events: DataFrame, salt: str) -> DataFrame:
         for name in ARMS
     ]
     error = F.when(F.count("variance") == len(ARMS), F.sqrt(F.sum("variance")))
-    compared = names.join(arms, "metric", "left").groupBy("metric").agg(*by_arm, error.alias("error"))
+    both_arms = names.join(arms, "metric", "left").groupBy("metric")
+    compared = both_arms.agg(*by_arm, error.alias("error"))
     difference = F.col("treatment_value") - F.col("control_value")
     significant = F.coalesce(F.abs(difference) > CRITICAL_VALUE * F.col("error"), F.lit(False))
     verdict = {"difference": difference, "std_error": F.col("error"), "significant": significant}

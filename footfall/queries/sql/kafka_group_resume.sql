@@ -5,7 +5,8 @@ WITH committed AS (
     GROUP BY kafka_partition
 ),
 started AS (
-    SELECT *, coalesce(position, min(kafka_offset) OVER (PARTITION BY kafka_partition)) AS start_offset,
+    SELECT *,
+        coalesce(position, min(kafka_offset) OVER (PARTITION BY kafka_partition)) AS start_offset,
         kafka_offset >= start_offset AS lands
     FROM message_rows LEFT JOIN committed USING (kafka_partition)
     WHERE topic = 'shop-events-raw'

@@ -33,7 +33,7 @@ class MergedTable(Table):
         months: Collection[str] | None = None,
         on: Sequence[Column | str] = (),
     ) -> DataFrame:
-        """Like ``read``, for the table's writer: rows that cannot match ``keys`` may be left out."""
+        """Like ``read``, for the writer: rows that cannot match ``keys`` may be left out."""
         self.finish_rewrite()
         rows = self.read(months)
         return rows if self.is_new() else prefilter(rows, keys, on)
@@ -46,7 +46,8 @@ class MergedTable(Table):
         self.rewrite(self._gathered(rows).unionByName(staying), outdated)
 
     def _gathered(self, rows: DataFrame, period: Column | None = None) -> DataFrame:
-        return super()._gathered(rows.drop(PART_COLUMN), period).withColumn(PART_COLUMN, part_name())
+        gathered = super()._gathered(rows.drop(PART_COLUMN), period)
+        return gathered.withColumn(PART_COLUMN, part_name())
 
 
 class VersionMerge:

@@ -63,7 +63,8 @@ def _count_batch(table: Table, counting: _Counting, batch: Batch) -> None:
     counted = events.select(*key, "dimension")
     if counting.members:
         members = by_dimension(events, {name: F.col(name) for name in counting.members}, *key)
-        layout = Layout(members.schema, table.layout.time_column, tuple(members.columns), daily=True)
+        time = table.layout.time_column
+        layout = Layout(members.schema, time, tuple(members.columns), daily=True)
         new = batch.first_sightings(Log(table.folder / "_members", layout), members.dropna())
         counted = counted.union(new.select(*counted.columns))
     aggregates = [counter.alias(name) for name, counter in counting.counters.items()]

@@ -75,11 +75,12 @@ def for_each_batch(
 def new_events(
     table: Table, batch: Batch, wanted: Column, columns: Sequence[Column | str]
 ) -> Batch:
-    """The place and ``columns`` of the wanted messages of a batch that ``table`` has not had yet."""
+    """The place and ``columns`` of a batch's wanted messages that ``table`` has not had yet."""
     layout = Layout(SEEN_MESSAGES, "broker_time", MESSAGE_KEY, daily=True)
     origin = ("source_topic", "source_partition", "source_offset", "received_time")
     place = [F.col(column).alias(name) for column, name in zip(origin, SEEN_MESSAGES.names)]
     events = message_events(batch.rows).where(wanted).select(*place, *columns)
     if isinstance(table, MergedTable):
         batch.tidy(table)
-    return replace(batch, rows=batch.first_sightings(Log(table.folder / "_messages", layout), events))
+    memory = Log(table.folder / "_messages", layout)
+    return replace(batch, rows=batch.first_sightings(memory, events))

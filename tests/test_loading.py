@@ -121,7 +121,8 @@ def test_a_long_backlog_becomes_several_loads_with_rising_versions(warehouse, bu
 
 def test_every_file_under_the_prefix_is_loaded_or_reported_whatever_its_name(warehouse, tmp_path):
     odd = ["x/_a.csv", "x/.b.csv", "x/y/z/deep.csv", "2025-06-30T12:00:00.csv", "50% [é]*.csv"]
-    for name, text in {**dict.fromkeys([*odd, "x/other.txt"], csv_text([{}])), "x/0.csv": ""}.items():
+    contents = dict.fromkeys([*odd, "x/other.txt"], csv_text([{}])) | {"x/0.csv": ""}
+    for name, text in contents.items():
         (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "drop" / name).write_text(text)
 
@@ -150,7 +151,7 @@ def test_an_inventory_gives_the_etags_and_a_lost_file_stops_nothing(spark, wareh
 
 
 @pytest.mark.parametrize("task_bits", [0, 1])
-def test_a_load_that_outgrows_its_block_of_numbers_takes_more(spark, tmp_path, monkeypatch, task_bits):
+def test_a_load_that_outgrows_its_numbers_takes_more(spark, tmp_path, monkeypatch, task_bits):
     monkeypatch.setattr(landing, "BLOCK_BITS", 5)
     monkeypatch.setattr(landing, "_TASK_BITS", task_bits)
     many_tasks = spark.newSession()

@@ -117,7 +117,8 @@ def test_the_forecast_follows_a_trend_and_learns_from_weeks_long_ago(spark):
     times = [weeks_ago(weeks) for weeks in range(1, 20) for _ in range(21 - weeks)]
     times += [weeks_ago(20, hours=30), at("1970-01-01")]
     events = events_frame(spark, [raw_event(seq, time) for seq, time in enumerate(times)])
-    hours = [row.forecast for row in forecast.weekly_forecast(events, FORECAST_WEEK.first).collect()]
+    week = forecast.weekly_forecast(events, FORECAST_WEEK.first)
+    hours = [row.forecast for row in week.collect()]
     assert sum(hours) == pytest.approx(21) and hours[0] > 20 and hours[30] > 0 == hours[50]
 
 

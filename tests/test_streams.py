@@ -127,7 +127,8 @@ def test_a_batch_keeps_no_state_and_opens_only_the_days_that_it_touches(spark, t
         for file in remembered:
             file.write_bytes(b"damaged for the test")
         around = [at("2025-06-05 12:00"), at("2025-06-20 12:00")]
-        write_messages(folder / "topic", [message(n, around[n % 2], type="purchase") for n in (1, 2)])
+        later = [message(n, time, type="purchase") for n, time in enumerate(around, 1)]
+        write_messages(folder / "topic", later)
         catch_up(keep, warehouse, folder)
         for file, content in remembered.items():
             file.write_bytes(content)
@@ -139,7 +140,7 @@ def test_a_batch_keeps_no_state_and_opens_only_the_days_that_it_touches(spark, t
     assert {name: count.result() for name, count in counts.items()} == expected
 
 
-def test_a_group_goes_on_from_its_offsets_and_records_them_after_the_rows(spark, warehouse, tmp_path):
+def test_a_group_goes_on_from_its_offsets_and_records_them_last(spark, warehouse, tmp_path):
     def commit(partition: int, offset: int, day: str, group: str = "ingest") -> dict:
         values = group, "events", partition, offset, at(day)
         return dict(zip(schemas.OFFSET_COMMITS.names, values))

@@ -59,7 +59,8 @@ def test_an_erasure_that_is_stopped_ends_in_the_tables_of_the_other_rows(spark,
     users = spark.createDataFrame(names, "user_id string")
     keyed = raw.withColumn("key", delivery_key())
     remaining = keyed.join(keyed.join(users, "user_id").select("key"), "key", "left_anti")
-    builds = [partial(built_from, raw, tmp_path / "a"), partial(built_from, remaining, tmp_path / "b")]
+    sources = {"a": raw, "b": remaining}
+    builds = [partial(built_from, rows, tmp_path / name) for name, rows in sources.items()]
     warehouse, expected = run_concurrently(spark, builds)
     apart = {file for file in data_files(tmp_path / "a") if "202401" in file}
 
