@@ -26,7 +26,7 @@ class Sketcher:
     shingle_words: int = 5
 
     def sketch(self, text: Column | str) -> Column:
-        """Case and spacing do not count. Too few words are one shingle; none, or null, give none."""
+        """Case and spacing do not count. Too few words are one shingle, and null has none."""
 
         def shingle_hashes(all_words: Column) -> Column:
             count = F.greatest(F.size(all_words) - self.shingle_words + 1, F.lit(1))
@@ -53,7 +53,7 @@ class Sketcher:
         return F.try_divide(F.size(F.array_intersect(sample, whole)), F.size(sample))
 
     def merge_groups(self, docs: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-        """The low hashes of each group's texts, one row per ``hash``, since they may be countless."""
+        """The low hashes of each group's texts, one row per ``hash``, as there is no bound."""
         hashes = F.explode(F.filter(self.sketch("text"), self._is_low)).alias("hash")
         return docs.select(*groups, hashes).distinct()
 

@@ -66,7 +66,8 @@ def _toxicity_test_fold() -> Column:
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    columns = "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    return scored.select(*columns)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +132,11 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids, and the bytes that they decode to."""
     encoded = byte_bpe.encode(documents(spark, data_dir), BPE_RANKS)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return byte_bpe.decode(encoded, BPE_RANKS).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -54,7 +54,8 @@ FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS latest,
+    SELECT page_id, coalesce(html, '') AS payload,
+        max(page_id) OVER (PARTITION BY payload) AS latest,
         strlen(payload) >= 1000 AND page_id < latest AS is_copy
     FROM pages
 )

@@ -63,7 +63,9 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tm
 
 
 @pytest.mark.parametrize("label", CLASSIFIERS)
-@pytest.mark.parametrize("given", [[], [(3, 1), (90, 1)], [(0, 0), (1, 1), (6, 1), (90, 0), (91, 1)]])
+@pytest.mark.parametrize(
+    "given", [[], [(3, 1), (90, 1)], [(0, 0), (1, 1), (6, 1), (90, 0), (91, 1)]]
+)
 def test_odd_rows_get_scores_however_few_the_labels(spark, label, given):
     fit, score = CLASSIFIERS[label]
     docs = with_clashes(documents(spark, odd_rows()), "score")
@@ -120,15 +122,18 @@ def test_pairs_of_terms_are_learned_where_single_weights_fail(spark):
     # term is as common in toxic text as in harmless text.
     def example(number: int) -> tuple[str, int]:
         insult, group = number % 2, number // 2 % 2
-        words = [*prose(number, 25).split(), ["grubnik", "zorply"][insult], ["wexans", "quillfolk"][group]]
+        pair = ["grubnik", "zorply"][insult], ["wexans", "quillfolk"][group]
+        words = [*prose(number, 25).split(), *pair]
         random.Random(number).shuffle(words)
         return " ".join(words), int(insult == group)
 
     texts, toxic = zip(*map(example, range(1_200)))
-    docs, labels = documents(spark, enumerate(texts)), labels_of(spark, "toxic", enumerate(toxic[:900]))
+    docs = documents(spark, enumerate(texts))
+    labels = labels_of(spark, "toxic", enumerate(toxic[:900]))
 
     def accuracy(rank: int) -> float:
-        scores = scores_of(spark, score_toxicity, fit_toxicity(docs, labels, rank=rank), texts[900:])
+        model = fit_toxicity(docs, labels, rank=rank)
+        scores = scores_of(spark, score_toxicity, model, texts[900:])
         return np.mean((np.array(scores) >= 0.5) == toxic[900:])
 
     assert accuracy(rank=8) >= 0.97 and accuracy(rank=0) <= 0.65

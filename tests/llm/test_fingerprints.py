@@ -26,7 +26,8 @@ def stretch(first: int, shingles: int) -> str:
 
 def compared(spark, pairs: list[tuple], sketcher: Sketcher = SKETCHER) -> list[tuple]:
     """The resemblance of each pair, and how much of the first lies in the second."""
-    texts = rows_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    numbered_pairs = [(n, *pair) for n, pair in enumerate(pairs)]
+    texts = rows_frame(spark, numbered_pairs, "n int, a string, b string")
     sides = F.col("left"), F.col("right")
     measures = sketcher.resemblance(*sides), sketcher.containment(*sides)
     rows = with_sketches(texts, sketcher, left="a", right="b").select("n", *measures).collect()
@@ -40,7 +41,8 @@ def test_with_every_hash_retained_the_measures_are_exact(spark):
 
 def test_containment_is_estimated_between_very_unequal_texts(spark):
     book = stretch(0, 100_000)
-    inside, half, apart = compared(spark, [(stretch(n, 2_000), book) for n in (98_000, 99_000, -3_000)])
+    pairs = [(stretch(first, 2_000), book) for first in (98_000, 99_000, -3_000)]
+    inside, half, apart = compared(spark, pairs)
     assert inside == (pytest.approx(0.02, abs=0.005), 1.0)
     assert half == (pytest.approx(0.01, abs=0.004), pytest.approx(0.5, abs=0.1))
     assert apart == (0.0, 0.0)
@@ -54,9 +56,11 @@ def test_texts_without_a_low_hash_are_still_told_apart(spark):
 
 @pytest.mark.parametrize("fraction", [1 / 8, 1e-9])
 def test_merged_sketches_equal_the_sketch_of_all_shingles(spark, fraction):
-    sketcher, texts = Sketcher(fraction), [stretch(0, 3_000), stretch(2_000, 6_000), stretch(0, 8_000)]
+    sketcher = Sketcher(fraction)
+    texts = stretch(0, 3_000), stretch(2_000, 6_000), stretch(0, 8_000)
     left, right, whole = (sketcher.sketch(F.lit(text)) for text in texts)
-    merged, expected = spark.range(1).select(sketcher.merge(left, right), whole).toDF("a", "b").first()
+    both = spark.range(1).select(sketcher.merge(left, right).alias("merged"), whole.alias("whole"))
+    merged, expected = both.first()
     assert merged == expected and len(merged) == pytest.approx(max(8_000 * fraction, 1), rel=0.1)
 
 

@@ -50,7 +50,7 @@ def test_statistics_of_odd_long_and_repetitive_texts(spark):
 
 def test_the_base_rules_let_their_limits_pass(spark):
     twice = numbered("r", 15) + ["x"] + numbered("r", 15)
-    texts = [numbered("w", 49), numbered("w", 50), twice + numbered("w", 28), twice + numbered("w", 29)]
+    texts = [numbered("w", 49), numbered("w", 50), *(twice + numbered("w", n) for n in (28, 29))]
     judged = apply_rules(documents(spark, enumerate(map(" ".join, texts))), [])
     assert [row.kept for row in sorted(judged.collect())] == [False, True, False, True]
 

@@ -59,10 +59,10 @@ def test_matching_statistics_equal_those_of_a_plain_search(passages, min_count):
     laid_out = [symbol for passage in passages for symbol in (*passage, SEPARATOR)]
     text = np.unique(laid_out, return_inverse=True)[1]
     runs = Counter(
-        tuple(one[start:end]) for one in passages for end in range(len(one) + 1) for start in range(end)
+        tuple(one[at:end]) for one in passages for end in range(len(one) + 1) for at in range(end)
     )
     ends = np.arange(len(text))
-    expected = [sum(runs[tuple(laid_out[at:end])] >= min_count for at in range(end)) for end in ends]
+    expected = [sum(runs[tuple(laid_out[at:to])] >= min_count for at in range(to)) for to in ends]
     found = FmIndex(text).matching_statistics(text, ends, np.full(len(ends), min_count), len(text))
     assert found.tolist() == expected
 

@@ -31,7 +31,7 @@ FRAGMENTS = [*"  \n\n\t\r▁ab.0é中🙂\0ﬁ", "the", "'s", "<s>", "<0x0A>", "
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @cache
@@ -82,7 +82,7 @@ def test_odd_and_long_texts_make_the_round_trip_and_are_encoded_once(spark):
 
 def test_lists_that_are_no_encoding_decode_to_null(spark):
     lists = [[], None, [None], [-1], [10**6], encoders()[1].encode_ordinary("fine")]
-    ids = spark.createDataFrame(list(enumerate(lists)), "doc_id int, token_ids array<int>").coalesce(1)
+    ids = spark.createDataFrame(list(enumerate(lists)), "n int, token_ids array<int>").coalesce(1)
     decoded = [row.decoded for row in sorted(byte_bpe.decode(ids, BPE_RANKS).collect())]
     assert decoded == [b"", None, None, None, None, b"fine"]
 
@@ -115,6 +115,7 @@ def test_the_queries_agree_with_the_libraries(spark, sample_dir):
         text, ids = row["text"], encoders()[1].encode_ordinary(row["text"])
         digests = (sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
         trips.append((row["doc_id"], len(ids), *digests))
-        lengths.append((row["doc_id"], len(text.encode()), piece_count(text), piece_count(text) > 4096))
+        pieces = piece_count(text)
+        lengths.append((row["doc_id"], len(text.encode()), pieces, pieces > 4096))
     assert_same_rows(queries.encoding_round_trip(spark, sample_dir), trips)
     assert_same_rows(queries.document_lengths(spark, sample_dir), lengths)

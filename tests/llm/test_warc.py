@@ -78,7 +78,8 @@ def test_a_record_is_found_by_its_id_without_reading_other_frames(spark, tmp_pat
     [bundle] = (tmp_path / "bundles").iterdir()
     bundle.write_bytes(bytes(200) + bundle.read_bytes()[200:])
     (tmp_path / "bundles/lost.warc.zst").write_bytes(b"half a bundle")
-    [found] = warc.read_records(index.where(F.col("record_id") == wanted[0]), str(tmp_path)).collect()
+    one = index.where(F.col("record_id") == wanted.record_id)
+    [found] = warc.read_records(one, str(tmp_path)).collect()
     assert (found.page_id, found.url, found.payload.decode()) == PAGES[wanted.page_id - 100]
     with pytest.raises(Exception, match="ZstdError"):
         warc.read_records(index, str(tmp_path)).collect()
@@ -86,7 +87,8 @@ def test_a_record_is_found_by_its_id_without_reading_other_frames(spark, tmp_pat
 
 def test_damage_is_reported():
     row = dict.fromkeys(["page_id", "url", "refers_to_record"])
-    record = warc.format_record(row | {"record_id": "r", "size": 4, "digest": "00", "payload": b"text"}, "")
+    row |= {"record_id": "r", "size": 4, "digest": "00", "payload": b"text"}
+    record = warc.format_record(row, "")
     with pytest.raises(ValueError, match="digest"):
         warc.parse_record(record.replace(b"\ntext", b"\ntest"), 0)
     with pytest.raises(ValueError, match="offset 1"):
@@ -98,7 +100,8 @@ def test_damage_is_reported():
 def test_an_archive_may_be_empty_but_is_never_replaced(spark, tmp_path):
     nothing, folder = warc.plan_records(rows_frame(spark, [], SCHEMA)), str(tmp_path)
     warc.write_archive(nothing, folder, NOW)
-    assert warc.resolve_revisits(warc.read_records(warc.read_index(spark, folder), folder)).isEmpty()
+    records = warc.read_records(warc.read_index(spark, folder), folder)
+    assert warc.resolve_revisits(records).isEmpty()
     with pytest.raises(Exception, match="already exists"):
         warc.write_archive(nothing, folder, NOW)
 
