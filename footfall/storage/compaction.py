@@ -16,18 +16,27 @@ TARGET_FILE_BYTES = 128 * 1024**2
 # The name of the load, and the start of the name of each part, that holds compacted rows.
 COMPACTED = "compacted"
 
+# An emptied load leaves its folder behind until the whole period is written anew. That is done
+# once listing the folders costs more than listing the files.
+FOLDERS_PER_FILE = 4
+
 
 def _writer_of(file: str) -> str:
     """The load or part in a path such as ``load_id=csv-00000001/part-0.parquet``."""
     return file.partition("/")[0].partition("=")[2]
 
 
-def _due(files: dict[str, int], target: int, is_settled: Callable[[str], bool]) -> dict[str, int]:
-    """A period's files that have never been compacted, or else all if they are still too many."""
+def _due(
+    files: dict[str, int], folders: int, target: int, is_settled: Callable[[str], bool]
+) -> dict[str, int]:
+    """A period's files that have never been compacted, or all if files or folders are too many."""
     compacted = {file: n for file, n in files.items() if _writer_of(file).startswith(COMPACTED)}
     fresh = {f: n for f, n in files.items() if f not in compacted and is_settled(_writer_of(f))}
-    too_many = len(compacted) > 1 + 2 * sum(compacted.values()) / target
-    return fresh or (compacted if too_many else {})
+    enough_files = 1 + 2 * sum(compacted.values()) / target
+    if fresh:
+        is_cluttered = folders > FOLDERS_PER_FILE * enough_files
+        return files if is_cluttered and fresh | compacted == files else fresh
+    return compacted if len(compacted) > enough_files else {}
 
 
 def compact(
@@ -39,8 +48,7 @@ def compact(
     """Leave each period in files near the target size, sorted by time and ``then_by`` some texts.
 
     No row changes. Loads that are not settled stay as they are, since they may be tried again.
-    Files that were compacted before are written anew only if they average under half the target,
-    so a second run rewrites nothing.
+    Large files from earlier runs stay too, and a second run rewrites nothing.
     """
     table.finish_rewrite()
     [inner] = table.inner_partitions
@@ -56,8 +64,9 @@ def compact(
     while True:
         rewritten, outdated = [], []
         for period in map(table.partition, table.periods()):
-            files = (table.folder / period).sizes("*=*/*.parquet")
-            if due := _due(files, target_bytes, is_settled):
+            folder = table.folder / period
+            files = folder.sizes("*=*/*.parquet")
+            if due := _due(files, len(folder.names()), target_bytes, is_settled):
                 chosen = sorted({f"{period}/{inner}={_writer_of(file)}" for file in due})
                 partitions = [period] if due == files else chosen
                 rewritten.append(in_ranges(partitions, sum(due.values())))

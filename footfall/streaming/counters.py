@@ -56,6 +56,7 @@ def _count(*dimensions: str) -> Column:
 
 def _count_batch(table: Table, counting: _Counting, batch: Batch) -> None:
     key = table.layout.key
+    batch.tidy(table)
     kind = F.when(is_valid(), F.col("event_type")).otherwise(_INVALID).alias("dimension")
     values = [F.when(is_valid(), value).alias(name) for name, value in counting.members.items()]
     batch = new_events(table, batch, counting.wanted, [*counting.keys, kind, *values])

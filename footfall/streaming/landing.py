@@ -47,6 +47,7 @@ def store_first_copies(
     table = warehouse["unique_messages"]
 
     def handle(batch: Batch) -> None:
-        batch.append(table, table.unseen(batch.rows, batch.load_id).distinct())
+        batch.tidy(table)
+        table.write_load(table.unseen(batch.rows, batch.load_id).distinct(), batch.load_id)
 
     return for_each_batch(messages, handle, checkpoint, every)

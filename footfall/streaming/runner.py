@@ -16,7 +16,6 @@ from footfall.schemas import MESSAGE_KEY, SEEN_MESSAGES
 from footfall.session import releasing_scratch, snapshot
 from footfall.sources.topic import message_events
 from footfall.storage.compaction import compact
-from footfall.storage.merge import MergedTable
 from footfall.storage.table import Layout, Log, Table
 
 # A stream is the only writer of its tables, so it merges their small files itself this often.
@@ -31,20 +30,20 @@ class Batch:
     number: int
     load_id: str
 
-    def tidy(self, table: Log | MergedTable) -> None:
+    def tidy(self, *tables: Table) -> None:
+        """Call this before the batch reads any of the tables."""
         if self.number and self.number % BATCHES_PER_COMPACTION == 0:
-            compact(table, is_settled=lambda load_id: load_id != self.load_id)
-
-    def append(self, log: Log, rows: DataFrame) -> None:
-        log.write_load(rows, self.load_id)
-        self.tidy(log)
+            for table in tables:
+                if table.inner_partitions:
+                    compact(table, is_settled=lambda load_id: load_id != self.load_id)
 
     def first_sightings(self, memory: Log, rows: DataFrame) -> DataFrame:
         """The distinct rows whose key no earlier batch has had. They are added to ``memory``."""
+        self.tidy(memory)
         new = snapshot(rows.distinct())
         if not memory.is_new():
             new = snapshot(memory.unseen(new, self.load_id))
-        self.append(memory, new)
+        memory.write_load(new, self.load_id)
         return new
 
 
@@ -80,7 +79,5 @@ def new_events(
     origin = ("source_topic", "source_partition", "source_offset", "received_time")
     place = [F.col(column).alias(name) for column, name in zip(origin, SEEN_MESSAGES.names)]
     events = message_events(batch.rows).where(wanted).select(*place, *columns)
-    if isinstance(table, MergedTable):
-        batch.tidy(table)
     memory = Log(table.folder / "_messages", layout)
     return replace(batch, rows=batch.first_sightings(memory, events))

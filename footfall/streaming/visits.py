@@ -42,7 +42,8 @@ def _update_visits(warehouse: Warehouse, batch: Batch) -> None:
     pieces, table = warehouse["visit_pieces"], warehouse["visits"]
     columns = ["event_type", "event_time", "user_id", "session_id"]
     new = snapshot(visits.visit_pieces(new_events(table, batch, is_valid(), columns).rows))
-    batch.append(pieces, new)
+    batch.tidy(pieces, table)
+    pieces.write_load(new, batch.load_id)
     if table.is_new():
         table.change(visits.join_pieces(new))
         return
@@ -81,7 +82,8 @@ def _update_purchase_clicks(warehouse: Warehouse, batch: Batch) -> None:
     wanted = is_valid() & F.col("event_type").isin("click", "purchase")
     batch = new_events(table, batch, wanted, ["session_id", "event_type", "event_time"])
     new = batch.rows.select(*actions.columns)
-    batch.append(actions, new)
+    batch.tidy(actions, table)
+    actions.write_load(new, batch.load_id)
     if table.is_new():
         table.change(visits.clicks_before_purchases(visits.place_actions(actions.contents())))
         return
