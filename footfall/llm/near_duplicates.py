@@ -4,14 +4,15 @@
 2. Nodes that agree in a band share a bucket. Each is compared with the bucket's hub alone, which
    makes the edges linear in number however large the bucket is.
 3. Two nodes may be alike while neither is like the hub. So every node that the stars left outside
-   its bucket's largest group becomes a hub for the rest of the bucket. That loses no link.
+   its bucket's largest group becomes a hub for the rest of the bucket. That loses no link, and
+   only the edges that join two groups are ever written down.
 
 Every edge is confirmed on the full sets of shingles before it joins two groups.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from footfall.llm.documents import document_key, packed, unpacked
-from footfall.llm.hashing import list_array, run_hashes, word_hashes
+from footfall.llm.hashing import list_array, offsets_of, run_hashes, word_hashes
 from footfall.llm.one_permutation import Banding
 from footfall.llm.runtime import over_texts, staged
 from footfall.operators.graph import connected_components
 from footfall.operators.joins import join_summary
 from footfall.operators.reshape import with_computed_once
 
-# A bucket is worked through in tiles of about this many hubs by this many other nodes.
-TILE_SIDE = 256
+# A bucket is worked through in tiles whose hubs have about this many shingles, as do their other
+# nodes. A short text counts as a longer one, so that the nodes of a tile are bounded too.
+TILE_SHINGLES = 500_000
+LEAST_SHINGLES = 1_000
 
 _BUCKET = ["band", "value"]
 
@@ -47,11 +50,7 @@ class Likeness:
 
     def sketches(self, texts: list[bytes]) -> pa.Array:
         """The size, a 128-bit digest and the signature of each text's set."""
-        sets = []
-        for text in texts:
-            words = word_hashes(text.lower())
-            hashes = np.sort(run_hashes(words, min(self.shingle_words, max(len(words), 1))))
-            sets.append(np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1])))
+        sets = [self._hashed(text) for text in texts]
         signatures = pa.array(self.banding.signatures(sets).ravel())
         columns = {
             "size": pa.array(map(len, sets), pa.int64()),
@@ -61,16 +60,55 @@ class Likeness:
         return pa.StructArray.from_arrays(columns.values(), columns.keys())
 
     def confirm(self, texts: list[bytes], hub_texts: pa.Array) -> pa.Array:
-        """Whether each text is like its hub's, by the shingles themselves and in whole numbers."""
-        threshold = Fraction(str(self.threshold))
+        """Whether each text is like its hub's, by the shingles themselves."""
         shingles = lru_cache(maxsize=4)(self._shingles)
-
-        def alike(text: bytes, hub_text: bytes) -> bool:
-            left, right = shingles(text), shingles(hub_text)
-            shared = len(left & right)
-            return shared >= threshold * (len(left) + len(right) - shared)
-
-        return pa.array(map(alike, texts, hub_texts.to_pylist()), pa.bool_())
+        sides = map(shingles, texts), map(shingles, hub_texts.to_pylist())
+        return pa.array(map(self._are_alike, *sides), pa.bool_())
+
+    def link_tile(self, tile: pa.Table) -> pa.Table:
+        """Compare each hub with the spokes of other components: one link for each that it joins.
+
+        A pair is taken up only in the first band that it shares.
+        """
+        band, limit = tile["band"][0].as_py(), self.banding.max_differing_bits(self.threshold)
+        signatures = np.stack(tile["signature"].to_numpy()).view(np.uint64)
+        components, is_spoke = tile["component"].to_numpy().copy(), tile["is_spoke"].to_numpy()
+        texts = tile["text"].to_pylist()
+        hashed = cache(lambda row: self._hashed(texts[row]))
+        links = []
+        for hub in np.flatnonzero(tile["is_hub"].to_numpy()):
+            spokes = np.flatnonzero(is_spoke & (components != components[hub]))
+            apart = signatures[spokes] ^ signatures[hub]
+            is_first = (apart == 0).argmax(axis=1) == band
+            spokes = spokes[is_first & (np.bitwise_count(apart).sum(axis=1) <= limit)]
+            if not len(spokes):
+                continue
+            for spoke in spokes[self._overlap_enough(hashed(hub), [hashed(n) for n in spokes])]:
+                link = components[hub], components[spoke]
+                sets = map(self._shingles, (texts[hub], texts[spoke]))
+                if link[0] != link[1] and self._are_alike(*sets):
+                    links.append(link)
+                    components[components == link[1]] = link[0]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
+
+    def _reaches_threshold[T: (int, np.ndarray)](self, shared: T, both_sizes: T) -> T:
+        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
+        return whole * shared >= part * (both_sizes - shared)
+
+    def _are_alike(self, left: set, right: set) -> bool:
+        return self._reaches_threshold(len(left & right), len(left) + len(right))
+
+    def _overlap_enough(self, hub: np.ndarray, spokes: list[np.ndarray]) -> np.ndarray:
+        hashes, sizes = np.concatenate(spokes), np.array([len(spoke) for spoke in spokes])
+        in_hub = hub.take(hub.searchsorted(hashes), mode="clip") == hashes
+        shared = np.add.reduceat(in_hub, offsets_of(sizes)[:-1], dtype=np.int64)
+        return self._reaches_threshold(shared, sizes + len(hub))
+
+    def _hashed(self, text: bytes) -> np.ndarray:
+        """The distinct hashes of the shingles, in order."""
+        words = word_hashes(text.lower())
+        hashes = np.sort(run_hashes(words, min(self.shingle_words, max(len(words), 1))))
+        return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -118,7 +156,7 @@ def _leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     sketches = staged(sketched.select("key", "sketch.*"))
     nodes = staged(
         sketches.where(F.col("size") > 0)
-        .groupBy("digest")
+        .groupBy("digest", "size")
         .agg(_first("key").alias("key"), F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -142,16 +180,20 @@ def _merges(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> list[Data
     """How the stars merge nodes into components, and how the remaining edges merge those."""
     members = staged(shared_buckets(nodes))
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    candidates = staged(
-        texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "signature", "text")
-    )
+    candidates = staged(texts.dropDuplicates(["key"]).join(wanted, "key").drop("key", "digest"))
     stars = star_edges(members)
     by_stars = staged(connected_components(_confirmed(stars, candidates, likeness)))
 
-    labelled = _merged(candidates.withColumn("component", F.col("node")), by_stars)
-    placed = members.join(labelled, "node").select(*_BUCKET, "node", "component", "signature")
-    rest = remaining_edges(placed, likeness)
-    return [by_stars, connected_components(_confirmed(rest, candidates, likeness))]
+    alone = candidates.select("node", "size", F.col("node").alias("component"))
+    labelled = _merged(alone, by_stars)
+    tiles = open_tiles(members.where(F.col("node") != F.col("hub")).join(labelled, "node"))
+    contents = candidates.select("node", "signature", F.col("text").cast("binary"))
+    links = (
+        tiles.join(contents, "node")
+        .groupBy(*_BUCKET, "row", "column")
+        .applyInArrow(lambda tile: likeness.link_tile(tile), "source long, target long")
+    )
+    return [by_stars, connected_components(links)]
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -162,59 +204,53 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def star_edges(members: DataFrame) -> DataFrame:
-    """At most one edge per member of a bucket. If confirmed, it links ``source`` and ``target``."""
-    edges = members.where(F.col("node") != F.col("hub")).select("hub", "node").distinct()
-    return edges.withColumns({"source": F.col("hub"), "target": F.col("node")})
+    """At most one edge per member of a bucket."""
+    return members.where(F.col("node") != F.col("hub")).select("hub", "node").distinct()
 
 
-def remaining_edges(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The plausible edges between different components of a bucket, each of them once.
+def open_tiles(members: DataFrame) -> DataFrame:
+    """Deal the members of each bucket with several components to tiles of bounded size.
 
-    Nodes of the bucket's largest component never meet each other, so a huge group of near copies
-    costs nothing here. A crowded bucket is cut into tiles that are spread over all tasks.
+    Every node outside the largest component is a hub in one ``row`` of tiles, and every node is a
+    spoke in one ``column``. Nodes of the largest component never meet each other, so a huge group
+    of near copies costs no more than its size.
     """
-    sizes = members.groupBy(*_BUCKET, "component").count()
-    outside = F.sum("count") - F.max("count")
-    open_buckets = sizes.groupBy(*_BUCKET).agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil(outside / TILE_SIDE).alias("rows"),
-        F.ceil(F.sum("count") / TILE_SIDE).alias("columns"),
+    load = F.sum(F.greatest("size", F.lit(LEAST_SHINGLES))).alias("load")
+    grids = (
+        members.groupBy(*_BUCKET, "component")
+        .agg(load)
+        .groupBy(*_BUCKET)
+        .agg(
+            F.max(F.struct("load", "component"))["component"].alias("largest"),
+            F.ceil((F.sum("load") - F.max("load")) / TILE_SHINGLES).alias("rows"),
+            F.ceil(F.sum("load") / TILE_SHINGLES).alias("columns"),
+        )
     )
-    members = join_summary(members, open_buckets.where(F.col("rows") > 0), _BUCKET)
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    source, target = F.col("source"), F.col("target")
-    hubs = members.where(F.col("component") != F.col("largest")).select(
-        *_BUCKET,
-        own("rows").alias("row"),
-        every("columns").alias("column"),
-        F.col("node").alias("hub"),
-        F.col("component").alias("source"),
-        F.col("signature").alias("hub_signature"),
-    )
-    spokes = members.select(
-        "*", every("rows").alias("row"), own("columns").alias("column")
-    ).withColumnRenamed("component", "target")
-    left, right = F.col("hub_signature"), F.col("signature")
-    agreeing = F.array(*(left[band] == right[band] for band in range(likeness.banding.bands)))
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"))
+
+    outside = F.col("component") != F.col("largest")
+    own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
+    rows, columns = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("rows", "columns"))
+    as_spoke = F.transform(rows, lambda row: tile(row, own_column))
+    as_hub = F.transform(columns, lambda column: tile(own_row, column))
     return (
-        hubs.join(spokes, [*_BUCKET, "row", "column"])
-        .where((target == F.col("largest")) | (source < target))
-        .where(likeness.is_plausible(left, right))
-        .where(F.array_position(agreeing, True) == F.col("band") + 1)
-        .select("hub", "node", "source", "target")
+        join_summary(members, grids.where(F.col("rows") > 0), _BUCKET)
+        .select("*", F.inline(F.when(outside, F.array_union(as_spoke, as_hub)).otherwise(as_spoke)))
+        .select(
+            *(*_BUCKET, "row", "column", "node", "component"),
+            (outside & (F.col("row") == own_row)).alias("is_hub"),
+            (F.col("column") == own_column).alias("is_spoke"),
+        )
     )
 
 
 def _confirmed(edges: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The links of the edges whose texts are alike. The work is spread by node, never by hub."""
-    hubs = candidates.toDF("hub", "hub_signature", "hub_text")
+    hubs = candidates.drop("size").toDF("hub", "hub_signature", "hub_text")
     pairs = edges.join(hubs, "hub").join(candidates, "node")
     pairs = pairs.where(likeness.is_plausible(F.col("hub_signature"), F.col("signature")))
     alike = over_texts(pairs, likeness.confirm, "boolean", F.col("hub_text").cast("binary"))
-    return with_computed_once(pairs, "alike", alike).where("alike").select("source", "target")
+    links = F.col("hub").alias("source"), F.col("node").alias("target")
+    return with_computed_once(pairs, "alike", alike).where("alike").select(*links)
