@@ -248,7 +248,7 @@ def open_tiles(members: DataFrame) -> DataFrame:
 
 def _confirmed(edges: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The links of the edges whose texts are alike. The work is spread by node, never by hub."""
-    hubs = candidates.drop("size").toDF("hub", "hub_signature", "hub_text")
+    hubs = candidates.select("node", "signature", "text").toDF("hub", "hub_signature", "hub_text")
     pairs = edges.join(hubs, "hub").join(candidates, "node")
     pairs = pairs.where(likeness.is_plausible(F.col("hub_signature"), F.col("signature")))
     alike = over_texts(pairs, likeness.confirm, "boolean", F.col("hub_text").cast("binary"))
