@@ -112,15 +112,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("page_id", *digests, "record_type", "refers_to")
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    return fit_toxicity(docs, labels.where(~_toxicity_test_fold()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    labels = table(spark, data_dir, "labels").where(~_toxicity_test_fold())
+    return fit_toxicity(table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a quarter of them are held out."""
-    docs = documents(spark, data_dir)
-    model = toxicity_model(docs, table(spark, data_dir, "labels"))
-    return _predictions(score_toxicity(docs, model), _toxicity_test_fold())
+    scored = score_toxicity(documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return _predictions(scored, _toxicity_test_fold())
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
