@@ -33,9 +33,7 @@ def _wrapped(docs: DataFrame, *names: str) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the toxicity model rejects. Null and empty texts have no terms, and stay."""
-    docs = spread(docs)
-    model = queries.toxicity_model(docs, queries.table(spark, sf_dir, "labels"))
-    return drop_toxic(docs, model, queries.SCORE_THRESHOLD)
+    return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir), queries.SCORE_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
