@@ -8,7 +8,7 @@ which each character stands for the byte of its Latin-1 code.
 
 import base64
 from collections.abc import Callable, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -27,7 +27,7 @@ from footfall.operators.reshape import with_computed_once
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Each worker remembers up to this many token pairs, and as many pieces of up to this length.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 600_000
 MEMO_PIECE_LENGTH = 64
 
 
@@ -57,11 +57,12 @@ class Encoder:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each single byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        self._packed = {token: np.int32(rank).tobytes() for token, rank in self._ranks.items()}
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
-        self._split = regex.compile(pattern).findall
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._shorter = {token: self._longest_prefix(token) for token in self._ranks}
         self._compatible = _Memo(self._stays_apart)
         self._encoded = _Memo(self._encode_piece)
@@ -74,42 +75,42 @@ class Encoder:
         prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
         return next((prefix for prefix in prefixes if prefix in self._ranks), "")
 
-    def _stays_apart(self, tokens: tuple[str, ...]) -> bool:
-        """Whether merging the bytes of one or two tokens by rank ends in just these."""
-        parts = list("".join(tokens))
+    def _stays_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the bytes of two tokens ends in just these. The first may be empty."""
+        parts = list("".join(pair))
         while True:
             ranks = enumerate(map(self._ranks.get, map("".join, pairwise(parts))))
             merges = [(rank, place) for place, rank in ranks if rank is not None]
             if not merges:
-                return tuple(parts) == tokens
+                return parts == [token for token in pair if token]
             _, place = min(merges)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
     def _encode_piece(self, piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1")
-        tokens = [spelled] if spelled in self._ranks else self._backtrack(spelled)
-        return np.array([self._ranks[token] for token in tokens], np.int32).tobytes()
+        tokens = [spelled] if spelled in self._packed else self._backtrack(spelled)
+        return b"".join(map(self._packed.get, tokens))
 
     def _backtrack(self, piece: str) -> list[str]:
         """Only one compatible sequence ends at any position, so each is given up at most once."""
-        longest = [""] * (len(piece) + 1)
+        longest = [""] * len(piece)
         for last, token in self._automaton.iter(piece):
             longest[last + 1 - len(token)] = token
-        given_up = bytearray(len(piece) + 1)
-        tokens: list[str] = []
+        shorter, compatible = self._shorter, self._compatible
+        given_up, tokens = set(), [""]
         position, token = 0, longest[0]
-        while position < len(piece):
-            end = position + len(token)
+        while True:
             if not token:
-                given_up[position] = True
+                given_up.add(position)
                 position -= len(tokens[-1])
-                token = self._shorter[tokens.pop()]
-            elif not given_up[end] and self._compatible[*tokens[-1:], token]:
+                token = shorter[tokens.pop()]
+            elif (end := position + len(token)) not in given_up and compatible[tokens[-1], token]:
                 tokens.append(token)
+                if end == len(piece):
+                    return tokens[1:]
                 position, token = end, longest[end]
             else:
-                token = self._shorter[token]
-        return tokens
+                token = shorter[token]
 
 
 @lru_cache(maxsize=1)
