@@ -18,8 +18,9 @@ from footfall.llm.runtime import staged
 # This many leaves, with names of usual length, make a broadcast of about 20 MB.
 MAX_BROADCAST_LEAVES = 100_000
 
-# A leaf's last epoch is summed up in 2 ** 14 strata, and only one of them is ever put in order.
-STRATUM_BITS = 14
+# A leaf's last epoch is summed up in 256 strata, then one of these in 256 more. Only the documents
+# of one such part are ever put in order.
+STRATUM_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = (
             leaves.groupBy(F.slice("path", 1, depth).alias("path"))
             .agg((F.sum("supply") * recipe.max_epochs).alias("capacity"))
-            .withColumns({"parent": F.slice("path", 1, depth - 1), "weight": recipe.weight_at(depth)})
+            .withColumn("parent", F.slice("path", 1, depth - 1))
+            .withColumn("weight", recipe.weight_at(depth))
         )
         if budgets is None:
             nodes = nodes.withColumn("pool", F.lit(total).cast("long"))
@@ -136,11 +138,11 @@ def mix(docs: DataFrame, tokens: Column | str, recipe: Recipe) -> DataFrame:
     per_leaf = F.broadcast if plan.count() <= MAX_BROADCAST_LEAVES else lambda leaves: leaves
 
     lot = F.xxhash64(F.lit(recipe.seed), "whole_epochs", "key")
-    lots = sizes.join(per_leaf(plan), "path").withColumns(
-        {"lot": lot, "stratum": F.shiftright(lot, 64 - STRATUM_BITS)}
-    )
-    last_stratum = lots.drop("rest").join(per_leaf(_last(lots, "stratum")), ["path", "stratum"])
-    cuts = plan.join(_last(last_stratum, "lot").drop("rest"), "path", "left")
+    lots = sizes.join(per_leaf(plan), "path").withColumn("lot", lot)
+    for bits in (STRATUM_BITS, 2 * STRATUM_BITS):
+        lots = lots.withColumn("stratum", F.shiftright("lot", 64 - bits))
+        lots = staged(lots.drop("rest").join(per_leaf(_last(lots, "stratum")), ["path", "stratum"]))
+    cuts = plan.join(_last(lots, "lot").drop("rest"), "path", "left")
 
     epochs = F.col("whole_epochs") + F.when(lot <= F.col("lot"), 1).otherwise(0)
     chosen = rows.join(per_leaf(cuts), "path").where(epochs > 0)

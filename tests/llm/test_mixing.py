@@ -50,9 +50,11 @@ def test_tied_shares_are_rounded_without_losing_a_token(spark):
 @pytest.fixture(scope="module")
 def docs(spark):
     pick = random.Random(6)
-    leaves = [("web", "en", "hot")] * 20 + [("web", "en", "rare"), ("web", None, None), (None, "", "x")]
+    leaves = [("web", "en", "hot")] * 20
+    leaves += [("web", "en", "rare"), ("web", None, None), (None, "", "x")]
     rows = [(n, f"text {n}", *pick.choice(leaves), pick.randint(1, 60)) for n in range(900)]
-    odd = [(None, None, *leaves[0], 5), (1, "other", *leaves[0], 9), (901, "long", *leaves[0], 5_000)]
+    odd = [(None, None, *leaves[0], 5), (1, "other", *leaves[0], 9)]
+    odd.append((901, "long", *leaves[0], 5_000))
     unusable = [(902, "", *leaves[0], 0), (903, None, *leaves[0], None)]
     return rows_frame(spark, [*rows, *rows[:30], *odd, *unusable], SCHEMA)
 
@@ -76,7 +78,7 @@ def by_walking(docs, recipe: Recipe) -> list[tuple]:
     return chosen
 
 
-@pytest.mark.parametrize("stratum_bits, broadcast_leaves", [(14, 100), (2, 0)])
+@pytest.mark.parametrize("stratum_bits, broadcast_leaves", [(8, 100), (2, 0)])
 def test_each_leaf_takes_a_prefix_of_its_epochs(docs, monkeypatch, stratum_bits, broadcast_leaves):
     monkeypatch.setattr(mixing, "STRATUM_BITS", stratum_bits)
     monkeypatch.setattr(mixing, "MAX_BROADCAST_LEAVES", broadcast_leaves)
