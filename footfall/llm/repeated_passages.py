@@ -40,8 +40,8 @@ class RepeatSearch:
 
     window_words: int = 35
     anchor_words: int = 8
-    passages_per_anchor: int = 1_000
-    passages_per_shard: int = 10_000
+    passages_per_anchor: int = 200
+    passages_per_shard: int = 4_000
 
     def passages(self, texts: list[bytes]) -> pa.Array:
         """Cut each text into overlapping passages, so that every window lies in exactly one."""
@@ -128,7 +128,7 @@ def _shared_passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _distinct_passages(shared: DataFrame, texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Each passage once, with its ``text``, its ``copies``, and whether its anchor is ``crowded``."""
+    """Each passage once: its ``text``, its ``copies``, and whether its anchor is ``crowded``."""
     distinct = shared.groupBy(*_PASSAGE).agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "length")).alias("place")
     )
