@@ -7,6 +7,7 @@ results are joined to each document's pre-token frequencies and summed.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from footfall.llm.documents import document_key, or_empty
-from footfall.llm.hashing import list_array
-from footfall.llm.runtime import over_texts, shared_vocabulary, staged
+from footfall.llm.documents import document_key
+from footfall.llm.runtime import over_texts, prepare_workers, shared_vocabulary, staged
+from footfall.operators.reshape import stack
 
 # Only pre-tokens up to this length are broadcast, so that their number bounds their size.
 MAX_BROADCAST_BYTES = 32
@@ -45,42 +46,62 @@ def _check_splittable(tokenizer: SentencePieceProcessor) -> None:
         raise ValueError("the model must fall back on bytes")
 
 
-def _frequencies(texts: list[bytes]) -> pa.Array:
-    spaced = (text and b" " + text.replace(SPACE_MARK.encode(), b" ") for text in texts)
-    counters = [Counter(_PRE_TOKEN.findall(text)) for text in spaced]
-    columns = {
-        "pre_token": pa.array(list(chain.from_iterable(counters)), pa.binary()),
-        "frequency": np.fromiter(chain.from_iterable(map(Counter.values, counters)), np.int64),
-    }
-    pairs = pa.StructArray.from_arrays(columns.values(), columns.keys())
-    return list_array([len(counter) for counter in counters], pairs)
+def _pre_tokens(text: bytes | None) -> list[bytes]:
+    return _PRE_TOKEN.findall(b" " + text.replace(SPACE_MARK.encode(), b" ")) if text else []
+
+
+def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counters = [Counter(_pre_tokens(text)) for text in batch["text"].to_pylist()]
+        owners = np.repeat(np.arange(len(batch)), [len(counter) for counter in counters])
+        pre_tokens = pa.array(list(chain.from_iterable(counters)), pa.binary())
+        counts = np.fromiter(chain.from_iterable(map(Counter.values, counters)), np.int64)
+        keys = batch.drop_columns("text").take(owners).append_column("pre_token", pre_tokens)
+        yield keys.append_column("frequency", pa.array(counts))
+
+
+def _per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counter = Counter(chain.from_iterable(map(_pre_tokens, batch["text"].to_pylist())))
+        columns = pa.array(list(counter), pa.binary()), np.fromiter(counter.values(), np.int64)
+        yield pa.record_batch(list(columns), ["text", "frequency"])
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    prepare_workers(docs.sparkSession)
+    keyed = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("text"))
+    return keyed.select("key.*", "text")
 
 
 def pre_token_frequencies(docs: DataFrame) -> DataFrame:
-    """For each row, its ``key`` with every ``pre_token`` of its text and that one's ``frequency``."""
-    pairs = over_texts(docs, _frequencies, "array<struct<pre_token: binary, frequency: long>>")
-    return docs.select(document_key().alias("key"), "text").select("key", F.inline(pairs))
+    """For each row's ``doc_id`` and ``text_hash``, every ``pre_token`` with its ``frequency``."""
+    texts = _keyed_texts(docs)
+    schema = f"{texts.drop('text').schema.toDDL()}, pre_token binary, frequency long"
+    return texts.mapInArrow(_per_document, schema)
 
 
-def piece_counts(frequencies: DataFrame, model_path: str) -> DataFrame:
-    """Each distinct ``pre_token``, its number of ``pieces``, and how many ``rows`` have it."""
-    model = shared_vocabulary(frequencies.sparkSession, model_path)
+def piece_counts(docs: DataFrame, model_path: str) -> DataFrame:
+    """Each distinct ``pre_token``, its number of ``pieces``, and how many ``uses`` it has."""
+    model = shared_vocabulary(docs.sparkSession, model_path)
     _check_splittable(_tokenizer(model.value))
 
     def count(pre_tokens: list[bytes]) -> pa.Array:
         # The line break takes the leading space, which the tokenizer adds to whatever it is given.
         lines = [b"\n" + pre_token for pre_token in [b"", *pre_tokens]]
-        counts = np.array([len(ids) for ids in _tokenizer(model.value).encode(lines, num_threads=1)])
+        encodings = _tokenizer(model.value).encode(lines, num_threads=1)
+        counts = np.array([len(pieces) for pieces in encodings])
         return pa.array(counts[1:] - counts[0])
 
-    distinct = frequencies.groupBy(F.col("pre_token").alias("text")).count()
+    texts = _keyed_texts(docs).select("text")
+    counted = texts.mapInArrow(_per_batch, "text binary, frequency long")
+    distinct = counted.groupBy("text").agg(F.sum("frequency").alias("uses"))
     pieces = over_texts(distinct, count, "long")
-    return distinct.select("text", pieces, "count").toDF("pre_token", "pieces", "rows")
+    return distinct.select("text", pieces, "uses").toDF("pre_token", "pieces", "uses")
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` short pre-tokens, picked through a histogram so that nothing is sorted."""
-    grade = F.floor(4 * F.log2("rows"))
+    grade = F.floor(4 * F.log2("uses"))
     short = vocabulary.where(F.octet_length("pre_token") <= MAX_BROADCAST_BYTES)
     histogram = sorted(short.groupBy(grade).count().collect(), reverse=True)
     so_far = accumulate(count for _, count in histogram)
@@ -95,20 +116,27 @@ def count_tokens(docs: DataFrame, model_path: str, broadcast_limit: int = 500_00
     shuffled, so no key of that join is hot. Raises ValueError for a model that normalises text or
     has pieces across words, since its counts would not add up.
     """
-    frequencies = pre_token_frequencies(docs)
-    vocabulary = staged(piece_counts(frequencies, model_path))
-    common = F.broadcast(_commonest(vocabulary, broadcast_limit).drop("rows"))
-    looked_up = frequencies.join(common, "pre_token", "left")
-    rare = looked_up.where(F.col("pieces").isNull()).drop("pieces")
-    totals = (
-        looked_up.unionByName(rare.join(vocabulary.drop("rows"), "pre_token"))
-        .groupBy("key")
-        .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("tokens"))
+    vocabulary = staged(piece_counts(docs, model_path))
+    common = F.broadcast(_commonest(vocabulary, broadcast_limit).drop("uses"))
+    key, pre_token, pieces = ["doc_id", "text_hash"], F.col("pre_token"), F.col("pieces")
+
+    # A document's common pre-tokens shrink to one row with their sum, and its others stay apart.
+    subtotals = staged(
+        pre_token_frequencies(docs)
+        .join(common, "pre_token", "left")
+        .groupBy(*key, F.when(pieces.isNull(), pre_token).alias("pre_token"))
+        .agg(F.sum(F.col("frequency") * F.coalesce(pieces, F.lit(1))).alias("tokens"))
     )
+    rare = subtotals.join(vocabulary, "pre_token").withColumn("tokens", F.col("tokens") * pieces)
+    sizes = _keyed_texts(docs).select(*key, F.octet_length("text").cast("long").alias("n_bytes"))
 
     # Repeated rows have one key, and each gets its part of their total.
-    n_bytes = F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
-    copies = docs.groupBy(document_key().alias("key"), n_bytes).count()
-    n_tokens = F.call_function("div", F.coalesce("tokens", F.lit(0)), F.col("count"))
-    each_row = F.explode(F.array_repeat(n_tokens, F.col("count").cast("int"))).alias("n_tokens")
-    return copies.join(totals, "key", "left").select("key.doc_id", "n_bytes", each_row)
+    copies = F.count("n_bytes")
+    n_tokens = F.call_function("div", F.coalesce(F.sum("tokens"), F.lit(0)), copies)
+    each_row = F.array_repeat(n_tokens, copies.cast("int")).alias("n_tokens")
+    return (
+        stack([subtotals.where(pre_token.isNull()), rare, sizes.fillna(0, "n_bytes")])
+        .groupBy(*key)
+        .agg(F.max("n_bytes").alias("n_bytes"), each_row)
+        .select("doc_id", "n_bytes", F.explode("n_tokens").alias("n_tokens"))
+    )
