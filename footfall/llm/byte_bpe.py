@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,6 +125,20 @@ def _tokens_by_id(rank_file: bytes) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
 
+def _encode_batch(rank_file: Broadcast, pattern: str, texts: list[bytes]) -> pa.Array:
+    encoder = _encoder(rank_file.value, pattern)
+    ids = [encoder.encode(text.decode(errors="replace")) for text in texts]
+    return list_array([len(part) for part in ids], pa.array(np.concatenate(ids)))
+
+
+def _decode_batch(rank_file: Broadcast, lists: pa.Array) -> pa.Array:
+    vocabulary, ids = _tokens_by_id(rank_file.value), lists.values
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary)))
+    tokens = vocabulary.take(pc.if_else(known, ids, None))
+    spelled = pa.ListArray.from_arrays(lists.offsets, tokens)
+    return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
+
+
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``, without a shuffle. A null or empty text has none.
 
@@ -131,13 +146,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     capturing groups.
     """
     rank_file = shared_vocabulary(docs.sparkSession, ranks_path)
-
-    def encoded(texts: list[bytes]) -> pa.Array:
-        encoder = _encoder(rank_file.value, pattern)
-        ids = [encoder.encode(text.decode(errors="replace")) for text in texts]
-        return list_array([len(part) for part in ids], pa.array(np.concatenate(ids)))
-
-    ids = over_texts(docs, encoded, "array<int>")
+    ids = over_texts(docs, partial(_encode_batch, rank_file, pattern), "array<int>")
     return with_computed_once(docs.drop("token_ids"), "token_ids", ids)
 
 
@@ -151,10 +160,18 @@ def decode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        vocabulary, ids = _tokens_by_id(rank_file.value), lists.values
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary)))
-        tokens = vocabulary.take(pc.if_else(known, ids, None))
-        spelled = pa.ListArray.from_arrays(lists.offsets, tokens)
-        return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
+        return _decode_batch(rank_file, lists)
+
+    return docs.drop("decoded").withColumn("decoded", decoded("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker per task and so with half the memory."""
+    rank_file, names = shared_vocabulary(docs.sparkSession, ranks_path), ["token_ids", "decoded"]
+
+    def both(texts: list[bytes]) -> pa.Array:
+        ids = _encode_batch(rank_file, pattern, texts)
+        return pa.StructArray.from_arrays([ids, _decode_batch(rank_file, ids)], names)
 
-    return docs.withColumn("decoded", decoded("token_ids"))
+    pair = over_texts(docs, both, "token_ids array<int>, decoded binary")
+    return docs.drop(*names).select("*", F.inline(F.array(pair)))

@@ -131,9 +131,8 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids, and the bytes that they decode to."""
-    encoded = byte_bpe.encode(documents(spark, data_dir), BPE_RANKS)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return byte_bpe.decode(encoded, BPE_RANKS).select(
+    return byte_bpe.encode_and_decode(documents(spark, data_dir), BPE_RANKS).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

@@ -77,7 +77,9 @@ def test_odd_and_long_texts_make_the_round_trip_and_are_encoded_once(spark):
     assert all(row.token_ids == expected.encode_ordinary(row.text or "") for row in rows)
     assert all(row.decoded == (row.text or "").encode() for row in rows)
     assert_clashes_survive(rows)
-    assert plan_of(both).count("on_batch") == 1
+    at_once = byte_bpe.encode_and_decode(docs, BPE_RANKS)
+    assert_same_rows(at_once, rows)
+    assert plan_of(both).count("on_batch") == plan_of(at_once).count("on_batch") == 1
 
 
 def test_lists_that_are_no_encoding_decode_to_null(spark):
