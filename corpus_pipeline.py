@@ -68,9 +68,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no tokens."""
-    encoded = byte_bpe.encode(spread(docs), queries.BPE_RANKS)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return byte_bpe.decode(encoded, queries.BPE_RANKS).select(
+    return byte_bpe.encode_and_decode(spread(docs), queries.BPE_RANKS).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == text).alias("round_trips"),
