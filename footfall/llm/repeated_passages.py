@@ -168,7 +168,7 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     again = passages.where(crowded).select(F.struct(*_PASSAGE).alias("key"), "text", "copies")
     if not again.isEmpty():
         by_window = _repeated_spans(again, replace(search, anchor_words=search.window_words))
-        found = found.union(by_window.select("key.*", "start", "end"))
+        found = found.union(staged(by_window.select("key.*", "start", "end")))
     return shared.join(found, _PASSAGE).select(
         "key",
         (F.col("start") + F.col("from_word")).alias("start"),
