@@ -143,7 +143,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     """Add ``token_ids``, without a shuffle. A null or empty text has none.
 
     There are no special tokens, so their spellings are ordinary text. The pattern must have no
-    capturing groups.
+    capturing groups. It knows the letters of the ``regex`` package's Unicode version, so around
+    letters that are newer than tiktoken's, pieces may be cut differently.
     """
     rank_file = shared_vocabulary(docs.sparkSession, ranks_path)
     ids = over_texts(docs, partial(_encode_batch, rank_file, pattern), "array<int>")

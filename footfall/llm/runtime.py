@@ -39,14 +39,18 @@ def over_texts(
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, and free the shuffle files that led to it at once."""
+    """Write ``df`` to the shared folder, and free the shuffle files that led to it at once.
+
+    Only a call that switched the cleanup on switches it off, so calls may run side by side.
+    """
     conf = df.sparkSession.conf
-    before = conf.get(_CLEANUP_SETTING)
+    if conf.get(_CLEANUP_SETTING) == "true":
+        return snapshot(df)
     conf.set(_CLEANUP_SETTING, True)
     try:
         return snapshot(df)
     finally:
-        conf.set(_CLEANUP_SETTING, before)
+        conf.set(_CLEANUP_SETTING, False)
 
 
 def dealt_by(df: DataFrame, *keys: Column | str) -> DataFrame:
