@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import prefilter
+from footfall.operators.joins import matching, prefilter
 from footfall.session import snapshot
 from footfall.storage.table import Table
 
@@ -66,7 +66,8 @@ class VersionMerge:
         self._outline = [*self._key, version, table.layout.time_column, *remembered]
         self.offered = self._rows.select(*self._outline)
         keys = self._rows.select(*self._key)
-        parts = table.partitions_of(table.read_for(keys))
+        table.finish_rewrite()
+        parts = [] if table.is_new() else table.partitions_of(matching(table.read(), keys))
         versions = self._rows.select(*self._key, F.col(version).alias("offered_version"))
         stored = table.scan(parts).select(*self._outline)
         self._rivals = stored.join(versions, self._key)
