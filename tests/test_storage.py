@@ -114,7 +114,8 @@ def test_a_small_change_rewrites_one_part_and_shuffles_no_other(spark, folder, p
     for part in "abcdef":
         table.change(rows(*((f"{part}{number}", MAY, 1) for number in range(500))))
     stored, changes = data_files(path), rows(("c7", MAY, 2))
-    assert shuffled_rows(spark, lambda: VersionMerge(table, changes, "version").apply()) < 550
+    shuffled = shuffled_rows(spark, lambda: VersionMerge(table, changes, "version").apply())
+    assert 500 <= shuffled < 550
     assert len(stored - data_files(path)) == 1
     assert_same_rows(plain_rows(spark, path).groupBy("version").count(), [(1, 2_999), (2, 1)])
 
