@@ -11,6 +11,8 @@ INITIAL_SPREAD = 0.01
 
 # Among some 100,000 features, chance alone gives one this much log-likelihood for telling labels.
 CHANCE_EVIDENCE = 11.5
+
+# How much of its naive Bayes weight a telling feature starts with, and how freely others move.
 PRIOR_SHARE = 0.6
 LEAST_TRUST = 0.3
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from footfall.llm import queries, statements
@@ -53,7 +53,6 @@ def test_the_wavelet_tree_counts_symbols_in_about_the_bits_of_their_entropy():
     assert 8 * tree.bits.words.nbytes <= entropy + len(sequence)
 
 
-@settings(deadline=None, database=None)
 @given(PASSAGES, st.integers(1, 3))
 def test_matching_statistics_equal_those_of_a_plain_search(passages, min_count):
     laid_out = [symbol for passage in passages for symbol in (*passage, SEPARATOR)]

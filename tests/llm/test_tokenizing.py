@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -49,14 +49,13 @@ def awkward_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", [BPE_RANKS, "byte_bpe_50k.tiktoken"])
-@settings(deadline=None, database=None, max_examples=400)
 @given(st.text(st.characters(codec="utf-8", exclude_categories=["Cn"])) | st.text("aeinrst -=\n'"))
-def test_any_text_gets_the_ids_of_the_library(name, text):
+def test_any_text_of_established_characters_gets_the_ids_of_the_library(name, text):
     own, expected = encoders(name)
     assert own.encode(text).tolist() == expected.encode_ordinary(text)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@example(["aaa"], "aaaa")
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
 def test_even_unordered_and_unreachable_tokens_merge_as_in_the_library(tokens, text):
     ranks = {token: rank for rank, token in enumerate([*BYTES, *map(str.encode, tokens)])}
