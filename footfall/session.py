@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.storage.files import Folder, read_parquet
 
 MAX_CONCURRENT_ACTIONS = 8
+MIN_INPUT_BYTES_PER_FILE = 1024**2
 
 # Settings that cannot change once a session runs. Noting the call site of every column
 # expression would take most of the time of building a plan.
@@ -132,10 +133,22 @@ def snapshot(df: DataFrame) -> DataFrame:
     estimates would otherwise grow with every join.
     """
     path = (scratch_folder(df.sparkSession) / "rows").uri
-    df.write.parquet(path)
+    _without_tiny_files(df).write.parquet(path)
     return read_parquet(df.sparkSession, df.schema, path)
 
 
+def _without_tiny_files(df: DataFrame) -> DataFrame:
+    """Gather the result of a small input, in a session that does not merge small partitions."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return df
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // MIN_INPUT_BYTES_PER_FILE)
+    is_small = 2 * files < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(files) if is_small else df
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once, unless it was itself loaded from an archive."""
     context, package = spark.sparkContext, Path(__file__).parent

@@ -185,6 +185,14 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_small_snapshot_has_few_files_even_if_spark_merges_no_partitions(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    unmerged.conf.set("spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism)
+    rows = session.snapshot(unmerged.range(2_000).selectExpr("id % 1000 as key").distinct())
+    assert rows.count() == 1_000 and len(rows.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_job_leaves_no_intermediate_results_behind(spark):
     with pytest.raises(ZeroDivisionError), session.releasing_scratch():
         cuts = [partial(cut, spark.range(3)) for cut in (session.snapshot, session.materialize)]
