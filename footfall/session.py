@@ -126,13 +126,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet.
+def snapshot(df: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet, in an empty ``folder`` or else a new scratch folder.
 
     That suits a large result of which each reader wants a few columns, and loops, whose size
     estimates would otherwise grow with every join.
     """
-    path = (scratch_folder(df.sparkSession) / "rows").uri
+    path = ((folder or scratch_folder(df.sparkSession)) / "rows").uri
     _without_tiny_files(df).write.parquet(path)
     return read_parquet(df.sparkSession, df.schema, path)
 
