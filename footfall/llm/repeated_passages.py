@@ -30,8 +30,6 @@ from footfall.operators.joins import join_summary
 from footfall.operators.reshape import with_computed_once
 
 _PASSAGE = ["anchor", "digest"]
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
-_REMOVAL = pa.struct({"text": pa.binary(), "n_words": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -176,28 +174,43 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     )
 
 
-def _without_spans(text: bytes, spans: list[dict] | None) -> dict:
-    """Cut the spans out, each with the white space after it. The text is null if there are none."""
-    if not spans:
-        return {"text": None, "n_words": len(text.split()), "spans": []}
-    merged = spans[:1]
-    for span in spans[1:]:
-        if span["start"] <= merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        else:
-            merged.append(span)
+def _merged(spans: pa.ListArray) -> pa.ListArray:
+    """Join the spans that touch or overlap within each sorted list. A null list becomes empty."""
+    flat = spans.flatten()
+    owners = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
+    # Each list gets a range of numbers of its own, so that one running maximum serves them all.
+    bases = owners << 32
+    starts = flat.field("start").to_numpy()
+    reach = np.maximum.accumulate(bases + flat.field("end").to_numpy())
+    opens = bases + starts > np.append(-1, reach)[:-1]
+    ends = (reach - bases)[np.roll(opens, -1)].astype(np.int32)
+    merged = pa.StructArray.from_arrays([starts[opens], ends], ["start", "end"])
+    return list_array(np.bincount(owners[opens], minlength=len(spans)), merged)
+
+
+def _without_spans(text: bytes, edges: np.ndarray) -> tuple[bytes | None, int]:
+    """The text without its spans, or null if it has none, and the number of words that it had.
+
+    ``edges`` holds each span's start and end in turn. A span takes the white space after it along.
+    """
     codes = np.frombuffer(b" " + text, np.uint8)
     blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-    word_starts = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
-    cuts = [0, *(word_starts[span[side]] for span in merged for side in ("start", "end")), None]
+    starts_word = blank[:-1] & ~blank[1:]
+    n_words = np.count_nonzero(starts_word)
+    if not len(edges):
+        return None, n_words
+    cuts = [0, *np.append(np.flatnonzero(starts_word), len(text))[edges], None]
     kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
-    n_words = len(word_starts) - 1
-    reaches_end = merged[-1]["end"] == n_words
-    return {"text": kept.rstrip() if reaches_end else kept, "n_words": n_words, "spans": merged}
+    return kept.rstrip() if edges[-1] == n_words else kept, n_words
 
 
-def _remove(texts: list[bytes], spans: pa.Array) -> pa.Array:
-    return pa.array(map(_without_spans, texts, spans.to_pylist()), _REMOVAL)
+def _remove(texts: list[bytes], spans: pa.ListArray) -> pa.Array:
+    merged = _merged(spans)
+    edges = np.column_stack(merged.values.flatten()).ravel()
+    per_text = np.split(edges, 2 * merged.offsets.to_numpy()[1:-1])
+    kept, n_words = zip(*map(_without_spans, texts, per_text))
+    columns = [pa.array(kept, pa.binary()), pa.array(n_words, pa.int64()), merged]
+    return pa.StructArray.from_arrays(columns, ["text", "n_words", "spans"])
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:

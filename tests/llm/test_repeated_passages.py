@@ -101,6 +101,13 @@ def test_what_stays_keeps_its_white_space(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
+def test_spans_are_joined_where_they_touch_but_never_across_documents(spark):
+    texts = ["a b c d e f", "a b c x d e f", "y z a b c", "no repeat here", "d e f"]
+    cleaned = remove_repeats(documents(spark, enumerate(texts)), RepeatSearch(3)).collect()
+    spans = [list(map(tuple, row.removed_spans)) for row in sorted(cleaned)]
+    assert spans == [[(0, 6)], [(0, 3), (4, 7)], [(2, 5)], [], [(0, 3)]]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
