@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 from footfall.llm.documents import document_key, own, packed, unpacked
 from footfall.llm.fm_index import SEPARATOR, FmIndex
 from footfall.llm.hashing import list_array, offsets_of, run_hashes, word_hashes
-from footfall.llm.runtime import dealt_by, over_texts, staged
+from footfall.llm.runtime import dealt_by, over_texts, staged, staged_outcome
 from footfall.operators.joins import join_summary
 from footfall.operators.reshape import with_computed_once
 
@@ -174,6 +174,12 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     )
 
 
+def _spans_by_document(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    texts = docs.select(document_key().alias("key"), "text", F.lit(1).alias("copies"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return _repeated_spans(texts, search).groupBy("key").agg(in_order.alias("spans"))
+
+
 def _merged(spans: pa.ListArray) -> pa.ListArray:
     """Join the spans that touch or overlap within each sorted list. A null list becomes empty."""
     flat = spans.flatten()
@@ -221,13 +227,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     are. Adds ``n_words`` (before), ``n_removed``, and ``removed_spans``: half-open ranges of word
     positions from 0, in order and apart from each other.
     """
-    texts = docs.select(document_key().alias("key"), "text", F.lit(1).alias("copies"))
-    spans = (
-        _repeated_spans(texts, search)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
-    joined = packed(docs, key=document_key()).join(staged(spans), "key", "left")
+    spans = staged_outcome(docs.sparkSession, lambda: _spans_by_document(docs, search))
+    joined = packed(docs, key=document_key()).join(spans, "key", "left")
     joined = joined.withColumn("text", own("text"))
     fields = "text binary, n_words long, spans array<struct<start: int, end: int>>"
     removed = with_computed_once(joined, "after", over_texts(docs, _remove, fields, "spans"))

@@ -9,7 +9,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import ship_package, snapshot
+from footfall.session import releasing_scratch, scratch_folder, ship_package, snapshot
+from footfall.storage.files import Folder
 
 # A Python worker needs some twenty times the bytes of the batch that it is working on.
 BATCH_BYTES = 2 * 1024 * 1024
@@ -38,21 +39,28 @@ def over_texts(
     return F.arrow_udf(on_batch, returns)(text, *others)
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write ``df`` to the shared folder, and free the shuffle files that led to it at once.
 
     Only a call that switched the cleanup on switches it off, so calls may run side by side.
     """
     conf = df.sparkSession.conf
     if conf.get(_CLEANUP_SETTING) == "true":
-        return snapshot(df)
+        return snapshot(df, folder)
     conf.set(_CLEANUP_SETTING, True)
     try:
-        return snapshot(df)
+        return snapshot(df, folder)
     finally:
         conf.set(_CLEANUP_SETTING, False)
 
 
+def staged_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``work`` returns, and then remove everything that it staged on the way there."""
+    folder = scratch_folder(spark)
+    with releasing_scratch():
+        return staged(work(), folder)
+
+
 def dealt_by(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle small rows that stand for much work, which Spark would merge into a few tasks."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

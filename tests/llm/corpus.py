@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -79,5 +80,9 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def staged_tables(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*/rows"))
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     odd_rows,
     prose,
     split,
+    staged_tables,
     with_clashes,
 )
 from tests.support import assert_same_rows, duck
@@ -108,6 +109,13 @@ def test_spans_are_joined_where_they_touch_but_never_across_documents(spark):
     assert spans == [[(0, 6)], [(0, 3), (4, 7)], [(2, 5)], [], [(0, 3)]]
 
 
+def test_only_the_spans_are_still_stored_when_the_texts_are_cut(spark):
+    before = staged_tables(spark)
+    cleaned = remove_repeats(documents(spark, enumerate(["a b c d", "a b c"])), RepeatSearch(3))
+    assert len(staged_tables(spark) - before) == 1
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(["d", ""]))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
