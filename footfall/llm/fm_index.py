@@ -10,6 +10,9 @@ from footfall.llm.hashing import offsets_of
 # The symbol that ends each passage. No match reaches across it.
 SEPARATOR = 0
 
+# Of a passage's open windows, every 32nd is searched, then every fourth, and then all the rest.
+_STRIDES = (32, 4, 1)
+
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(64)], np.uint64)
 
 
@@ -131,21 +134,32 @@ class FmIndex:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Passage numbers, starts and ends of intervals that cover all matches of ``threshold``.
 
-        One search from the end of each passage settles all the windows that it runs through,
-        which for a copied passage is all of them. Only the other windows get searches of their own.
+        A search settles more than its own window of ``threshold`` symbols. A long match covers all
+        windows inside it, and a short one rules out all that hold it and the symbol before it. So
+        each passage's last window goes first, which is enough for a copy, and then ever more of
+        the windows that are still open.
         """
         passage_ends = np.flatnonzero(stream == SEPARATOR)
         passage_starts = np.concatenate([[0], passage_ends[:-1] + 1])
-        last = self.matching_statistics(stream, passage_ends, min_counts, len(stream))
+        windows = np.maximum(passage_ends - passage_starts - threshold + 1, 0)
+        owners = np.repeat(np.arange(len(windows)), windows)
+        numbers = np.arange(len(owners)) - offsets_of(windows)[owners]
+        ends = passage_starts[owners] + numbers + threshold
+
+        is_open, lengths = np.ones(len(ends), bool), np.zeros(len(ends), np.int64)
+        for due in (ends == passage_ends[owners], *(numbers % stride == 0 for stride in _STRIDES)):
+            chosen = np.flatnonzero(due & is_open)
+            needed = min_counts[owners[chosen]]
+            lengths[chosen] = self.matching_statistics(stream, ends[chosen], needed, len(stream))
+            turn = ends[chosen] - lengths[chosen] + threshold
+            low, high = np.minimum(turn, ends[chosen]), np.maximum(turn, ends[chosen] + 1)
+            is_open &= ~_in_any(ends, low, high)
+        long = lengths >= threshold
+        return owners[long], (numbers + threshold - lengths)[long], (numbers + threshold)[long]
 
-        unsettled = np.maximum(passage_ends - passage_starts - np.maximum(last, threshold), 0)
-        numbers = np.arange(len(last))
-        owners = np.repeat(numbers, unsettled)
-        ends = (passage_starts + threshold - offsets_of(unsettled)[:-1])[owners]
-        ends += np.arange(len(ends))
-        others = self.matching_statistics(stream, ends, min_counts[owners], threshold)
 
-        owners, lengths = np.concatenate([numbers, owners]), np.concatenate([last, others])
-        ends = np.concatenate([passage_ends, ends]) - passage_starts[owners]
-        long = lengths >= threshold
-        return owners[long], (ends - lengths)[long], ends[long]
+def _in_any(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which of the sorted values lie in one of the half-open ranges."""
+    places = (np.searchsorted(values, bound) for bound in (low, high))
+    opened, closed = (np.bincount(place, minlength=len(values) + 1) for place in places)
+    return np.cumsum(opened - closed)[:-1] > 0

@@ -67,6 +67,21 @@ def test_matching_statistics_equal_those_of_a_plain_search(passages, min_count):
     assert found.tolist() == expected
 
 
+@given(st.lists(st.text("ab", min_size=1, max_size=80), min_size=1, max_size=5), st.integers(1, 9))
+def test_skipping_settled_windows_loses_no_match_and_adds_none(passages, width):
+    stream = np.unique(list(" ".join(passages) + " "), return_inverse=True)[1]
+    min_counts = np.resize([2, 1, 2], len(passages))
+    windows = {
+        (n, at): one[at : at + width]
+        for n, one in enumerate(passages)
+        for at in range(len(one) - width + 1)
+    }
+    seen = Counter(windows.values())
+    expected = {(n, at) for (n, at), window in windows.items() if seen[window] >= min_counts[n]}
+    found = zip(*FmIndex(stream).long_matches(stream, min_counts, width))
+    assert {(n, at) for n, start, end in found for at in range(start, end - width + 1)} == expected
+
+
 def test_odd_rows_long_texts_and_passages_at_the_length_of_a_window(spark):
     whole, short, twice = numbered("w", 35), numbered("s", 34), numbered("t", 40)
     texts = [
