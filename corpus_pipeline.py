@@ -8,6 +8,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 
 import argparse
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from footfall.llm.documents import WORD, own, packed, unpacked, words
 from footfall.llm.mixing import mix
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.repeated_passages import remove_repeats
-from footfall.llm.runtime import staged
+from footfall.llm.runtime import staged_outcome
 from footfall.llm.toxicity import drop_toxic
 from footfall.operators.reshape import spread, with_computed_once
 from footfall.session import build_session, configure
@@ -86,10 +87,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    What a stage has stored besides its result is removed before the next one starts.
+    """
     docs = queries.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     prose,
     rows_frame,
     split,
+    staged_tables,
     with_clashes,
 )
 from tests.support import assert_same_rows
@@ -86,11 +87,17 @@ def test_then_the_budget_is_filled_without_repeats(after):
     assert 0.7 <= words[1] / words[0] <= 0.75
 
 
-def test_what_was_chosen_is_encoded(spark, folder, after):
+def test_what_was_chosen_is_encoded(after):
     encoded = after["byte_bpe"]
     assert_same_rows([row[:1] for row in encoded], [row[:1] for row in after["mixing"]])
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
-    assert_same_rows(corpus_pipeline.run(spark, folder), encoded)
+
+
+def test_a_run_gives_the_same_and_keeps_only_the_result_of_each_stage(spark, folder, after):
+    before = staged_tables(spark)
+    encoded = corpus_pipeline.run(spark, folder)
+    assert len(staged_tables(spark) - before) == len(corpus_pipeline.STAGES)
+    assert_same_rows(encoded, after["byte_bpe"])
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[2:]])
