@@ -1,20 +1,23 @@
 """Erasing the events of users who have asked to be forgotten."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import delivery_key, event_day
-from footfall.operators.joins import matching, not_matching
+from footfall.operators.joins import matching, matching_many
 from footfall.operators.reshape import stack
 from footfall.periods import Days, is_on_days, within
 from footfall.plans import audience, marts, prepare
 from footfall.session import run_concurrently, snapshot
+from footfall.storage.marks import MARKED, Marks
 from footfall.storage.warehouse import Warehouse
 
 EVENT_TABLES = ("raw_events", "valid_events", "invalid_events", "prepared_events")
 
+_OWNERS = ("user_id", "session_id")
 _SKETCHES = "user_sketches_daily"
 _DAILY_TABLES = {
     **marts.MARTS,
@@ -40,52 +43,58 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     # Raw rows expire before the others, so they alone would not show all deliveries.
     copies = stack(table.read().select("user_id", key) for table in (raw, valid, invalid))
     deliveries = snapshot(matching(copies, users).select("dedup_key").distinct())
-    report = snapshot(stack(_report(warehouse, name, deliveries) for name in EVENT_TABLES))
+    searches = [partial(table.find, deliveries, [key]) for table in (raw, valid, invalid)]
+    searches.append(partial(prepared.find, deliveries))
+    marks = dict(zip(EVENT_TABLES, run_concurrently(warehouse.spark, searches)))
+    report = snapshot(stack(_report(warehouse, name, marks[name]) for name in EVENT_TABLES))
     if deliveries.isEmpty():
         return report
 
-    _refresh_derived(warehouse, deliveries)
-    quarantined = matching(invalid.read().select("ingest_seq", "user_id", key), deliveries)
+    _refresh_derived(warehouse, marks)
+    quarantined, _ = marks["invalid_events"].split(invalid.read())
     unnamed = snapshot(quarantined.join(users, "user_id", "left_anti").select("ingest_seq"))
-    first = [partial(prepared.remove, deliveries), partial(invalid.remove, unnamed)]
+    first = [
+        partial(prepared.remove_marked, marks["prepared_events"]),
+        partial(invalid.remove, unnamed),
+    ]
     run_concurrently(warehouse.spark, first)
-    for table in (valid, invalid, raw):
-        table.remove(deliveries, on=[key])
+    valid.remove_marked(marks["valid_events"])
+    # The quarantine may have new files by now, so its rows have to be found again.
+    invalid.remove(deliveries, on=[key])
+    raw.remove_marked(marks["raw_events"])
     return report
 
 
-def _report(warehouse: Warehouse, name: str, deliveries: DataFrame) -> DataFrame:
+def _report(warehouse: Warehouse, name: str, marks: Marks) -> DataFrame:
     table = warehouse[name]
     month = F.col(table.layout.period_column).alias("stored_month")
-    stays = F.col("erased").isNull()
+    stays = ~F.col(MARKED)
     return (
-        table.read()
-        .select(month, "user_id", delivery_key().alias("dedup_key"))
-        .join(deliveries.withColumn("erased", F.lit(True)), "dedup_key", "left")
-        .groupBy(F.lit(name).alias("table_name"), "stored_month")
+        marks.on(table.read())
+        .groupBy(F.lit(name).alias("table_name"), month)
         .agg(
-            F.count("erased").alias("rows_erased"),
+            F.count_if(MARKED).alias("rows_erased"),
             F.count_if(stays).alias("rows_kept"),
             F.count_distinct(F.when(stays, F.nullif("user_id", F.lit("")))).alias("users_kept"),
         )
     )
 
 
-def _refresh_derived(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Recompute the touched windows and days as they will be without the deliveries."""
-    events = warehouse["prepared_events"].read()
-    invalid = warehouse["invalid_events"].read().withColumn("dedup_key", delivery_key())
-    erased = snapshot(matching(events, deliveries).select(*prepare.session_window()).distinct())
+def _refresh_derived(warehouse: Warehouse, marks: Mapping[str, Marks]) -> None:
+    """Recompute the touched windows and days as they will be without the marked rows."""
+    prepared = warehouse["prepared_events"].read()
+    leaving, events = marks["prepared_events"].split(prepared)
+    quarantined, invalid = marks["invalid_events"].split(warehouse["invalid_events"].read())
+    erased = snapshot(leaving.select(*prepare.session_window()).distinct())
 
     # A day also changes when it becomes, or no longer is, the first of a user or a session.
-    touched = [matching(events, erased.select(owner)) for owner in ("user_id", "session_id")]
-    touched.append(matching(invalid, deliveries))
+    touched = [matching_many(prepared, erased.select(owner).distinct()) for owner in _OWNERS]
+    touched.append(quarantined)
     days = snapshot(stack(rows.select(event_day()) for rows in touched).distinct())
-    events, invalid = not_matching(events, deliveries), not_matching(invalid, deliveries)
 
     def refresh_windows() -> None:
         if not (metrics := warehouse["session_metrics_5m"]).is_new():
-            affected = matching(events, erased, on=prepare.session_window())
+            affected = matching_many(events, erased, on=prepare.session_window())
             metrics.change(prepare.session_metrics(affected), retired=erased)
 
     def refresh_days(name: str, filled: Days) -> None:

@@ -75,7 +75,7 @@ def route(warehouse: Warehouse, raw: DataFrame, load_id: str) -> RouteCounts:
 
     def store(name: str, rows: DataFrame, gather: bool = True) -> int:
         table = warehouse[name]
-        table.write_load(rows, load_id, gather)
+        table.write_load(rows, load_id, gather, bulk=is_import)
         return table.read_load(load_id).count()
 
     is_import = load_id == IMPORT_LOAD
@@ -108,7 +108,7 @@ def import_raw(warehouse: Warehouse, raw: DataFrame) -> RouteCounts:
         warehouse.loads.begin(IMPORT_LOAD, span.end or FAR_FUTURE)
     steps = [
         partial(route, warehouse, raw, IMPORT_LOAD),
-        partial(warehouse["raw_events"].write_load, raw, IMPORT_LOAD),
+        partial(warehouse["raw_events"].write_load, raw, IMPORT_LOAD, bulk=True),
     ]
     counts, _ = run_concurrently(warehouse.spark, steps)
     warehouse.loads.complete(IMPORT_LOAD)

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from footfall import schemas, session
+from footfall.operators import joins
 from footfall.periods import EPOCH, Days
+from footfall.storage import marks
 from footfall.storage.bookkeeping import LoadLog
 from footfall.storage.compaction import compact
 from footfall.storage.files import Folder, escape_glob
@@ -149,6 +151,30 @@ def test_a_load_from_many_tasks_makes_one_file_per_month(folder, path, rows):
     assert len(data_files(path)) == 2
 
 
+@pytest.mark.parametrize("blocks, words", [(1_000, 2**19), (0, 1)])
+def test_removal_is_exact_whatever_can_be_broadcast(folder, rows, monkeypatch, blocks, words):
+    monkeypatch.setattr(marks, "MAX_BROADCAST_BLOCKS", blocks)
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    values = [(str(n % 7) if n % 11 else None, (MAY, JUNE)[n % 2], n) for n in range(10_000)]
+    log = Log(folder, LAYOUT)
+    log.write_load(rows(*values), "load")
+    log.remove(rows(("3", MAY, 0), ("3", MAY, 0), (None, MAY, 0)).select("name"))
+    assert_same_rows(log.contents(), [row for row in values if row[0] != "3"])
+
+
+def test_small_splits_end_with_their_last_block_and_yield_to_a_chosen_size(spark):
+    own, name = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    with session.small_splits(own):
+        with session.small_splits(own):
+            assert int(own.conf.get(name)) == session.SORTED_SPLIT_BYTES
+        assert int(own.conf.get(name)) == session.SORTED_SPLIT_BYTES
+    assert own.conf.get(name, None) is None
+    own.conf.set(name, "1g")
+    with session.small_splits(own):
+        assert own.conf.get(name) == "1g"
+    assert own.conf.get(name) == "1g"
+
+
 def test_compaction_keeps_the_current_rows_of_a_merged_table(spark, folder, path, rows):
     table = MergedTable(folder, LAYOUT)
     table.change(rows(("a", MAY, 1), ("b", MAY, 1)))

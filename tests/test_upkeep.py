@@ -14,6 +14,7 @@ from footfall.jobs.erasure import EVENT_TABLES, erase_users
 from footfall.jobs.monitoring import refresh_board
 from footfall.plans.board import Feeds
 from footfall.plans.marts import MARTS
+from footfall.plans.prepare import prepare_events
 from footfall.queries import inputs
 from footfall.session import run_concurrently
 from footfall.storage.files import Folder
@@ -27,10 +28,12 @@ from tests.support import (
     frame,
     is_table,
     raw_event,
+    shuffled_rows,
     sql_rows,
     statement_rows,
     stopping,
     stored,
+    valid_frame,
 )
 
 
@@ -78,6 +81,35 @@ def test_an_erasure_that_is_stopped_ends_in_the_tables_of_the_other_rows(spark,
     assert apart and apart < files == data_files(tmp_path / "a")
 
 
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, warehouse):
+    rows = [raw_event(seq, user_id="u" if seq % 1_000 else "gone") for seq in range(5_000)]
+    landing.import_raw(warehouse, frame(spark, rows, schemas.RAW_EVENTS))
+    prepare.rebuild_prepared(warehouse, warehouse["valid_events"].read())
+    users = spark.range(1).select(F.lit("gone").alias("user_id"))
+    assert shuffled_rows(spark, lambda: erase_users(warehouse, users)) < 1_000
+    for name in ("raw_events", "valid_events", "prepared_events"):
+        assert stored(warehouse, name, "ingest_seq") == [(n,) for n in range(5_000) if n % 1_000]
+
+
+def test_an_import_gathers_only_the_months_with_few_rows(spark, warehouse, tmp_path):
+    rows = [raw_event(seq, "2025-06-20" if seq % 1_000 else "2024-01-05") for seq in range(24_000)]
+    raw = frame(spark, rows, schemas.RAW_EVENTS).coalesce(2).localCheckpoint()
+    assert shuffled_rows(spark, lambda: landing.import_raw(warehouse, raw)) < 1_000
+    for name in ("raw_events", "valid_events"):
+        assert stored(warehouse, name, "ingest_seq") == [(seq,) for seq in range(24_000)]
+        assert len(data_files(tmp_path / "warehouse" / name / "event_month=202401")) == 1
+
+
+def test_a_rebuild_shuffles_whole_rows_only_of_repeated_deliveries(spark, warehouse):
+    rows = [raw_event(seq, event_id=f"id-{seq % 24_000}") for seq in range(24_100)]
+    valid = valid_frame(spark, [*rows, rows[-1]]).coalesce(1).localCheckpoint()
+    # Each key is shuffled once, to be counted.
+    assert shuffled_rows(spark, lambda: prepare.rebuild_prepared(warehouse, valid)) < 25_000
+    table = warehouse["prepared_events"]
+    expected = prepare_events(valid).select(table.columns)
+    assert sorted(table.contents().collect()) == sorted(expected.collect())
+
+
 def test_compaction_sorts_the_same_rows_into_files_near_the_target(
     spark, warehouse, sample_dir, tmp_path
 ):
