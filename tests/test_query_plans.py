@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall import queries
 from footfall.jobs.prepare import rebuild_prepared
-from footfall.operators import joins
+from footfall.operators import graph, joins
 from footfall.plans import dashboards
 from footfall.queries import inputs
 from footfall.session import configure
@@ -68,6 +68,14 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, plan_of, monkeypatch)
     assert "Join" not in plan_of(joins.prefilter(rows, spark.range(6)))
 
 
+def test_no_step_over_a_graph_sends_its_values_through_the_driver(spark, plan_of):
+    ring = spark.range(50).selectExpr("id source", "(id + 1) % 50 target", "0.5d weight")
+    start = spark.range(50).selectExpr("id node", "double(id) value")
+    values = graph.propagate(ring, start, 3)
+    assert dict(values.collect()) == {(node + 3) % 50: node / 8 for node in range(50)}
+    assert "Broadcast" not in plan_of(values)
+
+
 def test_a_hot_key_is_split_when_it_meets_its_total(spark):
     # Thresholds this low make a few rows behave like a table that is too large to broadcast.
     strict = configure(spark.newSession())
