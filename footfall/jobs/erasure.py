@@ -1,14 +1,16 @@
 """Erasing the events of users who have asked to be forgotten."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import delivery_key, event_day
+from footfall.functions.measures import sums
 from footfall.operators.joins import matching, matching_many
-from footfall.operators.reshape import stack
+from footfall.operators.reshape import by_dimension, stack
 from footfall.periods import Days, is_on_days, within
 from footfall.plans import audience, marts, prepare
 from footfall.session import run_concurrently, snapshot
@@ -46,13 +48,18 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     searches = [partial(table.find, deliveries, [key]) for table in (raw, valid, invalid)]
     searches.append(partial(prepared.find, deliveries))
     marks = dict(zip(EVENT_TABLES, run_concurrently(warehouse.spark, searches)))
-    report = snapshot(stack(_report(warehouse, name, marks[name]) for name in EVENT_TABLES))
+    counts = snapshot(stack(_report(warehouse, name, marks[name]) for name in EVENT_TABLES))
+    totals = sums("rows_erased", "rows_kept", "users_kept")
+    report = counts.groupBy("table_name", "stored_month").agg(*totals)
     if deliveries.isEmpty():
         return report
 
-    _refresh_derived(warehouse, marks)
-    quarantined, _ = marks["invalid_events"].split(invalid.read())
-    unnamed = snapshot(quarantined.join(users, "user_id", "left_anti").select("ingest_seq"))
+    leaving, _ = marks["invalid_events"].split(invalid.read())
+    flagged = leaving.join(users.withColumn("is_named", F.lit(True)), "user_id", "left")
+    quarantined = snapshot(flagged.select("ingest_seq", "event_time", key, "is_named"))
+    erased = counts.where(F.col("window").isNotNull()).select("window.*")
+    _refresh_derived(warehouse, marks, erased, quarantined)
+    unnamed = quarantined.where(F.col("is_named").isNull()).select("ingest_seq")
     first = [
         partial(prepared.remove_marked, marks["prepared_events"]),
         partial(invalid.remove, unnamed),
@@ -60,18 +67,22 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     run_concurrently(warehouse.spark, first)
     valid.remove_marked(marks["valid_events"])
     # The quarantine may have new files by now, so its rows have to be found again.
-    invalid.remove(deliveries, on=[key])
+    invalid.remove(quarantined.select("dedup_key").distinct(), on=[key])
     raw.remove_marked(marks["raw_events"])
     return report
 
 
 def _report(warehouse: Warehouse, name: str, marks: Marks) -> DataFrame:
+    """What goes and stays per month. Prepared events that go are counted by their ``window``."""
     table = warehouse[name]
     month = F.col(table.layout.period_column).alias("stored_month")
+    groups = [F.lit(name).alias("table_name"), month]
+    if name == "prepared_events":
+        groups.append(F.when(F.col(MARKED), F.struct(*prepare.session_window())).alias("window"))
     stays = ~F.col(MARKED)
     return (
         marks.on(table.read())
-        .groupBy(F.lit(name).alias("table_name"), month)
+        .groupBy(*groups)
         .agg(
             F.count_if(MARKED).alias("rows_erased"),
             F.count_if(stays).alias("rows_kept"),
@@ -80,25 +91,32 @@ def _report(warehouse: Warehouse, name: str, marks: Marks) -> DataFrame:
     )
 
 
-def _refresh_derived(warehouse: Warehouse, marks: Mapping[str, Marks]) -> None:
-    """Recompute the touched windows and days as they will be without the marked rows."""
-    prepared = warehouse["prepared_events"].read()
-    leaving, events = marks["prepared_events"].split(prepared)
-    quarantined, invalid = marks["invalid_events"].split(warehouse["invalid_events"].read())
-    erased = snapshot(leaving.select(*prepare.session_window()).distinct())
+def _refresh_derived(
+    warehouse: Warehouse, marks: Mapping[str, Marks], erased: DataFrame, quarantined: DataFrame
+) -> None:
+    """Recompute the touched windows and days as they will be without the marked rows.
+
+    ``erased`` are the windows of the marked events, and ``quarantined`` the marked invalid rows.
+    """
+    _, events = marks["prepared_events"].split(warehouse["prepared_events"].read())
+    _, invalid = marks["invalid_events"].split(warehouse["invalid_events"].read())
+
+    # One scan finds the remaining events of the erased ones' users and sessions, once for each.
+    owners = {owner: F.col(owner) for owner in _OWNERS}
+    owned = by_dimension(events, owners, *_OWNERS, "event_time", "event_type", "page_path")
+    related = snapshot(matching_many(owned, by_dimension(erased, owners).distinct()).drop("member"))
 
     # A day also changes when it becomes, or no longer is, the first of a user or a session.
-    touched = [matching_many(prepared, erased.select(owner).distinct()) for owner in _OWNERS]
-    touched.append(quarantined)
-    days = snapshot(stack(rows.select(event_day()) for rows in touched).distinct())
+    touched = [erased.withColumnRenamed("window_start", "event_time"), quarantined, related]
+    days = stack(rows.select(event_day()) for rows in touched).distinct()
 
     def refresh_windows() -> None:
         if not (metrics := warehouse["session_metrics_5m"]).is_new():
-            affected = matching_many(events, erased, on=prepare.session_window())
+            of_users = related.where(F.col("dimension") == "user_id")
+            affected = matching_many(of_users, erased, on=prepare.session_window())
             metrics.change(prepare.session_metrics(affected), retired=erased)
 
-    def refresh_days(name: str, filled: Days) -> None:
-        affected = sorted(day for (day,) in within(days, filled, "day").collect())
+    def refresh_days(name: str, filled: Days, affected: list[date]) -> None:
         if affected and not (table := warehouse[name]).is_new():
             # Sessions are cut to the range that was filled. Other days do not depend on it.
             span = filled if name == "session_quality_daily" else Days(affected[0], affected[-1])
@@ -110,5 +128,7 @@ def _refresh_derived(warehouse: Warehouse, marks: Mapping[str, Marks]) -> None:
         stored = stack(warehouse[name].read().select("day") for name in names)
         first, last = stored.agg(F.min("day"), F.max("day")).first()
         if first:
-            refreshes += [partial(refresh_days, name, Days(first, last)) for name in names]
+            filled = Days(first, last)
+            affected = sorted(day for (day,) in within(days, filled, "day").collect())
+            refreshes += [partial(refresh_days, name, filled, affected) for name in names]
     run_concurrently(warehouse.spark, refreshes)

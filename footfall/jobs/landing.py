@@ -5,6 +5,7 @@ at whichever step, leaves the raw, valid and invalid tables consistent and witho
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,12 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.events import is_invalid, is_valid
 from footfall.jobs.prepare import PREPARE_JOB
 from footfall.periods import EPOCH, FAR_FUTURE, MICROSECOND, time_span
 from footfall.plans import routing
-from footfall.session import materialize, run_concurrently
+from footfall.session import materialize, run_concurrently, snapshot
 from footfall.storage.bookkeeping import IMPORT_LOAD
 from footfall.storage.compaction import COMPACTED
+from footfall.storage.table import dense_periods
 from footfall.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,15 +70,18 @@ def _announced_stamp(warehouse: Warehouse, load_id: str) -> Column:
     return F.lit(stamp)
 
 
-def route(warehouse: Warehouse, raw: DataFrame, load_id: str) -> RouteCounts:
+def route(
+    warehouse: Warehouse, raw: DataFrame, load_id: str, bulk: Mapping[str, Column] | None = None
+) -> RouteCounts:
     """Store each raw row in the valid table or in the quarantine, and count both.
 
-    Imported rows count as cleaned when they were received, and all others now.
+    Imported rows count as cleaned when they were received, and all others now. ``bulk`` gives
+    each table's rows that need no gathering, where the caller knows them already.
     """
 
     def store(name: str, rows: DataFrame, gather: bool = True) -> int:
         table = warehouse[name]
-        table.write_load(rows, load_id, gather, bulk=is_import)
+        table.write_load(rows, load_id, gather, bulk=bulk[name] if bulk else is_import)
         return table.read_load(load_id).count()
 
     is_import = load_id == IMPORT_LOAD
@@ -95,20 +101,32 @@ def land(warehouse: Warehouse, events: DataFrame, load_id: str) -> RouteCounts:
     return route(warehouse, warehouse["raw_events"].read_load(load_id), load_id)
 
 
+def _in_dense_months(warehouse: Warehouse, raw: DataFrame) -> dict[str, Column]:
+    """For each table that an import fills, the rows that can be written where they are read."""
+    takes = {"raw_events": F.lit(True), "valid_events": is_valid(), "invalid_events": is_invalid()}
+    layouts = {name: warehouse[name].layout for name in takes}
+    months = {name: F.when(takes[name], layout.period()) for name, layout in layouts.items()}
+    dense = dense_periods(raw, months)
+    return {name: layout.lies_in(dense[name]) for name, layout in layouts.items()}
+
+
 def import_raw(warehouse: Warehouse, raw: DataFrame) -> RouteCounts:
     """Start a warehouse from an existing raw table, whose rows keep their ``ingest_seq``."""
     if warehouse["raw_events"].read_load(COMPACTED).inputFiles():
         raise ValueError("the raw table has been compacted, so a second import would double it")
-    (highest,) = raw.agg(F.max("ingest_seq")).first()
+    stamps = F.array(F.min("received_time"), F.max("received_time")).alias("stamps")
+    extremes = snapshot(raw.agg(F.max("ingest_seq").alias("highest"), stamps))
+    (highest,) = extremes.select("highest").first()
     # Later loads must number their rows above these.
     warehouse.loads.reserve_block((highest or 0) >> BLOCK_BITS)
     # These rows carry many stamps: the first holds the watermark, the last keeps the load in view.
-    if span := time_span(raw, "received_time"):
+    if span := time_span(extremes.select(F.explode("stamps").alias("stamp")), "stamp"):
         warehouse.loads.begin(IMPORT_LOAD, span.start or EPOCH)
         warehouse.loads.begin(IMPORT_LOAD, span.end or FAR_FUTURE)
+    bulk = _in_dense_months(warehouse, raw)
     steps = [
-        partial(route, warehouse, raw, IMPORT_LOAD),
-        partial(warehouse["raw_events"].write_load, raw, IMPORT_LOAD, bulk=True),
+        partial(route, warehouse, raw, IMPORT_LOAD, bulk),
+        partial(warehouse["raw_events"].write_load, raw, IMPORT_LOAD, bulk=bulk["raw_events"]),
     ]
     counts, _ = run_concurrently(warehouse.spark, steps)
     warehouse.loads.complete(IMPORT_LOAD)

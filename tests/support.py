@@ -68,6 +68,13 @@ def raw_event(seq: int, time: str | datetime = "2025-06-20 10:00", **changes) ->
     } | changes
 
 
+def raw_file(spark: SparkSession, folder: Path, rows: Sequence[Mapping]) -> DataFrame:
+    """Raw events in one Parquet file, so that every scan of them counts."""
+    path = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(rows, schemas.RAW_EVENTS), path)
+    return spark.read.schema(schemas.RAW_EVENTS).parquet(str(path))
+
+
 def valid_frame(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
     return routing.valid_events(frame(spark, rows, schemas.RAW_EVENTS))
 
@@ -147,6 +154,15 @@ def data_files(folder: Path) -> set[str]:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of an action write to shuffles."""
+    return _counted_rows(spark, action, "shuffleWriteRecords")
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files."""
+    return _counted_rows(spark, action, "inputRecords")
+
+
+def _counted_rows(spark: SparkSession, action: Callable[[], object], counter: str) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     action()
@@ -158,7 +174,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     for stage in {stage for job in jobs for stage in job.stageIds}:
         # A session that has run for long forgets skipped stages at once.
         with suppress(Py4JJavaError):
-            rows += store.lastStageAttempt(stage).shuffleWriteRecords()
+            rows += getattr(store.lastStageAttempt(stage), counter)()
     return rows
 
 

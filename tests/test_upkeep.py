@@ -28,6 +28,8 @@ from tests.support import (
     frame,
     is_table,
     raw_event,
+    raw_file,
+    scanned_rows,
     shuffled_rows,
     sql_rows,
     statement_rows,
@@ -91,6 +93,46 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, warehouse):
         assert stored(warehouse, name, "ingest_seq") == [(n,) for n in range(5_000) if n % 1_000]
 
 
+def test_an_erasure_finds_the_touched_days_and_windows_in_one_scan(spark, warehouse, tmp_path):
+    rows = [raw_event(seq) for seq in range(5_000)]
+    gone = raw_event(5_000, "2025-05-09", user_id="gone", session_id="own")
+    landing.import_raw(warehouse, raw_file(spark, tmp_path, [*rows, gone]))
+    prepare.prepare_increment(warehouse, NOW)
+    users = spark.range(1).select(F.lit("gone").alias("user_id"))
+    # Eight more scans find the users and their deliveries' copies, and make the report.
+    assert scanned_rows(spark, lambda: erase_users(warehouse, users)) < 9.5 * len(rows)
+    assert stored(warehouse, "session_metrics_5m", "user_id", "events_count") == [("u", 5_000)]
+
+
+def test_an_erasure_counts_the_rest_of_a_window_once_among_nulls_and_repeats(spark, warehouse):
+    rows = [
+        raw_event(1, event_id="copied", user_id="gone", page_url=None),
+        raw_event(2, event_id="copied"),
+        raw_event(3, event_id="copied", user_id=None),
+        raw_event(4, referrer=None),
+        raw_event(5, user_id="other"),
+        raw_event(6, user_id=None, session_id=None),
+        raw_event(7, user_id=""),
+    ]
+    landing.import_raw(warehouse, frame(spark, rows * 2, schemas.RAW_EVENTS))
+    prepare.prepare_increment(warehouse, NOW)
+    erase_users(warehouse, spark.createDataFrame([("gone",), ("",), (None,)], "user_id string"))
+    metrics = stored(warehouse, "session_metrics_5m", "user_id", "events_count")
+    assert metrics == [("other", 1), ("u", 1)]
+    assert stored(warehouse, "valid_events", "ingest_seq") == [(4,), (4,), (5,), (5,)]
+    assert stored(warehouse, "invalid_events", "ingest_seq") == [(6,), (6,), (7,), (7,)]
+
+
+def test_an_import_counts_its_months_once_for_all_tables(spark, warehouse, tmp_path):
+    rows = [raw_event(seq, "2025-06-20" if seq % 1_000 else "2024-01-05") for seq in range(12_000)]
+    odd = [raw_event(-1, event_time=None), raw_event(-2, received_time=None, user_id=None)]
+    raw = raw_file(spark, tmp_path, rows + odd)
+    # Two scans come before the five that write, and one counts what was written.
+    assert scanned_rows(spark, lambda: landing.import_raw(warehouse, raw)) < 8.5 * len(rows)
+    assert stored(warehouse, "valid_events", "ingest_seq") == [(seq,) for seq in range(-1, 12_000)]
+    assert stored(warehouse, "invalid_events", "ingest_seq") == [(-2,)]
+
+
 def test_an_import_gathers_only_the_months_with_few_rows(spark, warehouse, tmp_path):
     rows = [raw_event(seq, "2025-06-20" if seq % 1_000 else "2024-01-05") for seq in range(24_000)]
     raw = frame(spark, rows, schemas.RAW_EVENTS).coalesce(2).localCheckpoint()
