prepared_upsert_latest: reuse what earlier scans have found

Symptom: Storing and merging 931,025 raw events read 8.9 million rows.
Evidence: Storing the table scanned its input six times, since the deduplication ran once to size the months and once for each branch of the write. The merge broadcast all changed keys twice, and searched whole months for rows whose parts it knew.
Fix: Months are sized on the valid rows, and the few rows of thin months are picked out in the same scan as the repeated deliveries. The merge keeps the keys and parts that its first search meets, and goes on with only those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1236 -> 928 s, shuffle 2.32 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.80 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 5142 -> 3382 s, shuffle 16.78 -> 15.33 GB, spill 0.00 -> 0.00 GB, read 23.66 -> 16.68 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1453 -> 1248 s, shuffle 2.33 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.80 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -21,13 +21,26 @@ PREPARE_JOB = "dedup_prepare_agg"
 # The newest rows wait for the next run, in case an inlet's clock is behind this job's.
 SAFETY_LAG = timedelta(seconds=10)
 
+# Up to this share of all rows, shuffling some once more is preferred to another scan of them all.
+MAX_STRAY_SHARE = 0.05
+
 # What the five-minute metrics need of an event, besides its time.
 _COUNTED_COLUMNS = ("session_id", "user_id", "event_type", "page_path")
 
 
 def rebuild_prepared(warehouse: Warehouse, valid: DataFrame) -> None:
-    """Build the prepared table from all valid rows."""
-    warehouse["prepared_events"].replace_all(prepare.prepare_whole_rows(valid), bulk=True)
+    """Build the prepared table from all valid rows.
+
+    Repeated deliveries and the stray rows of thin months are gathered before they are written.
+    While the strays are few, one scan picks out both.
+    """
+    table = warehouse["prepared_events"]
+    dense = table.dense_periods_of(valid)
+    is_dense, is_unmoved = table.layout.lies_in(dense), ~F.col(prepare.SHUFFLED)
+    if 1 - sum(dense.values()) <= MAX_STRAY_SHARE:
+        table.replace_all(prepare.prepare_whole_rows(valid, strays=~is_dense), bulk=is_unmoved)
+    else:
+        table.replace_all(prepare.prepare_whole_rows(valid), bulk=is_unmoved & is_dense)
 
 
 def rebuild_session_metrics(warehouse: Warehouse, events: DataFrame) -> None:

@@ -41,17 +41,18 @@ def _with_filter_bits(df: DataFrame, key: Sequence[Column | str]) -> DataFrame:
 
 
 def sift(
-    df: DataFrame, keys: DataFrame, on: Sequence[Column | str] = ()
+    df: DataFrame, keys: DataFrame, on: Sequence[Column | str] = (), also: Column | bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that may match a row of ``keys``, and those that cannot; neither is shuffled.
 
     ``on`` is as for ``prefilter``. The broadcast is a Bloom filter whose size a constant bounds.
-    More keys only let more rows without a match into the first part.
+    More keys only let more rows without a match into the first part. So does the condition
+    ``also``, which must never be null.
     """
     words = _with_filter_bits(keys, keys.columns).groupBy("_word")
     bloom = F.broadcast(words.agg(F.bit_or("_bits").alias("_set")))
     rows = _with_filter_bits(df, on or keys.columns).join(bloom, "_word", "left")
-    may_match = F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
+    may_match = F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits")) | also
     return rows.where(may_match).select(*df.columns), rows.where(~may_match).select(*df.columns)
 
 

@@ -18,6 +18,8 @@ from footfall.session import snapshot
 # How often the preparing job runs.
 RUN_INTERVAL = timedelta(minutes=2)
 
+SHUFFLED = "shuffled"
+
 _FINGERPRINT = ("_fingerprint_1", "_fingerprint_2")
 
 
@@ -59,16 +61,19 @@ def prepare_events(valid: DataFrame) -> DataFrame:
     return _enrich(_latest_copies(_with_fingerprint(valid)))
 
 
-def prepare_whole_rows(valid: DataFrame) -> DataFrame:
+def prepare_whole_rows(valid: DataFrame, strays: Column | bool = False) -> DataFrame:
     """The rows of ``prepare_events``, for a reader that wants all of their columns.
 
-    A first pass over the keys finds the deliveries with several copies. Those are shuffled, and
-    the others stay in the tasks that read them. ``valid`` is read several times.
+    A first pass over the keys finds the deliveries with several copies. Those are shuffled, along
+    with any ``strays``, and flagged as ``shuffled``. The others stay in the tasks that read them.
+    ``valid`` is read three times, and ``strays`` must never be null.
     """
     keyed = _with_fingerprint(valid)
     counts = keyed.groupBy(_FINGERPRINT[0]).count()
-    copies, singles = sift(keyed, snapshot(counts.where(F.col("count") > 1).drop("count")))
-    return _enrich(singles.drop(*_FINGERPRINT).unionByName(_latest_copies(copies)))
+    repeated = snapshot(counts.where(F.col("count") > 1).drop("count"))
+    copies, singles = sift(keyed, repeated, also=strays)
+    unmoved = singles.drop(*_FINGERPRINT).withColumn(SHUFFLED, F.lit(False))
+    return _enrich(unmoved.unionByName(_latest_copies(copies).withColumn(SHUFFLED, F.lit(True))))
 
 
 def prepare_where(valid: DataFrame, wanted: Column) -> DataFrame:

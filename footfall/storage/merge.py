@@ -38,11 +38,19 @@ class MergedTable(Table):
         rows = self.read(months)
         return rows if self.is_new() else prefilter(rows, keys, on)
 
-    def change(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
-        """Remove the stored rows whose key and time are in ``retired``, and add ``rows``."""
+    def change(
+        self,
+        rows: DataFrame,
+        retired: DataFrame | None = None,
+        parts: Collection[str] | None = None,
+    ) -> None:
+        """Remove the stored rows whose key and time are in ``retired``, and add ``rows``.
+
+        A caller that knows which ``parts`` hold the retired rows spares a search of the others.
+        """
         staying, outdated = self.scan([]), []
         if retired is not None and not self.is_new() and (months := self.periods_of(retired)):
-            marks = self.find(retired.select(*self.layout.key), periods=months)
+            marks = self.find(retired.select(*self.layout.key), periods=months, partitions=parts)
             staying, outdated = self._without(marks), marks.partitions
         self.rewrite(self._gathered(rows).unionByName(staying), outdated)
 
@@ -68,14 +76,19 @@ class VersionMerge:
         self._table, self._rows, self._key = table, snapshot(changes), list(table.layout.key)
         self._outline = [*self._key, version, table.layout.time_column, *remembered]
         self.offered = self._rows.select(*self._outline)
-        keys = self._rows.select(*self._key)
+        self._parts: list[str] = []
         table.finish_rewrite()
-        parts = [] if table.is_new() else table.partitions_of(matching(table.read(), keys))
+        if not table.is_new():
+            places = table.read().select(*self._key, table.layout.period_column, PART_COLUMN)
+            # Most keys are new, so all later steps go by the few that are stored.
+            met = snapshot(matching(places, self._rows.select(*self._key)))
+            self._parts = table.partitions_of(met)
         versions = self._rows.select(*self._key, F.col(version).alias("offered_version"))
-        stored = table.scan(parts).select(*self._outline)
+        stored = table.scan(self._parts).select(*self._outline)
         self._rivals = stored.join(versions, self._key)
-        if parts:
-            self._rivals = snapshot(prefilter(stored, keys).join(versions, self._key))
+        if self._parts:
+            ours, theirs = (prefilter(side, met.select(*self._key)) for side in (stored, versions))
+            self._rivals = snapshot(ours.join(theirs, self._key))
         self._stored_version = F.col(version)
         self._is_outdated = F.col(version) < F.col("offered_version")
 
@@ -96,7 +109,7 @@ class VersionMerge:
         return staying.union(self._winners(self.offered))
 
     def apply(self) -> None:
-        self._table.change(self._winners(self._rows), self.displaced)
+        self._table.change(self._winners(self._rows), self.displaced, self._parts)
 
     def _winners(self, changes: DataFrame) -> DataFrame:
         return changes.join(self._rivals.where(~self._is_outdated), self._key, "left_anti")

@@ -35,19 +35,23 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def dense_periods(rows: DataFrame, periods: Mapping[str, Column]) -> dict[str, list[str]]:
+def dense_periods(rows: DataFrame, periods: Mapping[str, Column]) -> dict[str, dict[str, float]]:
     """The periods of which the tasks that hold any rows hold enough for a file, on average.
 
     One scan serves several tables: ``periods`` gives a row's period in each, or null for none.
+    Each period comes with its share of the table's rows.
     """
     files = by_dimension(rows, periods, F.spark_partition_id().alias("task"))
-    counts = files.groupBy("dimension", "member", "task").count()
-    dense = {table: [] for table in periods}
+    counts = files.groupBy("dimension", "member", "task").count().groupBy("dimension", "member")
     with small_splits(rows.sparkSession):
-        for table, period, size in counts.groupBy("dimension", "member").avg("count").collect():
-            if period and size >= MIN_ROWS_PER_FILE:
-                dense[table].append(period)
-    return dense
+        sizes = counts.agg(F.sum("count").alias("rows"), F.avg("count").alias("mean")).collect()
+
+    def shares(table: str) -> dict[str, float]:
+        own = [size for size in sizes if size.dimension == table and size.member]
+        total = sum(size.rows for size in own)
+        return {size.member: size.rows / total for size in own if size.mean >= MIN_ROWS_PER_FILE}
+
+    return {table: shares(table) for table in periods}
 
 
 @dataclass(frozen=True)
@@ -100,6 +104,11 @@ class Table:
         periods = F.array(*map(self.layout.period, times or [None]))
         return sorted(period for (period,) in rows.select(F.explode(periods)).distinct().collect())
 
+    def dense_periods_of(self, rows: DataFrame) -> dict[str, float]:
+        """The ``dense_periods`` of rows for this table alone."""
+        name = self.folder.name
+        return dense_periods(rows, {name: self.layout.period()})[name]
+
     def partition(self, period: str) -> str:
         return f"{self.layout.period_column}={period}"
 
@@ -177,14 +186,18 @@ class Table:
         keys: DataFrame,
         on: Sequence[Column | str] = (),
         periods: Collection[str] | None = None,
+        partitions: Collection[str] | None = None,
     ) -> Marks:
         """For the writer: mark the rows that match ``keys``, reading no other column.
 
         ``on`` is what the columns of ``keys`` stand for in the table, by default their namesakes.
+        ``periods`` and innermost ``partitions`` each narrow the search.
         """
         self.finish_rewrite()
-        found = matching_many(with_place(self.read(periods)), keys, on)
-        return Marks(found, self._partition_path(self._partition_columns))
+        stored, path = with_place(self.read(periods)), self._partition_path(self._partition_columns)
+        if partitions is not None:
+            stored = stored.where(path.isin(list(partitions)))
+        return Marks(matching_many(stored, keys, on), path)
 
     def remove(self, keys: DataFrame, on: Sequence[Column | str] = ()) -> None:
         """Remove the rows that match ``keys``, with ``on`` as for ``find``."""
@@ -243,12 +256,9 @@ class Table:
         columns = placed.columns[len(self.columns) :]
         if bulk is False:
             return placed.hint("rebalance", *columns)
-        is_dense = self.layout.lies_in(self._dense_periods(placed)) if bulk is True else bulk
-        return placed.where(is_dense).union(placed.where(~is_dense).hint("rebalance", *columns))
-
-    def _dense_periods(self, placed: DataFrame) -> list[str]:
-        name = self.folder.name
-        return dense_periods(placed, {name: self.layout.period()})[name]
+        is_dense = self.layout.lies_in(self.dense_periods_of(placed)) if bulk is True else bulk
+        dense, others = (self._placed(rows.where(side), period) for side in (is_dense, ~is_dense))
+        return dense.union(others.hint("rebalance", *columns))
 
     def _write(self, placed: DataFrame, base: Folder, mode: str, order: Sequence[Column]) -> None:
         """Files are sorted by time, so that scans skip by it."""

@@ -18,7 +18,16 @@ from footfall.storage.compaction import compact
 from footfall.storage.files import Folder, escape_glob
 from footfall.storage.merge import MergedTable, VersionMerge
 from footfall.storage.table import Layout, Log, Table
-from tests.support import NOW, assert_same_rows, at, data_files, frame, shuffled_rows, stopping
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    scanned_rows,
+    shuffled_rows,
+    stopping,
+)
 
 SCHEMA = StructType().add("name", "string").add("day", "date").add("version", "long")
 LAYOUT = Layout(SCHEMA, "day", ("name",))
@@ -122,6 +131,16 @@ def test_a_small_change_rewrites_one_part_and_shuffles_no_other(spark, folder, p
     assert_same_rows(plain_rows(spark, path).groupBy("version").count(), [(1, 2_999), (2, 1)])
 
 
+def test_a_merge_reads_the_parts_that_it_leaves_alone_once(spark, folder, rows):
+    table, others = MergedTable(folder, LAYOUT), [(str(number), MAY, 1) for number in range(2_000)]
+    table.change(rows(*others))
+    table.change(rows(("twice", MAY, 1), ("twice", MAY, 1), (None, MAY, 1), ("tie", MAY, 2)))
+    changes = rows(("twice", JUNE, 2), (None, JUNE, 2), ("tie", JUNE, 2))
+    assert scanned_rows(spark, lambda: VersionMerge(table, changes, "version").apply()) < 2_100
+    merged = [("twice", JUNE, 2), (None, MAY, 1), (None, JUNE, 2), ("tie", MAY, 2)]
+    assert_same_rows(table.contents(), others + merged)
+
+
 @pytest.mark.parametrize(
     "owner, step, when, is_done",
     [

@@ -4,6 +4,7 @@ from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from footfall import queries, schemas
@@ -15,6 +16,7 @@ from footfall.jobs.monitoring import refresh_board
 from footfall.plans.board import Feeds
 from footfall.plans.marts import MARTS
 from footfall.plans.prepare import prepare_events
+from footfall.plans.routing import valid_events
 from footfall.queries import inputs
 from footfall.session import run_concurrently
 from footfall.storage.files import Folder
@@ -152,6 +154,26 @@ def test_a_rebuild_shuffles_whole_rows_only_of_repeated_deliveries(spark, wareho
     assert sorted(table.contents().collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("strays, scans", [(10, 4), (5_000, 5)])
+def test_a_rebuild_scans_for_stray_rows_only_if_they_are_many(
+    spark, warehouse, tmp_path, strays, scans
+):
+    rows = [raw_event(seq, "2024-01-05" if seq < strays else "2025-06-20") for seq in range(16_000)]
+    odd = [
+        raw_event(16_000, event_id="id-0"),
+        raw_event(16_001, "2024-01-05", event_id="id-15000"),
+        raw_event(16_002, event_time=None, referrer=None),
+        raw_event(16_003, event_id=None),
+        raw_event(16_004, "2024-01-05", event_id=None),
+    ]
+    valid = valid_events(raw_file(spark, tmp_path, [*rows, *odd, rows[1], rows[-1]]))
+    scanned = scanned_rows(spark, lambda: prepare.rebuild_prepared(warehouse, valid))
+    assert round(scanned / len(rows)) == scans
+    table = warehouse["prepared_events"]
+    assert_same_rows(table.contents(), prepare_events(valid).select(table.columns).collect())
+    assert len(data_files(tmp_path / "warehouse/prepared_events/event_month=202401")) == 1
+
+
 def test_compaction_sorts_the_same_rows_into_files_near_the_target(
     spark, warehouse, sample_dir, tmp_path
 ):
