@@ -21,6 +21,7 @@ from tests.support import (
     at,
     is_table,
     raw_event,
+    scanned_rows,
     statement_rows,
     stopping,
     stored,
@@ -67,6 +68,28 @@ def test_runs_that_stop_at_any_step_still_end_in_the_same_tables(warehouse, vali
     assert_tables_are_complete(warehouse, valid)
 
 
+def test_a_run_recounts_its_windows_without_reading_the_rest_of_their_months(spark, warehouse):
+    early = [raw_event(seq, "2025-06-02") for seq in range(10, 3_010)]
+    edges = [raw_event(1, "2025-06-20 10:00"), raw_event(2, "2025-06-20 10:04:59.999999")]
+    late = {"received_time": at("2025-06-25")}
+    arrivals = 2 * [
+        raw_event(3, "2025-06-20 10:02", referrer=None, **late),
+        raw_event(4, "1969-12-31 23:59:59.5", **late),
+        raw_event(5, "2025-06-20 10:03", user_id=None, **late),
+    ]
+    valid = valid_frame(spark, early + edges + arrivals)
+
+    def run(now: str) -> None:
+        jobs.prepare_increment(warehouse, at(now), valid=valid)
+
+    run("2025-06-03")
+    run("2025-06-21")
+    # Only the search for stored keys reads the early events.
+    assert scanned_rows(spark, lambda: run("2025-06-26")) < 1.1 * len(early)
+    run("2025-06-27")
+    assert_tables_are_complete(warehouse, valid)
+
+
 def test_rebuilding_twice_doubles_nothing(warehouse, valid):
     for _ in range(2):
         jobs.rebuild_prepared(warehouse, valid)
